@@ -11,11 +11,23 @@ from pyspark.sql import functions as F
 HEART_RATE_RANGE = (25, 220)
 MINUTES_RANGE = (0, 1440)
 PERCENT_RANGE = (0, 100)
+STEPS_RANGE = (0, 90_000)
 WEIGHT_RANGE = (2, 500)
 
+_RANGES = {
+    "steps": STEPS_RANGE,
+    "resting_hr": HEART_RATE_RANGE,
+    "minutes_asleep": MINUTES_RANGE,
+    "weight_kg": WEIGHT_RANGE,
+}
 _EARLIEST_REAL_INSTANT = datetime(2000, 1, 1, tzinfo=UTC)
 
 
+def plausible(measure: str) -> Column:
+    """A headline measure, with null in place of a value that no person can have."""
+    return F.when(F.col(measure).between(*_RANGES[measure]), F.col(measure))
+
+
 def clock_was_reset() -> Column:
     """Whether a weigh-in comes from a scale that lost its clock and started again in 1970."""
     return F.col("measured_at") < F.lit(_EARLIEST_REAL_INSTANT)

@@ -20,7 +20,7 @@ from vitalframe.operators.skew import salted_join
 from vitalframe.plans.requests import has_withdrawn
 from vitalframe.schemas import FEEDS, LEGACY_SLEEP, RESPONSES, USERS, TableSpec
 from vitalframe.session import map_concurrently, small_table
-from vitalframe.sources.parquet import write_and_read
+from vitalframe.sources.parquet import plain_path, write_and_read
 from vitalframe.sources.scratch import scratch_folder
 from vitalframe.sources.tables import read_as_stored, read_table
 
@@ -72,8 +72,7 @@ def erase_users(
             kept = original.join(F.broadcast(withdrawn), "user_id", "left_anti")
         else:
             kept = salted_join(original, withdrawn, ["user_id"], original.columns, "left_anti")
-        path = f"{target_dir}/{spec.name}.parquet"
-        return original, write_and_read(kept.select(original.columns), path)
+        return original, write_and_read(kept.select(original.columns), plain_path(target_dir, spec))
 
     names = [spec.name for spec in tables]
     originals, cleaned = zip(*map_concurrently(spark, clean, tables), strict=True)

@@ -13,8 +13,9 @@ from vitalframe.catalog import query
 from vitalframe.defaults import RUN_DATE
 from vitalframe.plans.requests import plan_run
 from vitalframe.schemas import FEEDS, REQUEST, RESPONSES, USERS, Feed
+from vitalframe.sources.parquet import conform, plain_path, write_parquet
 from vitalframe.sources.scratch import scratch_folder
-from vitalframe.sources.tables import open_table, read_table
+from vitalframe.sources.tables import read_table
 from vitalframe.sources.transport import RecordedTransport, Transport
 
 _ANSWERED = ", ".join(f"{n} {RESPONSES.types[n]}" for n in (*REQUEST, "http_status", "body"))
@@ -23,15 +24,16 @@ _ANSWERED = ", ".join(f"{n} {RESPONSES.types[n]}" for n in (*REQUEST, "http_stat
 def land_responses(
     requests: DataFrame,
     transport: Transport,
-    store_dir: str,
+    data_dir: str,
     fetched_at: datetime,
     max_concurrent: int,
 ) -> DataFrame:
-    """Send the requests, add the responses to a store's log, and return them as landed.
+    """Send the requests, add the responses to a folder's log, and return them as landed.
 
     Requests have side effects, so the unsent plan is never handed out: what is returned reads
     files and can be used any number of times. ``max_concurrent`` tasks send one request at a time
-    each. All requests of a user are in one task, so their token is never refreshed twice at once.
+    each and write the answers straight out. All requests of a user are in one task, so a pull
+    lands in one file and a token is never refreshed twice at once.
     """
     if fetched_at.tzinfo is None:
         raise ValueError("fetched_at needs a time zone")
@@ -53,19 +55,19 @@ def land_responses(
         .withColumn("fetched_at", F.lit(fetched_at))
         .withColumn("response_id", F.xxhash64(*REQUEST, "fetched_at"))
     )
-    landed = open_table(requests.sparkSession, store_dir, RESPONSES)
-    landed.append(responses)
-    return landed.read().where(F.col("fetched_at") == F.lit(fetched_at))
+    write_parquet(conform(responses, RESPONSES), plain_path(data_dir, RESPONSES), append=True)
+    landed = read_table(requests.sparkSession, data_dir, RESPONSES)
+    return landed.where(F.col("fetched_at") == F.lit(fetched_at))
 
 
 def rehearse_run(
     spark: SparkSession, data_dir: str, as_of: date, feeds: Sequence[Feed] = FEEDS
 ) -> DataFrame:
-    """Plan and land a run in a scratch store, with the folder's responses as the recording."""
+    """Plan and land a run in a scratch folder, with the stored responses as the recording."""
     landed = land_responses(
         plan_run(read_table(spark, data_dir, USERS), as_of, feeds=feeds),
         RecordedTransport(read_table(spark, data_dir, RESPONSES)),
-        scratch_folder(spark, "store"),
+        scratch_folder(spark, "landed"),
         fetched_at=datetime.combine(as_of, time(), UTC),
         max_concurrent=spark.sparkContext.defaultParallelism,
     )

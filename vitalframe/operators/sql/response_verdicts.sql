@@ -1,17 +1,6 @@
 -- Each response once, with the reason why it is unsound, or null.
-WITH arrays AS (
-    SELECT response_id,
-           unnest(CASE feed
-               WHEN 'weight' THEN list_append(
-                   json_extract(doc, '$.body.measuregrps[*].measures'), doc -> '$.body.measuregrps')
-               ELSE [doc -> ('activities-' || feed)]
-           END) AS items
-    FROM @parsed_responses
-    WHERE feed IN ('steps', 'heart', 'weight')
-), bad_content AS (
-    SELECT response_id FROM arrays
-    WHERE json_type(items) NOT IN ('ARRAY', 'NULL')
-       OR NOT list_has_all(['OBJECT', 'NULL'], json_type(items, '$[*]'))
+WITH bad_content AS (
+    SELECT response_id FROM @misshapen_responses
     UNION
     SELECT response_id FROM @series_items WHERE dated AND value IS NOT NULL AND date IS NULL
     UNION

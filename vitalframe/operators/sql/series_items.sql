@@ -21,5 +21,6 @@ SELECT response_id, user_id, feed, fetched_at, date_text,
        coalesce(date_text <> '' AND raw_date::VARCHAR NOT IN ('0', '0.0', '-0.0'), false) AS dated,
        CASE WHEN regexp_full_match(date_text, '\d{4}-\d\d-\d\d') AND date_text >= '0001'
             THEN try_cast(date_text AS DATE) END AS date,
+       coalesce(json_type(raw) <> 'NULL', false) AS has_value,
        if(feed = 'steps', number, try_cast(number AS INTEGER)) AS value
 FROM converted

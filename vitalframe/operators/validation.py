@@ -7,6 +7,7 @@ It blocks no other pull.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,19 @@ def rows_column(feed: Feed) -> str:
     return f"{feed.name}_rows"
 
 
+def _rows_type(feed: Feed) -> str:
+    fields = (f"{name}:{feed.stored.types[name]}" for name in (feed.time_column, *feed.measures))
+    return f"array<struct<{','.join(fields)}>>"
+
+
+CHECKED_RESPONSES = replace(
+    RESPONSES.extended(
+        reason="string", groups="int", **{rows_column(feed): _rows_type(feed) for feed in FEEDS}
+    ),
+    name="checked_responses",
+)
+
+
 def only_feeds(responses: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     return responses.where(F.col("feed").isin([feed.name for feed in feeds]))
 

@@ -13,6 +13,10 @@ class MissingColumnsError(ValueError):
     """A table lacks columns that its schema declares."""
 
 
+def plain_path(data_dir: str, spec: TableSpec) -> str:
+    return f"{data_dir}/{spec.name}.parquet"
+
+
 def require_columns(rows: DataFrame, spec: TableSpec) -> None:
     present = set(rows.columns)
     if missing := [name for name in spec.columns if name not in present]:
@@ -37,14 +41,16 @@ def empty_table(spark: SparkSession, spec: TableSpec) -> DataFrame:
     return spark.sql(f"SELECT {nulls} LIMIT 0")
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write to a path that must not exist yet, with instants as UTC microseconds.
+def write_parquet(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), append: bool = False
+) -> None:
+    """Write to a new path, or add files to one, with instants as UTC microseconds.
 
     Spark's default, INT96, has no statistics and other engines read it without a zone. The
     encoding can only be chosen for the whole session.
     """
     rows.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-    rows.write.partitionBy(*partition_by).parquet(path)
+    rows.write.mode("append" if append else "error").partitionBy(*partition_by).parquet(path)
 
 
 def write_and_read(rows: DataFrame, path: str) -> DataFrame:

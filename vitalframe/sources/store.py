@@ -101,6 +101,11 @@ class StoredTable:
     def months(self) -> list[str]:
         return sorted(self._commit.folders_by_month)
 
+    def months_from(self, rows: DataFrame) -> list[str]:
+        """This table's months from that of the earliest given row onward."""
+        first = min(self.count_by_month(rows), default=None)
+        return [month for month in self.months() if first and month >= first]
+
     def count_by_month(self, rows: DataFrame) -> dict[str, int]:
         """How many of the given rows belong in each month of this table."""
         return dict(rows.groupBy(storage_month(self.spec)).count().collect())
@@ -138,6 +143,16 @@ class StoredTable:
             merged = replace_keys(self.read(months), conform(rows, self.spec), self.spec.key)
             self.overwrite(merged, months, run)
 
+    def fold(
+        self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], run: Run | None = None
+    ) -> None:
+        """Rewrite the months of ``rows`` as ``reduce`` of their stored rows and these together."""
+        rows = conform(rows, self.spec)
+        if not self.exists():
+            self.overwrite(reduce(rows), run=run)
+        elif months := self.count_by_month(rows):
+            self.overwrite(reduce(self.read(months).unionByName(rows)), months, run)
+
     def superseded_folders(self) -> list[str]:
         """Folders of replaced months and abandoned writes. Ask while no writer is running."""
         live = set(self._paths(self.months()))
@@ -172,3 +187,10 @@ class StoredTable:
 
     def _path(self, folder: str, month: str) -> str:
         return f"{self.path}/{folder}/{_MONTH_PREFIX}{month}"
+
+
+def superseded_folders(spark: SparkSession, store_dir: str) -> list[str]:
+    """What all tables of a store no longer read."""
+    names = Folder(spark, store_dir).names()
+    tables = (StoredTable(spark, store_dir, TableSpec(name, types={}, key=())) for name in names)
+    return [path for table in tables if table.exists() for path in table.superseded_folders()]

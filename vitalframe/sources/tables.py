@@ -1,6 +1,6 @@
 """Finding a table in a data folder.
 
-A folder holds a table either as ``<name>.parquet``, a plain file or folder that is only ever read,
+A folder holds a table either as ``<name>.parquet``, a plain file or a folder that only grows,
 or as ``<name>/``, a ``StoredTable`` that the jobs maintain. If both exist, the latter is current.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vitalframe.schemas import FEEDS, Feed, TableSpec
 from vitalframe.session import map_concurrently
 from vitalframe.sources.files import Folder
-from vitalframe.sources.parquet import conform, empty_table
+from vitalframe.sources.parquet import conform, empty_table, plain_path
 from vitalframe.sources.scratch import scratch_folder
 from vitalframe.sources.store import StoredTable
 
@@ -30,7 +30,7 @@ def table_exists(spark: SparkSession, data_dir: str, spec: TableSpec) -> bool:
 def read_as_stored(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """The table with the columns and types that its files have. A missing table is an error."""
     table = StoredTable(spark, data_dir, spec)
-    return table.read() if table.exists() else spark.read.parquet(f"{table.path}.parquet")
+    return table.read() if table.exists() else spark.read.parquet(plain_path(data_dir, spec))
 
 
 def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:

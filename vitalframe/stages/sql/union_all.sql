@@ -1,3 +1 @@
-SELECT * FROM steps_daily ANTI JOIN incoming_steps USING (user_id, date)
-UNION ALL
-SELECT * FROM incoming_steps QUALIFY fetched_at = max(fetched_at) OVER (PARTITION BY user_id, date)
+SELECT * FROM @join_anti UNION ALL SELECT * FROM @stamp_ingested_at
