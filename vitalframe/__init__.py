@@ -1,3 +1,10 @@
 """Spark jobs that collect, store and analyse wearable and smart-scale data for many people."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few Python functions that run in tasks travel with them, so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vitalframe.catalog import query
 from vitalframe.operators.components import component_roots
 from vitalframe.operators.merge import stack
-from vitalframe.operators.skew import salted_join
+from vitalframe.operators.skew import salted_join, splittable_join
 from vitalframe.schemas import WEIGHT
 from vitalframe.sources.scratch import materialize
 from vitalframe.sources.tables import read_table
@@ -30,7 +30,7 @@ def shared_measurements(weigh_ins: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("size"), F.min("user_id").alias("first_user"))
         .where(F.col("size") > 1)
     )
-    return salted_join(holders, shared, key, ["user_id"]).select(
+    return splittable_join(holders, shared, key).select(
         F.struct(*key).alias("measurement"), "user_id", "size", "first_user"
     )
 

@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict
 from datetime import UTC, date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from vitalframe.catalog import Query, all_queries
@@ -23,7 +23,17 @@ from vitalframe.jobs.refresh import upsert_and_refresh
 from vitalframe.jobs.upserts import upsert_batches, work_off_backlog
 from vitalframe.plans.backfill import backfill_requests
 from vitalframe.plans.requests import plan_run
-from vitalframe.schemas import FEEDS, FEEDS_BY_NAME, HEART, RESPONSES, STEPS, USERS, WEIGHT, Feed
+from vitalframe.schemas import (
+    FEEDS,
+    FEEDS_BY_NAME,
+    HEART,
+    RESPONSES,
+    STEPS,
+    USERS,
+    WEIGHT,
+    Feed,
+    TableSpec,
+)
 from vitalframe.session import build_session
 from vitalframe.sources.parquet import write_parquet
 from vitalframe.sources.store import superseded_folders
@@ -85,13 +95,15 @@ def _fetch(options: Options) -> None:
 
 def _ingest(options: Options) -> None:
     """Validate landed responses and upsert them into the stored tables."""
-    reports = ingest(_landed(options), _store(options), _chosen_feeds(options), options.strict)
+    responses, feeds = _landed(options), _chosen_feeds(options)
+    reports = ingest(responses, _store(options), feeds, options.strict, options.data)
     _report(map(asdict, reports))
 
 
 def _nightly(options: Options) -> None:
     """Ingest all four feeds, then publish the daily view."""
-    reports = nightly_run(_landed(options), _store(options), options.zone, options.strict)
+    responses = _landed(options)
+    reports = nightly_run(responses, _store(options), options.zone, options.strict, options.data)
     _report(map(asdict, reports))
 
 
@@ -99,7 +111,7 @@ def _upsert(options: Options) -> None:
     """Apply the waiting typed batches to the stored tables."""
     spark = build_session()
     for feed, batches in read_batches(spark, options.data, _chosen_feeds(options)).items():
-        table = open_table(spark, _store(options), feed.stored)
+        table = open_table(spark, _store(options), feed.stored, options.data)
         if options.backlog:
             outcome = {"weeks_applied": work_off_backlog(table, batches, options.backlog)}
         else:
@@ -110,8 +122,8 @@ def _upsert(options: Options) -> None:
 def _refresh(options: Options) -> None:
     """Apply the waiting typed batches and recompute the days of the view that they touch."""
     spark = build_session()
-    batches = read_batches(spark, options.data, _chosen_feeds(options))
-    upsert_and_refresh(spark, _store(options), batches, options.zone)
+    batches = read_batches(spark, options.data)
+    upsert_and_refresh(spark, _store(options), batches, options.zone, options.data)
 
 
 def _erase(options: Options) -> None:
@@ -150,7 +162,7 @@ def _list(options: Options) -> None:
 def _stream_writer(spark: SparkSession, options: Options) -> DataStreamWriter:
     data_dir, store_dir = options.data, _store(options)
 
-    def source(spec):
+    def source(spec: TableSpec) -> DataFrame:
         return read_stream(spark, data_dir, spec, options.files_per_batch)
 
     match options.stream:
@@ -174,7 +186,7 @@ def _stream_writer(spark: SparkSession, options: Options) -> DataStreamWriter:
             return collectors.keep_silences(source(RESPONSES), store_dir)
 
 
-def _landed(options: Options):
+def _landed(options: Options) -> DataFrame:
     responses = read_table(build_session(), options.data, RESPONSES)
     if options.since is None:
         return responses
@@ -229,7 +241,7 @@ def _parser() -> argparse.ArgumentParser:
         _ingest: "--data --store --feed --since --strict",
         _nightly: "--data --store --zone --since --strict",
         _upsert: "--data --store --feed --backlog",
-        _refresh: "--data --store --feed --zone",
+        _refresh: "--data --store --zone",
         _erase: "--data --target --as-of",
         _superseded: "--data --store",
         _stream: "stream --data --store --zone --every --files-per-batch",

@@ -62,22 +62,29 @@ def as_integer(value: Column, kind: str, path: str = "$") -> Column:
     Numbers are truncated toward zero, booleans give 1 or 0, and text must be optionally signed
     digits once trimmed.
     """
-    return F.try_variant_get(value, path, kind)
+    return F.try_variant_get(value, path, "bigint").try_cast(kind)
 
 
 def as_double(value: Column) -> Column:
     """A number, a boolean or numeric text as a double."""
-    java_only_notation = as_text(value).rlike(r"[xX]|[0-9.][dDfF]")
+    java_only_notation = F.to_json(value).rlike(r'^".*([xX]|[0-9.][dDfF])')
     return F.when(~java_only_notation, F.try_variant_get(value, "$", "double"))
 
 
 def is_number(value: Column, number: int) -> Column:
     """Whether the value is this whole number in any JSON notation, and not text. Never null."""
-    notations = [str(number), f"{number}.0", *(["-0.0"] if number == 0 else [])]
-    matches = as_text(value).isin(notations) & (F.schema_of_variant(value) != "STRING")
-    return F.coalesce(matches, F.lit(False))
+    return _token(value).isin(_notations(number))
 
 
 def is_filled(value: Column) -> Column:
     """False for the ways in which the services leave a date open: absent, null, '' or 0."""
-    return (F.coalesce(as_text(value), F.lit("")) != "") & ~is_number(value, 0)
+    return ~_token(value).isin("null", '""', *_notations(0))
+
+
+def _token(value: Column) -> Column:
+    """The value as JSON text, which is several times cheaper to get than any cast of it."""
+    return F.coalesce(F.to_json(value), F.lit("null"))
+
+
+def _notations(number: int) -> list[str]:
+    return [str(number), f"{number}.0", *(["-0.0"] if number == 0 else [])]

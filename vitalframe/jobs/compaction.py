@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vitalframe.catalog import query
 from vitalframe.functions.dates import SECONDS_PER_HOUR, month_start, time_slot, utc_date
 from vitalframe.operators.ordered import with_runs
-from vitalframe.operators.skew import salted_join
+from vitalframe.operators.skew import splittable_join
 from vitalframe.operators.validation import once_each
 from vitalframe.schemas import REQUEST, RESPONSES, WEIGHT, TableSpec
 from vitalframe.sources.scratch import scratch_folder
@@ -93,7 +93,7 @@ def expand_responses(spark: SparkSession, store_dir: str) -> DataFrame:
     run = F.struct(*RESPONSE_RUNS.key).alias("request_run")
     fetches = read_table(spark, store_dir, RESPONSE_FETCHES).select("*", run)
     answers = read_table(spark, store_dir, RESPONSE_RUNS).select(run, "http_status", "body")
-    return salted_join(fetches, answers, ["request_run"], ["response_id"]).select(RESPONSES.columns)
+    return splittable_join(fetches, answers, ["request_run"]).select(RESPONSES.columns)
 
 
 @query

@@ -1,7 +1,7 @@
 """The ingest job: validate landed responses, flatten them and upsert them into the stored tables.
 
-``ingest`` and ``nightly_run`` change a store. The queries below run the same jobs on a working
-copy, and leave the data folder as it is.
+``ingest`` and ``nightly_run`` change a store. The queries below run the same jobs in a scratch
+store, and leave the data folder as it is.
 """
 
 from __future__ import annotations
@@ -57,13 +57,18 @@ class RejectedPullsError(RuntimeError):
 
 
 def ingest(
-    responses: DataFrame, store_dir: str, feeds: Sequence[Feed] = FEEDS, strict: bool = False
+    responses: DataFrame,
+    store_dir: str,
+    feeds: Sequence[Feed] = FEEDS,
+    strict: bool = False,
+    start_from: str | None = None,
 ) -> list[FeedReport]:
     """Upsert the accepted pulls of ``feeds`` into a store, and quarantine what rejects the rest.
 
     Everything is validated before the first write. With ``strict``, any rejected pull fails the
     run instead. Each table changes in one commit and a repeated run writes the same rows, so a
-    run that was stopped is simply started again.
+    run that was stopped is simply started again. A table that the store lacks begins as the one in
+    the folder ``start_from``, or empty.
     """
     spark = responses.sparkSession
     with cached(check_responses(only_feeds(responses, feeds), feeds)) as checked:
@@ -75,9 +80,9 @@ def ingest(
             quarantine(checked, store_dir)
 
         def upsert(feed: Feed) -> FeedReport:
-            table = open_table(spark, store_dir, feed.stored)
-            upserted = upsert_batches(table, accepted_batches(checked, feed))
-            report = replace(fetched[feed], **asdict(upserted))
+            table = open_table(spark, store_dir, feed.stored, start_from)
+            with cached(accepted_batches(checked, feed)) as batches:
+                report = replace(fetched[feed], **asdict(upsert_batches(table, batches)))
             log.info("%s", report)
             return report
 
@@ -85,10 +90,14 @@ def ingest(
 
 
 def nightly_run(
-    responses: DataFrame, store_dir: str, zone: str = HOME_ZONE, strict: bool = False
+    responses: DataFrame,
+    store_dir: str,
+    zone: str = HOME_ZONE,
+    strict: bool = False,
+    start_from: str | None = None,
 ) -> list[FeedReport]:
     """Ingest all four feeds, then publish the daily view from the written tables."""
-    reports = ingest(responses, store_dir, strict=strict)
+    reports = ingest(responses, store_dir, strict=strict, start_from=start_from)
     publish_daily_view(responses.sparkSession, store_dir, zone)
     return reports
 
@@ -119,7 +128,7 @@ def _count_fetched(checked: DataFrame, feeds: Sequence[Feed]) -> dict[Feed, Feed
 
 
 def _ingest_into_copy(spark: SparkSession, data_dir: str, feed: Feed, strict: bool) -> DataFrame:
-    store_dir = working_copy(spark, data_dir, [feed])
+    store_dir = working_copy(spark, data_dir, feed.stored)
     ingest(read_table(spark, data_dir, RESPONSES), store_dir, [feed], strict)
     return read_table(spark, store_dir, feed.stored)
 
@@ -151,7 +160,8 @@ def ingest_weight(spark: SparkSession, data_dir: str, strict: bool = False) -> D
 @query
 def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest all feeds and report what was fetched, rejected and upserted."""
-    reports = ingest(read_table(spark, data_dir, RESPONSES), working_copy(spark, data_dir))
+    responses = read_table(spark, data_dir, RESPONSES)
+    reports = ingest(responses, scratch_folder(spark, "store"), start_from=data_dir)
     return small_table(spark, [asdict(report) for report in reports], _REPORT_SCHEMA)
 
 
@@ -160,8 +170,8 @@ def ingest_all_to_daily_health(
     spark: SparkSession, data_dir: str, zone: str = HOME_ZONE
 ) -> DataFrame:
     """The whole nightly run: ingest all feeds, then publish the daily view."""
-    store_dir = working_copy(spark, data_dir)
-    nightly_run(read_table(spark, data_dir, RESPONSES), store_dir, zone)
+    store_dir = scratch_folder(spark, "store")
+    nightly_run(read_table(spark, data_dir, RESPONSES), store_dir, zone, start_from=data_dir)
     return read_table(spark, store_dir, DAILY_HEALTH)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vitalframe.catalog import query
 from vitalframe.operators.merge import with_keys
-from vitalframe.operators.skew import salted_join
+from vitalframe.operators.skew import splittable_join
 from vitalframe.operators.validation import check_responses, unsound_responses
 from vitalframe.schemas import PULL, RESPONSES
 from vitalframe.sources.scratch import scratch_folder
@@ -37,7 +37,7 @@ def describe_quarantine(quarantined: DataFrame, responses: DataFrame) -> DataFra
         .agg(F.count_distinct("response_id").alias("pull_responses"))
     )
     shown = ["response_id", *PULL, "http_status", "reason"]
-    sized = salted_join(quarantined.select(*shown), pull_sizes, PULL, ["response_id"])
+    sized = splittable_join(quarantined.select(*shown), pull_sizes, PULL)
     return sized.select(*shown, "pull_responses")
 
 

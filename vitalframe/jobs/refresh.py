@@ -14,9 +14,9 @@ from vitalframe.operators.daily import day_of
 from vitalframe.operators.merge import stack
 from vitalframe.schemas import FEEDS, USER_DAY, Feed
 from vitalframe.session import map_concurrently
-from vitalframe.sources.scratch import cached
+from vitalframe.sources.scratch import cached, scratch_folder
 from vitalframe.sources.store import StoredTable
-from vitalframe.sources.tables import open_table, read_batches, working_copy
+from vitalframe.sources.tables import open_table, read_batches, read_feeds
 from vitalframe.views.daily_health import DAILY_HEALTH, daily_view, publish_daily_view
 
 
@@ -57,14 +57,18 @@ def update_view(
 
 
 def upsert_and_refresh(
-    spark: SparkSession, store_dir: str, batches: Mapping[Feed, DataFrame], zone: str = HOME_ZONE
+    spark: SparkSession,
+    store_dir: str,
+    batches: Mapping[Feed, DataFrame],
+    zone: str = HOME_ZONE,
+    start_from: str | None = None,
 ) -> None:
-    """Upsert each feed's batches, then refresh the view. After a stop, simply run it again."""
+    """Upsert all four feeds' batches, then refresh the view. After a stop, simply run it again."""
 
     def upsert(feed: Feed) -> None:
-        apply_batches(open_table(spark, store_dir, feed.stored), batches[feed])
+        apply_batches(open_table(spark, store_dir, feed.stored, start_from), batches[feed])
 
-    map_concurrently(spark, upsert, batches)
+    map_concurrently(spark, upsert, FEEDS)
     update_view(spark, store_dir, batches, zone)
 
 
@@ -81,7 +85,8 @@ def _with_neighbours(months: Collection[str]) -> list[str]:
 @query
 def daily_health_refresh(spark: SparkSession, data_dir: str, zone: str = HOME_ZONE) -> DataFrame:
     """Store the daily view, upsert the waiting batches, and recompute only the days they touch."""
-    store_dir = working_copy(spark, data_dir)
-    publish_daily_view(spark, store_dir, zone)
-    upsert_and_refresh(spark, store_dir, read_batches(spark, data_dir), zone)
+    store_dir = scratch_folder(spark, "store")
+    before = daily_view(read_feeds(spark, data_dir), zone)
+    StoredTable(spark, store_dir, DAILY_HEALTH).overwrite(before)
+    upsert_and_refresh(spark, store_dir, read_batches(spark, data_dir), zone, start_from=data_dir)
     return StoredTable(spark, store_dir, DAILY_HEALTH).read()

@@ -104,7 +104,7 @@ def preview_step_changes(stored: DataFrame, batches: DataFrame) -> DataFrame:
 
 
 def _upsert_into_copy(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    table = StoredTable(spark, working_copy(spark, data_dir, [feed]), feed.stored)
+    table = StoredTable(spark, working_copy(spark, data_dir, feed.stored), feed.stored)
     upsert_batches(table, read_table(spark, data_dir, feed.incoming))
     return table.read()
 
@@ -125,7 +125,7 @@ def upsert_by_instant(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recovery drill: work off the heart backlog, stop its last write halfway, and start again."""
     batches = read_table(spark, data_dir, HEART.incoming)
-    store_dir = working_copy(spark, data_dir, [HEART])
+    store_dir = working_copy(spark, data_dir, HEART.stored)
     weeks = backlog_weeks(batches)
 
     def stop_last_run(run: Run) -> None:
@@ -133,7 +133,8 @@ def resume_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
             raise RunStopped(f"stopped the run for the week of {weeks[-1]}")
 
     with suppress(RunStopped):
-        work_off_backlog(StoredTable(spark, store_dir, HEART.stored, stop_last_run), batches)
+        doomed = StoredTable(spark, store_dir, HEART.stored, before_commit=stop_last_run)
+        work_off_backlog(doomed, batches)
     restarted = StoredTable(spark, store_dir, HEART.stored)
     work_off_backlog(restarted, batches)
     return restarted.read()

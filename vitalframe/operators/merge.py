@@ -11,6 +11,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitalframe.operators.skew import splittable_join
+
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name. A column that a part lacks is null."""
@@ -33,12 +35,12 @@ def stamp_batches(batches: DataFrame) -> DataFrame:
 
 def without_keys(rows: DataFrame, keyed: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``keyed``."""
-    return rows.join(keyed.select(*key).distinct(), list(key), "left_anti").select(*rows.columns)
+    return splittable_join(rows, keyed.select(*key).distinct(), key, "anti").select(rows.columns)
 
 
 def with_keys(rows: DataFrame, keyed: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``keyed``."""
-    return rows.join(keyed.select(*key).distinct(), list(key), "left_semi").select(*rows.columns)
+    return splittable_join(rows, keyed.select(*key).distinct(), key, "semi").select(rows.columns)
 
 
 def replace_keys(stored: DataFrame, replacements: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -51,5 +53,11 @@ def merge_batches(stored: DataFrame, batches: DataFrame, key: Sequence[str]) ->
 
     Stored stamps are not compared: some come from clocks that run fast.
     """
-    winners = stamp_batches(newest_rows(batches, key, "fetched_at"))
-    return without_keys(stored, batches, key).unionByName(winners)
+    newest = batches.groupBy(*key).agg(F.max("fetched_at").alias("newest"))
+    # A stored row has no fetched_at, so it stays exactly where its key has no batch either.
+    return (
+        splittable_join(stack([stored, batches]), newest, key, "left")
+        .where(F.equal_null("fetched_at", "newest"))
+        .withColumn("ingested_at", F.coalesce("fetched_at", "ingested_at"))
+        .select(stored.columns)
+    )

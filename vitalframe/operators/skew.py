@@ -47,6 +47,23 @@ def salted_join(
     return dealt.drop("pieces").join(repeated.drop("pieces"), [*key, "salt"], how).drop("salt")
 
 
+def splittable_join(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """As ``salted_join``, for keys so numerous that counting them would cost a second shuffle.
+
+    Adaptive execution splits an oversized join partition, but only if the join has shuffles of its
+    own; it gives up where an aggregate before or after shares its partitioning. Joining on a hash
+    of the key as well rules that out.
+    """
+    key_hash = F.xxhash64(*key)
+    return (
+        rows.withColumn("key_hash", key_hash)
+        .join(lookup.withColumn("key_hash", key_hash), ["key_hash", *key], how)
+        .drop("key_hash")
+    )
+
+
 def use_all_cores(scan: DataFrame, *key: str) -> DataFrame:
     """Spread a scan that has too few splits to occupy the cluster, ahead of costly row work.
 

@@ -51,6 +51,8 @@ def map_concurrently(
     failure is raised.
     """
     items = list(items)
-    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
+    if len(items) < 2:
+        return [action(item) for item in items]
+    with ThreadPoolExecutor(max_workers=len(items)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]

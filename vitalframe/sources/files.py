@@ -12,7 +12,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
-        self._jvm = spark._jvm
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._child(".").getFileSystem(spark._jsc.hadoopConfiguration())
 
     def has(self, name: str) -> bool:
@@ -43,4 +43,4 @@ class Folder:
             raise FileExistsError(f"{self.path}/{name} was created by another writer")
 
     def _child(self, name: str):
-        return self._jvm.org.apache.hadoop.fs.Path(self.path, name)
+        return self._hadoop_path(self.path, name)

@@ -28,6 +28,8 @@ from vitalframe.schemas import TableSpec
 from vitalframe.sources.files import Folder
 from vitalframe.sources.parquet import conform, empty_table, write_parquet
 
+Transformation = Callable[[DataFrame], DataFrame]
+
 _MONTH_PREFIX = "month="
 _WRITE_PREFIX = "write-"
 
@@ -72,6 +74,9 @@ def arrange_for_storage(rows: DataFrame, spec: TableSpec) -> DataFrame:
 class StoredTable:
     """The table ``spec`` in ``store_dir``, as of its latest commit when opened.
 
+    Until its first commit the table consists of its ``initial`` rows, by default none. The first
+    change then writes all of them, so taking over an existing table costs no extra copy.
+
     A table has one writer at a time. A write that another writer has overtaken fails with
     ``FileExistsError`` and changes nothing. ``before_commit`` is called with the run when its
     files are complete but not yet visible, and can abandon it by raising.
@@ -82,11 +87,14 @@ class StoredTable:
         spark: SparkSession,
         store_dir: str,
         spec: TableSpec,
+        *,
+        initial: DataFrame | None = None,
         before_commit: Callable[[Run | None], None] | None = None,
     ) -> None:
         self.spark = spark
         self.spec = spec
         self.path = f"{store_dir}/{spec.name}"
+        self._initial = initial
         self._before_commit = before_commit
         self._commits = Folder(spark, f"{self.path}/_commits")
         self._commit = self._latest_commit()
@@ -111,7 +119,9 @@ class StoredTable:
         return dict(rows.groupBy(storage_month(self.spec)).count().collect())
 
     def read(self, months: Collection[str] | None = None) -> DataFrame:
-        """The table, or only some of its months. A table that does not exist yet is empty."""
+        """The table, or only some of its months. Initial rows are undivided and come whole."""
+        if not self.exists() and self._initial is not None:
+            return self._initial
         paths = self._paths(self.months() if months is None else months)
         if not paths:
             return empty_table(self.spark, self.spec)
@@ -135,23 +145,20 @@ class StoredTable:
     def append(self, rows: DataFrame, run: Run | None = None) -> None:
         self.overwrite(rows, months=(), run=run)
 
-    def upsert(self, rows: DataFrame, run: Run | None = None) -> None:
-        """Replace all stored rows that share a key with ``rows``, rewriting only their months."""
+    def rewrite(self, touching: DataFrame, change: Transformation, run: Run | None = None) -> None:
+        """Pass the months that the ``touching`` rows belong in through ``change``."""
         if not self.exists():
-            self.overwrite(rows, run=run)
-        elif months := self.count_by_month(rows):
-            merged = replace_keys(self.read(months), conform(rows, self.spec), self.spec.key)
-            self.overwrite(merged, months, run)
+            self.overwrite(change(self.read()), run=run)
+        elif months := self.count_by_month(touching):
+            self.overwrite(change(self.read(months)), months, run)
 
-    def fold(
-        self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], run: Run | None = None
-    ) -> None:
-        """Rewrite the months of ``rows`` as ``reduce`` of their stored rows and these together."""
-        rows = conform(rows, self.spec)
-        if not self.exists():
-            self.overwrite(reduce(rows), run=run)
-        elif months := self.count_by_month(rows):
-            self.overwrite(reduce(self.read(months).unionByName(rows)), months, run)
+    def upsert(self, rows: DataFrame, run: Run | None = None) -> None:
+        """Put the rows in place of all stored rows that share a key with them."""
+        self.rewrite(rows, lambda stored: replace_keys(stored, rows, self.spec.key), run)
+
+    def fold(self, rows: DataFrame, reduce: Transformation, run: Run | None = None) -> None:
+        """Keep ``reduce`` of the stored rows and these together."""
+        self.rewrite(rows, lambda stored: reduce(stored.unionByName(rows)), run)
 
     def superseded_folders(self) -> list[str]:
         """Folders of replaced months and abandoned writes. Ask while no writer is running."""

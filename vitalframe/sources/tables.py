@@ -47,12 +47,14 @@ def read_table_or_empty(spark: SparkSession, data_dir: str, spec: TableSpec) ->
 
 def read_feeds(spark: SparkSession, data_dir: str, feeds: Sequence[Feed] = FEEDS) -> FeedTables:
     """The stored table of each feed."""
-    return {feed: read_table(spark, data_dir, feed.stored) for feed in feeds}
+    tables = map_concurrently(spark, lambda feed: read_table(spark, data_dir, feed.stored), feeds)
+    return dict(zip(feeds, tables, strict=True))
 
 
 def read_batches(spark: SparkSession, data_dir: str, feeds: Sequence[Feed] = FEEDS) -> FeedTables:
     """The waiting typed batches of each feed."""
-    return {feed: read_table(spark, data_dir, feed.incoming) for feed in feeds}
+    tables = map_concurrently(spark, lambda feed: read_table(spark, data_dir, feed.incoming), feeds)
+    return dict(zip(feeds, tables, strict=True))
 
 
 def open_table(
@@ -64,14 +66,14 @@ def open_table(
     defaults to the store itself, where an earlier tool may have left a plain file.
     """
     table = StoredTable(spark, store_dir, spec)
-    origin = start_from or store_dir
-    if not table.exists() and table_exists(spark, origin, spec):
-        table.overwrite(read_table(spark, origin, spec))
-    return table
+    if table.exists():
+        return table
+    initial = read_table_or_empty(spark, start_from or store_dir, spec)
+    return StoredTable(spark, store_dir, spec, initial=initial)
 
 
-def working_copy(spark: SparkSession, data_dir: str, feeds: Sequence[Feed] = FEEDS) -> str:
-    """Copy the feeds' stored tables to a new scratch store, for a run that must not change them."""
+def working_copy(spark: SparkSession, data_dir: str, spec: TableSpec) -> str:
+    """Copy a table to a new scratch store, for a run in place that must not change the original."""
     store_dir = scratch_folder(spark, "store")
-    map_concurrently(spark, lambda feed: open_table(spark, store_dir, feed.stored, data_dir), feeds)
+    StoredTable(spark, store_dir, spec).overwrite(read_table_or_empty(spark, data_dir, spec))
     return store_dir

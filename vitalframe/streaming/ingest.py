@@ -7,6 +7,9 @@ puts back what such a pull had replaced.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -22,11 +25,11 @@ from vitalframe.operators.validation import (
     unnest_rows,
     unsound_responses,
 )
-from vitalframe.schemas import FEEDS, PULL, RESPONSES, Feed, TableSpec
+from vitalframe.schemas import FEEDS, PULL, RESPONSES, Feed
 from vitalframe.session import map_concurrently
 from vitalframe.sources.scratch import cached, scratch_folder
 from vitalframe.sources.store import Run, StoredTable
-from vitalframe.sources.tables import read_table_or_empty
+from vitalframe.sources.tables import open_table, read_table_or_empty
 from vitalframe.streaming.runner import for_each_batch, read_stream, run_stream
 
 JOURNAL = CHECKED_RESPONSES.extended(batch_id="bigint")
@@ -41,8 +44,7 @@ def keep_tables(responses: DataFrame, store_dir: str, start_from: str) -> DataSt
     if store_dir.rstrip("/") == start_from.rstrip("/"):
         raise ValueError("a stream cannot write to the folder that it starts from")
     spark = responses.sparkSession
-    feeds = [_FeedTable(spark, store_dir, start_from, feed) for feed in FEEDS]
-    map_concurrently(spark, _FeedTable.create, feeds)
+    feeds = map_concurrently(spark, partial(_FeedTable, spark, store_dir, start_from), FEEDS)
 
     def fold(batch: DataFrame, run: Run) -> None:
         journal = StoredTable(spark, store_dir, JOURNAL)
@@ -73,32 +75,28 @@ class _FeedTable:
 
     def __init__(self, spark: SparkSession, store_dir: str, start_from: str, feed: Feed) -> None:
         self._feed = feed
-        self._table = StoredTable(spark, store_dir, _traced(feed))
         self._original = read_table_or_empty(spark, start_from, feed.stored).withColumn(
             "response_id", F.lit(None).cast("bigint")
         )
-
-    def create(self) -> None:
-        if not self._table.exists():
-            self._table.overwrite(self._original)
+        traced = feed.stored.extended(response_id="bigint")
+        self._table = StoredTable(spark, store_dir, traced, initial=self._original)
 
     def apply(
         self, accepted: DataFrame, revoked: DataFrame | None, journal: StoredTable, run: Run
     ) -> None:
         """Upsert the rows of ``accepted`` responses, and undo those of ``revoked`` ones."""
-        key = self._feed.key
-        with cached(self._rows_of(accepted)) as arrived:
-            undone = arrived.limit(0) if revoked is None else self._rows_of(revoked)
-            months = list(self._table.count_by_month(arrived.unionByName(undone)))
-            if not months:
-                return
-            candidates = self._table.read(months).unionByName(arrived)
-            if revoked is not None:
-                history = stack([self._original, self._rows_of(accepted_responses(journal.read()))])
-                candidates = stack(
-                    [without_keys(candidates, undone, key), with_keys(history, undone, key)]
-                )
-            self._table.overwrite(self._winners(candidates), months, run)
+        key, arrived = self._feed.key, self._rows_of(accepted)
+        if revoked is None:
+            self._table.fold(arrived, self._winners, run)
+            return
+        undone = self._rows_of(revoked)
+        history = stack([self._original, self._rows_of(accepted_responses(journal.read()))])
+
+        def repaired(stored: DataFrame) -> DataFrame:
+            others = without_keys(stored.unionByName(arrived), undone, key)
+            return self._winners(others.unionByName(with_keys(history, undone, key)))
+
+        self._table.rewrite(arrived.unionByName(undone), repaired, run)
 
     def _rows_of(self, checked: DataFrame) -> DataFrame:
         return stamp_batches(unnest_rows(only_feeds(checked, [self._feed]), self._feed))
@@ -110,17 +108,11 @@ class _FeedTable:
         return newest_rows(ranked, self._feed.key, "precedence")
 
 
-def _traced(feed: Feed) -> TableSpec:
-    return feed.stored.extended(response_id="bigint")
-
-
-def headline_rows(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The rows of a store's four tables in one, each with its feed's headline ``value``."""
+def headline_rows(tables: Mapping[Feed, DataFrame]) -> DataFrame:
+    """The rows of the four tables in one, each with its feed's headline ``value``."""
     rows = stack(
-        read_table_or_empty(spark, store_dir, feed.stored).withColumns(
-            {"feed": F.lit(feed.name), "value": F.col(feed.headline).cast("double")}
-        )
-        for feed in FEEDS
+        table.withColumns({"feed": F.lit(feed.name), "value": F.col(feed.headline).cast("double")})
+        for feed, table in tables.items()
     )
     return rows.select("feed", "user_id", "date", "measured_at", "value", "ingested_at")
 
@@ -130,4 +122,6 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold responses into copies of all four stored tables as they land."""
     store_dir = scratch_folder(spark, "store")
     run_stream(keep_tables(read_stream(spark, data_dir, RESPONSES), store_dir, data_dir))
-    return headline_rows(spark, store_dir)
+    return headline_rows(
+        {feed: open_table(spark, store_dir, feed.stored, data_dir).read() for feed in FEEDS}
+    )
