@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from pathlib import Path
 
@@ -36,6 +38,22 @@ def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
+def response(
+    response_id: int,
+    feed: str,
+    body: dict | str | None,
+    *,
+    user: str = "ann",
+    at: str = "2024-10-01",
+    status: int | None = 200,
+    night: str | None = None,
+) -> tuple:
+    """A row of the landed log."""
+    text = json.dumps(body) if isinstance(body, dict) else body
+    asked_for = day(night) if night else None
+    return (response_id, user, feed, asked_for, asked_for, utc(at), status, text)
+
+
 def arrow_table(spec: TableSpec, rows: Iterable[Sequence]) -> pa.Table:
     schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in spec.types.items()])
     return pa.Table.from_pylist([dict(zip(spec.columns, row, strict=True)) for row in rows], schema)
@@ -87,6 +105,30 @@ def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
     assert_same_rows(tuples(actual), tuples(expected))
 
 
+def daily_values(data_dir: str, metric: str, positive: bool = True) -> dict[str, dict[date, int]]:
+    """Each user's greatest value of a metric per date, in date order."""
+    statement = f"""
+        SELECT user_id, date, value FROM ({check_sql("daily_values")})
+        WHERE metric = '{metric}' AND value {"> 0" if positive else "IS NOT NULL"} ORDER BY date
+    """
+    series = {}
+    for user, on, value in tuples(run_sql(data_dir, statement)):
+        series.setdefault(user, {})[on] = value
+    return series
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 

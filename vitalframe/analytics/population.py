@@ -11,6 +11,7 @@ from vitalframe.catalog import query
 from vitalframe.defaults import LAST_FULL_MONTH
 from vitalframe.functions.dates import month_start, week_start
 from vitalframe.operators.daily import SIGNALS, daily_signals
+from vitalframe.operators.merge import stack
 from vitalframe.operators.ordered import with_total_before
 from vitalframe.operators.skew import salted_join
 from vitalframe.schemas import DAILY_FEEDS, STEPS, USERS
@@ -27,7 +28,7 @@ _BANDS_PER_LOG_UNIT = 1_000
 def rollup_by_cohort(signals: DataFrame, users: DataFrame) -> DataFrame:
     """Means per enrolment cohort and month, with 'all' for both subtotals and the grand total.
 
-    Days are summed per user and month first, so the cube multiplies a thirtieth of the rows.
+    Days are summed per user and month first, so the subtotals multiply a thirtieth of the rows.
     """
 
     def label(day: str) -> Column:
@@ -39,18 +40,20 @@ def rollup_by_cohort(signals: DataFrame, users: DataFrame) -> DataFrame:
         *(F.count(name).alias(f"{name}_days") for name in SIGNALS),
     )
     cohorts = users.select("user_id", label("enrolled_on").alias("cohort"))
-    means = [
-        F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_days")).alias(f"mean_{name}")
-        for name in SIGNALS
+    figures = [
+        F.count_distinct("user_id").alias("users"),
+        F.coalesce(F.sum("days"), F.lit(0)).alias("user_days"),
+        *(F.try_divide(F.sum(f"{n}_sum"), F.sum(f"{n}_days")).alias(f"mean_{n}") for n in SIGNALS),
     ]
-    return (
+    groups = (
         user_months.join(cohorts, "user_id", "left")
         .withColumn("month", label("first_day"))
         .fillna({"cohort": "unknown"})
-        .cube("cohort", "month")
-        .agg(F.count_distinct("user_id").alias("users"), F.sum("days").alias("user_days"), *means)
-        .fillna({"cohort": "all", "month": "all"})
+        .groupingSets([["cohort", "month"], ["cohort"], ["month"]], "cohort", "month")
+        .agg(*figures)
     )
+    # Unlike the empty grouping set, a plain aggregate has its row even without any input.
+    return stack([groups, user_months.agg(*figures)]).fillna({"cohort": "all", "month": "all"})
 
 
 def weekly_leaders(signals: DataFrame, places: int = LEADERBOARD_PLACES) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from vitalframe.catalog import query
 from vitalframe.functions.numeric import clamp
 from vitalframe.functions.plausibility import plausible
-from vitalframe.models.markov import GaussianChain
+from vitalframe.models.markov import SwitchingChain
 from vitalframe.operators.daily import daily_signals, date_ordered, user_days
 from vitalframe.operators.summation import sum_statistics
 from vitalframe.schemas import DAILY_FEEDS, USER_DAY
@@ -33,14 +34,19 @@ WELL, ILL, RECOVERING = range(3)
 MIN_DAYS = 14
 # A longer break ends a spell; nothing is inferred across it.
 MAX_BREAK_DAYS = 7
+# A single odd day is more often chance than illness; ``unusual_days`` is the report for those.
+MIN_ILL_DAYS = 2
 
 # Where learning starts, which gives the states their meaning: illness raises heart rate and sleep
-# and lowers steps. A transition that starts at zero stays at zero.
-FIRST_GUESS = GaussianChain(
-    initial=np.array([0.96, 0.03, 0.01]),
-    transitions=np.array([[0.995, 0.005, 0.0], [0.0, 0.85, 0.15], [0.4, 0.02, 0.58]]),
-    means=np.array([[0.0, 0.0, 0.0], [2.5, -2.0, 0.8], [0.5, -0.5, 0.2]]),
-    variances=np.ones((3, 3)),
+# and lowers steps, and recovery is a milder form of it. A move that starts at zero stays at zero.
+FIRST_GUESS = SwitchingChain(
+    initial=np.array([0.97, 0.02, 0.01]),
+    transitions=np.array([[0.995, 0.005, 0.0], [0.0, 0.85, 0.15], [0.5, 0.02, 0.48]]),
+    severity=np.array([0.0, 1.0, 0.4]),
+    level=np.zeros(3),
+    effect=np.array([2.5, -2.0, 0.8]),
+    persistence=np.zeros(3),
+    variance=np.ones(3),
 )
 
 # The least spread that is believed: beats per minute, log steps and minutes asleep.
@@ -48,8 +54,8 @@ _LEAST_SPREAD = {"heart": 1.0, "log_steps": 0.1, "sleep": 15.0}
 _QUARTILE_GAP_PER_DEVIATION = 1.349
 _SCORE_LIMIT = 5.0
 _MAX_PASSES = 20
-_SETTLED_GAIN_PER_DAY = 2e-4
-_SPELLS_PER_BLOCK = 256
+_SETTLED_GAIN_PER_DAY = 5e-4
+_SPELLS_PER_BLOCK = 128
 
 
 def wearing_spells(signals: DataFrame) -> DataFrame:
@@ -91,94 +97,104 @@ def wearing_spells(signals: DataFrame) -> DataFrame:
     )
 
 
-def learn_states(spells: DataFrame) -> GaussianChain:
+def learn_states(spells: DataFrame) -> SwitchingChain:
     """Improve the first guess by Baum-Welch passes until the likelihood stops rising."""
-    series, chain, fit = _series(spells), FIRST_GUESS, -np.inf
+    series = spells.select("days.date", "days.scores")
+    chain, fit = FIRST_GUESS, -np.inf
     for _ in range(_MAX_PASSES):
-
-        def counts_of(batch: pa.RecordBatch, chain: GaussianChain = chain) -> np.ndarray:
-            return sum(chain.expected_counts(grid, lengths) for grid, lengths in _grids(batch))
-
+        counts = sum_statistics(series, partial(_expected_counts, chain), chain.count_length)
         previous_fit = fit
-        chain, fit = chain.refitted(sum_statistics(series, counts_of, chain.count_length))
+        chain, fit = chain.refitted(counts)
         if fit - previous_fit < _SETTLED_GAIN_PER_DAY:
             break
     log.info("illness model: %s", chain)
     return chain
 
 
-def find_episodes(spells: DataFrame, chain: GaussianChain) -> DataFrame:
-    """Each stretch of the most likely state path that begins ill and lasts until well again.
-
-    ``recovered_on`` is the first well date, or null if the spell ends first. ``confidence`` is the
-    mean probability of being ill over the ill days. The last three columns compare the measured
-    days from onset through the last ill day with the user's medians.
-    """
+def unwell_days(spells: DataFrame, chain: SwitchingChain) -> DataFrame:
+    """The dates, measured or not, on which a user was more likely ill or recovering than well."""
 
-    @F.arrow_udf("array<struct<state: int, ill_probability: double>>")
-    def decode(dates: pa.Array, scores: pa.Array) -> pa.Array:
-        paths = []
-        for grid, lengths in _grids(pa.record_batch({"dates": dates, "scores": scores})):
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (block for batch in batches for block in _blocks(batch)):
+            (grid, lengths), (offsets, _) = _grid(block, "scores"), _grid(block, "offsets")
+            states = chain.state_probabilities(grid)
             inside = np.arange(grid.shape[1]) < lengths[:, None]
-            states = chain.likeliest_states(grid, lengths)[inside].astype(np.int32)
-            ill = chain.state_probabilities(grid)[inside][:, ILL]
-            steps = pa.StructArray.from_arrays([states, ill], ["state", "ill_probability"])
-            paths.append(pa.ListArray.from_arrays(np.append(0, lengths.cumsum()), steps))
-        return pa.concat_arrays(paths)
-
-    decoded = spells.withColumn("path", decode("days.date", "days.scores"))
-    day = F.date_add(F.col("days")[0]["date"], F.col("pos"))
-    measured = F.get(F.filter("days", lambda entry: entry["date"] == day), 0)["offsets"]
-    unwell_days = (
-        decoded.select("*", F.size("path").alias("length"), F.posexplode_outer("path"))
-        .where(F.col("col.state") != WELL)
-        .select(
-            "user_id",
-            day.alias("date"),
-            "col.*",
-            measured.alias("offsets"),
-            (F.col("pos") == F.col("length") - 1).alias("ends_spell"),
-        )
+            spell, step = np.nonzero(inside & (states[..., WELL] < 0.5))
+            columns = {
+                "user_id": block["user_id"].take(spell),
+                "first_date": block["first_date"].take(spell),
+                "step": step.astype(np.int32),
+                "ends_spell": step == lengths[spell] - 1,
+                "ill": states[spell, step, ILL],
+                "recovering": states[spell, step, RECOVERING],
+            }
+            for name, values in zip(_LEAST_SPREAD, offsets[spell, step].T, strict=True):
+                columns[name] = pa.array(values, mask=np.isnan(values))
+            yield pa.record_batch(columns)
+
+    schema = """
+        user_id string, first_date date, step int, ends_spell boolean, ill double,
+        recovering double, heart double, log_steps double, sleep double
+    """
+    first_date = F.col("days")[0]["date"].alias("first_date")
+    return (
+        spells.select("user_id", first_date, "days.date", "days.scores", "days.offsets")
+        .mapInArrow(decode, schema)
+        .withColumn("date", F.date_add("first_date", "step"))
+        .drop("first_date", "step")
     )
 
-    def while_ill(value: Column) -> Column:
-        return F.when(F.col("state") == ILL, value)
+
+def find_episodes(days: DataFrame, min_ill_days: int = MIN_ILL_DAYS) -> DataFrame:
+    """Each run of consecutive unwell days with at least ``min_ill_days`` ill ones.
+
+    ``recovered_on`` is the first well date, or null if the spell ends first. ``confidence`` is the
+    mean probability of being ill over the ill days, and the last three columns compare those days
+    with the user's medians.
+    """
+    is_ill = F.col("ill") > F.col("recovering")
+
+    def while_ill(name: str) -> Column:
+        return F.when(is_ill, F.col(name))
 
     return (
-        unwell_days.withColumn("stretch", F.date_sub("date", F.row_number().over(user_days())))
-        .groupBy("user_id", "stretch")
+        days.withColumn("run", F.date_sub("date", F.row_number().over(user_days())))
+        .groupBy("user_id", "run")
         .agg(
-            F.min(while_ill(F.col("date"))).alias("onset_date"),
-            F.max(while_ill(F.col("date"))).alias("last_ill_date"),
+            F.min(while_ill("date")).alias("onset_date"),
+            F.max(while_ill("date")).alias("last_ill_date"),
             F.when(~F.some("ends_spell"), F.date_add(F.max("date"), 1)).alias("recovered_on"),
-            F.count_if(F.col("state") == ILL).cast("int").alias("ill_days"),
-            F.count_if(F.col("state") == RECOVERING).cast("int").alias("recovering_days"),
-            F.avg(while_ill(F.col("ill_probability"))).alias("confidence"),
-            F.avg(while_ill(F.col("offsets")[0])).alias("heart_rate_rise"),
-            F.exp(F.avg(while_ill(F.col("offsets")[1]))).alias("steps_ratio"),
-            F.avg(while_ill(F.col("offsets")[2])).alias("extra_sleep_minutes"),
+            F.count_if(is_ill).cast("int").alias("ill_days"),
+            F.count_if(~is_ill).cast("int").alias("recovering_days"),
+            F.avg(while_ill("ill")).alias("confidence"),
+            F.avg(while_ill("heart")).alias("heart_rate_rise"),
+            F.exp(F.avg(while_ill("log_steps"))).alias("steps_ratio"),
+            F.avg(while_ill("sleep")).alias("extra_sleep_minutes"),
         )
-        .where(F.col("ill_days") > 0)
-        .drop("stretch")
+        .where(F.col("ill_days") >= min_ill_days)
+        .drop("run")
     )
 
 
-def _series(spells: DataFrame) -> DataFrame:
-    return spells.select(F.col("days.date").alias("dates"), F.col("days.scores").alias("scores"))
+def _expected_counts(chain: SwitchingChain, batch: pa.RecordBatch) -> np.ndarray:
+    return sum(chain.expected_counts(*_grid(block, "scores")) for block in _blocks(batch))
 
 
-def _grids(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Blocks of spells as spell x calendar day x signal, NaN where unmeasured, with lengths."""
+def _blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     for start in range(0, batch.num_rows, _SPELLS_PER_BLOCK):
-        block = batch.slice(start, _SPELLS_PER_BLOCK)
-        sizes = block["dates"].value_lengths().to_numpy()
-        days = block["dates"].flatten().cast(pa.int32()).to_numpy()
-        scores = block["scores"].flatten().flatten().to_numpy(zero_copy_only=False)
-        spell, ends = np.repeat(np.arange(len(sizes)), sizes), sizes.cumsum()
-        position = days - days[ends - sizes][spell]
-        grid = np.full((len(sizes), position.max() + 1, len(_LEAST_SPREAD)), np.nan)
-        grid[spell, position] = scores.reshape(len(days), -1)
-        yield grid, position[ends - 1] + 1
+        yield batch.slice(start, _SPELLS_PER_BLOCK)
+
+
+def _grid(spells: pa.RecordBatch, column: str) -> tuple[np.ndarray, np.ndarray]:
+    """A column as spell x calendar day x signal, NaN where unmeasured, and each spell's length."""
+    sizes = spells["date"].value_lengths().to_numpy()
+    days = spells["date"].flatten().cast(pa.int32()).to_numpy()
+    values = spells[column].flatten().flatten().to_numpy(zero_copy_only=False)
+    spell, ends = np.repeat(np.arange(len(sizes)), sizes), sizes.cumsum()
+    step = days - days[ends - sizes][spell]
+    grid = np.full((len(sizes), step.max() + 1, len(_LEAST_SPREAD)), np.nan)
+    grid[spell, step] = values.reshape(len(days), -1)
+    return grid, step[ends - 1] + 1
 
 
 @query
@@ -186,4 +202,4 @@ def illness_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn hidden well, ill and recovering states, and report each user's episodes."""
     signals = daily_signals(read_feeds(spark, data_dir, DAILY_FEEDS), positive=True)
     spells = materialize(wearing_spells(signals))
-    return find_episodes(spells, learn_states(spells))
+    return find_episodes(unwell_days(spells, learn_states(spells)))

@@ -1,19 +1,26 @@
-"""The arithmetic of a hidden Markov model, for one task's block of series at a time."""
+"""The arithmetic of a Markov-switching autoregression, for one task's block of series at a time.
+
+See Hamilton, "A New Approach to the Economic Analysis of Nonstationary Time Series" (1989).
+"""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
 # The current parameters count as this many observations, so that a rare state stays defined.
 _PRIOR_WEIGHT = 10.0
 _LEAST_VARIANCE = 0.25
+_TERMS = 4
 
 
 @dataclass(frozen=True)
-class GaussianChain:
-    """States that emit independent normal signals; ``means`` and ``variances`` are state x signal.
+class SwitchingChain:
+    """Signals whose mean is ``level + severity * effect``, with one severity per hidden state.
+
+    A share ``persistence`` of each distance from that mean carries over to the next step. Without
+    it, any run of slightly high values would be explained as a change of state.
 
     A ``grid`` is series x step x signal. NaN marks a missing value, and pads each series beyond
     its entry in ``lengths``.
@@ -21,72 +28,77 @@ class GaussianChain:
 
     initial: np.ndarray
     transitions: np.ndarray
-    means: np.ndarray
-    variances: np.ndarray
+    severity: np.ndarray
+    level: np.ndarray
+    effect: np.ndarray
+    persistence: np.ndarray
+    variance: np.ndarray
 
     @property
     def count_length(self) -> int:
-        return 2 + self.transitions.size + 3 * self.means.size
+        return 2 + self.transitions.size * (1 + self.level.size * _TERMS**2)
 
     def expected_counts(self, grid: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Log-likelihood, steps, transitions and signal moments, as one vector that can be added."""
-        forward, backward, evidence, log_likelihood = self._sweep(grid)
+        """Log-likelihood, steps, and each move's count and moments, as one vector to add up."""
+        moves, log_likelihood = self._move_probabilities(grid)
         inside = np.arange(grid.shape[1]) < lengths[:, None]
-        arriving = (evidence * backward * inside[..., None])[:, 1:]
-        moves = self.transitions * np.einsum("nti,ntj->ij", forward[:, :-1], arriving)
-        values = np.nan_to_num(grid)
-        powers = np.stack([~np.isnan(grid), values, values**2])
-        moments = np.einsum("nti,pntk->pik", forward * backward, powers, optimize=True)
-        return np.concatenate([[log_likelihood, lengths.sum()], moves.ravel(), moments.ravel()])
-
-    def refitted(self, counts: np.ndarray) -> tuple[GaussianChain, float]:
+        moves, terms = moves[inside], _terms(grid)[inside]
+        moments = np.tensordot(moves, terms[..., :, None] * terms[..., None, :], axes=(0, 0))
+        return np.concatenate([[log_likelihood, len(moves)], moves.sum(0).ravel(), moments.ravel()])
+
+    def refitted(self, counts: np.ndarray) -> tuple[SwitchingChain, float]:
         """The chain that summed counts suggest, and this chain's log-likelihood per step."""
         (log_likelihood, steps), moves, moments = np.split(counts, [2, 2 + self.transitions.size])
         moves = moves.reshape(self.transitions.shape) + _PRIOR_WEIGHT * self.transitions
-        prior = np.stack([np.ones_like(self.means), self.means, self.variances + self.means**2])
-        weight, total, squares = moments.reshape(prior.shape) + _PRIOR_WEIGHT * prior
-        means = total / weight
-        variances = np.maximum(squares / weight - means**2, _LEAST_VARIANCE)
-        transitions = moves / moves.sum(axis=1, keepdims=True)
-        chain = GaussianChain(self.initial, transitions, means, variances)
-        return chain, log_likelihood / max(steps, 1)
+        moments = moments.reshape(*moves.shape, -1, _TERMS, _TERMS)
+
+        def summed_product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+            return np.einsum("ijka,ijkab,ijkb->k", left, moments, right)
+
+        # Residuals are linear in each parameter alone, so each in turn has a least-squares step.
+        chain = replace(self, transitions=moves / moves.sum(axis=1, keepdims=True))
+        for name in ("persistence", "effect", "level"):
+            value, residual = getattr(chain, name), chain._residual()
+            slope = replace(chain, **{name: value + 1})._residual() - residual
+            step = summed_product(slope, residual) / (summed_product(slope, slope) + _PRIOR_WEIGHT)
+            chain = replace(chain, **{name: value - step})
+        residual, observed = chain._residual(), moments[..., 0, 0].sum(axis=(0, 1))
+        squares = summed_product(residual, residual) + _PRIOR_WEIGHT * self.variance
+        variance = np.maximum(squares / (observed + _PRIOR_WEIGHT), _LEAST_VARIANCE)
+        return replace(chain, variance=variance), log_likelihood / max(steps, 1)
 
     def state_probabilities(self, grid: np.ndarray) -> np.ndarray:
-        forward, backward, _, _ = self._sweep(grid)
-        return forward * backward
-
-    def likeliest_states(self, grid: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The Viterbi path of each series."""
-        emitted = self._log_densities(grid)
-        with np.errstate(divide="ignore"):
-            moves, best = np.log(self.transitions), np.log(self.initial) + emitted[:, 0]
-        came_from = np.broadcast_to(np.arange(len(moves)), emitted.shape).copy()
-        for step in range(1, grid.shape[1]):
-            running = step < lengths
-            routes = best[running, :, None] + moves
-            came_from[running, step] = routes.argmax(axis=1)
-            best[running] = routes.max(axis=1) + emitted[running, step]
-        states = np.empty(grid.shape[:2], int)
-        states[:, -1] = best.argmax(axis=1)
-        for step in range(grid.shape[1] - 1, 0, -1):
-            states[:, step - 1] = came_from[np.arange(len(grid)), step, states[:, step]]
-        return states
-
-    def _log_densities(self, grid: np.ndarray) -> np.ndarray:
-        misfit = (grid[:, :, None, :] - self.means) ** 2 / self.variances
-        return -0.5 * np.nansum(misfit + np.log(2 * np.pi * self.variances), axis=-1)
-
-    def _sweep(self, grid: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
-        """Scaled forward and backward messages, the densities on that scale, and the likelihood."""
-        evidence = np.exp(self._log_densities(grid))
-        forward, backward = np.empty_like(evidence), np.ones_like(evidence)
-        expected, log_likelihood = self.initial, 0.0
+        """Series x step x state, given each whole series."""
+        return self._move_probabilities(grid)[0].sum(axis=2)
+
+    def _residual(self) -> np.ndarray:
+        """Previous state x state x signal x term: the weights that turn terms into a residual."""
+        mean, share = self.level + np.outer(self.severity, self.effect), self.persistence
+        return np.stack(np.broadcast_arrays(-mean, 1.0, share * mean[:, None], -share), axis=-1)
+
+    def _move_probabilities(self, grid: np.ndarray) -> tuple[np.ndarray, float]:
+        """Series x step x previous state x state by a scaled forward-backward sweep."""
+        residuals = np.einsum("ntka,ijka->ntijk", _terms(grid), self._residual(), optimize=True)
+        moves = np.exp(-0.5 * residuals**2 @ (1 / self.variance)) * self.transitions
+        log_likelihood = -0.5 * (~np.isnan(grid) @ np.log(2 * np.pi * self.variance)).sum()
+        ahead = np.empty(moves.shape[:3])
+        known = self.initial
         for step in range(grid.shape[1]):
-            scale = (expected * evidence[:, step]).sum(axis=1, keepdims=True)
-            evidence[:, step] /= scale
-            forward[:, step] = expected * evidence[:, step]
-            expected = forward[:, step] @ self.transitions
+            ahead[:, step] = known
+            known = np.einsum("ni,nij->nj", ahead[:, step], moves[:, step])
+            scale = known.sum(axis=1, keepdims=True)
+            known /= scale
+            moves[:, step] /= scale[..., None]
             log_likelihood += np.log(scale).sum()
         for step in range(grid.shape[1] - 1, 0, -1):
-            backward[:, step - 1] = (evidence[:, step] * backward[:, step]) @ self.transitions.T
-        return forward, backward, evidence, log_likelihood
+            moves[:, step - 1] *= moves[:, step].sum(axis=2)[:, None, :]
+        return ahead[..., None] * moves, log_likelihood
+
+
+def _terms(grid: np.ndarray) -> np.ndarray:
+    """For each value: 1, the value, and the same for the step before. What is missing is 0."""
+    present = ~np.isnan(grid)
+    current = np.stack([present, np.nan_to_num(grid)], axis=-1)
+    previous = np.zeros_like(current)
+    previous[:, 1:] = current[:, :-1]
+    return np.concatenate([current, previous * present[..., None]], axis=-1)
