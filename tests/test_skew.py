@@ -22,7 +22,7 @@ BLOCK_WIDTHS = [1, 7, 1_000]
 def rows(spark):
     rng = random.Random(3)
     made = [
-        {"key": rng.choice(["hot", "hot", "cold", None]), "at": at, "value": rng.choice([1, 2, None])}
+        {"key": rng.choice(["hot", "hot", "warm", ""]), "at": at, "value": rng.choice([1, 2, None])}
         for at in range(-60, 60)
     ]
     return small_table(spark, made, "key string, at int, value int")
@@ -32,6 +32,11 @@ def in_order():
     return Window.partitionBy("key").orderBy("at")
 
 
+def blocks(width: int):
+    """One key is left uncut."""
+    return F.when(F.col("key") != "", F.floor(F.col("at") / width))
+
+
 def one_third_hot(spark):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
     return spark.range(0, 60_000, numPartitions=12).select(key.alias("key"), "id")
@@ -40,7 +45,7 @@ def one_third_hot(spark):
 @pytest.mark.parametrize("width", BLOCK_WIDTHS)
 def test_totals_do_not_depend_on_the_blocks(rows, width):
     rows = rows.fillna(0)
-    found = with_total_before(rows, ["key"], ["at"], F.floor(F.col("at") / width), "value")
+    found = with_total_before(rows, ["key"], ["at"], blocks(width), "value")
     before = F.sum("value").over(in_order()) - F.col("value")
     expected = rows.select("*", before, F.sum("value").over(Window.partitionBy("key")))
     assert_same_rows(found, tuples(expected))
@@ -48,8 +53,7 @@ def test_totals_do_not_depend_on_the_blocks(rows, width):
 
 @pytest.mark.parametrize("width", BLOCK_WIDTHS)
 def test_last_values_are_carried_over_blocks(rows, width):
-    block = F.floor(F.col("at") / width)
-    found = with_last_before(rows, ["key"], "at", block, {"earlier": F.col("value")})
+    found = with_last_before(rows, ["key"], "at", blocks(width), {"earlier": F.col("value")})
     earlier = F.lag("value").over(in_order())
     expected = rows.withColumn("earlier", earlier).withColumn(
         "earlier", F.last("earlier", ignorenulls=True).over(in_order())
@@ -59,7 +63,7 @@ def test_last_values_are_carried_over_blocks(rows, width):
 
 @pytest.mark.parametrize("width", BLOCK_WIDTHS)
 def test_runs_continue_over_blocks(rows, width):
-    found = with_runs(rows, ["key"], ["at"], F.floor(F.col("at") / width), "value")
+    found = with_runs(rows, ["key"], ["at"], blocks(width), "value")
     begins = ~F.struct("value").eqNullSafe(F.lag(F.struct("value")).over(in_order()))
     expected = rows.withColumn("begins", begins).select(
         *rows.columns, F.count_if("begins").over(in_order()), F.lead("at").over(in_order())

@@ -13,6 +13,7 @@ from vitalframe.functions.dates import month_start
 from vitalframe.functions.numeric import is_finite
 from vitalframe.operators.daily import day_of
 from vitalframe.operators.merge import stack
+from vitalframe.operators.skew import use_all_cores
 from vitalframe.schemas import STEPS, USER_DAY, WEIGHT, Feed, TableSpec
 from vitalframe.sources.scratch import scratch_folder
 from vitalframe.sources.store import StoredTable
@@ -54,7 +55,8 @@ def estimate_active_users(sketches: DataFrame, spans: Sequence[int] = ACTIVE_SPA
         for span in spans
     ]
     return (
-        sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(spans) - 1))))
+        use_all_cores(sketches, month_start("date"))
+        .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(spans) - 1))))
         .groupBy(F.date_add("date", age).alias("date"))
         .agg(F.some(age == 0).alias("sketched"), *estimates)
         .where("sketched")

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from vitalframe.catalog import query
 from vitalframe.defaults import STEP_GOAL
-from vitalframe.functions.dates import SECONDS_PER_DAY, time_slot
 from vitalframe.functions.numeric import is_finite
 from vitalframe.operators.daily import daily_signals, user_days
-from vitalframe.operators.ordered import with_last_before
+from vitalframe.operators.ordered import busy_user_blocks, with_last_before
 from vitalframe.schemas import GOAL_CATEGORY, READING_CATEGORY, STEPS, WEIGHT
 from vitalframe.sources.tables import read_feeds, read_table
 
@@ -38,7 +37,7 @@ def target_progress(weigh_ins: DataFrame) -> DataFrame:
         instants,
         ["user_id"],
         "measured_at",
-        time_slot(at, SECONDS_PER_DAY),
+        busy_user_blocks(weigh_ins, "measured_at"),
         {"earlier_kg": reading, "earlier_target": target_set_here},
     )
 

@@ -38,8 +38,7 @@ def shared_measurements(weigh_ins: DataFrame) -> DataFrame:
 def count_partners(members: DataFrame, max_family_size: int = MAX_FAMILY_SIZE) -> DataFrame:
     """``user_id, direct_links``: the exact number of other accounts that share a measurement.
 
-    Families are small enough for each member to list the others. Crowds are counted by circle,
-    and a relative who is also in one of the user's crowds is not counted twice.
+    Families are small enough for each member to list the others. Crowds are not.
     """
     is_family = F.col("size") <= max_family_size
     relatives = (
@@ -52,49 +51,64 @@ def count_partners(members: DataFrame, max_family_size: int = MAX_FAMILY_SIZE) -
         .select("user_id", F.explode(F.array_remove("family", F.col("user_id"))).alias("relative"))
         .distinct()
     )
-    crowds = members.where(~is_family).select("measurement", "user_id")
+    crowds = members.where(~is_family)
     if crowds.isEmpty():
         return relatives.groupBy("user_id").agg(F.count("*").alias("direct_links"))
+    return _count_with_crowds(relatives, crowds)
 
+
+def _count_with_crowds(relatives: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Add up three sets of partners that do not overlap.
+
+    A user's largest crowd counts by its size. The user's other crowds add the circles that are not
+    in it, and the families add the relatives that are in none of those.
+    """
     circles = materialize(_circles(crowds))
-    touching = materialize(_touching_circles(crowds, circles))
-    sizes = circles.groupBy(F.col("circle").alias("other_circle")).count()
-    reach = (
-        touching.join(sizes, "other_circle")
-        .groupBy("circle")
-        .agg((F.sum("count") - 1).alias("links"))
+    seats = materialize(
+        salted_join(crowds, circles, ["user_id"], ["measurement"])
+        .groupBy("measurement", "size", "circle", "largest")
+        .agg(F.count("*").alias("circle_size"))
+    )
+    others = seats.selectExpr("measurement", "circle AS other_circle", "circle_size AS links")
+
+    def outside_largest_crowd(pairs: DataFrame) -> DataFrame:
+        seated = others.selectExpr("measurement AS largest", "other_circle")
+        return pairs.join(seated, ["largest", "other_circle"], "left_anti")
+
+    is_largest = F.col("measurement") == F.col("largest")
+    met_elsewhere = materialize(
+        outside_largest_crowd(seats.where(~is_largest).join(others, "measurement"))
+        .select("circle", "other_circle", "links")
+        .distinct()
     )
-    beyond_crowds = (
-        salted_join(relatives, circles, ["user_id"], ["relative"], "left")
-        .transform(
-            salted_join, circles.toDF("relative", "other_circle"), ["relative"], ["user_id"], "left"
-        )
-        .join(touching, ["circle", "other_circle"], "left_anti")
+    in_largest = seats.where(is_largest).selectExpr("circle", "size - 1 AS links")
+    reach = stack([in_largest, met_elsewhere]).groupBy("circle").agg(F.sum("links").alias("links"))
+
+    relatives = salted_join(relatives, circles, ["user_id"], ["relative"], "left")
+    their_circles = circles.selectExpr("user_id AS relative", "circle AS other_circle")
+    relatives = salted_join(relatives, their_circles, ["relative"], ["user_id"], "left")
+    only_relatives = outside_largest_crowd(relatives).join(
+        met_elsewhere, ["circle", "other_circle"], "left_anti"
     )
     counted = stack(
         [
             salted_join(circles, reach, ["circle"], ["user_id"]).select("user_id", "links"),
-            beyond_crowds.select("user_id", F.lit(1).alias("links")),
+            only_relatives.select("user_id", F.lit(1).alias("links")),
         ]
     )
     return counted.groupBy("user_id").agg(F.sum("links").alias("direct_links"))
 
 
 def _circles(crowds: DataFrame) -> DataFrame:
-    """``user_id, circle``. A circle is the users who are in exactly the same crowds.
+    """Each user's ``circle``, the users in exactly the same crowds, and ``largest`` crowd.
 
-    It is named by a 128-bit fingerprint of those crowds, so no list of them is ever built.
+    A circle is named by a 128-bit fingerprint of its crowds, so no list of them is ever built.
     """
     sums = [F.sum(F.xxhash64(F.lit(seed), "measurement").cast("decimal(38,0)")) for seed in (1, 2)]
-    return crowds.groupBy("user_id").agg(F.concat_ws(":", *sums).alias("circle"))
-
-
-def _touching_circles(crowds: DataFrame, circles: DataFrame) -> DataFrame:
-    """``circle, other_circle`` where the two have a crowd in common, each with itself included."""
-    seats = salted_join(crowds, circles, ["user_id"], ["measurement"])
-    seats = seats.select("measurement", "circle").distinct()
-    others = seats.withColumnRenamed("circle", "other_circle")
-    return seats.join(others, "measurement").drop("measurement").distinct()
+    return crowds.groupBy("user_id").agg(
+        F.concat_ws(":", *sums).alias("circle"),
+        F.max(F.struct("size", "measurement"))["measurement"].alias("largest"),
+    )
 
 
 def households(weigh_ins: DataFrame, max_family_size: int = MAX_FAMILY_SIZE) -> DataFrame:

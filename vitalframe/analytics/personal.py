@@ -12,7 +12,14 @@ from vitalframe.catalog import query
 from vitalframe.defaults import HIGH_HR_MARGIN, HOME_ZONE, MIN_BASELINE_DAYS
 from vitalframe.functions.dates import week_start
 from vitalframe.functions.numeric import exceeds_mean, snap_to_zero, sorted_quantile
-from vitalframe.operators.daily import SIGNALS, daily_signals, daily_weights, user_days
+from vitalframe.operators.daily import (
+    SIGNALS,
+    daily_signals,
+    daily_weights,
+    trailing_count,
+    trailing_sum,
+    user_days,
+)
 from vitalframe.operators.merge import stack
 from vitalframe.schemas import DAILY_FEEDS, USER_DAY, WEIGHT
 from vitalframe.sources.tables import read_feeds, read_table
@@ -61,31 +68,37 @@ def summarize_weeks(signals: DataFrame, weights: DataFrame) -> DataFrame:
 
 def moving_averages(signals: DataFrame) -> DataFrame:
     """Per user, metric and day with a value: count and mean over each span of calendar days."""
+    sums = {
+        f"{metric}_{span}": F.struct(
+            trailing_count(F.col(metric), span - 1).alias("days"),
+            trailing_sum(F.col(metric), span - 1).alias("total"),
+        )
+        for metric in SIGNALS
+        for span in ROLLING_SPANS
+    }
 
     def averages_of(metric: str) -> Column:
-        fields = [F.lit(metric).alias("metric"), "date", F.col(metric).cast("bigint").alias("value")]
+        fields = [F.lit(metric).alias("metric"), "date", F.col(metric).cast("long").alias("value")]
         for span in ROLLING_SPANS:
-            days = user_days().rangeBetween(1 - span, 0)
-            fields.append(F.count(metric).over(days).cast("int").alias(f"days_{span}"))
-            fields.append(F.avg(metric).over(days).alias(f"mean_{span}"))
+            days, total = F.col(f"{metric}_{span}.days"), F.col(f"{metric}_{span}.total")
+            fields += [days.alias(f"days_{span}"), F.try_divide(total, days).alias(f"mean_{span}")]
         return F.struct(*fields)
 
     return (
-        signals.withColumn("metrics", F.array(*map(averages_of, SIGNALS)))
-        .select("user_id", F.inline("metrics"))
+        signals.withColumns(sums)
+        .select("user_id", F.inline(F.array(*map(averages_of, SIGNALS))))
         .where(F.col("value").isNotNull())
     )
 
 
 def high_heart_rate_days(signals: DataFrame, margin: int = HIGH_HR_MARGIN) -> DataFrame:
     """Days with a resting heart rate at least ``margin`` above that of the four weeks before."""
-    before = user_days().rangeBetween(-BASELINE_SPAN, -1)
     total, days = F.col("baseline_total"), F.col("baseline_days")
     return (
         signals.withColumns(
             {
-                "baseline_total": F.sum("resting_hr").over(before),
-                "baseline_days": F.count("resting_hr").over(before).cast("int"),
+                "baseline_total": trailing_sum(F.col("resting_hr"), BASELINE_SPAN, 1),
+                "baseline_days": trailing_count(F.col("resting_hr"), BASELINE_SPAN, 1),
             }
         )
         .where((days >= MIN_BASELINE_DAYS) & exceeds_mean(F.col("resting_hr"), margin, total, days))

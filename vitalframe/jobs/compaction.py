@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalframe.catalog import query
-from vitalframe.functions.dates import SECONDS_PER_HOUR, month_start, time_slot, utc_date
-from vitalframe.operators.ordered import with_runs
+from vitalframe.functions.dates import month_start, utc_date
+from vitalframe.operators.merge import null_safe_key
+from vitalframe.operators.ordered import busy_user_blocks, with_runs
 from vitalframe.operators.skew import splittable_join
 from vitalframe.operators.validation import once_each
 from vitalframe.schemas import REQUEST, RESPONSES, WEIGHT, TableSpec
@@ -65,9 +66,10 @@ def compact_responses(responses: DataFrame, store_dir: str) -> None:
     spark = responses.sparkSession
     answer = F.struct("http_status", F.unhex(F.sha2("body", 256))).alias("answer")
     digests = responses.select("response_id", *REQUEST, "fetched_at", answer).distinct()
-    order, hour = ["fetched_at", "response_id"], time_slot("fetched_at", SECONDS_PER_HOUR)
+    order, block = ["fetched_at", "response_id"], busy_user_blocks(responses, "fetched_at")
+    keyed = digests.withColumn("request", null_safe_key(*REQUEST))
     fetches = StoredTable(spark, store_dir, RESPONSE_FETCHES)
-    fetches.overwrite(with_runs(digests, REQUEST, order, hour, "answer"))
+    fetches.overwrite(with_runs(keyed, ["user_id", "request"], order, block, "answer"))
 
     runs = (
         fetches.read()
@@ -89,8 +91,7 @@ def compact_responses(responses: DataFrame, store_dir: str) -> None:
 
 def expand_responses(spark: SparkSession, store_dir: str) -> DataFrame:
     """The original log, each response once, from a store's compacted one."""
-    # Structs are equal when their null fields are, which lets undated requests match.
-    run = F.struct(*RESPONSE_RUNS.key).alias("request_run")
+    run = null_safe_key(*RESPONSE_RUNS.key).alias("request_run")
     fetches = read_table(spark, store_dir, RESPONSE_FETCHES).select("*", run)
     answers = read_table(spark, store_dir, RESPONSE_RUNS).select(run, "http_status", "body")
     return splittable_join(fetches, answers, ["request_run"]).select(RESPONSES.columns)

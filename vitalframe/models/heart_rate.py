@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalframe.catalog import query
 from vitalframe.defaults import TRAINING_CUTOFF
 from vitalframe.functions.numeric import clamp
-from vitalframe.functions.plausibility import plausible
+from vitalframe.functions.plausibility import HEART_RATE_RANGE, plausible
 from vitalframe.models.linear import fit_linear
-from vitalframe.operators.daily import daily_signals, user_days
+from vitalframe.operators.daily import daily_signals, trailing_count, trailing_sum, user_days
 from vitalframe.schemas import DAILY_FEEDS, HEART, USER_DAY
 from vitalframe.sources.scratch import materialize
 from vitalframe.sources.tables import read_feeds
@@ -27,6 +28,8 @@ MIN_RECENT_DAYS = 7
 _EXACT = "decimal(38,0)"
 # Steps this far below the usual, in logarithms, suggest illness rather than a quiet day.
 _SLUMP = -0.4
+# How many days back the model looks at each signal.
+_LAGS = {"heart": (1, 2), "log_steps": (0, 1, 2), "sleep_hours": (0, 1)}
 
 
 def clipped_baselines(heart_days: DataFrame, deviations: Fraction = CLIP_DEVIATIONS) -> DataFrame:
@@ -69,7 +72,7 @@ def clipped_baselines(heart_days: DataFrame, deviations: Fraction = CLIP_DEVIATI
     )
 
 
-def _moments(bins: Column, finish=None) -> Column:
+def _moments(bins: Column, finish: Callable[[Column], Column] | None = None) -> Column:
     """A histogram's count ``n``, ``total`` and sum of ``squares``, as exact integers."""
 
     def add(sums: Column, item: Column) -> Column:
@@ -107,47 +110,42 @@ def predict_heart_rates(signals: DataFrame, cutoff: date) -> DataFrame:
     days before, and by how steps and sleep differed from their own recent means. Device faults are
     left out of all of these, and a missing input counts as usual.
     """
+    cleaned = {
+        "heart": plausible("resting_hr"),
+        "log_steps": F.log(plausible("steps")),
+        "sleep_hours": plausible("minutes_asleep") / 60,
+    }
+
+    def mean_before(name: str, days: int) -> Column:
+        return F.try_divide(trailing_sum(F.col(name), days, 1), trailing_count(F.col(name), days, 1))
+
+    def unusual(name: str, lag: int) -> Column:
+        value = F.max(name).over(user_days().rangeBetween(-lag, -lag)) if lag else F.col(name)
+        return value - F.col(f"usual_{name}")
 
-    def mean(value: Column, first_lag: int, last_lag: int) -> Column:
-        return F.avg(value).over(user_days().rangeBetween(-first_lag, -last_lag))
-
-    def unusual(value: Column, first_lag: int, last_lag: int, limit: float) -> Column:
-        return clamp(mean(value, first_lag, last_lag) - mean(value, BASELINE_SPAN, 1), -limit, limit)
-
-    heart, steps, sleep = F.col("heart"), F.col("log_steps"), F.col("sleep_hours")
-    ever_before = user_days().rangeBetween(Window.unboundedPreceding, -1)
-    features = {
-        "heart_1": unusual(heart, 1, 1, 20),
-        "heart_2": unusual(heart, 2, 2, 20),
-        "heart_week": unusual(heart, 7, 1, 20),
-        "heart_ever": F.avg(heart).over(ever_before) - mean(heart, BASELINE_SPAN, 1),
-        **{f"steps_{lag}": unusual(steps, lag, lag, 1.5) for lag in range(3)},
-        **{f"sleep_{lag}": unusual(sleep, lag, lag, 4) for lag in range(2)},
-        "slump": F.least(unusual(steps, 0, 0, 1.5) - _SLUMP, F.lit(0.0)),
+    distances = {
+        **{f"{name}_{lag}": unusual(name, lag) for name, lags in _LAGS.items() for lag in lags},
+        "heart_week": mean_before("heart", 7) - F.col("usual_heart"),
+        "heart_year": mean_before("heart", 365) - F.col("usual_heart"),
     }
-    recent = user_days().rangeBetween(-BASELINE_SPAN, -1)
     days = materialize(
-        signals.withColumns(
+        signals.withColumns(cleaned)
+        .withColumns(
             {
-                "heart": plausible("resting_hr"),
-                "log_steps": F.log(plausible("steps")),
-                "sleep_hours": plausible("minutes_asleep") / 60,
+                "recent_days": trailing_count(F.col("resting_hr"), BASELINE_SPAN, 1),
+                "baseline_hr": mean_before("resting_hr", BASELINE_SPAN),
+                **{f"usual_{name}": mean_before(name, BASELINE_SPAN) for name in cleaned},
             }
         )
-        .select(
-            *USER_DAY,
-            "resting_hr",
-            heart,
-            F.count("resting_hr").over(recent).alias("recent_days"),
-            F.avg("resting_hr").over(recent).alias("baseline_hr"),
-            mean(heart, BASELINE_SPAN, 1).alias("usual"),
-            *(feature.alias(name) for name, feature in features.items()),
-        )
+        .withColumns(distances)
         .where(F.col("resting_hr").isNotNull() & (F.col("recent_days") >= MIN_RECENT_DAYS))
+        .withColumn("slump", F.least(F.col("log_steps_0") - _SLUMP, F.lit(0.0)))
+        .select(*USER_DAY, "resting_hr", "baseline_hr", "usual_heart", "slump", *distances)
     )
     for_training = F.col("date") <= F.lit(cutoff)
-    distance = fit_linear(days.where(for_training), list(features), heart - F.col("usual"))
-    expected = F.coalesce("usual", "baseline_hr") + distance
+    target = cleaned["heart"] - F.col("usual_heart")
+    distance = fit_linear(days.where(for_training), [*distances, "slump"], target)
+    expected = clamp(F.coalesce("usual_heart", "baseline_hr") + distance, *HEART_RATE_RANGE)
     return days.where(~for_training).select(
         *USER_DAY, "resting_hr", "baseline_hr", expected.alias("expected_hr")
     )

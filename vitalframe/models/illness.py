@@ -181,8 +181,10 @@ def _expected_counts(chain: SwitchingChain, batch: pa.RecordBatch) -> np.ndarray
 
 
 def _blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Spells of similar length together, so that little of a grid is padding."""
+    by_length = batch["date"].value_lengths().to_numpy().argsort()
     for start in range(0, batch.num_rows, _SPELLS_PER_BLOCK):
-        yield batch.slice(start, _SPELLS_PER_BLOCK)
+        yield batch.take(by_length[start : start + _SPELLS_PER_BLOCK])
 
 
 def _grid(spells: pa.RecordBatch, column: str) -> tuple[np.ndarray, np.ndarray]:

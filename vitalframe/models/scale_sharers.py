@@ -8,10 +8,11 @@ summary, however many rows the account has.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +20,7 @@ from vitalframe.catalog import query
 from vitalframe.functions.dates import SECONDS_PER_DAY, time_slot
 from vitalframe.functions.plausibility import plausible
 from vitalframe.operators.daily import WEIGH_IN_ORDER
-from vitalframe.operators.skew import salted_join
+from vitalframe.operators.skew import splittable_join
 from vitalframe.schemas import GOAL_CATEGORY, WEIGHT
 from vitalframe.sources.tables import read_table
 
@@ -32,14 +33,14 @@ MAX_GATE_KG = 10.0
 # readings made in their time.
 MIN_WEEKS = 3
 MIN_SHARE = 0.1
-# With more tracks in regular use than a household has people, the scale is a public one.
+# If that share of the readings is left over after this many tracks, the scale is a public one.
 MAX_PEOPLE = 8
 
 # What a slip multiplies the true weight by.
 SLIP_FACTORS = {"reading": 1.0, "pounds": 2.20462, "tenth": 0.1}
 
 _CELL = ["user_id", "week", "band"]
-_BANDS_PER_KG = 2
+_BAND_KG = 0.5
 _LABELS_SCHEMA = "user_id string, week bigint, band bigint, person int, people int, kind string"
 
 
@@ -51,33 +52,77 @@ def label_people(weigh_ins: DataFrame) -> DataFrame:
     error), 'public_scale', 'goal' and 'unusable'.
     """
     is_goal = F.col("category").eqNullSafe(GOAL_CATEGORY)
-    # Rows that are no reading get a band too, so that they spread over the join like the rest.
-    band = F.when(~is_goal, F.floor(plausible("weight_kg") * _BANDS_PER_KG))
     rows = weigh_ins.select(
         "user_id",
         *WEIGH_IN_ORDER,
         is_goal.alias("is_goal"),
         time_slot("measured_at", 7 * SECONDS_PER_DAY).alias("week"),
-        F.coalesce(band, F.lit(-1)).alias("band"),
+        F.when(~is_goal, F.floor(plausible("weight_kg") / _BAND_KG)).alias("band"),
     )
     labels = (
-        rows.where(F.col("band") >= 0)
+        rows.where(F.isnotnull("band"))
         .groupBy(*_CELL)
         .agg(F.count("*").alias("readings"))
         .groupBy("user_id")
-        .applyInPandas(_label_cells, _LABELS_SCHEMA)
+        .agg(F.collect_list(F.struct("week", "band", "readings")).alias("cells"))
+        .mapInArrow(_label_accounts, _LABELS_SCHEMA)
     )
     factor = F.coalesce(*(F.when(F.col("kind") == k, v) for k, v in SLIP_FACTORS.items()))
-    return salted_join(rows, labels, _CELL, WEIGH_IN_ORDER, "left").select(
+    return splittable_join(rows, labels, _CELL, "left").select(
         "user_id",
-        "person",
+        F.nullifzero("person").alias("person"),
         *WEIGH_IN_ORDER,
         (F.col("weight_kg") / factor).alias("person_kg"),
         F.coalesce("kind", F.when(F.col("is_goal"), "goal").otherwise("unusable")).alias("kind"),
-        "people",
+        F.nullifzero("people").alias("people"),
     )
 
 
+def _label_accounts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        cells, sizes = batch["cells"].flatten(), batch["cells"].value_lengths().to_numpy()
+        account = np.repeat(np.arange(len(sizes)), sizes)
+        week, band, readings = (field.to_numpy() for field in cells.flatten())
+        order = np.lexsort([band, -readings, week, account])
+        columns = (week[order], (band[order] + 0.5) * _BAND_KG, readings[order])
+        labels = map(_label_cells, *(np.split(column, sizes.cumsum()[:-1]) for column in columns))
+        person, kind, people = zip(*labels, strict=True)
+        yield pa.record_batch(
+            {
+                "user_id": batch["user_id"].take(account),
+                "week": week[order],
+                "band": band[order],
+                "person": np.concatenate(person),
+                "people": np.repeat(np.array(people, np.int32), sizes),
+                "kind": np.concatenate(kind),
+            }
+        )
+
+
+def _label_cells(
+    week: np.ndarray, kg: np.ndarray, readings: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, int]:
+    """Each cell's person (0 for nobody) and kind, and the number of people in the account."""
+    person = np.zeros(len(kg), np.int32)
+    tracks = sorted(_follow_tracks(week, kg), key=lambda track: -readings[track].sum())
+    if sum(readings[track].sum() for track in tracks[MAX_PEOPLE:]) >= MIN_SHARE * readings.sum():
+        return person, np.full(len(kg), "public_scale", object), 0
+
+    def is_person(track: np.ndarray) -> bool:
+        meanwhile = (week >= week[track[0]]) & (week <= week[track[-1]])
+        frequent = readings[track].sum() >= MIN_SHARE * readings[meanwhile].sum()
+        return frequent and len(set(week[track])) >= MIN_WEEKS
+
+    people = [tracks[0], *filter(is_person, tracks[1:])]
+    courses = np.stack([np.interp(week, week[own], _running_median(kg[own])) for own in people])
+    kind = np.full(len(kg), "stray", object)
+    for name, factor in SLIP_FACTORS.items():
+        misfit = np.abs(kg / factor - courses) - _BAND_KG / 2 / factor
+        fits = (person == 0) & (misfit.min(axis=0) <= GATE_KG)
+        person[fits], kind[fits] = misfit.argmin(axis=0)[fits] + 1, name
+    return person, kind, len(people)
+
+
 @dataclass
 class _Track:
     kg: float
@@ -88,38 +133,8 @@ class _Track:
         return min(GATE_KG + DRIFT_KG_PER_WEEK * (week - self.week), MAX_GATE_KG)
 
 
-def _label_cells(cells: pd.DataFrame) -> pd.DataFrame:
-    """Find one account's people, then give each cell to the person whose course it fits best."""
-    cells = cells.sort_values(["week", "readings", "band"], ascending=[True, False, True])
-    week, readings = cells["week"].to_numpy(), cells["readings"].to_numpy()
-    kg = (cells["band"].to_numpy() + 0.5) / _BANDS_PER_KG
-    tracks = sorted(_follow_tracks(week, kg), key=lambda track: -readings[track].sum())
-
-    def is_regular(track: np.ndarray) -> bool:
-        return len(np.unique(week[track])) >= MIN_WEEKS
-
-    def share_of_its_time(track: np.ndarray) -> float:
-        meanwhile = (week >= week[track[0]]) & (week <= week[track[-1]])
-        return readings[track].sum() / readings[meanwhile].sum()
-
-    beyond_household = sum(readings[track].sum() for track in tracks[MAX_PEOPLE:])
-    if beyond_household >= MIN_SHARE * readings.sum():
-        return cells[_CELL].assign(person=None, people=None, kind="public_scale")
-    people = tracks[:1] + [
-        track for track in tracks[1:] if is_regular(track) and share_of_its_time(track) >= MIN_SHARE
-    ]
-
-    courses = np.stack([np.interp(week, week[track], _running_median(kg[track])) for track in people])
-    person, kind = np.full(len(kg), np.nan), np.full(len(kg), "stray", dtype=object)
-    for name, factor in SLIP_FACTORS.items():
-        misfit = np.abs(kg / factor - courses) - 0.5 / _BANDS_PER_KG / factor
-        fits = np.isnan(person) & (misfit.min(axis=0) <= GATE_KG)
-        person[fits], kind[fits] = misfit.argmin(axis=0)[fits] + 1, name
-    return cells[_CELL].assign(person=pd.array(person, "Int32"), people=len(people), kind=kind)
-
-
 def _follow_tracks(week: np.ndarray, kg: np.ndarray) -> list[np.ndarray]:
-    """Go through the cells in time order; each continues the nearest track or starts one."""
+    """Go through the cells in time order; each continues a near and recent track or starts one."""
     tracks: list[_Track] = []
     for cell, (now, weight) in enumerate(zip(week.tolist(), kg.tolist(), strict=True)):
         within_reach = [track for track in tracks if abs(track.kg - weight) <= track.gate(now)]
@@ -133,8 +148,8 @@ def _follow_tracks(week: np.ndarray, kg: np.ndarray) -> list[np.ndarray]:
 
 
 def _running_median(values: np.ndarray, reach: int = 2) -> np.ndarray:
-    padded = np.pad(values, reach, mode="reflect")
-    return np.median(np.lib.stride_tricks.sliding_window_view(padded, 2 * reach + 1), axis=1)
+    around = np.arange(len(values))[:, None] + np.arange(-reach, reach + 1)
+    return np.sort(values.take(around, mode="clip"))[:, reach]
 
 
 @query

@@ -10,15 +10,10 @@ from pyspark.sql import functions as F
 
 from vitalframe.catalog import query
 from vitalframe.defaults import HOME_ZONE, STATUS_DATE
-from vitalframe.functions.dates import (
-    MICROS_PER_SECOND,
-    SECONDS_PER_HOUR,
-    time_slot,
-    utc_date,
-)
+from vitalframe.functions.dates import MICROS_PER_SECOND, SECONDS_PER_HOUR, time_slot, utc_date
 from vitalframe.operators.daily import day_of
 from vitalframe.operators.merge import stack
-from vitalframe.operators.ordered import with_runs
+from vitalframe.operators.ordered import busy_user_blocks, with_runs
 from vitalframe.schemas import PULL, RESPONSES, STEPS, USERS, WEIGHT, Feed
 from vitalframe.sources.tables import read_feeds, read_table
 
@@ -82,9 +77,9 @@ def failure_streaks(responses: DataFrame, min_pulls: int = MIN_STREAK_PULLS) ->
         F.some(request_failed()).alias("failed"),
         F.some(has_status(UNAUTHORIZED)).alias("unauthorized"),
     )
-    hour = time_slot("fetched_at", SECONDS_PER_HOUR)
+    block = busy_user_blocks(responses, "fetched_at")
     return (
-        with_runs(pulls, _COLLECTOR, ["fetched_at"], hour, "failed")
+        with_runs(pulls, _COLLECTOR, ["fetched_at"], block, "failed")
         .where("failed")
         .groupBy(*_COLLECTOR, "run")
         .agg(
@@ -108,9 +103,9 @@ def hourly_peaks(responses: DataFrame) -> DataFrame:
     """
     service = F.when(F.col("feed") == WEIGHT.name, WEIGHT.service).otherwise(STEPS.service)
     instants = (
-        responses.select("user_id", service.alias("service"), "fetched_at", "response_id", "http_status")
+        responses.select(*RESPONSES.key, "http_status")
         .distinct()
-        .groupBy("user_id", "service", "fetched_at")
+        .groupBy("user_id", service.alias("service"), "fetched_at")
         .agg(F.count("*").alias("requests"), F.count_if(has_status(THROTTLED)).alias("throttled"))
     )
     events = instants.withColumn("expires", F.explode(F.lit([False, True]))).withColumn(

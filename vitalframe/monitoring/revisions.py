@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from vitalframe.catalog import query
 from vitalframe.defaults import HOME_ZONE
-from vitalframe.functions.dates import SECONDS_PER_DAY, local_date, time_slot
+from vitalframe.functions.dates import local_date
 from vitalframe.operators.merge import stack
-from vitalframe.operators.ordered import with_last_before, with_runs
+from vitalframe.operators.ordered import busy_user_blocks, with_last_before, with_runs
 from vitalframe.schemas import DAILY_FEEDS, STEPS, USER_DAY, Feed, TableSpec
 from vitalframe.sources.scratch import scratch_folder
 from vitalframe.sources.store import StoredTable
@@ -35,14 +35,13 @@ STEPS_HISTORY = TableSpec(
 
 def step_versions(stored: DataFrame, batches: DataFrame) -> DataFrame:
     """Every value that a day's step count has had, with the period in which it was current."""
+    rows = stored.withColumnRenamed("ingested_at", "fetched_at").unionByName(batches)
     observed = (
-        stored.withColumnRenamed("ingested_at", "fetched_at")
-        .unionByName(batches)
-        .where(F.col("steps").isNotNull())
+        rows.where(F.col("steps").isNotNull())
         .groupBy(*USER_DAY, "fetched_at")
         .agg(F.max("steps").alias("steps"))
     )
-    block = time_slot("fetched_at", SECONDS_PER_DAY)
+    block = busy_user_blocks(rows, "fetched_at")
     return (
         with_runs(observed, USER_DAY, ["fetched_at"], block, "steps")
         .groupBy(*USER_DAY, F.col("run").cast("int").alias("version"), "steps")
@@ -56,21 +55,13 @@ def step_versions(stored: DataFrame, batches: DataFrame) -> DataFrame:
 
 def revision_lags(batches: Mapping[Feed, DataFrame], zone: str = HOME_ZONE) -> DataFrame:
     """Refetches and revisions per daily feed and age of the day, with the share caught by then."""
-    key = ["feed", *USER_DAY]
-    readings = (
-        stack(
-            rows.select(
-                F.lit(feed.name).alias("feed"),
-                *USER_DAY,
-                "fetched_at",
-                F.col(feed.headline).alias("value"),
-            )
-            for feed, rows in batches.items()
-        )
-        .groupBy(*key, "fetched_at")
-        .agg(F.max("value").alias("value"))
+    key = [*USER_DAY, "feed"]
+    rows = stack(
+        table.withColumns({"feed": F.lit(feed.name), "value": F.col(feed.headline)})
+        for feed, table in batches.items()
     )
-    block = time_slot("fetched_at", SECONDS_PER_DAY)
+    readings = rows.groupBy(*key, "fetched_at").agg(F.max("value").alias("value"))
+    block = busy_user_blocks(rows, "fetched_at")
     # In a struct, an earlier null value differs from there being no earlier reading.
     paired = with_last_before(readings, key, "fetched_at", block, {"earlier": F.struct("value")})
     by_age = (
@@ -97,5 +88,5 @@ def steps_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def revision_lag_profile(spark: SparkSession, data_dir: str, zone: str = HOME_ZONE) -> DataFrame:
-    """How old days are when their values still change, to judge the length of the lookback."""
+    """How old days are when their values still change, to choose the length of the lookback."""
     return revision_lags(read_batches(spark, data_dir, DAILY_FEEDS), zone)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections import Counter
+from collections import defaultdict
+from itertools import chain
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -22,11 +23,10 @@ _JSON_TYPES = {
     bool: "boolean",
     type(None): "null",
 }
-_OUTLINE_SCHEMA = "ARRAY<STRUCT<path: STRING, json_type: STRING, occurrences: BIGINT>>"
 
 
 def outline(body: str | None) -> str | None:
-    """How often each path has each type in a JSON object, as JSON; None for any other text.
+    """A JSON object's ``[path, type, count]`` entries, as JSON; None for any other text.
 
     Bodies of the same shape get the same text. Nesting has no fixed depth, which is why this walk
     is not a column expression.
@@ -37,16 +37,20 @@ def outline(body: str | None) -> str | None:
         return None
     if not isinstance(root, dict):
         return None
-    values = list(root.items())
-    for path, value in values:
-        if isinstance(value, dict):
-            values += [(f"{path}.{key}", child) for key, child in value.items()]
-        elif isinstance(value, list):
-            values += [(f"{path}[]", child) for child in value]
-    counts = Counter((path, _JSON_TYPES[type(value)]) for path, value in values)
-    return json.dumps(
-        [{"path": p, "json_type": t, "occurrences": n} for (p, t), n in sorted(counts.items())]
-    )
+    counts = defaultdict(int)
+    # All values of one path are handled together, which keeps long arrays out of Python loops.
+    pending = [(key, [value]) for key, value in root.items()]
+    for path, values in pending:
+        kinds = set(map(type, values))
+        for kind in kinds:
+            alike = values if len(kinds) == 1 else [v for v in values if type(v) is kind]
+            counts[path, _JSON_TYPES[kind]] += len(alike)
+            if kind is list:
+                pending.append((f"{path}[]", list(chain.from_iterable(alike))))
+            elif kind is dict:
+                for key in set().union(*alike):
+                    pending.append((f"{path}.{key}", [item[key] for item in alike if key in item]))
+    return json.dumps(sorted((*found, count) for found, count in counts.items()))
 
 
 def _refuse_constant(name: str) -> None:
@@ -56,13 +60,13 @@ def _refuse_constant(name: str) -> None:
 def payload_paths(responses: DataFrame) -> DataFrame:
     """Per feed, JSON path and type: how often and when it was seen in successful responses.
 
-    Bodies are reduced to outlines where they are read, and equal outlines are counted before they
-    are unnested.
+    Bodies are reduced to outlines where they are read, once per distinct body in a batch, and
+    equal outlines are counted before they are unnested.
     """
 
     @F.pandas_udf("string")
     def outlines(bodies: pd.Series) -> pd.Series:
-        return bodies.map(outline)
+        return bodies.map({body: outline(body) for body in set(bodies)}.get)
 
     shapes = (
         use_all_cores(responses.where(F.col("http_status") == 200), "response_id")
@@ -75,11 +79,12 @@ def payload_paths(responses: DataFrame) -> DataFrame:
             F.max("fetched_at").alias("last_seen"),
         )
     )
+    entry = F.col("entry")
     return (
-        shapes.select("*", F.inline(F.from_json("outline", _OUTLINE_SCHEMA)))
-        .groupBy("feed", "path", "json_type")
+        shapes.withColumn("entry", F.explode(F.from_json("outline", "ARRAY<ARRAY<STRING>>")))
+        .groupBy("feed", entry[0].alias("path"), entry[1].alias("json_type"))
         .agg(
-            F.sum(F.col("occurrences") * F.col("responses")).alias("occurrences"),
+            F.sum(entry[2].cast("bigint") * F.col("responses")).alias("occurrences"),
             F.sum("responses").alias("responses"),
             F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),

@@ -65,6 +65,25 @@ def user_days() -> WindowSpec:
     return Window.partitionBy("user_id").orderBy(F.unix_date("date"))
 
 
+def trailing_sum(value: Column, first_lag: int, last_lag: int = 0) -> Column:
+    """The sum over a user's dates from ``first_lag`` through ``last_lag`` days back; 0 if none.
+
+    It is the difference of two running sums, because Spark adds up a sliding frame anew for every
+    row.
+    """
+
+    def sum_through(lag: int) -> Column:
+        so_far = user_days().rangeBetween(Window.unboundedPreceding, -lag)
+        return F.coalesce(F.sum(value).over(so_far), F.lit(0))
+
+    return sum_through(last_lag) - sum_through(first_lag + 1)
+
+
+def trailing_count(value: Column, first_lag: int, last_lag: int = 0) -> Column:
+    """How many of the same dates have a value."""
+    return trailing_sum(value.isNotNull().cast("int"), first_lag, last_lag).cast("int")
+
+
 def date_ordered(*columns: Column | str) -> Column:
     """Aggregate a group's days into an array of structs, ascending by their ``date`` field."""
     return F.sort_array(F.collect_list(F.struct("date", *columns)))

@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalframe.operators.skew import splittable_join
@@ -19,6 +19,11 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
 
 
+def null_safe_key(*columns: str) -> Column:
+    """The columns as one join key in which null matches null, as it does inside a struct."""
+    return F.struct(*columns)
+
+
 def newest_rows(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
     """All rows that carry their key's greatest ``version``.
 

@@ -3,6 +3,9 @@
 Each operator cuts a key's rows into blocks that follow the order, such as hours. Windows run
 inside the blocks, and what a block needs from the others comes from a second window over one
 summary row per block. No task sees more than one block, or one key's summaries.
+
+In all of them, ``key`` is never null, the order is unique within a key, and ``block`` never
+descends along it. A key whose ``block`` is null throughout is not cut and needs no summaries.
 """
 
 from __future__ import annotations
@@ -12,43 +15,47 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from vitalframe.functions.dates import SECONDS_PER_HOUR, time_slot
+from vitalframe.operators.skew import is_busy_user
+
+
+def busy_user_blocks(rows: DataFrame, instant: str) -> Column:
+    """Blocks of one hour for the accounts that are busy in ``rows``, and none for the others."""
+    return F.when(is_busy_user(rows), time_slot(instant, SECONDS_PER_HOUR))
+
 
 def with_total_before(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], block: Column, amount: str
 ) -> DataFrame:
-    """Add ``total_before``, the key's ``amount`` over earlier rows, and ``total`` over all.
-
-    ``order`` must be unique within a key, and ``block`` must never descend along it.
-    """
+    """Add ``total_before``, the key's ``amount`` over earlier rows, and ``total`` over all."""
     blocked = rows.withColumn("_block", block)
-    summaries = (
-        blocked.groupBy(*key, "_block")
-        .agg(F.sum(amount).alias("_amount"))
-        .select(
-            *key,
-            "_block",
-            (F.sum("_amount").over(_across(key)) - F.col("_amount")).alias("_carried"),
-            F.sum("_amount").over(Window.partitionBy(*key)).alias("total"),
-        )
+    summaries = _summarize(blocked, key, F.sum(amount).alias("_amount")).select(
+        *key,
+        "_block",
+        (F.sum("_amount").over(_across(key)) - F.col("_amount")).alias("_carried"),
+        F.sum("_amount").over(Window.partitionBy(*key)).alias("_total"),
     )
-    inside = F.sum(amount).over(_inside(key, order)) - F.col(amount)
-    return _attach(blocked.withColumn("_inside", inside), summaries, key).select(
-        *rows.columns, (F.col("_carried") + F.col("_inside")).alias("total_before"), "total"
+    inside = blocked.withColumns(
+        {
+            "_before": F.sum(amount).over(_inside(key, order)) - F.col(amount),
+            "_block_total": F.sum(amount).over(Window.partitionBy(*key, "_block")),
+        }
+    )
+    return inside.join(summaries, [*key, "_block"], "left").select(
+        *rows.columns,
+        (F.coalesce("_carried", F.lit(0)) + F.col("_before")).alias("total_before"),
+        F.coalesce("_total", "_block_total").alias("total"),
     )
 
 
 def with_last_before(
     rows: DataFrame, key: Sequence[str], at: str, block: Column, values: Mapping[str, Column]
 ) -> DataFrame:
-    """Add, under each name in ``values``, its last non-null value over the key's earlier rows.
-
-    ``at`` must be unique within a key, and ``block`` must never descend along it.
-    """
+    """Add, under each name in ``values``, its last non-null value over the key's earlier rows."""
 
     def last_before(value: Column | str, window: WindowSpec) -> Column:
-        return F.last(value, ignorenulls=True).over(
-            window.rowsBetween(Window.unboundedPreceding, -1)
-        )
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        return F.last(value, ignorenulls=True).over(earlier)
 
     blocked = rows.withColumn("_block", block)
     closing_values = [
@@ -56,11 +63,11 @@ def with_last_before(
         for name, value in values.items()
     ]
     carried = [last_before(name, _across(key)).alias(f"_carried_{name}") for name in values]
-    summaries = blocked.groupBy(*key, "_block").agg(*closing_values).select(*key, "_block", *carried)
+    summaries = _summarize(blocked, key, *closing_values).select(*key, "_block", *carried)
     inside = blocked.withColumns(
         {name: last_before(value, _inside(key, [at])) for name, value in values.items()}
     )
-    return _attach(inside, summaries, key).select(
+    return inside.join(summaries, [*key, "_block"], "left").select(
         *rows.columns, *(F.coalesce(name, f"_carried_{name}").alias(name) for name in values)
     )
 
@@ -70,8 +77,7 @@ def with_runs(
 ) -> DataFrame:
     """Number each key's runs of consecutive rows with equal ``value``.
 
-    Adds ``run``, counted from 1, and ``next_at``, the first ``order`` column of the key's next
-    row. ``order`` must be unique within a key, and ``block`` must never descend along it.
+    Adds ``run``, counted from 1, and ``next_at``, the first ``order`` column of the next row.
     """
     at = order[0]
     inside, across = _inside(key, order), _across(key)
@@ -87,30 +93,26 @@ def with_runs(
         )
         .withColumn("_changes", F.count_if(changed).over(inside))
     )
-    position = F.struct(*order)
-    changed_at_edge = (F.row_number().over(across) == 1) | ~F.col("_first").eqNullSafe(
-        F.lag("_last").over(across)
+    edges = _summarize(
+        blocked,
+        key,
+        F.min(at).alias("_first_at"),
+        F.min_by(value, F.struct(*order)).alias("_first"),
+        F.max_by(value, F.struct(*order)).alias("_last"),
+        F.max("_changes").alias("_changes"),
     )
-    runs_begun = F.sum(F.col("_changes") + F.col("_edge").cast("int")).over(across)
-    summaries = (
-        blocked.groupBy(*key, "_block")
-        .agg(
-            F.min(at).alias("_first_at"),
-            F.min_by(value, position).alias("_first"),
-            F.max_by(value, position).alias("_last"),
-            F.max("_changes").alias("_changes"),
-        )
-        .withColumn("_edge", changed_at_edge)
-        .select(
-            *key,
-            "_block",
-            (runs_begun - F.col("_changes")).alias("_first_run"),
-            F.lead("_first_at").over(across).alias("_next_block_at"),
-        )
+    continues = F.col("_first").eqNullSafe(F.lag("_last").over(across))
+    begins_run = (F.row_number().over(across) == 1) | ~continues
+    runs_begun = F.sum(F.col("_changes") + F.col("_begins_run").cast("int")).over(across)
+    summaries = edges.withColumn("_begins_run", begins_run).select(
+        *key,
+        "_block",
+        (runs_begun - F.col("_changes")).alias("_first_run"),
+        F.lead("_first_at").over(across).alias("_next_block_at"),
     )
-    return _attach(blocked, summaries, key).select(
+    return blocked.join(summaries, [*key, "_block"], "left").select(
         *rows.columns,
-        (F.col("_first_run") + F.col("_changes")).alias("run"),
+        (F.coalesce("_first_run", F.lit(1)) + F.col("_changes")).alias("run"),
         F.coalesce("_next_at", "_next_block_at").alias("next_at"),
     )
 
@@ -123,8 +125,5 @@ def _across(key: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*key).orderBy("_block")
 
 
-def _attach(blocked: DataFrame, summaries: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Join each row to its block's summary. Null key columns match each other."""
-    renamed = {name: f"_summary_{name}" for name in (*key, "_block")}
-    same_block = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
-    return blocked.join(summaries.withColumnsRenamed(renamed), same_block)
+def _summarize(blocked: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
+    return blocked.where(F.isnotnull("_block")).groupBy(*key, "_block").agg(*aggregates)

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_TASK = 200_000
-# The list of hot keys is broadcast, so it is cut off here. A key beyond it holds at most one
-# part in this many of all rows, and takes the ordinary path to the same result.
-MAX_HOT_KEYS = 50_000
+# The list of hot keys is collected or broadcast, so it is cut off here. A key beyond it holds at
+# most one part in this many of all rows, and takes the ordinary path to the same result.
+MAX_HOT_KEYS = 10_000
 
 
 def hot_keys(rows: DataFrame, key: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
@@ -24,6 +24,16 @@ def hot_keys(rows: DataFrame, key: Sequence[str], rows_per_task: int = ROWS_PER_
     )
 
 
+def is_busy_user(rows: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> Column:
+    """A test for the accounts with more of these rows than one task should get.
+
+    They are counted now, from the id column alone. As a constant, the test reaches the scans, and
+    if no account is busy the optimizer removes all work that depends on it.
+    """
+    busy = [row.user_id for row in hot_keys(rows, ["user_id"], rows_per_task).collect()]
+    return F.col("user_id").isin(busy) if busy else F.lit(False)
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -64,10 +74,10 @@ def splittable_join(
     )
 
 
-def use_all_cores(scan: DataFrame, *key: str) -> DataFrame:
-    """Spread a scan that has too few splits to occupy the cluster, ahead of costly row work.
+def use_all_cores(scan: DataFrame, *key: Column | str) -> DataFrame:
+    """Spread a scan of no more than one split per core evenly, ahead of costly row work.
 
-    A large input has enough splits and is not shuffled.
+    A large input has enough splits to even itself out and is not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *key) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, *key) if scan.rdd.getNumPartitions() <= cores else scan

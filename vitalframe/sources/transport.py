@@ -15,6 +15,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitalframe.operators.merge import null_safe_key
 from vitalframe.schemas import FEEDS_BY_NAME, REQUEST
 
 log = logging.getLogger(__name__)
@@ -46,8 +47,7 @@ class RecordedTransport(Transport):
     def prepare(self, requests: DataFrame) -> DataFrame:
         """Join the answers on, since a recording is far too large to hand to each task."""
         newest = F.max_by(F.struct("http_status", "body"), F.struct("fetched_at", "response_id"))
-        # Structs are equal when their null fields are, which lets undated requests match.
-        asked = F.struct(*REQUEST).alias("asked")
+        asked = null_safe_key(*REQUEST).alias("asked")
         answers = self._recording.groupBy(asked).agg(newest.alias("recorded"))
         return requests.select("*", asked).join(answers, "asked", "left").drop("asked")
 

@@ -18,6 +18,14 @@ from vitalframe.sources.store import Run, StoredTable
 
 BatchHandler = Callable[[DataFrame, Run], None]
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def read_stream(
     spark: SparkSession, data_dir: str, spec: TableSpec, files_per_batch: int | None = None
@@ -46,8 +54,13 @@ def for_each_batch(
 
 
 def upsert_updates(updates: DataFrame, store_dir: str, spec: TableSpec) -> DataStreamWriter:
-    """Upsert the changed rows of a streaming aggregation into a table."""
+    """Upsert the changed rows of a streaming aggregation into a table.
+
+    Its state is never evicted, so it is kept on disk unless the session has chosen otherwise.
+    """
     spark = updates.sparkSession
+    for name, value in _STATE_ON_DISK.items():
+        spark.conf.set(name, spark.conf.get(name, value))
 
     def upsert(batch: DataFrame, run: Run) -> None:
         # Every use of the batch would update the state again. It is shuffled before it is cached
