@@ -10,7 +10,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import arrow_table, assert_matches_sql, day
+from tests.support import arrow_table, assert_matches_sql, assert_same_rows, day, utc
 from vitalframe.cli import main
 from vitalframe.schemas import HEART, SLEEP, USERS
 from vitalframe.sources.tables import read_table
@@ -40,7 +40,8 @@ def test_fetch_then_ingest_in_one_folder(spark, tmp_path, capsys):
     assert main(["fetch", *where, "--transport", f"{__name__}:sleepy_transport"]) == 0
     assert printed(capsys) == [{"feed": "sleep", "http_status": 200, "count": 31}]
     assert main(["ingest", *where, "--strict"]) == 0
-    assert printed(capsys)[0]["table_rows"] == read_table(spark, data_dir, SLEEP.stored).count() == 31
+    assert printed(capsys)[0]["table_rows"] == 31
+    assert read_table(spark, data_dir, SLEEP.stored).count() == 31
 
 
 def test_a_strict_ingest_with_rejected_pulls_fails(awkward_dir, tmp_path):
@@ -54,7 +55,27 @@ def test_a_backlog_is_applied_once(spark, awkward_dir, tmp_path, capsys):
     for weeks in (["2024-09-30", "2024-10-07"], []):
         assert main(["upsert", *arguments, "--backlog", "october"]) == 0
         assert printed(capsys) == [{"feed": "heart", "weeks_applied": weeks}]
-    assert_matches_sql(read_table(spark, str(tmp_path), HEART.stored), "resume_upserts", awkward_dir)
+    table = read_table(spark, str(tmp_path), HEART.stored)
+    assert_matches_sql(table, "resume_upserts", awkward_dir)
+
+
+def test_a_personal_table_is_adopted_under_a_user(spark, tmp_path, capsys):
+    rows = [("ann", day("2024-01-01"), 58, utc("2024-01-02"))] * 2
+    own_file, store_dir = str(tmp_path / "mine.parquet"), str(tmp_path / "store")
+    pq.write_table(arrow_table(HEART.stored, rows).drop_columns("user_id"), own_file)
+    for _ in range(2):
+        assert main(["adopt", "heart", own_file, "--user", "ann", "--data", store_dir]) == 0
+        assert printed(capsys) == [{"rows_upserted": 2, "table_rows": 2}]
+    assert_same_rows(read_table(spark, store_dir, HEART.stored), rows)
+
+
+def test_an_erased_folder_can_take_the_place_of_the_old_one(awkward_dir, tmp_path, capsys):
+    erased_rows, once, twice = [], tmp_path / "once", tmp_path / "twice"
+    for source, target in [(awkward_dir, once), (once, twice)]:
+        folders = ["--data", str(source), "--target", str(target)]
+        assert main(["erase", *folders, "--as-of", "2024-10-07"]) == 0
+        erased_rows.append(sum(line["rows_erased"] for line in printed(capsys)))
+    assert erased_rows[0] > 0 and erased_rows[1] == 0
 
 
 def test_a_stream_finishes_what_has_landed(spark, awkward_dir, tmp_path):
@@ -66,7 +87,8 @@ def test_a_stream_finishes_what_has_landed(spark, awkward_dir, tmp_path):
 def test_a_query_takes_parameters_and_writes_its_result(spark, awkward_dir, tmp_path):
     output = str(tmp_path / "plan")
     parameters = ["--set", "as_of=2024-06-15", "--set", "lookback_days=0"]
-    assert main(["query", "plan_requests", "--data", awkward_dir, "--output", output, *parameters]) == 0
+    folders = ["--data", awkward_dir, "--output", output]
+    assert main(["query", "plan_requests", *folders, *parameters]) == 0
     dates = {row.start_date for row in spark.read.parquet(output).collect()}
     assert dates == {day("2024-06-15"), None}
 

@@ -134,9 +134,9 @@ def test_the_activity_index_is_the_least_squares_fit(spark, awkward_dir, max_den
     design = [unit[date] + unit[user] for user, days in series.items() for date in days]
     design += [unit[user] * 10**0.5 for user in series]
     steps = [value for days in series.values() for value in days.values()] + [0] * len(series)
-    levels = np.linalg.lstsq(np.array(design), np.array(steps, float))[0].tolist()
+    levels = np.linalg.lstsq(np.array(design), np.array(steps, float))[0][: len(dates)].tolist()
     seen = [[days[date] for days in series.values() if date in days] for date in dates]
-    expected = [(d, len(v), float(mean(v)), x) for d, v, x in zip(dates, seen, levels, strict=False)]
+    expected = [(d, len(v), float(mean(v)), x) for d, v, x in zip(dates, seen, levels, strict=True)]
 
     step_days = daily_signals(read_feeds(spark, awkward_dir, [STEPS]), positive=True)
     assert_same_rows(adjusted_daily_steps(step_days, max_dense_dates=max_dense_dates), expected)

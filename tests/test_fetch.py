@@ -82,7 +82,7 @@ def test_http_requests_carry_the_token_in_a_header_only(http, monkeypatch):
 
     def answer(call, timeout):
         sent.append((call.full_url, call.method, call.data, call.get_header("Authorization")))
-        return urllib.response.addinfourl(io.BytesIO("{\"é\": 1}".encode()), {}, call.full_url, 200)
+        return urllib.response.addinfourl(io.BytesIO('{"é": 1}'.encode()), {}, call.full_url, 200)
 
     monkeypatch.setattr(urllib.request, "urlopen", answer)
     assert http.send(WEIGHT_REQUEST) == (200, '{"é": 1}')
@@ -90,6 +90,10 @@ def test_http_requests_carry_the_token_in_a_header_only(http, monkeypatch):
     assert sent == [("https://scale.invalid/measure", "POST", form, header)]
 
 
+def test_a_user_without_a_token_is_landed_as_unauthorized():
+    assert HttpTransport({}, lambda service, user_id: None).send(WEIGHT_REQUEST) == (401, None)
+
+
 @pytest.mark.parametrize(
     ("failure", "expected"),
     [

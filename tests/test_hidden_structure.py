@@ -68,7 +68,8 @@ def test_planted_illnesses_are_found_and_healthy_users_left_alone(spark, tmp_pat
     for episode in episodes:
         assert abs((episode.onset_date - START).days - onsets[episode.user_id]) <= 2
         assert (episode.recovered_on is None) == (episode.user_id == "still ill")
-        assert episode.heart_rate_rise > 4 and episode.steps_ratio < 0.7 and episode.confidence > 0.7
+        assert episode.heart_rate_rise > 4 and episode.steps_ratio < 0.7
+        assert episode.confidence > 0.7
 
 
 def test_episodes_in_awkward_tables_do_not_overlap(spark, awkward_dir):

@@ -28,8 +28,11 @@ NIGHTS_SQL = """
                     AND minutes_deep::BIGINT + minutes_light + minutes_rem = minutes_asleep, false)
     FROM sleep_daily
     WHERE minutes_asleep > 0
-    QUALIFY row_number() OVER (PARTITION BY user_id, date ORDER BY minutes_asleep DESC,
-        minutes_deep DESC NULLS LAST, minutes_light DESC NULLS LAST, minutes_rem DESC NULLS LAST) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY user_id, date
+        ORDER BY minutes_asleep DESC, minutes_deep DESC NULLS LAST,
+                 minutes_light DESC NULLS LAST, minutes_rem DESC NULLS LAST
+    ) = 1
 """
 
 
@@ -71,7 +74,7 @@ def test_expected_heart_rate_knows_neither_the_answer_nor_the_future(spark, smal
         "resting_hr", F.col("resting_hr") + F.when(date == today, 30).otherwise(0)
     )
     plain, blind = (
-        tuples(predict_heart_rates(rows, CUTOFF).where(date == today).select("user_id", "expected_hr"))
+        tuples(predict_heart_rates(rows, CUTOFF).where(date == today).drop("resting_hr"))
         for rows in (signals, altered)
     )
     assert plain
@@ -168,7 +171,8 @@ def assert_good_segments(rows: list[tuple]) -> None:
     quarters, everyone = means[:, 0].argsort().argsort() * 4 // len(rows), np.arange(len(rows))
     assert set(labels) == {0, 1, 2, 3}
     assert (distances(labels).argmin(axis=1) == labels).mean() >= 0.95
-    assert distances(labels)[everyone, labels].sum() <= distances(quarters)[everyone, quarters].sum()
+    learned, simple = (distances(groups)[everyone, groups].sum() for groups in (labels, quarters))
+    assert learned <= simple
 
 
 def test_segments_are_a_settled_clustering(spark, medium_dir):

@@ -105,7 +105,7 @@ def run_until_stopped(set_up, rig, monkeypatch) -> None:
 
         return for_each_batch(writer, handle_and_stop)
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="by the test"):
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
         patch.setattr(runner.DataStreamWriter, "foreachBatch", then_stop)
         runner.run_stream(set_up(rig))
 

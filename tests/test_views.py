@@ -37,8 +37,15 @@ def new_year_dir(tmp_path) -> str:
             weigh_in("2024-01-01 19:00:00", 70.0),
             weigh_in("2024-01-04 20:00:00", 71.25),
         ],
-        "steps_daily": [("ann", day(f"2024-01-0{n}"), s, STAMP) for n, s in [(1, 80), (2, 0), (3, 5)]],
-        "heart_daily": [("ann", day("2024-01-01"), 58, STAMP), ("bob", day("2024-01-02"), 9, STAMP)],
+        "steps_daily": [
+            ("ann", day("2024-01-01"), 80, STAMP),
+            ("ann", day("2024-01-02"), 0, STAMP),
+            ("ann", day("2024-01-03"), 5, STAMP),
+        ],
+        "heart_daily": [
+            ("ann", day("2024-01-01"), 58, STAMP),
+            ("bob", day("2024-01-02"), 90, STAMP),
+        ],
         "sleep_daily": [("ann", day("2024-01-01"), 420, 460, 91, 80, 240, 100, 40, STAMP)],
     }
     return write_tables(tmp_path, tables)

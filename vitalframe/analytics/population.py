@@ -99,9 +99,10 @@ def retention_by_cohort(users: DataFrame, steps: DataFrame, last_month: date) ->
     """For each enrolment month and each month through ``last_month``, who still walks with it."""
 
     def months_from_cohort(month: Column) -> Column:
-        return (F.year(month) - F.year("cohort_month")) * 12 + F.month(month) - F.month("cohort_month")
+        years = F.year(month) - F.year("cohort_month")
+        return years * 12 + F.month(month) - F.month("cohort_month")
 
-    members = users.select("user_id", "enrolled_on", month_start("enrolled_on").alias("cohort_month"))
+    members = users.withColumn("cohort_month", month_start("enrolled_on"))
     active = (
         steps.where(F.col("steps") > 0)
         .groupBy("user_id", month_start("date"))

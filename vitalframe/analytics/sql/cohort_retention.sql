@@ -8,6 +8,7 @@ WITH member_months AS (
     WHERE steps > 0 AND date >= enrolled_on
 )
 SELECT cohort_month, date_diff('month', cohort_month, month)::INTEGER AS months_since,
-       count(*) AS cohort_users, count(walked) AS active_users, count(walked) / count(*) AS retention
+       count(*) AS cohort_users, count(walked) AS active_users,
+       count(walked) / count(*) AS retention
 FROM member_months LEFT JOIN active USING (user_id, month)
 GROUP BY ALL

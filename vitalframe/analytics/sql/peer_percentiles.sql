@@ -6,5 +6,6 @@ WITH means AS (
     HAVING count(value) >= 7
 )
 SELECT *, count(*) OVER (PARTITION BY month, metric) AS peers,
-       100 * (rank() OVER (PARTITION BY month, metric ORDER BY mean_value) - 1) / peers AS percentile
+       100 * (rank() OVER (PARTITION BY month, metric ORDER BY mean_value) - 1) / peers
+           AS percentile
 FROM means

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from vitalframe.catalog import Query, all_queries
 from vitalframe.defaults import HOME_ZONE, LOOKBACK_DAYS
+from vitalframe.jobs.adoption import adopt_personal_table
 from vitalframe.jobs.erasure import SOURCE_TABLES, erase_users
 from vitalframe.jobs.fetch import land_responses
 from vitalframe.jobs.ingest import ingest, nightly_run
@@ -35,7 +36,7 @@ from vitalframe.schemas import (
     TableSpec,
 )
 from vitalframe.session import build_session
-from vitalframe.sources.parquet import write_parquet
+from vitalframe.sources.parquet import plain_path, write_parquet
 from vitalframe.sources.store import superseded_folders
 from vitalframe.sources.tables import open_table, read_batches, read_feeds, read_table, table_exists
 from vitalframe.streaming import collectors, daily_health, scale, tracker
@@ -126,11 +127,21 @@ def _refresh(options: Options) -> None:
     upsert_and_refresh(spark, _store(options), batches, options.zone, options.data)
 
 
+def _adopt(options: Options) -> None:
+    """Upsert one person's own Parquet table, which has no user column, into a store."""
+    feed = FEEDS_BY_NAME[options.feed]
+    report = adopt_personal_table(build_session(), options.path, options.user, feed, options.data)
+    _report([asdict(report)])
+
+
 def _erase(options: Options) -> None:
     """Write the folder's tables to a new one without the users who withdrew consent."""
     spark = build_session()
     present = [spec for spec in SOURCE_TABLES if table_exists(spark, options.data, spec)]
-    _report(map(asdict, erase_users(spark, options.data, options.target, options.as_of, present)))
+    reports = erase_users(spark, options.data, options.target, options.as_of, present)
+    # The user list holds no health data, and it is what keeps withdrawn users out of later runs.
+    write_parquet(read_table(spark, options.data, USERS), plain_path(options.target, USERS))
+    _report(map(asdict, reports))
 
 
 def _superseded(options: Options) -> None:
@@ -217,6 +228,9 @@ def _parser() -> argparse.ArgumentParser:
     arguments = {
         "query": {"help": "a name from the list command"},
         "stream": {"choices": _STREAMS},
+        "feed": {"choices": list(FEEDS_BY_NAME)},
+        "path": {"help": "Parquet file or folder"},
+        "--user": {"required": True, "help": "the user_id to store the rows under"},
         "--data": {"required": True, "help": "folder with the input tables"},
         "--store": {"help": "folder of the tables to maintain (default: the data folder)"},
         "--target": {"required": True, "help": "new folder for the cleaned tables"},
@@ -242,6 +256,7 @@ def _parser() -> argparse.ArgumentParser:
         _nightly: "--data --store --zone --since --strict",
         _upsert: "--data --store --feed --backlog",
         _refresh: "--data --store --zone",
+        _adopt: "feed path --user --data",
         _erase: "--data --target --as-of",
         _superseded: "--data --store",
         _stream: "stream --data --store --zone --every --files-per-batch",

@@ -30,15 +30,13 @@ _CONVERTED = [name for name in SLEEP.stored.columns if name != "user_id"]
 
 def rejected_users(legacy: DataFrame) -> DataFrame:
     """Each user with values that do not convert: how many, and one of them with its column."""
-    failures = F.array(
-        *(
-            F.when(
-                F.col(name).isNotNull() & _convert(name).isNull(),
-                F.struct(F.lit(name).alias("column_name"), F.col(name).cast("string").alias("value")),
-            )
-            for name in _CONVERTED
-        )
-    )
+
+    def failure(name: str) -> Column:
+        value = F.col(name).cast("string")
+        described = F.struct(F.lit(name).alias("column_name"), value.alias("value"))
+        return F.when(value.isNotNull() & _convert(name).isNull(), described)
+
+    failures = F.array(*map(failure, _CONVERTED))
     return (
         legacy.select("user_id", F.explode(F.array_compact(failures)).alias("failure"))
         .groupBy("user_id")

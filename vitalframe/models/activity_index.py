@@ -90,7 +90,9 @@ def _overlap(worn: DataFrame, calendar: np.ndarray, ridge: float) -> np.ndarray:
     return sum_statistics(worn, overlap_of, size * size).reshape(size, size)
 
 
-def _overlap_times(x: np.ndarray, worn: DataFrame, calendar: np.ndarray, ridge: float) -> np.ndarray:
+def _overlap_times(
+    x: np.ndarray, worn: DataFrame, calendar: np.ndarray, ridge: float
+) -> np.ndarray:
     def product_of(batch: pa.RecordBatch) -> np.ndarray:
         user, day = _entries(batch, calendar)
         per_user = np.bincount(user, x[day]) / (np.bincount(user) + ridge)

@@ -56,4 +56,5 @@ def mahalanobis_scores(signals: DataFrame, min_days: int = MIN_COMPLETE_DAYS) ->
 @query
 def unusual_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each day's combination of steps, heart rate and sleep is for that user."""
-    return mahalanobis_scores(daily_signals(read_feeds(spark, data_dir, DAILY_FEEDS), positive=True))
+    signals = daily_signals(read_feeds(spark, data_dir, DAILY_FEEDS), positive=True)
+    return mahalanobis_scores(signals)

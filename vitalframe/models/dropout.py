@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from vitalframe.catalog import query
 from vitalframe.defaults import TRAINING_CUTOFF
 from vitalframe.models.linear import fit_probability
-from vitalframe.operators.daily import daily_signals, user_days
+from vitalframe.operators.daily import daily_signals, trailing_count, trailing_mean, user_days
 from vitalframe.schemas import STEPS
 from vitalframe.sources.scratch import materialize
 from vitalframe.sources.tables import read_feeds
@@ -28,19 +28,16 @@ def wear_snapshots(step_days: DataFrame, cutoff: date) -> DataFrame:
     backward from there. ``dropped_out`` alone looks ahead.
     """
 
-    def looking_back(first_lag: int, last_lag: int = 0):
-        return user_days().rangeBetween(-first_lag, -last_lag)
-
     def worn_share(days: int) -> Column:
         known_days = F.datediff("date", F.min("date").over(user_days())) + 1
-        return F.count("*").over(looking_back(days - 1)) / F.least(known_days, F.lit(days))
+        return trailing_count(F.col("steps"), days - 1) / F.least(known_days, F.lit(days))
 
-    log_steps = F.log("steps")
-    decline = F.avg(log_steps).over(looking_back(69, 14)) - F.avg(log_steps).over(looking_back(13))
+    # People walk less in their last fortnight than in the eight weeks before it.
+    decline = trailing_mean(F.log("steps"), 69, 14) - trailing_mean(F.log("steps"), 13)
     active_days = step_days.withColumns(
         {
             "next_active": F.lead("date").over(user_days()),
-            "recent_dates": F.collect_list("date").over(looking_back(SPAN_DAYS - 1)),
+            "recent_dates": F.collect_list("date").over(user_days().rangeBetween(1 - SPAN_DAYS, 0)),
             "wear_last_week": worn_share(7),
             "wear_last_month": worn_share(SPAN_DAYS),
             "step_decline": decline,

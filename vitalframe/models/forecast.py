@@ -30,7 +30,9 @@ _PRIOR_DAYS = 2
 _LOG_LIMIT = 1.2
 
 
-def forecast_steps(step_days: DataFrame, cutoff: date, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+def forecast_steps(
+    step_days: DataFrame, cutoff: date, horizon_days: int = HORIZON_DAYS
+) -> DataFrame:
     """Forecasts for the dates after ``cutoff``, beside a plain baseline and what really happened.
 
     Log steps are modelled as the user's current level plus their effect for the weekday. Working

@@ -14,7 +14,7 @@ from vitalframe.defaults import TRAINING_CUTOFF
 from vitalframe.functions.numeric import clamp
 from vitalframe.functions.plausibility import HEART_RATE_RANGE, plausible
 from vitalframe.models.linear import fit_linear
-from vitalframe.operators.daily import daily_signals, trailing_count, trailing_sum, user_days
+from vitalframe.operators.daily import daily_signals, trailing_count, trailing_mean, user_days
 from vitalframe.schemas import DAILY_FEEDS, HEART, USER_DAY
 from vitalframe.sources.scratch import materialize
 from vitalframe.sources.tables import read_feeds
@@ -117,7 +117,7 @@ def predict_heart_rates(signals: DataFrame, cutoff: date) -> DataFrame:
     }
 
     def mean_before(name: str, days: int) -> Column:
-        return F.try_divide(trailing_sum(F.col(name), days, 1), trailing_count(F.col(name), days, 1))
+        return trailing_mean(F.col(name), days, 1)
 
     def unusual(name: str, lag: int) -> Column:
         value = F.max(name).over(user_days().rangeBetween(-lag, -lag)) if lag else F.col(name)

@@ -31,7 +31,9 @@ def fit_probability(examples: DataFrame, features: Sequence[str], outcome: Colum
     return 1 / (1 + F.exp(-_fit(estimator, examples, features, outcome)))
 
 
-def _fit(estimator: Estimator, examples: DataFrame, features: Sequence[str], label: Column) -> Column:
+def _fit(
+    estimator: Estimator, examples: DataFrame, features: Sequence[str], label: Column
+) -> Column:
     """The fitted linear score. A null feature counts as 0."""
     inputs = [F.coalesce(F.col(name).cast("double"), F.lit(0.0)) for name in features]
     labelled = examples.where(label.isNotNull())

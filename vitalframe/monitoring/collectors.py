@@ -5,33 +5,22 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitalframe.catalog import query
 from vitalframe.defaults import HOME_ZONE, STATUS_DATE
 from vitalframe.functions.dates import MICROS_PER_SECOND, SECONDS_PER_HOUR, time_slot, utc_date
+from vitalframe.functions.statuses import OK, THROTTLED, UNAUTHORIZED, has_status, request_failed
 from vitalframe.operators.daily import day_of
 from vitalframe.operators.merge import stack
 from vitalframe.operators.ordered import busy_user_blocks, with_runs
-from vitalframe.schemas import PULL, RESPONSES, STEPS, USERS, WEIGHT, Feed
+from vitalframe.schemas import COLLECTOR, PULL, RESPONSES, STEPS, USERS, WEIGHT, Feed
 from vitalframe.sources.tables import read_feeds, read_table
 
-OK, UNAUTHORIZED, THROTTLED = 200, 401, 429
 MIN_STREAK_PULLS = 2
 HEAVY_PERCENT = 2
 
-_COLLECTOR = ["user_id", "feed"]
-
-
-def request_failed() -> Column:
-    """Whether a request timed out or got an error status. Never null."""
-    return F.col("http_status").isNull() | (F.col("http_status") >= 400)
-
-
-def has_status(status: int) -> Column:
-    return F.col("http_status").eqNullSafe(status)
-
 
 def freshness_board(
     users: DataFrame,
@@ -50,7 +39,7 @@ def freshness_board(
     pulled = (
         responses.groupBy(*PULL)
         .agg(F.every(has_status(OK)).alias("ok"))
-        .groupBy(*_COLLECTOR)
+        .groupBy(*COLLECTOR)
         .agg(
             F.max("fetched_at").alias("last_pull_at"),
             F.max(F.when(F.col("ok"), F.col("fetched_at"))).alias("last_ok_at"),
@@ -59,10 +48,10 @@ def freshness_board(
     feed_names = F.lit([feed.name for feed in tables])
     return (
         users.select("user_id", F.explode(feed_names).alias("feed"))
-        .join(stored, _COLLECTOR, "left")
-        .join(pulled, _COLLECTOR, "left")
+        .join(stored, COLLECTOR, "left")
+        .join(pulled, COLLECTOR, "left")
         .select(
-            *_COLLECTOR,
+            *COLLECTOR,
             F.col("last_date").alias("last_data_date"),
             F.datediff(F.lit(as_of), "last_date").alias("days_behind"),
             "last_pull_at",
@@ -79,9 +68,9 @@ def failure_streaks(responses: DataFrame, min_pulls: int = MIN_STREAK_PULLS) ->
     )
     block = busy_user_blocks(responses, "fetched_at")
     return (
-        with_runs(pulls, _COLLECTOR, ["fetched_at"], block, "failed")
+        with_runs(pulls, COLLECTOR, ["fetched_at"], block, "failed")
         .where("failed")
-        .groupBy(*_COLLECTOR, "run")
+        .groupBy(*COLLECTOR, "run")
         .agg(
             F.min("fetched_at").alias("first_failed_at"),
             F.max("fetched_at").alias("last_failed_at"),

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalframe.catalog import query
+from vitalframe.functions.statuses import OK, has_status
 from vitalframe.operators.skew import use_all_cores
 from vitalframe.schemas import RESPONSES
 from vitalframe.sources.tables import read_table
@@ -69,7 +70,7 @@ def payload_paths(responses: DataFrame) -> DataFrame:
         return bodies.map({body: outline(body) for body in set(bodies)}.get)
 
     shapes = (
-        use_all_cores(responses.where(F.col("http_status") == 200), "response_id")
+        use_all_cores(responses.where(has_status(OK)), "response_id")
         .select(*RESPONSES.key, outlines("body").alias("outline"))
         .distinct()
         .groupBy("feed", "outline")

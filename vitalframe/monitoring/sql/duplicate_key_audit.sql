@@ -7,7 +7,8 @@ WITH stored AS (
 SELECT feed, user_id, coalesce(measured_at, timezone('UTC', date::TIMESTAMP)) AS key_at,
        count(*) AS copies,
        count(DISTINCT (steps, resting_hr, minutes_asleep, minutes_in_bed, efficiency, minutes_deep,
-                       minutes_light, minutes_rem, minutes_wake, weight_kg, grpid, attrib, category))
+                       minutes_light, minutes_rem, minutes_wake,
+                       weight_kg, grpid, attrib, category))
            AS variants,
        max(ingested_at) AS last_ingested_at
 FROM stored

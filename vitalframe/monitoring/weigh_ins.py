@@ -11,8 +11,8 @@ from vitalframe.functions.dates import local_date, month_start
 from vitalframe.functions.numeric import is_finite
 from vitalframe.functions.plausibility import clock_was_reset
 from vitalframe.operators.daily import WEIGH_IN_ORDER
-from vitalframe.operators.merge import stack
-from vitalframe.operators.skew import salted_join
+from vitalframe.operators.merge import merge_batches, newest_rows, stack, without_keys
+from vitalframe.operators.skew import salted_join, splittable_join
 from vitalframe.schemas import WEIGHT
 from vitalframe.sources.tables import read_table
 
@@ -51,6 +51,23 @@ def missing_at_source(stored: DataFrame, batches: DataFrame) -> DataFrame:
     )
 
 
+def left_behind_by_edits(stored: DataFrame, batches: DataFrame) -> DataFrame:
+    """Rows that outlive an upsert although their measurement has since been ``moved_to`` elsewhere.
+
+    An edit at the source keeps the ``grpid`` but can change the instant. Upserts match on the
+    instant, so the table then holds the weigh-in twice.
+    """
+    measurement = ["user_id", "grpid"]
+    current = newest_rows(batches.where(F.isnotnull("grpid")), measurement, "fetched_at")
+    moves = current.groupBy(*measurement).agg(
+        F.max("measured_at").alias("moved_to"), F.max("fetched_at").alias("checked_at")
+    )
+    refetched = splittable_join(merge_batches(stored, batches, WEIGHT.key), moves, measurement)
+    return without_keys(refetched, current, [*measurement, "measured_at"]).select(
+        *measurement, "measured_at", "weight_kg", "moved_to", "checked_at"
+    )
+
+
 def far_from_usual(
     weigh_ins: DataFrame, zone: str = HOME_ZONE, margin: float = OUTLIER_MARGIN
 ) -> DataFrame:
@@ -91,6 +108,13 @@ def vanished_weigh_ins(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing_at_source(stored, read_table(spark, data_dir, WEIGHT.incoming))
 
 
+@query
+def moved_weigh_ins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stale copies of weigh-ins whose time was edited at the source."""
+    stored = read_table(spark, data_dir, WEIGHT.stored)
+    return left_behind_by_edits(stored, read_table(spark, data_dir, WEIGHT.incoming))
+
+
 @query
 def weigh_in_outliers(spark: SparkSession, data_dir: str, zone: str = HOME_ZONE) -> DataFrame:
     """Weigh-ins far from the user's usual weight, such as pounds, typing slips or a guest."""

@@ -84,6 +84,12 @@ def trailing_count(value: Column, first_lag: int, last_lag: int = 0) -> Column:
     return trailing_sum(value.isNotNull().cast("int"), first_lag, last_lag).cast("int")
 
 
+def trailing_mean(value: Column, first_lag: int, last_lag: int = 0) -> Column:
+    """The mean over the same dates; null if none has a value."""
+    span = (first_lag, last_lag)
+    return F.try_divide(trailing_sum(value, *span), trailing_count(value, *span))
+
+
 def date_ordered(*columns: Column | str) -> Column:
     """Aggregate a group's days into an array of structs, ascending by their ``date`` field."""
     return F.sort_array(F.collect_list(F.struct("date", *columns)))

@@ -41,9 +41,9 @@ class CellTree:
     @classmethod
     def plan(cls, sample: np.ndarray, depth: int) -> CellTree:
         """Halve the sample ``depth`` times, each part along the axis where it is widest."""
-        rotation = np.linalg.eigh(np.atleast_2d(np.cov(sample.T, bias=True)))[1]
+        rotation = np.linalg.eigh(np.atleast_2d(np.cov(sample.T)))[1] if depth else np.array(1.0)
         axes, thresholds = np.zeros(2**depth, int), np.zeros(2**depth)
-        parts = {1: sample @ rotation}
+        parts = {1: sample.dot(rotation)}
         for node in range(1, 2**depth):
             part = parts.pop(node)
             axes[node] = part.var(axis=0).argmax()
@@ -53,7 +53,7 @@ class CellTree:
         return cls(rotation, axes, thresholds, depth)
 
     def cells_of(self, points: np.ndarray) -> np.ndarray:
-        rotated, node = points @ self.rotation, np.ones(len(points), int)
+        rotated, node = points.dot(self.rotation), np.ones(len(points), int)
         for _ in range(self.depth):
             beyond = rotated[np.arange(len(points)), self.axes[node]] > self.thresholds[node]
             node = 2 * node + beyond
@@ -61,7 +61,7 @@ class CellTree:
 
     def cells_within(self, points: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each point's position, repeated for each cell that its radius reaches, and that cell."""
-        rotated = points @ self.rotation
+        rotated = points.dot(self.rotation)
         reach = radii + _SLACK * np.linalg.norm(points, axis=1)
         point, node = np.arange(len(points)), np.ones(len(points), int)
         gaps = np.zeros_like(rotated)
@@ -114,7 +114,7 @@ def nearest_neighbours(
 
 
 def _nearby_sites(sites: DataFrame, wanted: int, points_per_cell: int) -> DataFrame:
-    """``position, peers, distance`` for at least each site's ``wanted`` nearest, itself included."""
+    """``position, peers, distance`` of at least the ``wanted`` nearest sites, own one included."""
     tree = _plan_cells(sites, points_per_cell)
 
     @F.pandas_udf("bigint")
@@ -161,9 +161,9 @@ def _plan_cells(sites: DataFrame, points_per_cell: int) -> CellTree:
     population = sites.count()
     depth = min(math.ceil(math.log2(max(population / points_per_cell, 1))), _MAX_DEPTH)
     share = min(_SAMPLE_PER_CELL * 2**depth / max(population, 1), 1.0)
-    drawn = sites.select("position").sample(share, seed=0).unionAll(sites.select("position").limit(1))
-    sample = np.array(drawn.toArrow()["position"].to_pylist() or [[0.0]])
-    return CellTree.plan(sample, min(depth, int(math.log2(len(sample)))))
+    drawn = sites.sample(share, seed=0).select("position").collect() if depth else []
+    sample = np.array([row.position for row in drawn])
+    return CellTree.plan(sample, min(depth, int(math.log2(max(len(sample), 1)))))
 
 
 def _distances(points: np.ndarray, others: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
@@ -171,8 +171,8 @@ def _distances(points: np.ndarray, others: np.ndarray) -> Iterator[tuple[slice,
     step = max(_DISTANCES_PER_BLOCK // len(others), 1)
     for start in range(0, len(points), step):
         rows = slice(start, start + step)
-        squares = (np.subtract.outer(a, b) ** 2 for a, b in zip(points[rows].T, others.T, strict=True))
-        yield rows, np.sqrt(sum(squares))
+        offsets = map(np.subtract.outer, points[rows].T, others.T)
+        yield rows, np.sqrt(sum(map(np.square, offsets)))
 
 
 def _kth_least(block: np.ndarray, k: int) -> np.ndarray:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from vitalframe.functions import json_values as js
 from vitalframe.functions.dates import instant_from_epoch, parse_date
 from vitalframe.functions.numeric import times_power_of_ten
+from vitalframe.functions.statuses import OK, has_status
 from vitalframe.schemas import HEART, SLEEP, STEPS, WEIGHT, Feed
 
 # Where the tracker service puts each sleep measure, below the payload's summary.
@@ -41,7 +42,7 @@ class Payload(ABC):
     fields: str
 
     def status_ok(self) -> Column:
-        return F.col("http_status").eqNullSafe(200)
+        return has_status(OK)
 
     def parse(self) -> Column:
         """The body in the declared shape; null if it has another one or is not a JSON object."""
@@ -149,10 +150,11 @@ class WeightPayload(Payload):
 
     def body_weights(self, group: Column) -> Column:
         """The group's measures that are a body weight and have a value."""
-        return F.filter(
-            group["measures"],
-            lambda item: js.is_number(item["type"], BODY_WEIGHT_TYPE) & js.is_present(item["value"]),
-        )
+
+        def is_body_weight(measure: Column) -> Column:
+            return js.is_number(measure["type"], BODY_WEIGHT_TYPE) & js.is_present(measure["value"])
+
+        return F.filter(group["measures"], is_body_weight)
 
     def instant(self, group: Column) -> Column:
         return instant_from_epoch(js.as_integer(group["date"], "bigint"))

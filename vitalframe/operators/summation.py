@@ -33,4 +33,7 @@ def sum_statistics(
         .groupBy("start")
         .agg(Summarizer.sum(array_to_vector("slice")))
     )
-    return np.concatenate([vector.toArray() for _, vector in sorted(sums.collect())])
+    total = np.zeros(length)
+    for start, vector in sums.collect():
+        total[start : start + _SLICE_LENGTH] = vector.toArray()
+    return total

@@ -18,9 +18,9 @@ from vitalframe.functions.dates import dates_between
 from vitalframe.schemas import FEEDS, REQUEST, SLEEP, USERS, WEIGHT, Feed
 from vitalframe.sources.tables import read_table
 
-# The services' endpoints, with the request columns that fill them in.
-RANGE_PATH = ("/1/user/%s/activities/%s/date/%s/%s.json", "user_id", "feed", "start_date", "end_date")
-NIGHT_PATH = ("/1.2/user/%s/sleep/date/%s.json", "user_id", "start_date")
+# The services' endpoints.
+RANGE_PATH = "/1/user/%s/activities/%s/date/%s/%s.json"
+NIGHT_PATH = "/1.2/user/%s/sleep/date/%s.json"
 WEIGHT_PATH = "/measure"
 WEIGHT_FORM = "action=getmeas&meastype=1"
 
@@ -59,8 +59,8 @@ def with_endpoints(requests: DataFrame) -> DataFrame:
     is_weight = F.col("feed") == WEIGHT.name
     path = (
         F.when(is_weight, WEIGHT_PATH)
-        .when(F.col("feed") == SLEEP.name, _fill(*NIGHT_PATH))
-        .otherwise(_fill(*RANGE_PATH))
+        .when(F.col("feed") == SLEEP.name, _fill(NIGHT_PATH, "user_id", "start_date"))
+        .otherwise(_fill(RANGE_PATH, "user_id", "feed", "start_date", "end_date"))
     )
     return requests.select(
         *REQUEST,

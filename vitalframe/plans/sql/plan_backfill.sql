@@ -1,6 +1,7 @@
 WITH stored AS @daily_values, wanted AS (
     SELECT user_id, feed,
-           unnest(generate_series(enrolled_on - 30, DATE '2024-09-06', INTERVAL 1 DAY))::DATE AS date
+           unnest(generate_series(enrolled_on - 30, DATE '2024-09-06', INTERVAL 1 DAY))::DATE
+               AS date
     FROM app_users JOIN (SELECT DISTINCT user_id, feed FROM stored) USING (user_id)
     WHERE withdrawn_on IS NULL OR withdrawn_on > DATE '2024-10-07'
 ), missing AS (

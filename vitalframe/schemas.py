@@ -112,10 +112,11 @@ READING_CATEGORY = 1
 GOAL_CATEGORY = 2
 
 USER_DAY = ["user_id", "date"]
-# A pull is all responses that one collector run got for one user and feed.
-PULL = ["user_id", "feed", "fetched_at"]
+# A collector fetches one feed of one user, and a pull is all responses of one of its runs.
+COLLECTOR = ["user_id", "feed"]
+PULL = [*COLLECTOR, "fetched_at"]
 # What a response was asked for. Weight requests have no dates.
-REQUEST = ["user_id", "feed", "start_date", "end_date"]
+REQUEST = [*COLLECTOR, "start_date", "end_date"]
 
 USERS = TableSpec(
     "app_users",

@@ -50,11 +50,12 @@ class _Commit:
 
 
 def storage_month(spec: TableSpec) -> Column:
-    """Name of the month folder that a row belongs in; 'all' in a table without dates."""
+    """Name of the month folder that a row belongs in."""
+    undated = F.lit("undated")
     if spec.dated_by is None:
-        return F.lit("all")
-    is_date = spec.types[spec.dated_by] == "date"
-    return month_start(spec.dated_by if is_date else utc_date(spec.dated_by)).cast("string")
+        return undated
+    day = spec.dated_by if spec.types[spec.dated_by] == "date" else utc_date(spec.dated_by)
+    return F.coalesce(month_start(day).cast("string"), undated)
 
 
 def arrange_for_storage(rows: DataFrame, spec: TableSpec) -> DataFrame:

@@ -15,6 +15,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitalframe.functions.statuses import NOT_FOUND, UNAUTHORIZED
 from vitalframe.operators.merge import null_safe_key
 from vitalframe.schemas import FEEDS_BY_NAME, REQUEST
 
@@ -55,7 +56,7 @@ class RecordedTransport(Transport):
     def send(request: Request) -> Answer:
         recorded = request["recorded"]
         if recorded is None:
-            return http.HTTPStatus.NOT_FOUND.value, None
+            return NOT_FOUND, None
         return recorded["http_status"], recorded["body"]
 
 
@@ -65,30 +66,33 @@ class HttpTransport(Transport):
 
     ``base_urls`` has the address of the 'tracker' and of the 'scale' service.
     ``access_token(service, user_id)`` runs on the executors, once per request, and is where tokens
-    are looked up, cached and refreshed.
+    are looked up, cached and refreshed. For a revoked grant it returns None, which is landed as a
+    401 and does not hold up other users.
     """
 
     base_urls: Mapping[str, str]
-    access_token: Callable[[str, str], str]
+    access_token: Callable[[str, str], str | None]
     timeout_seconds: float = 30.0
 
     def send(self, request: Request) -> Answer:
+        service = FEEDS_BY_NAME[request["feed"]].service
+        token = self.access_token(service, request["user_id"])
+        if token is None:
+            return UNAUTHORIZED, None
         try:
-            with self._open(self._authorized(request)) as response:
+            with self._open(self._call(request, service, token)) as response:
                 return response.status, response.read().decode("utf-8", errors="replace")
         except (OSError, http.client.HTTPException) as failure:
             log.warning("no response for feed %s: %s", request["feed"], type(failure).__name__)
             return None, None
 
-    def _authorized(self, request: Request) -> urllib.request.Request:
-        service = FEEDS_BY_NAME[request["feed"]].service
+    def _call(self, request: Request, service: str, token: str) -> urllib.request.Request:
         call = urllib.request.Request(
             self.base_urls[service].rstrip("/") + urllib.parse.quote(request["path"]),
             data=request["form"].encode() if request["form"] else None,
             method=request["method"],
         )
         # Unredirected, so that a redirect cannot carry the token to another host.
-        token = self.access_token(service, request["user_id"])
         call.add_unredirected_header("Authorization", f"Bearer {token}")
         return call
 

@@ -1,6 +1,6 @@
 """From landed responses to typed batches, one stage at a time.
 
-The stages before the ``extract_*`` queries judge each response on its own, so they also show the
+The stages before the ``extract_*`` queries take each response on its own, so they also show the
 sound responses of a pull that is later rejected.
 """
 
@@ -21,6 +21,7 @@ from vitalframe.operators.payloads import (
     DailySeriesPayload,
     Payload,
 )
+from vitalframe.operators.skew import use_all_cores
 from vitalframe.operators.validation import accepted_batches, check_responses, once_each, only_feeds
 from vitalframe.schemas import FEEDS, HEART, RESPONSES, SLEEP, STEPS, WEIGHT, Feed
 from vitalframe.sources.scratch import materialize
@@ -30,7 +31,8 @@ _ORIGIN = ["response_id", "user_id"]
 
 
 def _responses(spark: SparkSession, data_dir: str, *feeds: Feed) -> DataFrame:
-    return once_each(only_feeds(read_table(spark, data_dir, RESPONSES), feeds))
+    landed = only_feeds(read_table(spark, data_dir, RESPONSES), feeds)
+    return once_each(use_all_cores(landed, "response_id"))
 
 
 def _per_feed(choices: dict[Feed, Column]) -> Column:

@@ -33,8 +33,9 @@ def day_fanout(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> Da
 def format_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """The HTTP call behind each distinct request in the landed log, for repeating it by hand."""
     responses = only_feeds(read_table(spark, data_dir, RESPONSES), FEEDS)
-    complete = (F.col("feed") == WEIGHT.name) | (F.isnotnull("start_date") & F.isnotnull("end_date"))
-    return with_endpoints(responses.where(complete).select(*REQUEST).distinct())
+    dated = F.isnotnull("start_date") & F.isnotnull("end_date")
+    complete = responses.where(dated | (F.col("feed") == WEIGHT.name))
+    return with_endpoints(complete.select(*REQUEST).distinct())
 
 
 @query

@@ -2,7 +2,8 @@ SELECT DISTINCT user_id, feed, start_date, end_date, if(feed = 'weight', 'POST',
        CASE feed
            WHEN 'weight' THEN '/measure'
            WHEN 'sleep' THEN format('/1.2/user/{}/sleep/date/{}.json', user_id, start_date)
-           ELSE format('/1/user/{}/activities/{}/date/{}/{}.json', user_id, feed, start_date, end_date)
+           ELSE format('/1/user/{}/activities/{}/date/{}/{}.json',
+                       user_id, feed, start_date, end_date)
        END AS path,
        CASE feed WHEN 'weight' THEN 'action=getmeas&meastype=1' END AS form
 FROM api_responses

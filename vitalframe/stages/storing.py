@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalframe.catalog import query
-from vitalframe.operators.merge import merge_batches, newest_rows, stack, stamp_batches, without_keys
+from vitalframe.operators.merge import (
+    merge_batches,
+    newest_rows,
+    stack,
+    stamp_batches,
+    without_keys,
+)
 from vitalframe.schemas import FEEDS, HEART, SLEEP, STEPS, WEIGHT, Feed
 from vitalframe.sources.scratch import scratch_folder
 from vitalframe.sources.store import StoredTable, arrange_for_storage

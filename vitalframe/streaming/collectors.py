@@ -8,9 +8,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from vitalframe.catalog import query
 from vitalframe.functions.dates import SECONDS_PER_HOUR, seconds_between, time_slot
-from vitalframe.monitoring.collectors import OK, THROTTLED, has_status, request_failed
+from vitalframe.functions.statuses import OK, THROTTLED, has_status, request_failed
 from vitalframe.operators.validation import once_each
-from vitalframe.schemas import RESPONSES, TableSpec
+from vitalframe.schemas import COLLECTOR, RESPONSES, TableSpec
 from vitalframe.sources.scratch import scratch_folder
 from vitalframe.sources.store import Run, StoredTable
 from vitalframe.streaming.runner import for_each_batch, read_stream, run_stream, upsert_updates
@@ -94,8 +94,7 @@ def keep_silences(
 
     sign = F.when(has_status(OK), F.col("fetched_at"))
     sightings = responses.select(
-        "user_id",
-        "feed",
+        *COLLECTOR,
         F.timestamp_seconds(time_slot("fetched_at", seconds) * seconds).alias("slot_start"),
         sign.alias("first_sign_at"),
         sign.alias("last_sign_at"),
@@ -106,12 +105,11 @@ def keep_silences(
 
 def _silences(signs: DataFrame, seconds: int) -> DataFrame:
     clock = signs.select(F.max("last_response_at")).scalar()
-    in_order = Window.partitionBy("user_id", "feed").orderBy("slot_start")
+    in_order = Window.partitionBy(*COLLECTOR).orderBy("slot_start")
     return (
         signs.where(F.col("last_sign_at").isNotNull())
         .select(
-            "user_id",
-            "feed",
+            *COLLECTOR,
             F.col("last_sign_at").alias("last_seen_at"),
             F.lead("first_sign_at").over(in_order).alias("resumed_at"),
         )

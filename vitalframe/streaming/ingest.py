@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from vitalframe.catalog import query
-from vitalframe.jobs.quarantine import quarantine
+from vitalframe.jobs.quarantine import QUARANTINE
 from vitalframe.operators.merge import newest_rows, stack, stamp_batches, with_keys, without_keys
 from vitalframe.operators.validation import (
     CHECKED_RESPONSES,
@@ -60,7 +60,7 @@ def keep_tables(responses: DataFrame, store_dir: str, start_from: str) -> DataSt
         earlier = recent.where(F.col("batch_id") < run.number)
         revoked = with_keys(earlier, unsound_responses(arrived), PULL)
         any_revoked = run.number > 0 and not revoked.isEmpty()
-        quarantine(arrived, store_dir)
+        StoredTable(spark, store_dir, QUARANTINE).append(unsound_responses(arrived), run)
         map_concurrently(
             spark,
             lambda table: table.apply(accepted, revoked if any_revoked else None, journal, run),

@@ -53,9 +53,10 @@ def keep_recent_weights(batches: DataFrame, store_dir: str) -> DataStreamWriter:
 def current_and_previous(recent: DataFrame) -> DataFrame:
     """The recent weights as one row per user."""
     reading = F.struct("measured_at", "weight_kg")
+    older = F.when(F.count("*") > 1, F.min(reading))
     return (
         recent.groupBy("user_id")
-        .agg(F.max(reading).alias("newest"), F.when(F.count("*") > 1, F.min(reading)).alias("older"))
+        .agg(F.max(reading).alias("newest"), older.alias("older"))
         .select(
             "user_id",
             "newest.*",

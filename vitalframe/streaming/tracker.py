@@ -51,7 +51,9 @@ HEART_ALERTS = TableSpec(
 _BASELINE_SALTS = 32
 
 
-def keep_weekly_steps(batches: DataFrame, store_dir: str, goal: int = STEP_GOAL) -> DataStreamWriter:
+def keep_weekly_steps(
+    batches: DataFrame, store_dir: str, goal: int = STEP_GOAL
+) -> DataStreamWriter:
     """Keep weekly totals in which a refetched day replaces its earlier count.
 
     A week's state is its newest reading for each of the seven weekdays, so one aggregation does
@@ -98,9 +100,8 @@ def keep_heart_alerts(
             .where(F.col("days") >= MIN_BASELINE_DAYS)
         )
     salts = F.explode(F.sequence(F.lit(0), F.lit(_BASELINE_SALTS - 1)))
-    compared = batches.withColumn("salt", F.pmod(F.hash("date", "fetched_at"), _BASELINE_SALTS)).join(
-        baselines.read().withColumn("salt", salts), ["user_id", "salt"]
-    )
+    salted = batches.withColumn("salt", F.pmod(F.hash("date", "fetched_at"), _BASELINE_SALTS))
+    compared = salted.join(baselines.read().withColumn("salt", salts), ["user_id", "salt"])
 
     def is_high(heart_rate: str) -> Column:
         return exceeds_mean(F.col(heart_rate), margin, F.col("total"), F.col("days"))

@@ -72,7 +72,7 @@ def home_zones(users: DataFrame) -> DataFrame:
     regions = jvm.java.lang.String.join(" ", jvm.java.time.ZoneId.getAvailableZoneIds()).split()
     names = [name for name in regions if not name.startswith("SystemV/")]
     listed = ", ".join(f"'{name}'" for name in (*names, *_FIXED_OFFSET_ZONES))
-    return users.where(f"time_zone IN ({listed})").select("user_id", F.col("time_zone").alias("zone"))
+    return users.where(f"time_zone IN ({listed})").selectExpr("user_id", "time_zone AS zone")
 
 
 def home_zone_view(

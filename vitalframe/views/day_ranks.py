@@ -26,7 +26,7 @@ def rank_weigh_ins(
 
     A day is one window partition, unless it has more rows than one task should get.
     """
-    dated = weigh_ins.select("user_id", local_date("measured_at", zone).alias("local_date"), *_SHOWN)
+    dated = weigh_ins.withColumn("local_date", local_date("measured_at", zone))
     crowded = F.broadcast(hot_keys(dated, _DAY, rows_per_task))
     if crowded.isEmpty():
         return _rank_whole_days(dated)
@@ -41,7 +41,7 @@ def _rank_whole_days(dated: DataFrame) -> DataFrame:
 
 
 def _rank_crowded_days(dated: DataFrame, rows_per_task: int) -> DataFrame:
-    """Count equal rows, give each set its span of ranks minute by minute, and deal the spans out."""
+    """Count equal rows, give each set its span of ranks minute by minute, and deal spans out."""
     distinct = dated.groupBy(*_DAY, *_SHOWN).agg(F.count("*").alias("copies"))
     block = time_slot("measured_at", _BLOCK_SECONDS)
     spans = with_total_before(distinct, _DAY, WEIGH_IN_ORDER, block, "copies").withColumn(
