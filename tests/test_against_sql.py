@@ -6,6 +6,8 @@ import pytest
 
 from tests.support import assert_matches_sql
 from vitalframe.catalog import all_queries, has_check_sql
+from vitalframe.operators import ordered
+from vitalframe.operators.skew import is_busy_user
 
 QUERIES = all_queries()
 CHECKED = [name for name in QUERIES if has_check_sql(name)]
@@ -16,6 +18,21 @@ def test_awkward_tables(spark, awkward_dir, name):
     assert_matches_sql(QUERIES[name](spark, awkward_dir), name, awkward_dir)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "compact_response_log",
+        "pull_failure_streaks",
+        "revision_lag_profile",
+        "steps_revision_history",
+        "weight_goal_progress",
+    ],
+)
+def test_with_the_largest_account_cut_into_blocks(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(ordered, "is_busy_user", lambda rows: is_busy_user(rows, rows.count() // 4))
+    assert_matches_sql(QUERIES[name](spark, awkward_dir), name, awkward_dir)
+
+
 @pytest.mark.parametrize(
     "name", ["daily_health", "ingest_all_to_daily_health", "ingest_report", "quarantine_responses"]
 )

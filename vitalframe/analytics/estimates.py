@@ -55,7 +55,7 @@ def estimate_active_users(sketches: DataFrame, spans: Sequence[int] = ACTIVE_SPA
         for span in spans
     ]
     return (
-        use_all_cores(sketches, month_start("date"))
+        use_all_cores(sketches)
         .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(spans) - 1))))
         .groupBy(F.date_add("date", age).alias("date"))
         .agg(F.some(age == 0).alias("sketched"), *estimates)

@@ -17,17 +17,22 @@ from pyspark.sql.streaming import DataStreamWriter
 from vitalframe.catalog import Query, all_queries
 from vitalframe.defaults import HOME_ZONE, LOOKBACK_DAYS
 from vitalframe.jobs.adoption import adopt_personal_table
+from vitalframe.jobs.compaction import compact_responses
 from vitalframe.jobs.erasure import SOURCE_TABLES, erase_users
 from vitalframe.jobs.fetch import land_responses
 from vitalframe.jobs.ingest import ingest, nightly_run
+from vitalframe.jobs.legacy import conform_sleep_files
 from vitalframe.jobs.refresh import upsert_and_refresh
 from vitalframe.jobs.upserts import upsert_batches, work_off_backlog
+from vitalframe.operators.validation import check_responses, only_feeds
 from vitalframe.plans.backfill import backfill_requests
 from vitalframe.plans.requests import plan_run
+from vitalframe.plans.retries import retry_requests
 from vitalframe.schemas import (
     FEEDS,
     FEEDS_BY_NAME,
     HEART,
+    LEGACY_SLEEP,
     RESPONSES,
     STEPS,
     USERS,
@@ -38,7 +43,14 @@ from vitalframe.schemas import (
 from vitalframe.session import build_session
 from vitalframe.sources.parquet import plain_path, write_parquet
 from vitalframe.sources.store import superseded_folders
-from vitalframe.sources.tables import open_table, read_batches, read_feeds, read_table, table_exists
+from vitalframe.sources.tables import (
+    open_table,
+    read_as_stored,
+    read_batches,
+    read_feeds,
+    read_table,
+    table_exists,
+)
 from vitalframe.streaming import collectors, daily_health, scale, tracker
 from vitalframe.streaming.ingest import keep_tables
 from vitalframe.streaming.runner import read_stream, run_stream
@@ -84,9 +96,12 @@ def _fetch(options: Options) -> None:
     """Send a run's requests and land the responses."""
     spark = build_session()
     users, feeds = read_table(spark, options.data, USERS), _chosen_feeds(options)
-    if options.backfill:
+    if options.plan == "backfill":
         tables = read_feeds(spark, _store(options), [feed for feed in feeds if feed.is_daily])
         requests = backfill_requests(users, tables, options.as_of, options.lookback_days)
+    elif options.plan == "retries":
+        checked = check_responses(only_feeds(_landed(options), feeds), feeds)
+        requests = retry_requests(users, checked, options.as_of, options.lookback_days)
     else:
         requests = plan_run(users, options.as_of, options.lookback_days, feeds)
     transport, now = pkgutil.resolve_name(options.transport)(), datetime.now(UTC)
@@ -134,6 +149,18 @@ def _adopt(options: Options) -> None:
     _report([asdict(report)])
 
 
+def _conform(options: Options) -> None:
+    """Convert the legacy sleep files, and write a table of the users who were held back."""
+    legacy = read_as_stored(build_session(), options.data, LEGACY_SLEEP)
+    converted, rejected = conform_sleep_files(legacy, _store(options))
+    _report([{"rows_converted": converted.count(), "users_rejected": rejected.count()}])
+
+
+def _compact(options: Options) -> None:
+    """Write the landed log with each run of equal answers stored once."""
+    compact_responses(read_table(build_session(), options.data, RESPONSES), _store(options))
+
+
 def _erase(options: Options) -> None:
     """Write the folder's tables to a new one without the users who withdrew consent."""
     spark = build_session()
@@ -241,7 +268,7 @@ def _parser() -> argparse.ArgumentParser:
         "--since": {"type": date.fromisoformat, "help": "skip pulls before this UTC date"},
         "--lookback-days": {"type": int, "default": LOOKBACK_DAYS},
         "--strict": {"action": "store_true", "help": "write nothing if any pull is rejected"},
-        "--backfill": {"action": "store_true", "help": "fetch missing days before the lookback"},
+        "--plan": {"choices": ("regular", "backfill", "retries"), "default": "regular"},
         "--transport": {"required": True, "help": "module:function that returns a Transport"},
         "--max-concurrent": {"type": int, "default": 8, "help": "requests in flight at once"},
         "--backlog": {"metavar": "NAME", "help": "apply week by week, resuming under this name"},
@@ -250,13 +277,15 @@ def _parser() -> argparse.ArgumentParser:
         "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE"},
     }
     commands = {
-        _fetch: "--data --store --transport --feed --as-of --lookback-days --backfill "
+        _fetch: "--data --store --transport --feed --as-of --lookback-days --plan --since "
         "--max-concurrent",
         _ingest: "--data --store --feed --since --strict",
         _nightly: "--data --store --zone --since --strict",
         _upsert: "--data --store --feed --backlog",
         _refresh: "--data --store --zone",
         _adopt: "feed path --user --data",
+        _conform: "--data --store",
+        _compact: "--data --store",
         _erase: "--data --target --as-of",
         _superseded: "--data --store",
         _stream: "stream --data --store --zone --every --files-per-batch",

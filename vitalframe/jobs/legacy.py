@@ -6,6 +6,8 @@ all rows of its user, because the rest of that file cannot be trusted either.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from vitalframe.sources.scratch import scratch_folder
 from vitalframe.sources.store import StoredTable
 from vitalframe.sources.tables import read_as_stored
 
+log = logging.getLogger(__name__)
+
 CONFORMED_SLEEP = TableSpec("conformed_sleep", SLEEP.stored.types, SLEEP.key, dated_by="date")
 REJECTED_USERS = TableSpec(
     "legacy_sleep_rejections",
@@ -50,6 +54,7 @@ def conform_sleep_files(legacy: DataFrame, store_dir: str) -> tuple[DataFrame, D
     require_columns(legacy, CONFORMED_SLEEP)
     report = StoredTable(legacy.sparkSession, store_dir, REJECTED_USERS)
     report.overwrite(rejected_users(legacy))
+    log.info("rejected users are listed in %s", report.path)
     converted = legacy.select("user_id", *(_convert(name).alias(name) for name in _CONVERTED))
     held_back = report.read().select("user_id")
     table = StoredTable(legacy.sparkSession, store_dir, CONFORMED_SLEEP)

@@ -70,7 +70,7 @@ def payload_paths(responses: DataFrame) -> DataFrame:
         return bodies.map({body: outline(body) for body in set(bodies)}.get)
 
     shapes = (
-        use_all_cores(responses.where(has_status(OK)), "response_id")
+        use_all_cores(responses.where(has_status(OK)))
         .select(*RESPONSES.key, outlines("body").alias("outline"))
         .distinct()
         .groupBy("feed", "outline")

@@ -74,10 +74,10 @@ def splittable_join(
     )
 
 
-def use_all_cores(scan: DataFrame, *key: Column | str) -> DataFrame:
+def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan of no more than one split per core evenly, ahead of costly row work.
 
     A large input has enough splits to even itself out and is not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *key) if scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan

@@ -54,7 +54,7 @@ def check_responses(responses: DataFrame, feeds: Sequence[Feed] = FEEDS) -> Data
     weight response's measure groups. All feeds are parsed in one scan, and ``body`` is kept only
     where there is a reason, so that sound bodies do not travel through later shuffles.
     """
-    parsed = use_all_cores(responses, "response_id").withColumns(
+    parsed = use_all_cores(responses).withColumns(
         {
             _payload_column(feed): F.when(
                 (F.col("feed") == feed.name) & PAYLOADS[feed].status_ok(), PAYLOADS[feed].parse()

@@ -16,8 +16,10 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +51,10 @@ class _Commit:
     last_run_by_writer: dict[str, int] = field(default_factory=dict)
 
 
+def _commit_name(number: int) -> str:
+    return f"{number:010d}.json"
+
+
 def storage_month(spec: TableSpec) -> Column:
     """Name of the month folder that a row belongs in."""
     undated = F.lit("undated")
@@ -172,8 +178,15 @@ class StoredTable:
         return superseded
 
     def _latest_commit(self) -> _Commit:
-        names = [name for name in self._commits.names() if name.endswith(".json")]
-        return _Commit(**json.loads(self._commits.read_text(names[-1]))) if names else _Commit()
+        """Commits are numbered without gaps, so a few probes find the last of any number."""
+
+        def is_free(number: int) -> bool:
+            return not self._commits.has(_commit_name(number))
+
+        bound = next(2**power for power in count() if is_free(2**power))
+        last = bisect_left(range(1, bound), True, key=is_free)
+        fields = json.loads(self._commits.read_text(_commit_name(last))) if last else {}
+        return _Commit(**fields)
 
     def _publish(self, folder: str, replaced: Collection[str], run: Run | None) -> None:
         previous = self._commit
@@ -182,7 +195,7 @@ class StoredTable:
             folders[month] = [*folders.get(month, []), folder]
         runs = previous.last_run_by_writer | ({run.writer: run.number} if run else {})
         commit = _Commit(previous.number + 1, folders, runs)
-        self._commits.publish_text(f"{commit.number:010d}.json", json.dumps(asdict(commit)))
+        self._commits.publish_text(_commit_name(commit.number), json.dumps(asdict(commit)))
         self._commit = commit
 
     def _months_in(self, folder: str) -> list[str]:
