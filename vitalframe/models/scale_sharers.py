@@ -41,13 +41,13 @@ SLIP_FACTORS = {"reading": 1.0, "pounds": 2.20462, "tenth": 0.1}
 
 _CELL = ["user_id", "week", "band"]
 _BAND_KG = 0.5
-_LABELS_SCHEMA = "user_id string, week bigint, band bigint, person int, people int, kind string"
+_LABELS_SCHEMA = "user_id string, week bigint, band bigint, person int, kind string"
 
 
 def label_people(weigh_ins: DataFrame) -> DataFrame:
-    """Every weigh-in with the ``person`` it belongs to, out of the account's ``people``.
+    """Every weigh-in with the ``person`` it belongs to and its ``kind``.
 
-    Person 1 has the most readings. ``kind`` is 'reading', or 'pounds' or 'tenth' for a person's
+    Person 1 has the most readings. The kind is 'reading', or 'pounds' or 'tenth' for a person's
     slip, which ``person_kg`` corrects. The other kinds have no person: 'stray' (a guest or an
     error), 'public_scale', 'goal' and 'unusable'.
     """
@@ -74,7 +74,6 @@ def label_people(weigh_ins: DataFrame) -> DataFrame:
         *WEIGH_IN_ORDER,
         (F.col("weight_kg") / factor).alias("person_kg"),
         F.coalesce("kind", F.when(F.col("is_goal"), "goal").otherwise("unusable")).alias("kind"),
-        F.nullifzero("people").alias("people"),
     )
 
 
@@ -86,14 +85,13 @@ def _label_accounts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         order = np.lexsort([band, -readings, week, account])
         columns = (week[order], (band[order] + 0.5) * _BAND_KG, readings[order])
         labels = map(_label_cells, *(np.split(column, sizes.cumsum()[:-1]) for column in columns))
-        person, kind, people = zip(*labels, strict=True)
+        person, kind = zip(*labels, strict=True)
         yield pa.record_batch(
             {
                 "user_id": batch["user_id"].take(account),
                 "week": week[order],
                 "band": band[order],
                 "person": np.concatenate(person),
-                "people": np.repeat(np.array(people, np.int32), sizes),
                 "kind": np.concatenate(kind),
             }
         )
@@ -101,12 +99,12 @@ def _label_accounts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _label_cells(
     week: np.ndarray, kg: np.ndarray, readings: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, int]:
-    """Each cell's person (0 for nobody) and kind, and the number of people in the account."""
+) -> tuple[np.ndarray, np.ndarray]:
+    """Find an account's people, and give each cell the person (or 0) and kind that fit best."""
     person = np.zeros(len(kg), np.int32)
     tracks = sorted(_follow_tracks(week, kg), key=lambda track: -readings[track].sum())
     if sum(readings[track].sum() for track in tracks[MAX_PEOPLE:]) >= MIN_SHARE * readings.sum():
-        return person, np.full(len(kg), "public_scale", object), 0
+        return person, np.full(len(kg), "public_scale", object)
 
     def is_person(track: np.ndarray) -> bool:
         meanwhile = (week >= week[track[0]]) & (week <= week[track[-1]])
@@ -120,7 +118,7 @@ def _label_cells(
         misfit = np.abs(kg / factor - courses) - _BAND_KG / 2 / factor
         fits = (person == 0) & (misfit.min(axis=0) <= GATE_KG)
         person[fits], kind[fits] = misfit.argmin(axis=0)[fits] + 1, name
-    return person, kind, len(people)
+    return person, kind
 
 
 @dataclass
