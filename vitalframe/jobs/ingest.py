@@ -27,7 +27,7 @@ from vitalframe.operators.validation import (
 )
 from vitalframe.schemas import FEEDS, HEART, RESPONSES, SLEEP, STEPS, WEIGHT, Feed
 from vitalframe.session import map_concurrently, small_table
-from vitalframe.sources.scratch import cached, scratch_folder
+from vitalframe.sources.scratch import cached, scratch_folder, staged
 from vitalframe.sources.tables import open_table, read_feeds, read_table, working_copy
 from vitalframe.views.daily_health import DAILY_HEALTH, publish_daily_view
 
@@ -65,13 +65,13 @@ def ingest(
 ) -> list[FeedReport]:
     """Upsert the accepted pulls of ``feeds`` into a store, and quarantine what rejects the rest.
 
-    Everything is validated before the first write. With ``strict``, any rejected pull fails the
-    run instead. Each table changes in one commit and a repeated run writes the same rows, so a
+    Everything is validated before the store is touched. With ``strict``, any rejected pull fails
+    the run instead. Each table changes in one commit and a repeated run writes the same rows, so a
     run that was stopped is simply started again. A table that the store lacks begins as the one in
     the folder ``start_from``, or empty.
     """
     spark = responses.sparkSession
-    with cached(check_responses(only_feeds(responses, feeds), feeds)) as checked:
+    with staged(check_responses(only_feeds(responses, feeds), feeds)) as checked:
         fetched = _count_fetched(checked, feeds)
         rejected = {r.feed: r.rejected_pulls for r in fetched.values() if r.rejected_pulls}
         if rejected and strict:

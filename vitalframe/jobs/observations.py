@@ -9,7 +9,7 @@ from vitalframe.catalog import query
 from vitalframe.operators.validation import accepted_responses, check_responses, rows_column
 from vitalframe.schemas import FEEDS, RESPONSES, Feed
 from vitalframe.sources.parquet import write_and_read
-from vitalframe.sources.scratch import cached, scratch_folder
+from vitalframe.sources.scratch import scratch_folder, staged
 from vitalframe.sources.tables import read_table
 
 
@@ -29,7 +29,7 @@ def observations(checked: DataFrame) -> DataFrame:
 
 def write_observations(responses: DataFrame, path: str) -> DataFrame:
     """Flatten landed responses into a new Parquet table and return it."""
-    with cached(check_responses(responses)) as checked:
+    with staged(check_responses(responses)) as checked:
         return write_and_read(observations(checked), path)
 
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -42,5 +44,14 @@ class Folder:
         if self.has(name) or not self._fs.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.path}/{name} was created by another writer")
 
+    @contextmanager
+    def temporary_child(self, label: str) -> Iterator[str]:
+        """The path of a subfolder with a fresh name. Whatever is written there is removed after."""
+        name = f"{label}-{uuid.uuid4().hex}"
+        try:
+            yield f"{self.path}/{name}"
+        finally:
+            self._fs.delete(self._child(name), True)
+
     def _child(self, name: str):
         return self._hadoop_path(self.path, name)

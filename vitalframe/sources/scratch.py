@@ -9,6 +9,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vitalframe.sources.files import Folder
+from vitalframe.sources.parquet import write_and_read
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -47,3 +50,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows as a Parquet table in a new scratch folder, which is removed again afterwards.
+
+    For large and costly rows of which each use needs only some columns. Unlike a cache, this takes
+    no room on the executors and is not computed again when one is lost.
+    """
+    spark = rows.sparkSession
+    with Folder(spark, shared_folder(spark)).temporary_child("staged") as path:
+        yield write_and_read(rows, path)

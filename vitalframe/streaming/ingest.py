@@ -27,7 +27,7 @@ from vitalframe.operators.validation import (
 )
 from vitalframe.schemas import FEEDS, PULL, RESPONSES, Feed
 from vitalframe.session import map_concurrently
-from vitalframe.sources.scratch import cached, scratch_folder
+from vitalframe.sources.scratch import scratch_folder
 from vitalframe.sources.store import Run, StoredTable
 from vitalframe.sources.tables import open_table, read_table_or_empty
 from vitalframe.streaming.runner import for_each_batch, read_stream, run_stream
@@ -48,11 +48,10 @@ def keep_tables(responses: DataFrame, store_dir: str, start_from: str) -> DataSt
 
     def fold(batch: DataFrame, run: Run) -> None:
         journal = StoredTable(spark, store_dir, JOURNAL)
-        with cached(check_responses(batch)) as checked:
-            # The responses of a pull, and the copies of a response, share a month of the journal.
-            months = list(journal.count_by_month(checked))
-            fresh = without_keys(checked, journal.read(months), JOURNAL.key)
-            journal.append(fresh.withColumn("batch_id", F.lit(run.number)), run)
+        # The responses of a pull, and the copies of a response, share a month of the journal.
+        months = list(journal.count_by_month(batch))
+        fresh = without_keys(check_responses(batch), journal.read(months), JOURNAL.key)
+        journal.append(fresh.withColumn("batch_id", F.lit(run.number)), run)
 
         recent = journal.read(months)
         arrived = recent.where(F.col("batch_id") == run.number)
