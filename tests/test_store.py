@@ -74,6 +74,12 @@ def test_a_finished_run_is_not_applied_again(spark, table, tmp_path):
     assert not reopened.has_finished(Run("other", 0))
 
 
+def test_a_writer_that_starts_counting_again_is_refused(table):
+    table.append(table.read(), Run("stream", 5))
+    with pytest.raises(ValueError, match="already holds"):
+        table.append(table.read(), Run("stream", 0))
+
+
 def test_an_overtaken_writer_fails(spark, table, tmp_path):
     StoredTable(spark, str(tmp_path), STEPS.stored).upsert(frame(spark, STEPS.stored, [CORRECTED]))
     with pytest.raises(FileExistsError):

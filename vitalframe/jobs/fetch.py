@@ -18,6 +18,7 @@ from vitalframe.sources.scratch import scratch_folder
 from vitalframe.sources.tables import read_table
 from vitalframe.sources.transport import RecordedTransport, Transport
 
+_BODIES_IN_MEMORY = 500
 _ANSWERED = ", ".join(f"{n} {RESPONSES.types[n]}" for n in (*REQUEST, "http_status", "body"))
 
 
@@ -41,12 +42,14 @@ def land_responses(
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            answers = [send(request) for request in batch.to_pylist()]
-            yield (
-                batch.select(REQUEST)
-                .append_column("http_status", pa.array([a[0] for a in answers], pa.int32()))
-                .append_column("body", pa.array([a[1] for a in answers], pa.string()))
-            )
+            for start in range(0, batch.num_rows, _BODIES_IN_MEMORY):
+                asked = batch.slice(start, _BODIES_IN_MEMORY)
+                statuses, bodies = zip(*map(send, asked.to_pylist()), strict=True)
+                yield (
+                    asked.select(REQUEST)
+                    .append_column("http_status", pa.array(statuses, pa.int32()))
+                    .append_column("body", pa.array(bodies, pa.string()))
+                )
 
     responses = (
         transport.prepare(requests)

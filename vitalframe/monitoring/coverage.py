@@ -12,9 +12,9 @@ from vitalframe.catalog import query
 from vitalframe.defaults import HOME_ZONE, LOOKBACK_DAYS, RUN_DATE
 from vitalframe.functions.dates import month_start
 from vitalframe.operators.coverage import covered_dates, holes_between
-from vitalframe.operators.daily import day_of
+from vitalframe.operators.daily import day_of, greatest_per_day
 from vitalframe.operators.merge import stack
-from vitalframe.schemas import DAILY_FEEDS, USER_DAY, Feed
+from vitalframe.schemas import DAILY_FEEDS, Feed
 from vitalframe.sources.tables import read_feeds
 
 
@@ -35,14 +35,14 @@ def find_gaps(
 
 def overlap_by_month(tables: Mapping[Feed, DataFrame], zone: str = HOME_ZONE) -> DataFrame:
     """User-days and users per month and combination of the feeds that have a row."""
+    flags = [f"has_{feed.name}" for feed in tables]
     rows = stack(
-        table.select("user_id", day_of(feed, zone).alias("date"), F.lit(feed.name).alias("feed"))
-        for feed, table in tables.items()
+        table.select("user_id", day_of(feed, zone).alias("date"), F.lit(True).alias(flag))
+        for flag, (feed, table) in zip(flags, tables.items(), strict=True)
     )
-    flags = {f"has_{feed.name}": F.some(F.col("feed") == feed.name) for feed in tables}
     return (
-        rows.groupBy(*USER_DAY)
-        .agg(*(flag.alias(name) for name, flag in flags.items()))
+        greatest_per_day(rows, flags)
+        .fillna(False, flags)
         .groupBy(month_start("date").alias("month"), *flags)
         .agg(F.count("*").alias("user_days"), F.count_distinct("user_id").alias("users"))
     )

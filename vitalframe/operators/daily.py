@@ -56,8 +56,33 @@ def daily_signals(tables: Mapping[Feed, DataFrame], positive: bool = False) -> D
         value = F.col(feed.headline)
         usable = rows.where(value > 0 if positive else value.isNotNull())
         parts.append(usable.select(*USER_DAY, value))
-    greatest = [F.max(feed.headline).alias(feed.headline) for feed in tables]
-    return stack(parts).groupBy(*USER_DAY).agg(*greatest)
+    return greatest_per_day(stack(parts), [feed.headline for feed in tables])
+
+
+def greatest_per_day(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each user-day's greatest value of each column, for the days that have any.
+
+    Days cross the shuffle a week to a row. That is a seventh of the rows, and as a week's days
+    then lie together, whatever is summed by week, month or user next also shrinks early.
+    """
+    on_weekday = [F.col("weekday") == weekday for weekday in range(7)]
+    greatest = [
+        F.max(F.when(on_day, F.col(name))).alias(f"{name}_{weekday}")
+        for weekday, on_day in enumerate(on_weekday)
+        for name in columns
+    ]
+    days = [
+        field
+        for weekday in range(7)
+        for field in (F.date_add("monday", weekday), *(f"{name}_{weekday}" for name in columns))
+    ]
+    return (
+        rows.withColumn("weekday", F.weekday("date"))
+        .groupBy("user_id", F.date_sub("date", F.col("weekday")).alias("monday"))
+        .agg(*greatest)
+        .select("user_id", F.stack(F.lit(7), *days).alias("date", *columns))
+        .where(F.coalesce(*columns).isNotNull())
+    )
 
 
 def user_days() -> WindowSpec:

@@ -139,9 +139,12 @@ class StoredTable:
     ) -> None:
         """Put the rows in place of the given months, or of the whole table, in one commit.
 
-        A run that has already finished is skipped, which makes a replay harmless.
+        A repetition of the writer's last run is skipped, which makes a replay harmless. An earlier
+        run means that the writer has lost its place, as a stream does without its checkpoint.
         """
         if run and self.has_finished(run):
+            if self.has_finished(Run(run.writer, run.number + 1)):
+                raise ValueError(f"{self.path} already holds runs after {run}")
             return
         folder = f"{_WRITE_PREFIX}{uuid.uuid4().hex}"
         write_parquet(arrange_for_storage(rows, self.spec), f"{self.path}/{folder}", ["month"])

@@ -49,7 +49,7 @@ def keep_tables(responses: DataFrame, store_dir: str, start_from: str) -> DataSt
     def fold(batch: DataFrame, run: Run) -> None:
         journal = StoredTable(spark, store_dir, JOURNAL)
         # The responses of a pull, and the copies of a response, share a month of the journal.
-        months = list(journal.count_by_month(batch))
+        months = journal.count_by_month(batch) if journal.exists() else None
         fresh = without_keys(check_responses(batch), journal.read(months), JOURNAL.key)
         journal.append(fresh.withColumn("batch_id", F.lit(run.number)), run)
 
