@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_matches_sql
@@ -13,9 +16,23 @@ QUERIES = all_queries()
 CHECKED = [name for name in QUERIES if has_check_sql(name)]
 
 
+@pytest.fixture(scope="module")
+def started(request, spark, awkward_dir) -> Iterator[dict[str, Future]]:
+    """The selected comparisons, run a few at a time: on tables this small, jobs mostly wait."""
+
+    def compare(name: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, awkward_dir), name, awkward_dir)
+
+    tests = [test for test in request.session.items if "started" in test.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(compare, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", CHECKED)
-def test_awkward_tables(spark, awkward_dir, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), name, awkward_dir)
+def test_awkward_tables(started, name):
+    started[name].result()
 
 
 @pytest.mark.parametrize(

@@ -12,7 +12,8 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ POINTS_PER_CELL = 512
 _SAMPLE_PER_CELL = 16
 # At most 2^16 cells, which bounds the sample at a million points and the tree at a megabyte.
 _MAX_DEPTH = 16
-_DISTANCES_PER_BLOCK = 500_000
+_DISTANCES_PER_BLOCK = 50_000
 # Widens every radius a little, so that rounding cannot hide a neighbour on its very edge.
 _SLACK = 1e-9
 
@@ -117,45 +118,52 @@ def _nearby_sites(sites: DataFrame, wanted: int, points_per_cell: int) -> DataFr
     """``position, peers, distance`` of at least the ``wanted`` nearest sites, own one included."""
     tree = _plan_cells(sites, points_per_cell)
 
-    @F.pandas_udf("bigint")
-    def cell_of(positions: pd.Series) -> pd.Series:
-        return pd.Series(tree.cells_of(np.stack(positions)))
+    @F.arrow_udf("bigint")
+    def cell_of(positions: pa.Array) -> pa.Array:
+        return pa.array(tree.cells_of(_matrix(positions)) if len(positions) else [], pa.int64())
 
-    def plan_visits(cell: pd.DataFrame) -> pd.DataFrame:
-        here = np.stack(cell["position"])
+    def plan_visits(cell: pa.Table) -> pa.Table:
+        here = _matrix(cell["position"])
         radii = np.concatenate([_kth_least(block, wanted) for _, block in _distances(here, here)])
         radii *= 1 + _SLACK
         site, cells = tree.cells_within(here, radii)
-        return cell.iloc[site].assign(cell=cells, radius=radii[site])
-
-    def search(visits: pd.DataFrame, cell: pd.DataFrame) -> pd.DataFrame:
-        if visits.empty or cell.empty:
-            return pd.DataFrame()
-        found = []
-        for rows, block in _distances(np.stack(visits["position"]), np.stack(cell["position"])):
-            limit = np.minimum(visits["radius"].to_numpy()[rows], _kth_least(block, wanted))
-            visitor, site = np.nonzero(block <= limit[:, None])
-            columns = {
-                "position": visits["position"].to_numpy()[rows][visitor],
-                "peers": cell["peers"].to_numpy()[site],
-                "distance": block[visitor, site],
-            }
-            found.append(pd.DataFrame(columns))
-        return pd.concat(found)
+        columns = [cell["position"].take(site), cells, radii[site]]
+        return pa.table(columns, ["position", "cell", "radius"])
+
+    def search(visits: pa.Table, cell: pa.Table) -> pa.Table:
+        visitor, site, distance = _matches(visits, cell, wanted)
+        columns = [visits["position"].take(visitor), cell["peers"].take(site), distance]
+        return pa.table(columns, ["position", "peers", "distance"])
 
     placed = sites.withColumn("cell", cell_of("position"))
-    visits = (
-        placed.select("position", "cell")
-        .groupBy("cell")
-        .applyInPandas(plan_visits, "position array<double>, cell bigint, radius double")
+    # Arrow results must match their schema down to the nullability of array elements.
+    centres, a_double = placed.select("position", "cell"), F.lit(0.0)
+    visits = centres.groupBy("cell").applyInArrow(
+        plan_visits, centres.withColumn("radius", a_double).schema
     )
     return (
         visits.groupBy("cell")
         .cogroup(placed.groupBy("cell"))
-        .applyInPandas(search, "position array<double>, peers array<string>, distance double")
+        .applyInArrow(search, sites.withColumn("distance", a_double).schema)
     )
 
 
+def _matches(visits: pa.Table, cell: pa.Table, wanted: int) -> Iterator[np.ndarray]:
+    """Visitor, site and distance for the cell's ``wanted`` nearest sites within each radius."""
+    found = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
+    if len(visits) and len(cell):
+        radii = visits["radius"].to_numpy()
+        for rows, block in _distances(_matrix(visits["position"]), _matrix(cell["position"])):
+            limit = np.minimum(radii[rows], _kth_least(block, wanted))
+            visitor, site = np.nonzero(block <= limit[:, None])
+            found.append((rows.start + visitor, site, block[visitor, site]))
+    return map(np.concatenate, zip(*found, strict=True))
+
+
+def _matrix(positions: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(positions).to_numpy().reshape(len(positions), -1)
+
+
 def _plan_cells(sites: DataFrame, points_per_cell: int) -> CellTree:
     """The sample only places the borders of cells; any borders give the same neighbours."""
     population = sites.count()
