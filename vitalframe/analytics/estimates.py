@@ -89,7 +89,11 @@ def estimate_quantiles(
 
 @query
 def approx_active_users(spark: SparkSession, data_dir: str, zone: str = HOME_ZONE) -> DataFrame:
-    """Daily, weekly and four-weekly active users, estimated from stored daily sketches."""
+    """Daily, weekly and four-weekly active users, estimated from stored daily sketches.
+
+    A user is active on a day with positive steps or a weigh-in. The standard error is under one
+    percent.
+    """
     steps = read_table(spark, data_dir, STEPS.stored)
     weigh_ins = read_table(spark, data_dir, WEIGHT.stored)
     sketches = StoredTable(spark, scratch_folder(spark, "store"), ACTIVE_USER_SKETCHES)
@@ -99,5 +103,8 @@ def approx_active_users(spark: SparkSession, data_dir: str, zone: str = HOME_ZON
 
 @query
 def approx_signal_quantiles(spark: SparkSession, data_dir: str, zone: str = HOME_ZONE) -> DataFrame:
-    """Estimated monthly population ranges of steps, resting heart rate, sleep and weight."""
+    """Estimated monthly population ranges of steps, resting heart rate, sleep and weight.
+
+    ``value_count`` is exact, and each estimate is within a thousandth of it in rank.
+    """
     return estimate_quantiles(read_feeds(spark, data_dir), zone=zone)

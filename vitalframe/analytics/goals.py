@@ -84,11 +84,18 @@ def goal_streaks(
 
 @query
 def weight_goal_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each target weight with the starting weight and the first reading that reached it."""
+    """Each target weight with the starting weight and the first reading that reached it.
+
+    A target at or below the starting weight is reached from above, any other from below. Readings
+    count only until the next target is set.
+    """
     return target_progress(read_table(spark, data_dir, WEIGHT.stored))
 
 
 @query
 def step_goal_streaks(spark: SparkSession, data_dir: str, goal: int = STEP_GOAL) -> DataFrame:
-    """Each user's runs of consecutive days at or above the daily step goal."""
+    """Each user's runs of consecutive days at or above the daily step goal.
+
+    A run needs three days, and a day without data ends it.
+    """
     return goal_streaks(daily_signals(read_feeds(spark, data_dir, [STEPS])), goal)

@@ -135,5 +135,9 @@ def households(weigh_ins: DataFrame, max_family_size: int = MAX_FAMILY_SIZE) ->
 
 @query
 def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group accounts that share measurements from one scale, directly or through others."""
+    """Group accounts that share measurements from one scale, directly or through others.
+
+    Accounts share a measurement if both hold its ``grpid`` at the same instant. A household is
+    named after its least ``user_id``.
+    """
     return households(read_table(spark, data_dir, WEIGHT.stored))

@@ -180,14 +180,21 @@ def _read_signals(spark: SparkSession, data_dir: str, positive: bool = False) ->
 
 @query
 def weekly_summary(spark: SparkSession, data_dir: str, zone: str = HOME_ZONE) -> DataFrame:
-    """Weekly report per user across all four signals, with the previous week's steps."""
+    """Weekly report per user across all four signals, with the previous week's steps.
+
+    Weeks start on Monday. Zero is data, and totals and means over no days are null.
+    """
     weights = daily_weights(read_table(spark, data_dir, WEIGHT.stored), zone)
     return summarize_weeks(_read_signals(spark, data_dir), weights)
 
 
 @query
 def rolling_averages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seven-day and 28-day moving averages of steps, resting heart rate and sleep."""
+    """Seven-day and 28-day moving averages of steps, resting heart rate and sleep.
+
+    Spans are calendar days. A missing day is not taken as zero; ``days_7`` and ``days_28`` say how
+    many values each mean has.
+    """
     return moving_averages(_read_signals(spark, data_dir))
 
 
@@ -195,13 +202,21 @@ def rolling_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 def resting_hr_alerts(
     spark: SparkSession, data_dir: str, margin: int = HIGH_HR_MARGIN
 ) -> DataFrame:
-    """Days when resting heart rate is well above the user's recent baseline."""
+    """Days when resting heart rate is well above the user's recent baseline.
+
+    The baseline is the mean of the 28 days before, and needs 14 of them. The day's steps and sleep
+    are shown as possible causes.
+    """
     return high_heart_rate_days(_read_signals(spark, data_dir), margin)
 
 
 @query
 def signal_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How a user's steps, sleep and heart rate move together, up to three days later."""
+    """How a user's steps, sleep and heart rate move together, up to three days later.
+
+    One row per user, pair and lag with at least 14 matched days. Zeros, which mean that the tracker
+    was not worn, are left out.
+    """
     return lagged_correlations(_read_signals(spark, data_dir, positive=True))
 
 

@@ -128,7 +128,10 @@ def retention_by_cohort(users: DataFrame, steps: DataFrame, last_month: date) ->
 
 @query
 def population_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Averages of the daily signals by enrolment cohort and month, with subtotals."""
+    """Averages of the daily signals by enrolment cohort and month, with subtotals.
+
+    Every user-day weighs the same. Users who are not listed form the cohort 'unknown'.
+    """
     signals = daily_signals(read_feeds(spark, data_dir, DAILY_FEEDS))
     return rollup_by_cohort(signals, read_table(spark, data_dir, USERS))
 
@@ -143,7 +146,11 @@ def step_leaderboard(
 
 @query
 def peer_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where every user's monthly averages stand among all users."""
+    """Where every user's monthly averages stand among all users.
+
+    A month needs seven days of a signal. ``percentile`` is the share of users with a strictly lower
+    mean.
+    """
     return monthly_percentiles(daily_signals(read_feeds(spark, data_dir, DAILY_FEEDS)))
 
 
@@ -151,6 +158,10 @@ def peer_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_retention(
     spark: SparkSession, data_dir: str, last_month: date = LAST_FULL_MONTH
 ) -> DataFrame:
-    """The share of each enrolment cohort that still wears the tracker in each later month."""
+    """The share of each enrolment cohort that still wears the tracker in each later month.
+
+    A user wears it in a month with any positive steps since enrolment. Months in which nobody does
+    are listed too.
+    """
     users, steps = read_table(spark, data_dir, USERS), read_table(spark, data_dir, STEPS.stored)
     return retention_by_cohort(users, steps, last_month)

@@ -54,7 +54,10 @@ def stage_shares(sleep: DataFrame) -> DataFrame:
 def sleep_debt(
     spark: SparkSession, data_dir: str, needed_minutes: int = NEEDED_MINUTES
 ) -> DataFrame:
-    """Each user's running sleep debt, which short nights build up and long nights pay off."""
+    """Each user's running sleep debt, which short nights build up and long nights pay off.
+
+    Nights without positive sleep are skipped and leave the debt as it is.
+    """
     nights = daily_signals(read_feeds(spark, data_dir, [SLEEP]), positive=True)
     return running_debt(nights, needed_minutes)
 

@@ -163,7 +163,10 @@ def read_daily_weights(spark: SparkSession, data_dir: str, zone: str) -> DataFra
 
 @query
 def weight_carried_forward(spark: SparkSession, data_dir: str, zone: str = HOME_ZONE) -> DataFrame:
-    """Every day of step data with the most recent weight known on that day."""
+    """Every day of step data with the most recent weight known on that day.
+
+    The weight may be of any age, which ``weight_age_days`` shows, but never from a later day.
+    """
     steps = read_table(spark, data_dir, STEPS.stored)
     return carry_weight_forward(read_daily_weights(spark, data_dir, zone), steps)
 
@@ -189,7 +192,11 @@ def smoothed_weight(
 
 @query
 def weight_trend(spark: SparkSession, data_dir: str, zone: str = HOME_ZONE) -> DataFrame:
-    """Each user's rate of weight change per quarter, in a way that stray readings don't upset."""
+    """Each user's rate of weight change per quarter, in a way that stray readings don't upset.
+
+    ``kg_per_week`` is the median slope between any two of the quarter's daily weights, of which
+    there must be at least five.
+    """
     return quarterly_slopes(read_daily_weights(spark, data_dir, zone))
 
 

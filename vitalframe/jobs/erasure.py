@@ -113,6 +113,9 @@ def _verified(name: str, before: Row, after: Row) -> ErasureReport:
 
 @query
 def erase_withdrawn_users(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """Remove withdrawn users from copies of the stored, waiting and landed tables, and report."""
+    """Remove withdrawn users from copies of the stored, waiting and landed tables, and report.
+
+    One row per table, with its rows before and after and the users who lost rows in it.
+    """
     reports = erase_users(spark, data_dir, scratch_folder(spark, "erased"), as_of)
     return small_table(spark, [asdict(report) for report in reports], _REPORT_SCHEMA)

@@ -79,5 +79,8 @@ def rehearse_run(
 
 @query
 def fetch_and_land(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """Send a run's requests through the recorded transport and land the raw responses."""
+    """Send a run's requests through the recorded transport and land the raw responses.
+
+    Returns one row per request as it was landed, failed and malformed answers included.
+    """
     return rehearse_run(spark, data_dir, as_of)

@@ -159,7 +159,11 @@ def ingest_weight(spark: SparkSession, data_dir: str, strict: bool = False) -> D
 
 @query
 def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest all feeds and report what was fetched, rejected and upserted."""
+    """Ingest all feeds and report what was fetched, rejected and upserted.
+
+    One row per feed. ``rows_upserted`` counts the rows of all accepted pulls, also those that
+    changed nothing or that a later pull replaced.
+    """
     responses = read_table(spark, data_dir, RESPONSES)
     reports = ingest(responses, scratch_folder(spark, "store"), start_from=data_dir)
     return small_table(spark, [asdict(report) for report in reports], _REPORT_SCHEMA)
@@ -177,7 +181,10 @@ def ingest_all_to_daily_health(
 
 @query
 def rebuild_from_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First run or disaster recovery: create all tables from the landed responses alone."""
+    """First run or disaster recovery: create all tables from the landed responses alone.
+
+    Returns a description of the new tables, one row per user and feed.
+    """
     store_dir = scratch_folder(spark, "store")
     ingest(read_table(spark, data_dir, RESPONSES), store_dir)
     return describe_tables(read_feeds(spark, store_dir))

@@ -74,7 +74,11 @@ def _convert(name: str) -> Column:
 
 @query
 def conform_legacy_sleep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Convert the legacy sleep files strictly to the stored sleep schema."""
+    """Convert the legacy sleep files strictly to the stored sleep schema.
+
+    Returns the rows of the users whose values all convert. The others are reported in a table
+    beside the converted one.
+    """
     legacy = read_as_stored(spark, data_dir, LEGACY_SLEEP)
     converted, _ = conform_sleep_files(legacy, scratch_folder(spark, "store"))
     return converted

@@ -43,7 +43,10 @@ def describe_quarantine(quarantined: DataFrame, responses: DataFrame) -> DataFra
 
 @query
 def quarantine_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate all landed responses and quarantine those that would abort a run."""
+    """Validate all landed responses and quarantine those that would abort a run.
+
+    One row per unsound response, with its reason and the size of the pull that it rejects.
+    """
     responses = read_table(spark, data_dir, RESPONSES)
     table = quarantine(check_responses(responses), scratch_folder(spark, "store"))
     return describe_quarantine(table.read(), responses)

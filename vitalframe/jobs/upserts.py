@@ -123,7 +123,10 @@ def upsert_by_instant(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def resume_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recovery drill: work off the heart backlog, stop its last write halfway, and start again."""
+    """Recovery drill: work off the heart backlog, stop its last write halfway, and start again.
+
+    Returns the table as read back, which equals that of an unbroken run.
+    """
     batches = read_table(spark, data_dir, HEART.incoming)
     store_dir = working_copy(spark, data_dir, HEART.stored)
     weeks = backlog_weeks(batches)
@@ -142,6 +145,9 @@ def resume_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def upsert_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dry run of the steps upsert: which days would be inserted, changed or only stamped again."""
+    """Dry run of the steps upsert: which days would be inserted, changed or only stamped again.
+
+    A day is 'unchanged' if its old and new rows hold the same values equally often.
+    """
     stored = read_table(spark, data_dir, STEPS.stored)
     return preview_step_changes(stored, read_table(spark, data_dir, STEPS.incoming))

@@ -119,5 +119,8 @@ def _conjugate_gradient(
 
 @query
 def population_activity_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A daily index of how much people walk, corrected for which users wore a tracker that day."""
+    """A daily index of how much people walk, corrected for which users wore a tracker that day.
+
+    A plain mean rises on days when only keen walkers wear theirs. ``adjusted_steps`` does not.
+    """
     return adjusted_daily_steps(daily_signals(read_feeds(spark, data_dir, [STEPS]), positive=True))

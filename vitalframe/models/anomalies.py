@@ -55,6 +55,10 @@ def mahalanobis_scores(signals: DataFrame, min_days: int = MIN_COMPLETE_DAYS) ->
 
 @query
 def unusual_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unusual each day's combination of steps, heart rate and sleep is for that user."""
+    """How unusual each day's combination of steps, heart rate and sleep is for that user.
+
+    Needs 30 days with all three signals. Scores average about 3, and one day in a hundred of normal
+    data exceeds 11.
+    """
     signals = daily_signals(read_feeds(spark, data_dir, DAILY_FEEDS), positive=True)
     return mahalanobis_scores(signals)

@@ -79,6 +79,10 @@ def _segment(steps: np.ndarray, min_days: int, min_shift: int) -> Iterator[dict]
 def step_change_points(
     spark: SparkSession, data_dir: str, min_shift: int = MIN_SHIFT_STEPS
 ) -> DataFrame:
-    """The dates on which a user's walking habit shifted to a new level."""
+    """The dates on which a user's walking habit shifted to a new level.
+
+    A cut needs 14 worn days on each side, with means at least ``min_shift`` apart. ``depth`` 1 is
+    the cut of the whole series.
+    """
     step_days = daily_signals(read_feeds(spark, data_dir, [STEPS]), positive=True)
     return level_shifts(step_days, min_shift=min_shift)

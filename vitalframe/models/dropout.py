@@ -79,5 +79,9 @@ def score_dropout(step_days: DataFrame, cutoff: date) -> DataFrame:
 
 @query
 def dropout_risk(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
-    """Each user's learned probability of being about to stop wearing the tracker."""
+    """Each user's learned probability of being about to stop wearing the tracker.
+
+    One row per user who walked in the four weeks up to ``cutoff``. ``dropped_out`` says what then
+    happened, and plays no part in the risk.
+    """
     return score_dropout(daily_signals(read_feeds(spark, data_dir, [STEPS]), positive=True), cutoff)

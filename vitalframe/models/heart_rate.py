@@ -153,7 +153,11 @@ def predict_heart_rates(signals: DataFrame, cutoff: date) -> DataFrame:
 
 @query
 def clipped_hr_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's normal resting heart rate, after discarding sick days and sensor faults."""
+    """Each user's normal resting heart rate, after discarding sick days and sensor faults.
+
+    Days more than 2.5 standard deviations from the mean are discarded, again and again until none
+    is left to discard.
+    """
     return clipped_baselines(daily_signals(read_feeds(spark, data_dir, [HEART])))
 
 
@@ -161,6 +165,10 @@ def clipped_hr_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 def expected_resting_hr(
     spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
-    """The resting heart rate to expect from recent heart rate, activity and sleep."""
+    """The resting heart rate to expect from recent heart rate, activity and sleep.
+
+    One row per day after ``cutoff`` with a heart rate and seven more in the four weeks before,
+    whose plain mean is ``baseline_hr``.
+    """
     signals = daily_signals(read_feeds(spark, data_dir, DAILY_FEEDS), positive=True)
     return predict_heart_rates(signals, cutoff)

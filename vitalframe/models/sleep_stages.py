@@ -77,5 +77,9 @@ def _population_shares(training: DataFrame) -> dict[str, Column]:
 def impute_sleep_stages(
     spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
-    """Estimated deep, light and REM minutes for nights that were recorded without stages."""
+    """Estimated deep, light and REM minutes for nights that were recorded without stages.
+
+    Staged nights after ``cutoff`` are estimated too and marked ``held_out``, so that the error can
+    be measured.
+    """
     return estimate_stages(read_table(spark, data_dir, SLEEP.stored), cutoff)

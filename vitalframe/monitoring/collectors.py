@@ -141,20 +141,30 @@ def heavy_pollers(responses: DataFrame, percent: int = HEAVY_PERCENT) -> DataFra
 
 @query
 def feed_freshness(spark: SparkSession, data_dir: str, as_of: date = STATUS_DATE) -> DataFrame:
-    """Status board per user and feed: how old the data is, and when the collector last ran."""
+    """Status board per user and feed: how old the data is, and when the collector last ran.
+
+    Every listed user gets four rows. A pull got through if all its responses have status 200.
+    """
     users, responses = read_table(spark, data_dir, USERS), read_table(spark, data_dir, RESPONSES)
     return freshness_board(users, responses, read_feeds(spark, data_dir), as_of)
 
 
 @query
 def pull_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collectors that fail again and again, as after a revoked grant, and when they recovered."""
+    """Collectors that fail again and again, as after a revoked grant, and when they recovered.
+
+    One row per run of at least two failed pulls. A pull failed if any request timed out or got an
+    error status; ``recovered_at`` is null while the run goes on.
+    """
     return failure_streaks(read_table(spark, data_dir, RESPONSES))
 
 
 @query
 def request_rate_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's busiest sliding hour per service, to keep collectors inside rate limits."""
+    """Each user's busiest sliding hour per service, to keep collectors inside rate limits.
+
+    ``peak_at`` is the earliest instant that ends an hour with ``peak_requests`` requests.
+    """
     return hourly_peaks(read_table(spark, data_dir, RESPONSES))
 
 

@@ -52,7 +52,11 @@ def overlap_by_month(tables: Mapping[Feed, DataFrame], zone: str = HOME_ZONE) ->
 def feed_gaps(
     spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame:
-    """The holes in each user's daily series, and which ones the lookback can no longer fill."""
+    """The holes in each user's daily series, and which ones the lookback can no longer fill.
+
+    Any row covers its date, even one of nulls. Dates before a user's first row or after the last
+    are no gap.
+    """
     return find_gaps(read_feeds(spark, data_dir, DAILY_FEEDS), as_of, lookback_days)
 
 

@@ -79,7 +79,11 @@ def revision_lags(batches: Mapping[Feed, DataFrame], zone: str = HOME_ZONE) -> D
 
 @query
 def steps_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the history that upserts overwrite: every version of each day's step count."""
+    """Write the history that upserts overwrite: every version of each day's step count.
+
+    A version lasts from ``valid_from`` until the next differing value, and ``valid_to`` is null for
+    the current one. A value that comes back is a new version.
+    """
     stored = read_table(spark, data_dir, STEPS.stored)
     history = StoredTable(spark, scratch_folder(spark, "store"), STEPS_HISTORY)
     history.overwrite(step_versions(stored, read_table(spark, data_dir, STEPS.incoming)))
@@ -88,5 +92,9 @@ def steps_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def revision_lag_profile(spark: SparkSession, data_dir: str, zone: str = HOME_ZONE) -> DataFrame:
-    """How old days are when their values still change, to choose the length of the lookback."""
+    """How old days are when their values still change, to choose the length of the lookback.
+
+    One row per feed and age in days. ``caught_share`` is the share of the feed's revisions that a
+    lookback of that length would have caught.
+    """
     return revision_lags(read_batches(spark, data_dir, DAILY_FEEDS), zone)

@@ -95,5 +95,8 @@ def payload_paths(responses: DataFrame) -> DataFrame:
 
 @query
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every JSON path and type that the services send, to notice new, renamed or retyped fields."""
+    """Every JSON path and type that the services send, to notice new, renamed or retyped fields.
+
+    Paths join keys with '.' and mark array elements with '[]', as in ``body.measuregrps[].date``.
+    """
     return payload_paths(read_table(spark, data_dir, RESPONSES))

@@ -103,7 +103,10 @@ def far_from_usual(
 
 @query
 def vanished_weigh_ins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored weigh-ins that the service no longer returns; an upsert never deletes them."""
+    """Stored weigh-ins that the service no longer returns; an upsert never deletes them.
+
+    A user's latest batch only reaches back so far, so only instants inside its span are tested.
+    """
     stored = read_table(spark, data_dir, WEIGHT.stored)
     return missing_at_source(stored, read_table(spark, data_dir, WEIGHT.incoming))
 
@@ -117,5 +120,9 @@ def moved_weigh_ins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def weigh_in_outliers(spark: SparkSession, data_dir: str, zone: str = HOME_ZONE) -> DataFrame:
-    """Weigh-ins far from the user's usual weight, such as pounds, typing slips or a guest."""
+    """Weigh-ins far from the user's usual weight, such as pounds, typing slips or a guest.
+
+    Usual is the median of the user's calendar month; months with fewer than five weights are
+    skipped.
+    """
     return far_from_usual(read_table(spark, data_dir, WEIGHT.stored), zone)

@@ -96,5 +96,9 @@ def _fill(template: str, *columns: str) -> Column:
 def plan_requests(
     spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame:
-    """Every request that the lookback needs, for all active users and all four feeds."""
+    """Every request that the lookback needs, for all active users and all four feeds.
+
+    Steps and heart take one request for the whole range, sleep one per night, and weight one
+    without dates.
+    """
     return plan_run(read_table(spark, data_dir, USERS), as_of, lookback_days)

@@ -119,7 +119,10 @@ def _silences(signs: DataFrame, seconds: int) -> DataFrame:
 
 @query
 def stream_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch request failures per feed in sliding hours, to notice outages and throttling."""
+    """Watch request failures per feed in sliding hours, to notice outages and throttling.
+
+    Hours start every 15 minutes. A response counts once, however late its copy lands.
+    """
     store_dir = scratch_folder(spark, "store")
     run_stream(keep_error_rates(read_stream(spark, data_dir, RESPONSES), store_dir))
     return StoredTable(spark, store_dir, ERROR_RATES).read()
@@ -129,7 +132,10 @@ def stream_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_silent_feeds(
     spark: SparkSession, data_dir: str, hours: int = SILENCE_HOURS
 ) -> DataFrame:
-    """Notice collectors that have gone quiet, well before the lookback runs out."""
+    """Notice collectors that have gone quiet, well before the lookback runs out.
+
+    One row per silence of more than ``hours``; ``resumed_at`` is null while it goes on.
+    """
     store_dir = scratch_folder(spark, "store")
     run_stream(keep_silences(read_stream(spark, data_dir, RESPONSES), store_dir, hours))
     return StoredTable(spark, store_dir, SILENCES).read()

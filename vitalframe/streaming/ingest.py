@@ -118,7 +118,10 @@ def headline_rows(tables: Mapping[Feed, DataFrame]) -> DataFrame:
 
 @query
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fold responses into copies of all four stored tables as they land."""
+    """Fold responses into copies of all four stored tables as they land.
+
+    Returns every row of the four final tables, with the feed's headline measure as ``value``.
+    """
     store_dir = scratch_folder(spark, "store")
     run_stream(keep_tables(read_stream(spark, data_dir, RESPONSES), store_dir, data_dir))
     return headline_rows(

@@ -115,7 +115,10 @@ def daily_health(spark: SparkSession, data_dir: str, zone: str = HOME_ZONE) -> D
 def daily_health_home_zone(
     spark: SparkSession, data_dir: str, fallback_zone: str = HOME_ZONE
 ) -> DataFrame:
-    """The daily view for people anywhere, dated in each user's own time zone."""
+    """The daily view for people anywhere, dated in each user's own time zone.
+
+    Users who are not listed, or whose zone is not exactly an IANA name, get ``fallback_zone``.
+    """
     users = read_table(spark, data_dir, USERS)
     return home_zone_view(read_feeds(spark, data_dir), users, fallback_zone)
 

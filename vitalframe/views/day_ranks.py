@@ -60,5 +60,8 @@ def _rank_crowded_days(dated: DataFrame, rows_per_task: int) -> DataFrame:
 
 @query
 def rank_in_local_day(spark: SparkSession, data_dir: str, zone: str = HOME_ZONE) -> DataFrame:
-    """Number each local day's weigh-ins, newest first. The daily view keeps number 1."""
+    """Number each local day's weigh-ins, newest first. The daily view keeps number 1.
+
+    Equal instants are ordered by the greater ``grpid``, then the greater weight, with nulls last.
+    """
     return rank_weigh_ins(read_table(spark, data_dir, WEIGHT.stored), zone)
