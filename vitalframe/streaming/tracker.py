@@ -11,11 +11,12 @@ from vitalframe.defaults import HIGH_HR_MARGIN, MIN_BASELINE_DAYS, STEP_GOAL
 from vitalframe.functions.dates import week_start
 from vitalframe.functions.numeric import add_up, exceeds_mean
 from vitalframe.operators.daily import daily_signals
+from vitalframe.operators.skew import salted_join
 from vitalframe.schemas import HEART, STEPS, USER_DAY, TableSpec
 from vitalframe.sources.scratch import scratch_folder
-from vitalframe.sources.store import StoredTable
+from vitalframe.sources.store import Run, StoredTable
 from vitalframe.sources.tables import read_table
-from vitalframe.streaming.runner import read_stream, run_stream, upsert_updates
+from vitalframe.streaming.runner import for_each_batch, read_stream, run_stream, upsert_updates
 
 WEEKLY_STEPS = TableSpec(
     "weekly_steps",
@@ -33,6 +34,19 @@ WEEKLY_STEPS = TableSpec(
 HEART_BASELINES = TableSpec(
     "heart_baselines", {"user_id": "string", "total": "bigint", "days": "bigint"}, key=("user_id",)
 )
+# Days without an alert are watched too, since a high value from an earlier pull can still land.
+HEART_WATCH = TableSpec(
+    "heart_watch",
+    {
+        "user_id": "string",
+        "date": "date",
+        "baseline_hr": "double",
+        "first_high": "struct<alerted_at:timestamp,resting_hr:int>",
+        "newest": "struct<fetched_at:timestamp,still_high:boolean>",
+    },
+    key=("user_id", "date"),
+    dated_by="date",
+)
 HEART_ALERTS = TableSpec(
     "heart_alerts",
     {
@@ -47,9 +61,6 @@ HEART_ALERTS = TableSpec(
     dated_by="date",
 )
 
-# A stateful stream is not re-planned at run time, so its join is salted by a fixed amount.
-_BASELINE_SALTS = 32
-
 
 def keep_weekly_steps(
     batches: DataFrame, store_dir: str, goal: int = STEP_GOAL
@@ -91,7 +102,8 @@ def keep_heart_alerts(
     Baselines are taken from the ``stored`` heart table on the first start and then stay fixed. A
     correction does not remove an alert; it clears ``still_high``.
     """
-    baselines = StoredTable(batches.sparkSession, store_dir, HEART_BASELINES)
+    spark = batches.sparkSession
+    baselines = StoredTable(spark, store_dir, HEART_BASELINES)
     if not baselines.exists():
         baselines.overwrite(
             daily_signals({HEART: stored}, positive=True)
@@ -99,32 +111,38 @@ def keep_heart_alerts(
             .agg(F.sum("resting_hr").alias("total"), F.count("*").alias("days"))
             .where(F.col("days") >= MIN_BASELINE_DAYS)
         )
-    salts = F.explode(F.sequence(F.lit(0), F.lit(_BASELINE_SALTS - 1)))
-    salted = batches.withColumn("salt", F.pmod(F.hash("date", "fetched_at"), _BASELINE_SALTS))
-    compared = salted.join(baselines.read().withColumn("salt", salts), ["user_id", "salt"])
 
-    def is_high(heart_rate: str) -> Column:
-        return exceeds_mean(F.col(heart_rate), margin, F.col("total"), F.col("days"))
-
-    earliest_then_highest = F.struct(
-        F.col("fetched_at").alias("alerted_at"), (-F.col("resting_hr")).alias("order"), "resting_hr"
+    def fold(batch: DataFrame, run: Run) -> None:
+        watch = StoredTable(spark, store_dir, HEART_WATCH)
+        months = watch.count_by_month(batch)
+        watch.fold(_compared(batch, baselines.read(), margin), _first_high_and_newest, run)
+        alerts = watch.read(months).where(F.isnotnull("first_high"))
+        flat = alerts.select("*", "first_high.*", "newest.still_high")
+        StoredTable(spark, store_dir, HEART_ALERTS).overwrite(flat, months, run)
+
+    return for_each_batch(batches, store_dir, HEART_ALERTS.name, fold)
+
+
+def _compared(batch: DataFrame, baselines: DataFrame, margin: int) -> DataFrame:
+    """Each arriving heart rate as a row of the watch table."""
+    total, days = F.col("total"), F.col("days")
+    is_high = exceeds_mean(F.col("resting_hr"), margin, total, days)
+    sighting = F.struct(F.col("fetched_at").alias("alerted_at"), "resting_hr")
+    return salted_join(batch, baselines, ["user_id"], ["date", "fetched_at"]).select(
+        *USER_DAY,
+        (total / days).alias("baseline_hr"),
+        F.when(is_high, sighting).alias("first_high"),
+        F.struct("fetched_at", is_high.alias("still_high")).alias("newest"),
     )
-    updates = (
-        compared.groupBy(*USER_DAY, "total", "days")
-        .agg(
-            F.min(F.when(is_high("resting_hr"), earliest_then_highest)).alias("alert"),
-            F.max(F.struct("fetched_at", "resting_hr")).alias("newest"),
-        )
-        .where(F.col("alert").isNotNull())
-        .select(
-            *USER_DAY,
-            "alert.alerted_at",
-            "alert.resting_hr",
-            (F.col("total") / F.col("days")).alias("baseline_hr"),
-            is_high("newest.resting_hr").alias("still_high"),
-        )
+
+
+def _first_high_and_newest(rows: DataFrame) -> DataFrame:
+    high = F.col("first_high")
+    earliest_then_highest = F.struct(high["alerted_at"], -high["resting_hr"])
+    return rows.groupBy(*USER_DAY, "baseline_hr").agg(
+        F.min_by(high, F.when(high.isNotNull(), earliest_then_highest)).alias("first_high"),
+        F.max("newest").alias("newest"),
     )
-    return upsert_updates(updates, store_dir, HEART_ALERTS)
 
 
 @query
