@@ -16,14 +16,17 @@ from vitalframe.session import build_session
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    """The session is far from UTC on purpose: no result may depend on its zone."""
+    """The session is far from UTC on purpose: no result may depend on its zone.
+
+    As on a cluster, a failed task is tried again.
+    """
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -15,8 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalframe.catalog import check_sql
-from vitalframe.jobs.erasure import SOURCE_TABLES
-from vitalframe.schemas import USERS, TableSpec
+from vitalframe.schemas import SOURCE_TABLES, USERS, TableSpec
 
 INPUT_TABLES = (USERS, *SOURCE_TABLES)
 

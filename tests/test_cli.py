@@ -93,6 +93,13 @@ def test_a_query_takes_parameters_and_writes_its_result(spark, awkward_dir, tmp_
     assert dates == {day("2024-06-15"), None}
 
 
+def test_sql_sees_maintained_tables_by_name(spark, awkward_dir, tmp_path):
+    store_dir, output = str(tmp_path / "store"), str(tmp_path / "result")
+    assert main(["upsert", "--data", awkward_dir, "--store", store_dir, "--feed", "sleep"]) == 0
+    assert main(["sql", "SELECT * FROM sleep_daily", "--data", store_dir, "--output", output]) == 0
+    assert_matches_sql(spark.read.parquet(output), "upsert_by_date", awkward_dir)
+
+
 def test_the_process_exits_non_zero_on_failure(tmp_path):
     command = [sys.executable, "-m", "vitalframe", "query", "nothing", "--data", str(tmp_path)]
     finished = subprocess.run(command, cwd=Path(__file__).parents[1], capture_output=True)

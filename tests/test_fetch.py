@@ -72,6 +72,21 @@ def test_requests_are_sent_once_and_by_a_limited_number_of_tasks(spark, tmp_path
     assert spark.read.parquet(str(tmp_path / "api_responses.parquet")).count() == 120
 
 
+def test_a_task_that_is_lost_halfway_lands_nothing_twice(spark, tmp_path):
+    class FlakyTransport(Transport):
+        sent = 0
+
+        def send(self, request):
+            self.sent += 1
+            if self.sent == 600 and TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("lost by the test")
+            return 200, str(TaskContext.get().attemptNumber())
+
+    requests = plan_run(users(spark, 20), AS_OF)
+    landed = land_responses(requests, FlakyTransport(), str(tmp_path), utc("2024-03-01"), 1)
+    assert_same_rows(landed.groupBy("body").count(), [("1", 20 * 34)])
+
+
 def test_the_run_time_needs_a_zone(spark, http, tmp_path):
     with pytest.raises(ValueError, match="time zone"):
         land_responses(users(spark, 0), http, str(tmp_path), datetime(2024, 3, 1), 1)

@@ -18,7 +18,7 @@ from vitalframe.catalog import Query, all_queries
 from vitalframe.defaults import HOME_ZONE, LOOKBACK_DAYS
 from vitalframe.jobs.adoption import adopt_personal_table
 from vitalframe.jobs.compaction import compact_responses
-from vitalframe.jobs.erasure import SOURCE_TABLES, erase_users
+from vitalframe.jobs.erasure import erase_users
 from vitalframe.jobs.fetch import land_responses
 from vitalframe.jobs.ingest import ingest, nightly_run
 from vitalframe.jobs.legacy import conform_sleep_files
@@ -34,6 +34,7 @@ from vitalframe.schemas import (
     HEART,
     LEGACY_SLEEP,
     RESPONSES,
+    SOURCE_TABLES,
     STEPS,
     USERS,
     WEIGHT,
@@ -49,11 +50,13 @@ from vitalframe.sources.tables import (
     read_batches,
     read_feeds,
     read_table,
+    register_views,
     table_exists,
 )
 from vitalframe.streaming import collectors, daily_health, scale, tracker
 from vitalframe.streaming.ingest import keep_tables
 from vitalframe.streaming.runner import read_stream, run_stream
+from vitalframe.views.daily_health import DAILY_HEALTH
 
 log = logging.getLogger(__name__)
 
@@ -184,11 +187,15 @@ def _stream(options: Options) -> None:
 def _query(options: Options) -> None:
     """Run a named query, and show its first rows or write all of them."""
     function = all_queries()[options.query]
-    result = function(build_session(), options.data, **_parameters(function, options.set))
-    if options.output:
-        write_parquet(result, options.output)
-    else:
-        result.show(truncate=40)
+    parameters = _parameters(function, options.set)
+    _deliver(function(build_session(), options.data, **parameters), options.output)
+
+
+def _sql(options: Options) -> None:
+    """Run Spark SQL over the folder's tables and its published daily view."""
+    spark = build_session()
+    register_views(spark, options.data, [USERS, *SOURCE_TABLES, DAILY_HEALTH])
+    _deliver(spark.sql(options.statement), options.output)
 
 
 def _list(options: Options) -> None:
@@ -246,6 +253,13 @@ def _parameters(function: Query, assignments: Sequence[str]) -> dict[str, object
     return {name: _PARAMETER_TYPES[type(declared[name].default)](text) for name, text in pairs}
 
 
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        write_parquet(result, output)
+    else:
+        result.show(truncate=40)
+
+
 def _report(lines: Iterable[dict]) -> None:
     for line in lines:
         print(json.dumps(line, default=str))
@@ -254,6 +268,7 @@ def _report(lines: Iterable[dict]) -> None:
 def _parser() -> argparse.ArgumentParser:
     arguments = {
         "query": {"help": "a name from the list command"},
+        "statement": {},
         "stream": {"choices": _STREAMS},
         "feed": {"choices": list(FEEDS_BY_NAME)},
         "path": {"help": "Parquet file or folder"},
@@ -290,6 +305,7 @@ def _parser() -> argparse.ArgumentParser:
         _superseded: "--data --store",
         _stream: "stream --data --store --zone --every --files-per-batch",
         _query: "query --data --output --set",
+        _sql: "statement --data --output",
         _list: "",
     }
     parser = argparse.ArgumentParser(prog=__package__, description=__doc__)

@@ -1,7 +1,8 @@
 """Removing the health data of users who withdrew consent.
 
 The cleaned tables go to a new folder, which then takes the old one's place. That leaves no
-superseded file with a withdrawn user in it, and a failed run damages nothing.
+superseded file with a withdrawn user in it, and a failed run damages nothing. Derived tables, such
+as the daily view and the quarantine, are not carried over; the next run makes them again.
 """
 
 from __future__ import annotations
@@ -18,19 +19,12 @@ from vitalframe.defaults import RUN_DATE
 from vitalframe.operators.merge import stack
 from vitalframe.operators.skew import salted_join
 from vitalframe.plans.requests import has_withdrawn
-from vitalframe.schemas import FEEDS, LEGACY_SLEEP, RESPONSES, USERS, TableSpec
+from vitalframe.schemas import SOURCE_TABLES, USERS, TableSpec
 from vitalframe.session import map_concurrently, small_table
 from vitalframe.sources.parquet import plain_path, write_and_read
 from vitalframe.sources.scratch import scratch_folder
 from vitalframe.sources.tables import read_as_stored, read_table
 
-SOURCE_TABLES = (
-    RESPONSES,
-    *(feed.stored for feed in FEEDS),
-    *(feed.incoming for feed in FEEDS),
-    LEGACY_SLEEP,
-)
-
 # Up to this size the withdrawn ids are broadcast, and the tables are cleaned without a shuffle.
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 _BYTES_PER_ENTRY = 48

@@ -1,4 +1,4 @@
-"""How the collectors are doing, judged from the landed log without reading any body."""
+"""How the collectors are doing, as seen in the landed log without reading any body."""
 
 from __future__ import annotations
 

@@ -15,7 +15,7 @@ from vitalframe.sources.tables import read_table
 def unconsented_pulls(users: DataFrame, responses: DataFrame) -> DataFrame:
     """Per collector and ``breach``: its pulls, how many of them got data, and the first and last.
 
-    A pull is judged by its UTC date. Pulls are counted per day before they meet the user list, so
+    A pull counts for its UTC date. Pulls are counted per day before they meet the user list, so
     a collector in a loop does not skew the join.
     """
     days = (

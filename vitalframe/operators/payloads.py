@@ -1,6 +1,6 @@
 """What each feed's JSON looks like, and the rows that it holds.
 
-Rows are extracted into an array beside their response, so a response can be judged as a whole
+Rows are extracted into an array beside their response, so a response can be checked as a whole
 before anything is unnested. A row that cannot be converted stays in the array with a null time or
 weight, and makes its response unsound.
 """
@@ -60,6 +60,10 @@ class Payload(ABC):
     def has_bad_rows(self, rows: Column) -> Column:
         """Whether the extracted rows make the response unsound; null counts as no."""
 
+    @abstractmethod
+    def outcomes(self, payload: Column) -> Column:
+        """Array that says for each item of a sound response whether it is kept, or why not."""
+
 
 class DailySeriesPayload(Payload):
     """An array of dated values. Undated items and unreadable values are skipped."""
@@ -76,6 +80,9 @@ class DailySeriesPayload(Payload):
     def date(self, item: Column) -> Column:
         return parse_date(js.as_text(item["dateTime"]))
 
+    def has_value(self, item: Column) -> Column:
+        return js.is_present(js.member(item["value"], self.value_path))
+
     def value(self, item: Column) -> Column:
         return js.as_integer(item["value"], self.feed.measures[self.feed.headline], self.value_path)
 
@@ -90,6 +97,15 @@ class DailySeriesPayload(Payload):
     def has_bad_rows(self, rows: Column) -> Column:
         return F.exists(rows, lambda row: row["date"].isNull())
 
+    def outcomes(self, payload: Column) -> Column:
+        return F.transform(
+            payload[self.series],
+            lambda item: F.when(~js.is_filled(item["dateTime"]), "undated")
+            .when(~self.has_value(item), "no_value")
+            .when(self.value(item).isNull(), "unreadable")
+            .otherwise("kept"),
+        )
+
 
 class SleepPayload(Payload):
     """The summary of one night. It carries no date, so the request's date is used."""
@@ -104,17 +120,26 @@ class SleepPayload(Payload):
         )
         return asleep | in_bed | efficiency
 
+    def measure(self, payload: Column, name: str) -> Column:
+        return js.as_integer(payload["summary"], SLEEP.measures[name], SLEEP_PATHS[name])
+
     def rows(self, payload: Column) -> Column:
-        measures = [
-            js.as_integer(payload["summary"], kind, SLEEP_PATHS[name]).alias(name)
-            for name, kind in SLEEP.measures.items()
-        ]
+        measures = [self.measure(payload, name).alias(name) for name in SLEEP.measures]
         night = F.struct(F.col("start_date").alias("date"), *measures)
         return F.when(self.has_night(payload), F.array(night))
 
     def has_bad_rows(self, rows: Column) -> Column:
         return F.col("start_date").isNull()
 
+    def outcomes(self, payload: Column) -> Column:
+        """A night without any readable total is still stored, but as nulls."""
+        any_total = F.coalesce(*(self.measure(payload, name) for name in NIGHT_TOTALS))
+        return F.array(
+            F.when(~self.has_night(payload), "no_value")
+            .when(any_total.isNull(), "unreadable")
+            .otherwise("kept")
+        )
+
 
 class WeightPayload(Payload):
     """Groups of measures taken at one instant, inside a status envelope."""
@@ -187,6 +212,14 @@ class WeightPayload(Payload):
     def has_bad_rows(self, rows: Column) -> Column:
         return F.exists(rows, lambda row: row["measured_at"].isNull() | row["weight_kg"].isNull())
 
+    def outcomes(self, payload: Column) -> Column:
+        return F.transform(
+            self.groups(payload),
+            lambda group: F.when(~js.is_filled(group["date"]), "undated")
+            .when(F.size(self.body_weights(group)) > 0, "kept")
+            .otherwise("no_value"),
+        )
+
 
 STEPS_PAYLOAD = DailySeriesPayload(STEPS, "activities-steps", "$")
 HEART_PAYLOAD = DailySeriesPayload(HEART, "activities-heart", "$.restingHeartRate")

@@ -1,4 +1,4 @@
-"""Judging landed responses, and taking typed rows from the pulls that pass.
+"""Checking landed responses, and taking typed rows from the pulls that pass.
 
 One unsound response rejects its whole pull, so that a half-fetched range never reaches a table.
 It blocks no other pull.
@@ -19,6 +19,10 @@ from vitalframe.operators.skew import use_all_cores
 from vitalframe.schemas import FEEDS, PULL, RESPONSES, WEIGHT, Feed
 
 
+def payload_column(feed: Feed) -> str:
+    return f"{feed.name}_payload"
+
+
 def rows_column(feed: Feed) -> str:
     """Name of the column in which checked responses carry this feed's rows."""
     return f"{feed.name}_rows"
@@ -46,37 +50,36 @@ def once_each(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(list(RESPONSES.key))
 
 
-def check_responses(responses: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-    """One row per response, with its verdict and the rows that it holds.
+def with_verdicts(responses: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """Add each feed's parsed payload and rows, and the ``reason`` why a response is unsound.
 
-    ``reason`` is null for a sound response, or the first of ``feed`` (not one of ``feeds``),
-    ``http_status``, ``not_json``, ``envelope`` and ``content`` that applies. ``groups`` counts a
-    weight response's measure groups. All feeds are parsed in one scan, and ``body`` is kept only
-    where there is a reason, so that sound bodies do not travel through later shuffles.
+    The reason is null for a sound response, or the first of ``feed`` (not one of ``feeds``),
+    ``http_status``, ``not_json``, ``envelope`` and ``content`` that applies.
     """
-    parsed = use_all_cores(responses).withColumns(
-        {
-            _payload_column(feed): F.when(
-                (F.col("feed") == feed.name) & PAYLOADS[feed].status_ok(), PAYLOADS[feed].parse()
-            )
-            for feed in feeds
-        }
-    )
-    extracted = parsed.withColumns(
-        {rows_column(feed): PAYLOADS[feed].rows(F.col(_payload_column(feed))) for feed in feeds}
-    )
-    reason = F.lit("feed")
+    payloads, rows, reason = {}, {}, F.lit("feed")
     for feed in feeds:
-        reason = F.when(F.col("feed") == feed.name, _reason(feed)).otherwise(reason)
+        rules, is_feed = PAYLOADS[feed], F.col("feed") == feed.name
+        payloads[payload_column(feed)] = F.when(is_feed & rules.status_ok(), rules.parse())
+        rows[rows_column(feed)] = rules.rows(F.col(payload_column(feed)))
+        reason = F.when(is_feed, _reason(feed)).otherwise(reason)
+    parsed = use_all_cores(responses).withColumns(payloads)
+    return parsed.withColumns(rows).withColumn("reason", reason)
+
+
+def check_responses(responses: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """One row per response, with its ``reason``, its rows and its number of measure ``groups``.
+
+    All feeds are parsed in one scan, and ``body`` is kept only where there is a reason, so that
+    sound bodies do not travel through later shuffles.
+    """
     groups = F.lit(None).cast("int")
     if WEIGHT in feeds:
-        groups = F.array_size(WEIGHT_PAYLOAD.groups(F.col(_payload_column(WEIGHT))))
-    checked = (
-        extracted.withColumns({"reason": reason, "groups": groups})
-        .withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
+        groups = F.array_size(WEIGHT_PAYLOAD.groups(F.col(payload_column(WEIGHT))))
+    return once_each(
+        with_verdicts(responses, feeds)
+        .withColumns({"groups": groups, "body": F.when(F.isnotnull("reason"), F.col("body"))})
         .select(*RESPONSES.columns, "reason", "groups", *map(rows_column, feeds))
     )
-    return once_each(checked)
 
 
 def unsound_responses(checked: DataFrame) -> DataFrame:
@@ -115,12 +118,8 @@ def count_pulls(checked: DataFrame) -> DataFrame:
     )
 
 
-def _payload_column(feed: Feed) -> str:
-    return f"{feed.name}_payload"
-
-
 def _reason(feed: Feed) -> Column:
-    rules, payload = PAYLOADS[feed], F.col(_payload_column(feed))
+    rules, payload = PAYLOADS[feed], F.col(payload_column(feed))
     return (
         F.when(~rules.status_ok(), "http_status")
         .when(payload.isNull() & ~is_json_object(F.col("body")), "not_json")

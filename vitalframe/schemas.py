@@ -157,3 +157,11 @@ LEGACY_SLEEP = TableSpec(
     },
     key=("user_id", "date"),
 )
+
+# All tables with health data that is not derived from another table.
+SOURCE_TABLES = (
+    RESPONSES,
+    *(feed.stored for feed in FEEDS),
+    *(feed.incoming for feed in FEEDS),
+    LEGACY_SLEEP,
+)

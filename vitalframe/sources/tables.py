@@ -57,6 +57,13 @@ def read_batches(spark: SparkSession, data_dir: str, feeds: Sequence[Feed] = FEE
     return dict(zip(feeds, tables, strict=True))
 
 
+def register_views(spark: SparkSession, data_dir: str, tables: Sequence[TableSpec]) -> None:
+    """Make those of the tables that the folder has available to SQL under their names."""
+    for spec in tables:
+        if table_exists(spark, data_dir, spec):
+            read_table(spark, data_dir, spec).createOrReplaceTempView(spec.name)
+
+
 def open_table(
     spark: SparkSession, store_dir: str, spec: TableSpec, start_from: str | None = None
 ) -> StoredTable:

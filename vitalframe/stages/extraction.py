@@ -56,7 +56,7 @@ def _series_items(spark: SparkSession, data_dir: str) -> DataFrame:
                 "feed",
                 js.as_text(item["dateTime"]).alias("date_text"),
                 rules.date(item).alias("date"),
-                js.is_present(js.member(item["value"], rules.value_path)).alias("has_value"),
+                rules.has_value(item).alias("has_value"),
                 rules.value(item).cast("bigint").alias("value"),
             )
         )
