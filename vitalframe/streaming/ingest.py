@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from vitalframe.catalog import query
 from vitalframe.jobs.quarantine import QUARANTINE
-from vitalframe.operators.merge import newest_rows, stack, stamp_batches, with_keys, without_keys
+from vitalframe.operators.merge import merge_batches, stack, stamp_batches, with_keys, without_keys
 from vitalframe.operators.validation import (
     CHECKED_RESPONSES,
     accepted_responses,
@@ -102,9 +102,9 @@ class _FeedTable:
 
     def _winners(self, candidates: DataFrame) -> DataFrame:
         """Each key's rows from its latest pull. Any pull beats an original row, however stamped."""
-        pulled_at = F.when(F.col("response_id").isNotNull(), F.unix_micros("ingested_at"))
-        ranked = candidates.withColumn("precedence", F.coalesce(pulled_at, F.lit(-(2**63))))
-        return newest_rows(ranked, self._feed.key, "precedence")
+        is_streamed = F.isnotnull("response_id")
+        pulls = candidates.where(is_streamed).withColumnRenamed("ingested_at", "fetched_at")
+        return merge_batches(candidates.where(~is_streamed), pulls, self._feed.key)
 
 
 def headline_rows(tables: Mapping[Feed, DataFrame]) -> DataFrame:
