@@ -19,12 +19,11 @@ MAX_FAMILY_SIZE = 16
 
 def shared_measurements(weigh_ins: DataFrame) -> DataFrame:
     """``measurement, user_id`` where several accounts hold it, with ``size`` and ``first_user``."""
-    holders = (
-        weigh_ins.where(F.col("grpid").isNotNull())
-        .select("grpid", "measured_at", "user_id")
-        .distinct()
-    )
     key = ["grpid", "measured_at"]
+    identified = weigh_ins.where(F.col("grpid").isNotNull()).select(*key, "user_id")
+    # Nearly all measurements occur once, and a plain count rules them out.
+    repeated = identified.groupBy(*key).count().where(F.col("count") > 1)
+    holders = splittable_join(identified, repeated, key, "semi").distinct()
     shared = (
         holders.groupBy(*key)
         .agg(F.count("*").alias("size"), F.min("user_id").alias("first_user"))

@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,10 +60,9 @@ def with_verdicts(responses: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFr
     """
     payloads, rows, reason = {}, {}, F.lit("feed")
     for feed in feeds:
-        rules, is_feed = PAYLOADS[feed], F.col("feed") == feed.name
-        payloads[payload_column(feed)] = F.when(is_feed & rules.status_ok(), rules.parse())
-        rows[rows_column(feed)] = rules.rows(F.col(payload_column(feed)))
-        reason = F.when(is_feed, _reason(feed)).otherwise(reason)
+        payload, extracted, own_reason = _expressions(responses.sparkSession.sparkContext, feed)
+        payloads[payload_column(feed)], rows[rows_column(feed)] = payload, extracted
+        reason = F.when(F.col("feed") == feed.name, own_reason).otherwise(reason)
     parsed = use_all_cores(responses).withColumns(payloads)
     return parsed.withColumns(rows).withColumn("reason", reason)
 
@@ -118,11 +119,19 @@ def count_pulls(checked: DataFrame) -> DataFrame:
     )
 
 
-def _reason(feed: Feed) -> Column:
+@lru_cache(maxsize=len(FEEDS))
+def _expressions(context: SparkContext, feed: Feed) -> tuple[Column, Column, Column]:
+    """A feed's payload, rows and reason.
+
+    Building them takes thousands of calls into the JVM, and a stream needs them for every batch.
+    They live in that JVM, so they are remembered per ``context``.
+    """
     rules, payload = PAYLOADS[feed], F.col(payload_column(feed))
-    return (
+    reason = (
         F.when(~rules.status_ok(), "http_status")
         .when(payload.isNull() & ~is_json_object(F.col("body")), "not_json")
         .when(~rules.envelope_ok(payload), "envelope")
         .when(payload.isNull() | rules.has_bad_rows(F.col(rows_column(feed))), "content")
     )
+    worth_parsing = (F.col("feed") == feed.name) & rules.status_ok()
+    return F.when(worth_parsing, rules.parse()), rules.rows(payload), reason
