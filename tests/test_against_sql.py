@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from datetime import timedelta
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, day, utc, write_tables
 from vitalframe.catalog import all_queries, has_check_sql
 from vitalframe.operators import ordered
 from vitalframe.operators.skew import is_busy_user
@@ -50,6 +51,16 @@ def test_with_the_largest_account_cut_into_blocks(spark, awkward_dir, monkeypatc
     assert_matches_sql(QUERIES[name](spark, awkward_dir), name, awkward_dir)
 
 
+def test_moving_averages_recover_from_the_largest_possible_counts(spark, tmp_path):
+    counts = [2**63 - 1] * 2 + list(range(40))
+    rows = [
+        ("ann", day("2024-01-01") + timedelta(days=offset), steps, utc("2025-01-01"))
+        for offset, steps in enumerate(counts)
+    ]
+    data_dir = write_tables(tmp_path, {"steps_daily": rows})
+    assert_matches_sql(QUERIES["rolling_averages"](spark, data_dir), "rolling_averages", data_dir)
+
+
 @pytest.mark.parametrize(
     "name", ["daily_health", "ingest_all_to_daily_health", "ingest_report", "quarantine_responses"]
 )

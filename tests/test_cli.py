@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import shutil
 import subprocess
 import sys
 from pathlib import Path
@@ -10,7 +11,16 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import arrow_table, assert_matches_sql, assert_same_rows, day, utc
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    assert_same_rows,
+    day,
+    run_sql,
+    utc,
+    write_tables,
+)
+from vitalframe.catalog import check_sql
 from vitalframe.cli import main
 from vitalframe.schemas import HEART, SLEEP, USERS
 from vitalframe.sources.tables import read_table
@@ -44,6 +54,18 @@ def test_fetch_then_ingest_in_one_folder(spark, tmp_path, capsys):
     assert read_table(spark, data_dir, SLEEP.stored).count() == 31
 
 
+@pytest.mark.parametrize(("plan", "as_of"), [("backfill", "2024-10-07"), ("retries", "2024-10-15")])
+def test_fetch_sends_the_chosen_plan(awkward_dir, tmp_path, capsys, plan, as_of):
+    for table in Path(awkward_dir).iterdir():
+        (tmp_path / table.name).mkdir()
+        shutil.copy(table, tmp_path / table.name)
+    transport = f"{__name__}:sleepy_transport"
+    arguments = ["--data", str(tmp_path), "--transport", transport, "--as-of", as_of]
+    assert main(["fetch", "--plan", plan, *arguments]) == 0
+    planned = len(run_sql(awkward_dir, check_sql(f"plan_{plan}")))
+    assert sum(line["count"] for line in printed(capsys)) == planned > 0
+
+
 def test_a_strict_ingest_with_rejected_pulls_fails(awkward_dir, tmp_path):
     arguments = ["--data", awkward_dir, "--store", str(tmp_path), "--feed", "steps", "--strict"]
     assert main(["ingest", *arguments]) == 1
@@ -84,6 +106,11 @@ def test_a_stream_finishes_what_has_landed(spark, awkward_dir, tmp_path):
     assert_matches_sql(weeks, "stream_weekly_steps", awkward_dir)
 
 
+def test_a_stream_may_not_hide_the_tables_of_its_data_folder(tmp_path):
+    assert main(["stream", "daily-health", "--data", write_tables(tmp_path, {})]) == 1
+    assert all(path.suffix == ".parquet" for path in tmp_path.iterdir())
+
+
 def test_a_query_takes_parameters_and_writes_its_result(spark, awkward_dir, tmp_path):
     output = str(tmp_path / "plan")
     parameters = ["--set", "as_of=2024-06-15", "--set", "lookback_days=0"]

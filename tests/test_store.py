@@ -74,6 +74,15 @@ def test_a_finished_run_is_not_applied_again(spark, table, tmp_path):
     assert not reopened.has_finished(Run("other", 0))
 
 
+def test_appended_folders_are_merged_in_time(spark, table, monkeypatch):
+    monkeypatch.setattr("vitalframe.sources.store.MAX_FOLDERS_PER_MONTH", 2)
+    for number, files in enumerate([3, 2]):
+        table.append(frame(spark, STEPS.stored, [JANUARY]), Run("stream", number))
+        assert len(table.read().inputFiles()) == files
+    assert table.has_finished(Run("stream", 1))
+    assert_same_rows(table.read(), [DECEMBER, *[JANUARY] * 3])
+
+
 def test_a_writer_that_starts_counting_again_is_refused(table):
     table.append(table.read(), Run("stream", 5))
     with pytest.raises(ValueError, match="already holds"):

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+import random
 
+from tests.awkward_data import awkward_tables
 from tests.support import assert_same_rows, day, frame, physical_plan, response, tuples, utc
 from vitalframe.operators.validation import accepted_batches, check_responses
 from vitalframe.schemas import HEART, RESPONSES, SLEEP, STEPS, WEIGHT
@@ -104,6 +106,25 @@ def test_each_unsound_response_gets_the_first_reason_that_applies(spark):
     assert_same_rows(checked.select("response_id", "reason"), enumerate(c[3] for c in cases))
 
 
+def test_randomly_damaged_bodies_are_json_exactly_when_python_says_so(spark):
+    def is_object(text: str) -> bool:
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    rng, splinters = random.Random(1), [*'"{}[],:\\\n -', "", "e999", "null", '"a":1,', "9" * 60]
+    sound = [row for row in awkward_tables()["api_responses"] if row[7] and row[2].islower()]
+    damaged = []
+    for number, (_, _, feed, *_, body) in enumerate(rng.choices(sound, k=3_000)):
+        at = rng.randrange(len(body) + 1)
+        text = body[:at] + rng.choice(splinters) + body[at + rng.choice([0, 1, 999]) :]
+        damaged.append(response(number, feed, text))
+    checked = check_responses(frame(spark, RESPONSES, damaged))
+    not_json = checked.where("reason = 'not_json'").select("response_id")
+    assert_same_rows(not_json, [row[:1] for row in damaged if not is_object(row[7])])
+
+
 def test_one_failure_rejects_its_pull_and_no_other(spark):
     night = {"summary": {"efficiency": 90}}
     rows = [

@@ -68,10 +68,13 @@ def summarize_weeks(signals: DataFrame, weights: DataFrame) -> DataFrame:
 
 def moving_averages(signals: DataFrame) -> DataFrame:
     """Per user, metric and day with a value: count and mean over each span of calendar days."""
+    # A running sum of steps could overflow bigint even where every mean is in range.
+    summable = {name: F.col(name) for name in SIGNALS}
+    summable["steps"] = F.col("steps").cast("decimal(19,0)")
     sums = {
         f"{metric}_{span}": F.struct(
             trailing_count(F.col(metric), span - 1).alias("days"),
-            trailing_sum(F.col(metric), span - 1).alias("total"),
+            trailing_sum(summable[metric], span - 1).cast("double").alias("total"),
         )
         for metric in SIGNALS
         for span in ROLLING_SPANS

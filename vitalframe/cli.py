@@ -180,7 +180,9 @@ def _superseded(options: Options) -> None:
 
 
 def _stream(options: Options) -> None:
-    """Keep a table current from the files that land in the data folder."""
+    """Keep tables in a store of their own current from the files that land in the data folder."""
+    if _store(options).rstrip("/") == options.data.rstrip("/"):
+        raise ValueError("a stream needs a --store other than its data folder")
     run_stream(_stream_writer(build_session(), options), options.every)
 
 

@@ -32,6 +32,8 @@ from vitalframe.sources.parquet import conform, empty_table, write_parquet
 
 Transformation = Callable[[DataFrame], DataFrame]
 
+MAX_FOLDERS_PER_MONTH = 64
+
 _MONTH_PREFIX = "month="
 _WRITE_PREFIX = "write-"
 
@@ -153,7 +155,11 @@ class StoredTable:
         self._publish(folder, self.months() if months is None else months, run)
 
     def append(self, rows: DataFrame, run: Run | None = None) -> None:
+        """Add the rows. A month that has collected too many small folders is then merged."""
         self.overwrite(rows, months=(), run=run)
+        folders = self._commit.folders_by_month
+        if scattered := [month for month in folders if len(folders[month]) > MAX_FOLDERS_PER_MONTH]:
+            self.overwrite(self.read(scattered), scattered)
 
     def rewrite(self, touching: DataFrame, change: Transformation, run: Run | None = None) -> None:
         """Pass the months that the ``touching`` rows belong in through ``change``."""
