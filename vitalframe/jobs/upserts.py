@@ -80,9 +80,10 @@ def _fetched_in(week: date) -> Column:
 
 def preview_step_changes(stored: DataFrame, batches: DataFrame) -> DataFrame:
     """For each day in the batches, whether an upsert would insert, update or only restamp it."""
+    first_touched = batches.select(F.min("date")).scalar()
     sides = stack(
         [
-            stored.withColumn("is_new", F.lit(False)),
+            stored.where(F.col("date") >= first_touched).withColumn("is_new", F.lit(False)),
             newest_rows(batches, USER_DAY, "fetched_at").withColumn("is_new", F.lit(True)),
         ]
     )
