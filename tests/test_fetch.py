@@ -105,8 +105,11 @@ def test_http_requests_carry_the_token_in_a_header_only(http, monkeypatch):
     assert sent == [("https://scale.invalid/measure", "POST", form, header)]
 
 
-def test_a_user_without_a_token_is_landed_as_unauthorized():
-    assert HttpTransport({}, lambda service, user_id: None).send(WEIGHT_REQUEST) == (401, None)
+def test_a_user_without_a_token_is_landed_as_unauthorized(spark, tmp_path):
+    revoked = HttpTransport({}, lambda service, user_id: None)
+    requests = plan_run(users(spark, 1), AS_OF)
+    landed = land_responses(requests, revoked, str(tmp_path), utc("2024-03-01"), 1)
+    assert_same_rows(landed.groupBy("http_status", "body").count(), [(401, None, 34)])
 
 
 @pytest.mark.parametrize(
