@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 Query = Callable[..., DataFrame]
 
 _PACKAGE_FOLDER = Path(__file__).parent
+_QUERY_PACKAGES = "analytics jobs models monitoring plans stages streaming views".split()
 _INCLUDE = re.compile(r"@(\w+)")
 _queries: dict[str, Query] = {}
 
@@ -29,9 +30,10 @@ def query(function: Query) -> Query:
 
 
 def all_queries() -> dict[str, Query]:
-    """Every query of the library, by name."""
-    for module in pkgutil.walk_packages([str(_PACKAGE_FOLDER)], f"{__package__}."):
-        importlib.import_module(module.name)
+    """Every query on the health tables, by name."""
+    for package in _QUERY_PACKAGES:
+        for module in pkgutil.iter_modules([str(_PACKAGE_FOLDER / package)]):
+            importlib.import_module(f"{__package__}.{package}.{module.name}")
     return dict(sorted(_queries.items()))
 
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+import threading
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -27,6 +29,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
 }
 
+_held: dict[tuple[str, str], tuple[int, str | None]] = {}
+_held_lock = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -38,6 +43,30 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Hold a session setting for the length of a block, then give the caller's value back.
+
+    Threads may hold the same value at once; the last one to leave restores it.
+    """
+    key = (spark._jsparkSession.sessionUUID(), name)
+    with _held_lock:
+        holders, before = _held.get(key) or (0, spark.conf.get(name, None))
+        _held[key] = (holders + 1, before)
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _held_lock:
+            holders, before = _held.pop(key)
+            if holders > 1:
+                _held[key] = (holders - 1, before)
+            elif before is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, before)
+
+
 def small_table(spark: SparkSession, rows: Sequence[Mapping], ddl: str) -> DataFrame:
     """Report lines or fitted parameters as a local relation, which needs no Python workers."""
     schema = StructType.fromDDL(ddl)

@@ -26,6 +26,14 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._child(".")))
 
+    def size(self) -> int:
+        """The bytes in all files at or below the path."""
+        return self._fs.getContentSummary(self._child(".")).getLength()
+
+    def uri(self) -> str:
+        """The path with its scheme, so that it means the same on every machine."""
+        return self._fs.makeQualified(self._child(".")).toUri().toASCIIString().rstrip("/")
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:
