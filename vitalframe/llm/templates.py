@@ -3,7 +3,7 @@
 ``<<beginOptional>>`` and ``<<endOptional>>`` enclose wording that may be left out, and may nest.
 ``<<var;name="holder";match=".+">>`` stands for replaceable wording. Its ``match`` is ``.+``, ``.*``
 or ``.{m,n}``, counted in words, or a list of phrases such as ``software|materials``. All other
-wording is mandatory. Case, digits, punctuation and line breaks never count.
+wording is mandatory. Case, punctuation and line breaks never count.
 """
 
 from __future__ import annotations
@@ -19,12 +19,12 @@ REPLACEABLE_WORDS = 20
 _TAG = re.compile(r"<<(beginOptional|endOptional|var;.*?)>>", re.DOTALL)
 _MATCH = re.compile(r'match="(.*?)"', re.DOTALL)
 _ANY_WORDS = re.compile(r"\.(?:([+*])|\{(\d+),(\d+)\})")
-# Lower-cases A to Z and turns every other ASCII character that is not a letter into a space.
-_FOLDING = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256)).lower()
+# Lower-cases A to Z and turns every ASCII character but letters and digits into a space.
+_FOLDING = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
 
 
 def folded(text: bytes) -> bytes:
-    """The text such that ``split`` gives its words: runs of letters and non-ASCII characters."""
+    """The text such that ``split`` gives its words: runs of letters, digits and non-ASCII bytes."""
     return text.translate(_FOLDING)
 
 
