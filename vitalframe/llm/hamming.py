@@ -72,7 +72,7 @@ def _table_matches(rows: DataFrame, width: int, radius: int) -> DataFrame:
     entries = in_bucket(segments.where("is_entry"), F.col("segment"), True)
     flips = [
         sum(1 << bit for bit in bits)
-        for count in range(1, radius + 1)
+        for count in range(radius + 1)
         for bits in combinations(range(width), count)
     ]
     neighbour = F.col("segment").bitwiseXOR(F.col("flip"))
