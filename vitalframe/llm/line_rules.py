@@ -71,8 +71,10 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", limits: Limits =
         "n_kept_words": n_kept,
         "kept": ~base_failed & ~depleted,
     }
-    others = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added]
-    return judged.select(*others, *(column.alias(name) for name, column in added.items()))
+    row = F.col("row")
+    for name, column in added.items():
+        row = row.withField(name, column)
+    return judged.select(row.alias("row")).select("row.*")
 
 
 def text_counts(text: Column) -> Column:
