@@ -16,8 +16,10 @@ import numpy as np
 
 Pattern = tuple[int, ...]
 
-# A fit has settled when a pass gains less than this share of what the first pass left to gain.
-_TOLERANCE = 1e-4
+# A fit has settled when a pass closes less than the first share of the squared gap that is left,
+# or when that gap is below the second share of the squared histogram.
+_LEAST_GAIN = 1e-2
+_CLOSE_ENOUGH = 1e-5
 
 
 def plan_patterns(histogram: Mapping[int, int], capacity: int) -> Counter[Pattern]:
@@ -26,7 +28,8 @@ def plan_patterns(histogram: Mapping[int, int], capacity: int) -> Counter[Patter
     counts[list(histogram)] = list(histogram.values())
     plan: Counter[Pattern] = Counter()
     fitted = fit_repeats(counts, capacity)
-    for pattern in sorted(fitted, key=fitted.get, reverse=True):
+    # Where the fit asks for more pieces than there are, the longest lengths are served first.
+    for pattern in sorted(fitted, reverse=True):
         available = min(counts[length] // pattern.count(length) for length in pattern)
         if repeats := int(min(round(fitted[pattern]), available)):
             plan[pattern] = repeats
@@ -62,10 +65,12 @@ def fit_repeats(counts: np.ndarray, capacity: int) -> dict[Pattern, float]:
         return tuple(sorted(filter(None, (length, second, room - second)), reverse=True))
 
     lengths = np.flatnonzero(counts)[::-1].tolist()
-    gains: list[float] = []
-    while len(gains) < 2 or gains[-1] > _TOLERANCE * sum(gains[1:]):
-        gain = sum(map(refit, list(repeats)))
-        gains.append(gain + sum(refit(steepest_with(length)) for length in lengths))
+    gain = gap = float(pull @ counts)
+    # Rounding undoes any accuracy beyond half a piece per length.
+    enough = max(_CLOSE_ENOUGH * (pull[:-1] @ counts[:-1]), weights[lengths].sum() / 4)
+    while gain > _LEAST_GAIN * gap and gap > enough:
+        gain = sum(map(refit, list(repeats))) + sum(map(refit, map(steepest_with, lengths)))
+        gap -= gain
     return repeats
 
 
