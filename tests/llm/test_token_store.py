@@ -48,7 +48,7 @@ def token_file(lengths: list[int], frame_tokens: int) -> tuple[bytes, list[np.nd
 @pytest.mark.parametrize("name", [BYTE_TOKENIZER, WORD_TOKENIZER])
 def test_encoding_by_fragments_equals_encoding_whole_texts(spark, name):
     rng = random.Random(1)
-    splinters = [*"  \n\t.,'!<|>=_aAsé1中", "'ll", " ", "　", "́", "\x1c", "the"]
+    splinters = [*"  \n\t.,'!<|>=_aAsé1中ΣİЖ", "'ll", " ", "　", "́", "\x1c", "the"]
     texts = [*ODD_TEXTS, *("".join(rng.choices(splinters, k=n % 20)) for n in range(20_000))]
     path = tokenizer_file(name)
     found = documents(spark, enumerate(texts)).select("doc_id", token_ids(spark, path))

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import os
+import re
 import string
 from array import array
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -19,8 +20,10 @@ from vitalframe.llm.texts import cut_bytes, flat_bytes, in_slices, whole_text
 ID_TYPE = np.dtype("<u4")
 MAX_REMEMBERED = 600_000
 
-# Lead bytes of the UTF-8 sequences among which there is white space.
-_MAYBE_SPACE = [0xC2, 0xE1, 0xE2, 0xE3]
+# Bytes that never begin a white-space character in UTF-8.
+_VISIBLE = sorted(set(range(0x21, 256)) - {0xC2, 0xE1, 0xE2, 0xE3})
+# Latin, Greek and Cyrillic end here. Normalisation never joins two of their letters.
+_ALPHABETS_END = 0x530
 # Has every kind of place that ``_word_cuts`` cuts at.
 _PROBE = "It's 12 o'clock.  Don't wait,\n\n go!\tÉté (a-b) c_d; x \n y.\nNew York... of the 中文 end "
 
@@ -29,13 +32,11 @@ class FragmentEncoder:
     """Encodes texts by cutting them where no token can reach across, each distinct fragment once.
 
     ``cuts`` tells for each byte of a text whether a cut may be made before it. ``encode`` gives the
-    ids of fragments. Texts repeat their words so much that about a tenth is left to encode.
+    ids of a fragment. Texts repeat their words so much that about a tenth is left to encode.
     """
 
     def __init__(
-        self,
-        cuts: Callable[[np.ndarray], np.ndarray],
-        encode: Callable[[list[bytes]], Iterable[Sequence[int]]],
+        self, cuts: Callable[[np.ndarray], np.ndarray], encode: Callable[[bytes], Sequence[int]]
     ) -> None:
         self._cuts = cuts
         self._encode = encode
@@ -49,19 +50,18 @@ class FragmentEncoder:
         is_border[text_borders] = True
         borders = np.flatnonzero(is_border)
         fragments = cut_bytes(data, borders).dictionary_encode()
-        encoded = self._look_up(fragments.dictionary.to_pylist()).take(fragments.indices)
+        distinct = fragments.dictionary.to_numpy(zero_copy_only=False).tolist()
+        encoded = self._look_up(distinct).take(fragments.indices)
         ids, id_borders = flat_bytes(encoded)
         return cut_bytes(ids, id_borders[np.searchsorted(borders, text_borders)])
 
     def _look_up(self, fragments: list[bytes]) -> pa.Array:
-        known = self._known
-        if len(known) > MAX_REMEMBERED:
-            known.clear()
-        new = [fragment for fragment in fragments if fragment not in known]
-        for start in range(0, len(new), 1024):
-            some = new[start : start + 1024]
-            known.update(zip(some, (array("I", ids).tobytes() for ids in self._encode(some))))
-        return pa.array([known[fragment] for fragment in fragments], pa.binary())
+        if len(self._known) > MAX_REMEMBERED:
+            self._known.clear()
+        found = list(map(self._known.get, fragments))
+        for at in [at for at, ids in enumerate(found) if ids is None]:
+            found[at] = self._known[fragments[at]] = array("I", self._encode(fragments[at])).tobytes()
+        return pa.array(found, pa.binary())
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -91,29 +91,53 @@ def _encoder(definition: str) -> FragmentEncoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(fragments: list[bytes]) -> Iterable[list[int]]:
-        texts = [fragment.decode(errors="replace") for fragment in fragments]
-        return (each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+    spelling, merge = _spelling(tokenizer), tokenizer.model.tokenize
+    is_word = re.compile(f" ?[a{''.join(chr(code) for code in spelling if code != 0x20)}]+").fullmatch
 
-    added = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
-    by_word = FragmentEncoder(_word_cuts(added), encode)
-    by_text = FragmentEncoder(lambda data: np.zeros(len(data), bool), encode)
+    def in_full(fragment: bytes) -> list[int]:
+        return tokenizer.encode(fragment.decode(errors="replace"), add_special_tokens=False).ids
+
+    def words_directly(fragment: bytes) -> list[int]:
+        """Normalising and splitting cost three times the merges, and a plain word needs neither."""
+        if is_word(text := fragment.decode(errors="replace")):
+            return [token.id for token in merge(text.translate(spelling))]
+        return in_full(fragment)
+
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    by_word = FragmentEncoder(_word_cuts("".join(added)), words_directly)
+    by_text = FragmentEncoder(lambda data: np.zeros(len(data), bool), in_full)
     # Some tokenizers mark the start of a text or merge across words. They must see whole texts.
-    probe = pa.array([_PROBE])
-    return by_word if " " not in added and by_word(probe) == by_text(probe) else by_text
+    probe, wordy = pa.array([_PROBE]), any(" " in token or is_word(token) for token in added)
+    return by_text if wordy or by_word(probe) != by_text(probe) else by_word
+
+
+def _spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """What a leading space and each letter have become by the time they reach the model."""
+
+    def as_one_word(text: str) -> str:
+        if tokenizer.normalizer is not None:
+            text = tokenizer.normalizer.normalize_str(text)
+        splitter = tokenizer.pre_tokenizer
+        words = [] if splitter is None else splitter.pre_tokenize_str(text)
+        return words[0][0] if len(words) == 1 else ""
+
+    letters = (code for code in range(_ALPHABETS_END) if chr(code).isalpha())
+    inside = {code: word[1:-1] for code in letters if (word := as_one_word(f"a{chr(code)}a"))}
+    return inside | {0x20: as_one_word(" a")[:-1]}
 
 
 def _word_cuts(protected: str) -> Callable[[np.ndarray], np.ndarray]:
-    """Cuts before the space that leads a word, and between a letter and a punctuation mark."""
-    byte = np.arange(256)
-    is_letter = np.isin(byte, list(string.ascii_letters.encode()))
-    is_mark = np.isin(byte, [ord(c) for c in string.punctuation + "\n" if c not in protected])
-    is_visible = (byte > 0x20) & ~np.isin(byte, _MAYBE_SPACE)
+    """Cuts before a word's leading space, between letter and mark, and after a lone line break."""
+    marks = bytes(ord(mark) for mark in string.punctuation + "\n" if mark not in protected)
+    classes = (string.ascii_letters.encode(), marks, _VISIBLE)
+    tables = [bytes(byte in members for byte in range(256)) for members in classes]
 
     def cuts(data: np.ndarray) -> np.ndarray:
-        allowed = np.zeros(len(data), bool)
-        allowed[:-1] = (data[:-1] == 0x20) & is_visible[data[1:]]
-        allowed[1:] |= is_letter[data[:-1]] & is_mark[data[1:]]
+        text, allowed = data.tobytes(), np.zeros(len(data), bool)
+        is_letter, is_mark, is_visible = (np.frombuffer(text.translate(t), bool) for t in tables)
+        allowed[:-1] = (data[:-1] == 0x20) & is_visible[1:]
+        allowed[1:] |= is_letter[:-1] & is_mark[1:]
+        allowed[2:] |= is_visible[:-2] & (data[:-2] < 0x80) & (data[1:-1] == 0x0A) & is_visible[2:]
         return allowed
 
     return cuts

@@ -121,7 +121,7 @@ class UnigramModel:
         return backwards[::-1]
 
     def _make_encoder(self) -> Kernel:
-        encoder = FragmentEncoder(self._cuts, lambda fragments: map(self.best_path, fragments))
+        encoder = FragmentEncoder(self._cuts, self.best_path)
 
         def encode(texts: pa.Array) -> pa.Array:
             spaced = pa.array([b" " + text if text else b"" for text in texts.to_pylist()])
