@@ -16,13 +16,15 @@ from vitalframe.llm.texts import borders_of, places_in
 
 CHUNK_BYTES = 256
 CHUNK_STEP = 240
-FILTER_BYTES = 5
+FILTER_BYTES = 4
 FILTERS = 32
 HIDDEN_UNITS = 16
 
 _CHUNKS_AT_ONCE = 8
 _TEXTS_PER_STEP = 16
 _LEARNING_RATE = 0.01
+# Keeps the filters from learning a few bad texts by heart.
+_RIDGE = 1e-3
 
 
 @dataclass(frozen=True)
@@ -39,7 +41,7 @@ class ByteNetwork:
     def fit(
         cls, texts: Sequence[bytes], labels: Sequence[int], steps: int, seed: int = 0
     ) -> ByteNetwork:
-        """Minimise the log loss with Adam. Without both labels, all texts get the same score."""
+        """Minimise the penalised log loss with Adam. Without both labels, all scores are equal."""
         random = np.random.default_rng(seed)
         labels = np.asarray(labels, np.float32)
         odds = (labels.sum() + 1) / (len(labels) - labels.sum() + 1)
@@ -63,6 +65,7 @@ class ByteNetwork:
             rate = _LEARNING_RATE * min(1, 2 * (1 - (step - 1) / steps))
             rate *= (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
             for weight, mean, square, gradient in zip(weights, means, squares, astuple(gradients)):
+                gradient = gradient + _RIDGE * weight
                 mean += 0.1 * (gradient - mean)
                 square += 0.01 * (gradient**2 - square)
                 weight -= rate * mean / (np.sqrt(square) + 1e-8)
