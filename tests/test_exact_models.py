@@ -16,6 +16,7 @@ from vitalframe.models.anomalies import unusual_days
 from vitalframe.models.change_points import step_change_points
 from vitalframe.models.heart_rate import clipped_hr_baseline
 from vitalframe.models.peers import similar_users
+from vitalframe.operators import neighbours
 from vitalframe.operators.daily import SIGNALS, daily_signals
 from vitalframe.operators.neighbours import nearest_neighbours
 from vitalframe.schemas import STEPS
@@ -126,8 +127,7 @@ def test_unusual_days(spark, data_dir):
     assert_same_rows(unusual_days(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize("max_dense_dates", [0, 1_000])
-def test_the_activity_index_is_the_least_squares_fit(spark, awkward_dir, max_dense_dates):
+def test_the_activity_index_is_the_least_squares_fit(spark, awkward_dir):
     series = daily_values(awkward_dir, "steps")
     dates = sorted({date for days in series.values() for date in days})
     unit = dict(zip([*dates, *series], np.eye(len(dates) + len(series)), strict=True))
@@ -139,7 +139,7 @@ def test_the_activity_index_is_the_least_squares_fit(spark, awkward_dir, max_den
     expected = [(d, len(v), float(mean(v)), x) for d, v, x in zip(dates, seen, levels, strict=True)]
 
     step_days = daily_signals(read_feeds(spark, awkward_dir, [STEPS]), positive=True)
-    assert_same_rows(adjusted_daily_steps(step_days, max_dense_dates=max_dense_dates), expected)
+    assert_same_rows(adjusted_daily_steps(step_days), expected)
 
 
 def test_similar_users(spark, data_dir):
@@ -151,8 +151,16 @@ def test_similar_users(spark, data_dir):
     assert_same_rows(similar_users(spark, data_dir), neighbours_by_brute_force(profiles, 5))
 
 
-@pytest.mark.parametrize("size", [1, 3, 900])
-def test_neighbours_are_exact_across_cells_with_ties_copies_and_outliers(spark, size):
+@pytest.mark.parametrize(("size", "shared_depth"), [(1, 16), (3, 16), (900, 16), (900, 1)])
+def test_neighbours_are_exact_with_ties_copies_and_outliers(spark, monkeypatch, size, shared_depth):
+    all_distances = neighbours._distances
+
+    def within_small_cells(points, others):
+        assert len(others) < 100
+        return all_distances(points, others)
+
+    monkeypatch.setattr(neighbours, "SHARED_DEPTH", shared_depth)
+    monkeypatch.setattr(neighbours, "_distances", within_small_cells)
     rng = random.Random(size)
     kinds = [
         lambda: [5.0, 5.0, 5.0],

@@ -64,6 +64,9 @@ def test_planted_illnesses_are_found_and_healthy_users_left_alone(spark, tmp_pat
                 tables["sleep_daily"].append((*key, asleep, *[None] * 6, STAMP))
 
     episodes = illness_episodes(spark, write_tables(tmp_path, tables)).collect()
+    false_alarms = [episode for episode in episodes if episode.ill_days == 1]
+    episodes = [episode for episode in episodes if episode.ill_days > 1]
+    assert len(false_alarms) <= 1
     assert Counter(episode.user_id for episode in episodes) == Counter(list(onsets))
     for episode in episodes:
         assert abs((episode.onset_date - START).days - onsets[episode.user_id]) <= 2
@@ -72,6 +75,23 @@ def test_planted_illnesses_are_found_and_healthy_users_left_alone(spark, tmp_pat
         assert episode.confidence > 0.7
 
 
+def test_recovery_is_told_from_illness_and_single_days_are_reported(spark, tmp_path):
+    rng = random.Random(8)
+    courses = {f"slow-{n}": [1.0] * 6 + [0.4] * 6 for n in range(25)} | {"brief": [1.0]}
+    tables = {"steps_daily": [], "heart_daily": []}
+    for user, course in courses.items():
+        for offset, severity in enumerate([0.0] * 60 + course + [0.0] * 60):
+            key, steps = (user, START + timedelta(offset)), rng.lognormvariate(9 - severity, 0.2)
+            tables["steps_daily"].append((*key, round(steps), STAMP))
+            tables["heart_daily"].append((*key, round(rng.gauss(60 + 10 * severity, 2)), STAMP))
+
+    episodes = illness_episodes(spark, write_tables(tmp_path, tables)).collect()
+    assert Counter(episode.user_id for episode in episodes) == Counter(list(courses))
+    assert [e.ill_days for e in episodes if e.user_id == "brief"] == [1]
+    slow = [(e.ill_days, e.recovering_days) for e in episodes if e.user_id != "brief"]
+    assert np.mean(slow, axis=0) == pytest.approx([6, 6], abs=0.7)
+
+
 def test_episodes_in_awkward_tables_do_not_overlap(spark, awkward_dir):
     episodes = sorted(illness_episodes(spark, awkward_dir).collect())
     assert all(e.onset_date <= e.last_ill_date and 0 <= e.confidence <= 1.000001 for e in episodes)
@@ -93,8 +113,9 @@ def test_people_are_told_apart_even_where_their_weights_overlap_over_time(spark)
             weigh("couple", n, rng.gauss(83 - n / 15, 0.4), 2)
         if not 100 < n < 240:
             weigh("single", n, rng.gauss(90 - n / 25, 0.4), 1)
-        for _ in range(5):
-            weigh("kiosk", n, rng.uniform(45, 130), None, "public_scale")
+        for member in range(14):
+            if n >= 10 * member:
+                weigh("club", n, rng.gauss(45 + 9 * member, 0.4), member + 1)
     weigh("couple", 150, 73 * 2.20462, 2, "pounds")
     weigh("single", 50, 8.8, 1, "tenth")
     weigh("single", 60, 55.0, None, "stray")
@@ -104,6 +125,7 @@ def test_people_are_told_apart_even_where_their_weights_overlap_over_time(spark)
 
     labelled = label_people(frame(spark, WEIGHT.stored, rows))
     assert_same_rows(labelled.select("grpid", "person", "kind"), truth)
+    assert tuples(labelled.where("public_scale").select("user_id").distinct()) == [("club",)]
     slips = labelled.where("kind IN ('pounds', 'tenth')").select("kind", "person_kg")
     assert_same_rows(slips, [("pounds", 73.0), ("tenth", 88.0)])
 

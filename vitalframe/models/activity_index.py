@@ -6,8 +6,8 @@ that back in leaves a linear system in the levels alone::
 
     (diag(users) - overlap) @ levels = target
 
-``overlap[d, e]`` adds 1 / (days + ridge) over the users seen on both dates. So the system's size
-is set by the calendar, and users only ever appear inside distributed sums.
+``overlap[d, e]`` adds 1 / (days + ridge) over the users seen on both dates. The matrix is never
+formed: conjugate gradients need only its products, each of which is one distributed sum.
 """
 
 from __future__ import annotations
@@ -27,16 +27,11 @@ from vitalframe.sources.scratch import cached
 from vitalframe.sources.tables import read_feeds
 
 OFFSET_RIDGE = 10.0
-# Up to this many dates the overlap matrix is summed in one pass. Beyond, it is never formed.
-MAX_DENSE_DATES = 1_500
 
-_USERS_PER_BLOCK = 2_048
 _TOLERANCE = 1e-13
 
 
-def adjusted_daily_steps(
-    step_days: DataFrame, ridge: float = OFFSET_RIDGE, max_dense_dates: int = MAX_DENSE_DATES
-) -> DataFrame:
+def adjusted_daily_steps(step_days: DataFrame, ridge: float = OFFSET_RIDGE) -> DataFrame:
     """Per date: its ``users``, their ``mean_steps``, and the fitted level ``adjusted_steps``."""
     histories = step_days.groupBy("user_id").agg(
         F.collect_list(F.struct("date", "steps")).alias("days"),
@@ -56,14 +51,9 @@ def adjusted_daily_steps(
         )
         calendar, users, target = (dates[name].to_numpy() for name in ("date", "users", "target"))
         worn = histories.select(F.col("days.date").alias("dates"))
-        if not len(calendar):
-            levels = np.zeros(0)
-        elif len(calendar) <= max_dense_dates:
-            levels = np.linalg.solve(np.diag(users) - _overlap(worn, calendar, ridge), target)
-        else:
-            levels = _conjugate_gradient(
-                lambda x: users * x - _overlap_times(x, worn, calendar, ridge), target, users
-            )
+        levels = _conjugate_gradient(
+            lambda x: users * x - _overlap_times(x, worn, calendar, ridge), target, users
+        )
     index = dates.drop_columns("target").append_column("adjusted_steps", pa.array(levels))
     return step_days.sparkSession.createDataFrame(index)
 
@@ -75,21 +65,6 @@ def _entries(batch: pa.RecordBatch, calendar: np.ndarray) -> tuple[np.ndarray, n
     return user, np.searchsorted(calendar, dates.flatten().to_numpy(zero_copy_only=False))
 
 
-def _overlap(worn: DataFrame, calendar: np.ndarray, ridge: float) -> np.ndarray:
-    size = len(calendar)
-
-    def overlap_of(batch: pa.RecordBatch) -> np.ndarray:
-        total = np.zeros((size, size))
-        for start in range(0, batch.num_rows, _USERS_PER_BLOCK):
-            block = batch.slice(start, _USERS_PER_BLOCK)
-            seen = np.zeros((block.num_rows, size))
-            seen[_entries(block, calendar)] = 1
-            total += seen.T @ (seen / (seen.sum(axis=1, keepdims=True) + ridge))
-        return total.ravel()
-
-    return sum_statistics(worn, overlap_of, size * size).reshape(size, size)
-
-
 def _overlap_times(
     x: np.ndarray, worn: DataFrame, calendar: np.ndarray, ridge: float
 ) -> np.ndarray:

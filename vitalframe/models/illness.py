@@ -34,8 +34,6 @@ WELL, ILL, RECOVERING = range(3)
 MIN_DAYS = 14
 # A longer break ends a spell; nothing is inferred across it.
 MAX_BREAK_DAYS = 7
-# A single odd day is more often chance than illness; ``unusual_days`` is the report for those.
-MIN_ILL_DAYS = 2
 
 # Where learning starts, which gives the states their meaning: illness raises heart rate and sleep
 # and lowers steps, and recovery is a milder form of it. A move that starts at zero stays at zero.
@@ -53,7 +51,6 @@ FIRST_GUESS = SwitchingChain(
 _LEAST_SPREAD = {"heart": 1.0, "log_steps": 0.1, "sleep": 15.0}
 _QUARTILE_GAP_PER_DEVIATION = 1.349
 _SCORE_LIMIT = 5.0
-_MAX_PASSES = 20
 _SETTLED_GAIN_PER_DAY = 5e-4
 _SPELLS_PER_BLOCK = 128
 
@@ -100,13 +97,11 @@ def wearing_spells(signals: DataFrame) -> DataFrame:
 def learn_states(spells: DataFrame) -> SwitchingChain:
     """Improve the first guess by Baum-Welch passes until the likelihood stops rising."""
     series = spells.select("days.date", "days.scores")
-    chain, fit = FIRST_GUESS, -np.inf
-    for _ in range(_MAX_PASSES):
+    chain, fit, gain = FIRST_GUESS, -np.inf, np.inf
+    while gain >= _SETTLED_GAIN_PER_DAY:
         counts = sum_statistics(series, partial(_expected_counts, chain), chain.count_length)
-        previous_fit = fit
-        chain, fit = chain.refitted(counts)
-        if fit - previous_fit < _SETTLED_GAIN_PER_DAY:
-            break
+        chain, new_fit = chain.refitted(counts)
+        fit, gain = new_fit, new_fit - fit
     log.info("illness model: %s", chain)
     return chain
 
@@ -145,8 +140,8 @@ def unwell_days(spells: DataFrame, chain: SwitchingChain) -> DataFrame:
     )
 
 
-def find_episodes(days: DataFrame, min_ill_days: int = MIN_ILL_DAYS) -> DataFrame:
-    """Each run of consecutive unwell days with at least ``min_ill_days`` ill ones.
+def find_episodes(days: DataFrame) -> DataFrame:
+    """Each run of consecutive unwell days in which the user was ill, be it for a single day.
 
     ``recovered_on`` is the first well date, or null if the spell ends first. ``confidence`` is the
     mean probability of being ill over the ill days, and the last three columns compare those days
@@ -171,7 +166,7 @@ def find_episodes(days: DataFrame, min_ill_days: int = MIN_ILL_DAYS) -> DataFram
             F.exp(F.avg(while_ill("log_steps"))).alias("steps_ratio"),
             F.avg(while_ill("sleep")).alias("extra_sleep_minutes"),
         )
-        .where(F.col("ill_days") >= min_ill_days)
+        .where(F.col("ill_days") > 0)
         .drop("run")
     )
 

@@ -30,18 +30,20 @@ DRIFT_KG_PER_WEEK = 0.25
 MAX_GATE_KG = 10.0
 
 # Beside an account's largest track, a person needs this many weeks, and this share of the
-# readings made in their time.
+# readings that the busiest track had in their time.
 MIN_WEEKS = 3
 MIN_SHARE = 0.1
 # If that share of the readings is left over after this many tracks, the scale is a public one.
-MAX_PEOPLE = 8
+HOUSEHOLD_TRACKS = 8
 
 # What a slip multiplies the true weight by.
 SLIP_FACTORS = {"reading": 1.0, "pounds": 2.20462, "tenth": 0.1}
 
 _CELL = ["user_id", "week", "band"]
 _BAND_KG = 0.5
-_LABELS_SCHEMA = "user_id string, week bigint, band bigint, person int, kind string"
+_LABELS_SCHEMA = (
+    "user_id string, week bigint, band bigint, person int, kind string, public_scale boolean"
+)
 
 
 def label_people(weigh_ins: DataFrame) -> DataFrame:
@@ -49,7 +51,8 @@ def label_people(weigh_ins: DataFrame) -> DataFrame:
 
     Person 1 has the most readings. The kind is 'reading', or 'pounds' or 'tenth' for a person's
     slip, which ``person_kg`` corrects. The other kinds have no person: 'stray' (a guest or an
-    error), 'public_scale', 'goal' and 'unusable'.
+    error), 'goal' and 'unusable'. ``public_scale`` warns that the account has far more people than
+    a household, so that a series may mix people of like weight; it is null for the last two kinds.
     """
     is_goal = F.col("category").eqNullSafe(GOAL_CATEGORY)
     rows = weigh_ins.select(
@@ -74,6 +77,7 @@ def label_people(weigh_ins: DataFrame) -> DataFrame:
         *WEIGH_IN_ORDER,
         (F.col("weight_kg") / factor).alias("person_kg"),
         F.coalesce("kind", F.when(F.col("is_goal"), "goal").otherwise("unusable")).alias("kind"),
+        "public_scale",
     )
 
 
@@ -85,7 +89,7 @@ def _label_accounts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         order = np.lexsort([band, -readings, week, account])
         columns = (week[order], (band[order] + 0.5) * _BAND_KG, readings[order])
         labels = map(_label_cells, *(np.split(column, sizes.cumsum()[:-1]) for column in columns))
-        person, kind = zip(*labels, strict=True)
+        person, kind, is_public = zip(*labels, strict=True)
         yield pa.record_batch(
             {
                 "user_id": batch["user_id"].take(account),
@@ -93,23 +97,26 @@ def _label_accounts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 "band": band[order],
                 "person": np.concatenate(person),
                 "kind": np.concatenate(kind),
+                "public_scale": np.repeat(is_public, sizes),
             }
         )
 
 
 def _label_cells(
     week: np.ndarray, kg: np.ndarray, readings: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Find an account's people, and give each cell the person (or 0) and kind that fit best."""
+) -> tuple[np.ndarray, np.ndarray, bool]:
+    """The person (or 0) and kind that fit each cell best, and whether the scale seems public."""
     person = np.zeros(len(kg), np.int32)
     tracks = sorted(_follow_tracks(week, kg), key=lambda track: -readings[track].sum())
-    if sum(readings[track].sum() for track in tracks[MAX_PEOPLE:]) >= MIN_SHARE * readings.sum():
-        return person, np.full(len(kg), "public_scale", object)
+    place = np.empty(len(kg), int)
+    for number, track in enumerate(tracks):
+        place[track] = number
+    is_public = readings[place >= HOUSEHOLD_TRACKS].sum() >= MIN_SHARE * readings.sum()
 
     def is_person(track: np.ndarray) -> bool:
         meanwhile = (week >= week[track[0]]) & (week <= week[track[-1]])
-        frequent = readings[track].sum() >= MIN_SHARE * readings[meanwhile].sum()
-        return frequent and len(set(week[track])) >= MIN_WEEKS
+        busiest = np.bincount(place[meanwhile], readings[meanwhile]).max()
+        return readings[track].sum() >= MIN_SHARE * busiest and len(set(week[track])) >= MIN_WEEKS
 
     people = [tracks[0], *filter(is_person, tracks[1:])]
     courses = np.stack([np.interp(week, week[own], _running_median(kg[own])) for own in people])
@@ -118,7 +125,7 @@ def _label_cells(
         misfit = np.abs(kg / factor - courses) - _BAND_KG / 2 / factor
         fits = (person == 0) & (misfit.min(axis=0) <= GATE_KG)
         person[fits], kind[fits] = misfit.argmin(axis=0)[fits] + 1, name
-    return person, kind
+    return person, kind, is_public
 
 
 @dataclass
@@ -138,7 +145,9 @@ def _follow_tracks(week: np.ndarray, kg: np.ndarray) -> list[np.ndarray]:
         within_reach = [track for track in tracks if abs(track.kg - weight) <= track.gate(now)]
         if within_reach:
             track = min(within_reach, key=lambda t: abs(t.kg - weight) + t.gate(now))
-            track.kg, track.week = (track.kg + weight) / 2, now
+            # The longer a track went unseen, the less its old weight counts.
+            memory = 0.5 ** max(now - track.week, 1)
+            track.kg, track.week = memory * track.kg + (1 - memory) * weight, now
             track.cells.append(cell)
         else:
             tracks.append(_Track(weight, now, [cell]))

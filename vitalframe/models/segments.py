@@ -16,7 +16,6 @@ SEGMENTS = 4
 MIN_DAYS = 14
 
 _MEANS = [f"mean_{name}" for name in SIGNALS]
-_MAX_PASSES = 100
 # The fit has settled when a pass moves no more than this share of the users.
 _SETTLED_SHARE = 0.01
 
@@ -53,7 +52,8 @@ def assign_segments(profiles: DataFrame, segments: int = SEGMENTS) -> DataFrame:
 
     previous = F.lit(-1)
     current = add_up((F.col("mean_steps") > cut).cast("int") for cut in cuts)
-    for _ in range(_MAX_PASSES):
+    # Each pass lowers the sum of squared distances, so the loop ends.
+    while True:
         groups = (
             profiles.select(*_MEANS, current.alias("segment"), previous.alias("previous"))
             .groupBy("segment")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import json.scanner
+import sys
 from collections import defaultdict
 from itertools import chain
 
@@ -33,8 +35,8 @@ def outline(body: str | None) -> str | None:
     is not a column expression.
     """
     try:
-        root = json.loads(body or "", parse_int=float, parse_constant=_refuse_constant)
-    except (ValueError, RecursionError):
+        root = _parse(body or "")
+    except ValueError:
         return None
     if not isinstance(root, dict):
         return None
@@ -54,6 +56,20 @@ def outline(body: str | None) -> str | None:
     return json.dumps(sorted((*found, count) for found, count in counts.items()))
 
 
+def _parse(body: str) -> object:
+    decoder = json.JSONDecoder(parse_int=float, parse_constant=_refuse_constant)
+    try:
+        return decoder.decode(body)
+    except RecursionError:
+        # The compiled scanner nests on the machine's stack. The slower one needs only memory.
+        decoder.scan_once, limit = json.scanner.py_make_scanner(decoder), sys.getrecursionlimit()
+    sys.setrecursionlimit(limit + 2 * len(body))
+    try:
+        return decoder.decode(body)
+    finally:
+        sys.setrecursionlimit(limit)
+
+
 def _refuse_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
 

@@ -2,7 +2,8 @@
 
 A k-d tree, planned on a bounded sample, divides space into cells of similar population. A point's
 neighbours within its own cell give a radius that its true neighbours cannot lie beyond. The point
-is then looked up only in the cells that this radius reaches.
+is then looked up only in the cells that this radius reaches. A cell that is still too large gets a
+tree of its own in the task that holds it.
 """
 
 from __future__ import annotations
@@ -23,8 +24,8 @@ from vitalframe.sources.scratch import materialize
 POINTS_PER_CELL = 512
 
 _SAMPLE_PER_CELL = 16
-# At most 2^16 cells, which bounds the sample at a million points and the tree at a megabyte.
-_MAX_DEPTH = 16
+# The tree that all tasks share has at most 2^16 cells, which bounds its sample at a million points.
+SHARED_DEPTH = 16
 _DISTANCES_PER_BLOCK = 50_000
 # Widens every radius a little, so that rounding cannot hide a neighbour on its very edge.
 _SLACK = 1e-9
@@ -124,14 +125,17 @@ def _nearby_sites(sites: DataFrame, wanted: int, points_per_cell: int) -> DataFr
 
     def plan_visits(cell: pa.Table) -> pa.Table:
         here = _matrix(cell["position"])
-        radii = np.concatenate([_kth_least(block, wanted) for _, block in _distances(here, here)])
+        radii = np.empty(len(here))
+        for part in _divided(here, points_per_cell)[1].values():
+            blocks = _distances(here[part], here[part])
+            radii[part] = np.concatenate([_kth_least(block, wanted) for _, block in blocks])
         radii *= 1 + _SLACK
         site, cells = tree.cells_within(here, radii)
         columns = [cell["position"].take(site), cells, radii[site]]
         return pa.table(columns, ["position", "cell", "radius"])
 
     def search(visits: pa.Table, cell: pa.Table) -> pa.Table:
-        visitor, site, distance = _matches(visits, cell, wanted)
+        visitor, site, distance = _matches(visits, cell, wanted, points_per_cell)
         columns = [visits["position"].take(visitor), cell["peers"].take(site), distance]
         return pa.table(columns, ["position", "peers", "distance"])
 
@@ -148,18 +152,37 @@ def _nearby_sites(sites: DataFrame, wanted: int, points_per_cell: int) -> DataFr
     )
 
 
-def _matches(visits: pa.Table, cell: pa.Table, wanted: int) -> Iterator[np.ndarray]:
-    """Visitor, site and distance for the cell's ``wanted`` nearest sites within each radius."""
+def _matches(
+    visits: pa.Table, cell: pa.Table, wanted: int, points_per_cell: int
+) -> Iterator[np.ndarray]:
+    """Visitor, site and distance for each part's ``wanted`` nearest sites within each radius."""
     found = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
     if len(visits) and len(cell):
-        radii = visits["radius"].to_numpy()
-        for rows, block in _distances(_matrix(visits["position"]), _matrix(cell["position"])):
-            limit = np.minimum(radii[rows], _kth_least(block, wanted))
-            visitor, site = np.nonzero(block <= limit[:, None])
-            found.append((rows.start + visitor, site, block[visitor, site]))
+        visitors, sites = _matrix(visits["position"]), _matrix(cell["position"])
+        radii, (tree, parts) = visits["radius"].to_numpy(), _divided(sites, points_per_cell)
+        callers, reached = tree.cells_within(visitors, radii)
+        calls = _positions_by_value(reached)
+        for number in parts.keys() & calls.keys():
+            some, part = callers[calls[number]], parts[number]
+            for rows, block in _distances(visitors[some], sites[part]):
+                limit = np.minimum(radii[some[rows]], _kth_least(block, wanted))
+                visitor, site = np.nonzero(block <= limit[:, None])
+                found.append((some[rows][visitor], part[site], block[visitor, site]))
     return map(np.concatenate, zip(*found, strict=True))
 
 
+def _divided(points: np.ndarray, points_per_cell: int) -> tuple[CellTree, dict[int, np.ndarray]]:
+    """A tree over one cell's points, and the points in each of its parts."""
+    tree = CellTree.plan(points, int(math.log2(max(len(points) / points_per_cell, 1))))
+    return tree, _positions_by_value(tree.cells_of(points))
+
+
+def _positions_by_value(values: np.ndarray) -> dict[int, np.ndarray]:
+    order = values.argsort()
+    distinct, starts = np.unique(values[order], return_index=True)
+    return dict(zip(distinct.tolist(), np.split(order, starts[1:]), strict=True))
+
+
 def _matrix(positions: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(positions).to_numpy().reshape(len(positions), -1)
 
@@ -167,10 +190,10 @@ def _matrix(positions: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def _plan_cells(sites: DataFrame, points_per_cell: int) -> CellTree:
     """The sample only places the borders of cells; any borders give the same neighbours."""
     population = sites.count()
-    depth = min(math.ceil(math.log2(max(population / points_per_cell, 1))), _MAX_DEPTH)
+    depth = min(math.ceil(math.log2(max(population / points_per_cell, 1))), SHARED_DEPTH)
     share = min(_SAMPLE_PER_CELL * 2**depth / max(population, 1), 1.0)
-    drawn = sites.sample(share, seed=0).select("position").collect() if depth else []
-    sample = np.array([row.position for row in drawn])
+    drawn = sites.sample(share, seed=0).select("position").toArrow() if depth else []
+    sample = _matrix(drawn["position"]) if len(drawn) else np.zeros(0)
     return CellTree.plan(sample, min(depth, int(math.log2(max(len(sample), 1)))))
 
 
