@@ -11,7 +11,6 @@ import pytest
 from tests.support import assert_matches_sql, day, utc, write_tables
 from vitalframe.catalog import all_queries, has_check_sql
 from vitalframe.operators import ordered
-from vitalframe.operators.skew import is_busy_user
 
 QUERIES = all_queries()
 CHECKED = [name for name in QUERIES if has_check_sql(name)]
@@ -43,11 +42,12 @@ def test_awkward_tables(started, name):
         "pull_failure_streaks",
         "revision_lag_profile",
         "steps_revision_history",
+        "weigh_in_outliers",
         "weight_goal_progress",
     ],
 )
 def test_with_the_largest_account_cut_into_blocks(spark, awkward_dir, monkeypatch, name):
-    monkeypatch.setattr(ordered, "is_busy_user", lambda rows: is_busy_user(rows, rows.count() // 4))
+    monkeypatch.setattr(ordered, "ROWS_PER_TASK", 40)
     assert_matches_sql(QUERIES[name](spark, awkward_dir), name, awkward_dir)
 
 

@@ -9,9 +9,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, physical_plan, session_settings, tuples
+from vitalframe.operators import ordered
 from vitalframe.operators.merge import newest_rows, without_keys
 from vitalframe.operators.ordered import with_last_before, with_runs, with_total_before
-from vitalframe.operators.skew import salted_join
+from vitalframe.operators.skew import salted_join, tiled_join
 from vitalframe.session import small_table
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -105,3 +106,23 @@ def test_adaptive_execution_can_split_the_joins_of_a_merge(spark, merge_step):
         merged = merge_step(one_third_hot(spark))
         merged.collect()
         assert "skew=true" in physical_plan(merged)
+
+
+def test_a_burst_of_distinct_weights_is_cut_by_row_count(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "ROWS_PER_TASK", 1_000)
+    rows = spark.range(30_000).selectExpr(
+        "if(id % 3 = 0, 'kiosk', string(id)) AS user_id", "70d + id * id / 1e12 AS weight_kg"
+    )
+    sizes = dict(rows.groupBy(ordered.busy_user_blocks(rows, "weight_kg")).count().collect())
+    assert sizes.pop(None) == 20_000
+    assert max(sizes.values()) <= 1_250
+
+
+def test_the_matches_of_overlapping_crowds_are_cut_into_small_tiles(spark):
+    seats = spark.range(900).selectExpr("if(id < 600, 0, id % 3) AS crowd", "id AS circle")
+    others = seats.withColumnRenamed("circle", "other")
+    tiled = tiled_join(seats, others, ["crowd"], rows_per_task=10_000)
+    pairs = tiled.select("circle", "other")
+    assert pairs.count() == pairs.distinct().count() == 700**2 + 2 * 100**2
+    sizes = tiled.groupBy("crowd", "tile_line", "tile_column").count()
+    assert sizes.select(F.max("count")).first()[0] < 15_000

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vitalframe.catalog import query
 from vitalframe.operators.components import component_roots
 from vitalframe.operators.merge import stack
-from vitalframe.operators.skew import salted_join, splittable_join
+from vitalframe.operators.skew import salted_join, splittable_join, tiled_join
 from vitalframe.schemas import WEIGHT
 from vitalframe.sources.scratch import materialize
 from vitalframe.sources.tables import read_table
@@ -76,7 +76,7 @@ def _count_with_crowds(relatives: DataFrame, crowds: DataFrame) -> DataFrame:
 
     is_largest = F.col("measurement") == F.col("largest")
     met_elsewhere = materialize(
-        outside_largest_crowd(seats.where(~is_largest).join(others, "measurement"))
+        outside_largest_crowd(tiled_join(others, seats.where(~is_largest), ["measurement"]))
         .select("circle", "other_circle", "links")
         .distinct()
     )

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import operator
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -53,3 +54,18 @@ def sorted_quantile(ascending: Column, fraction: float) -> Column:
     below = F.get(ascending, F.floor(position).cast("int")).cast("double")
     above = F.get(ascending, F.ceil(position).cast("int")).cast("double")
     return below + (above - below) * (position - F.floor(position))
+
+
+def borders_passed(borders: Sequence, value: Column, kind: str) -> Column:
+    """How many of the ascending borders, of SQL type ``kind``, are at most the value."""
+    listed = F.from_json(F.lit(json.dumps(list(borders))), f"array<{kind}>")
+    steps = [2**power for power in range(len(borders).bit_length(), -1, -1)]
+
+    def bisect(sought: Column) -> Column:
+        def advance(passed: Column, step: Column) -> Column:
+            further = passed + step
+            return F.when(F.get(listed, further - 1) <= sought, further).otherwise(passed)
+
+        return F.aggregate(F.lit(steps), F.lit(0), advance)
+
+    return F.transform(F.array(value), bisect)[0]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalframe.catalog import query
@@ -12,6 +12,7 @@ from vitalframe.functions.numeric import is_finite
 from vitalframe.functions.plausibility import clock_was_reset
 from vitalframe.operators.daily import WEIGH_IN_ORDER
 from vitalframe.operators.merge import merge_batches, newest_rows, stack, without_keys
+from vitalframe.operators.ordered import busy_user_blocks, with_total_before
 from vitalframe.operators.skew import salted_join, splittable_join
 from vitalframe.schemas import WEIGHT
 from vitalframe.sources.tables import read_table
@@ -73,20 +74,19 @@ def far_from_usual(
 ) -> DataFrame:
     """Weigh-ins that differ by more than ``margin`` from the lower median of their user's month.
 
-    The median is exact. It is read off a count per distinct weight, so a kiosk's month costs as
-    many rows as its scale can display weights.
+    The median is exact. It is read off a running count over the distinct weights, which are cut
+    into bands for a busy account.
     """
     group = ["user_id", "month"]
     rows = weigh_ins.where(is_finite("weight_kg")).select(
         "user_id", month_start(local_date("measured_at", zone)).alias("month"), *WEIGH_IN_ORDER
     )
-    month = Window.partitionBy(*group)
+    counts = rows.groupBy(*group, "weight_kg").count()
+    band = busy_user_blocks(rows, "weight_kg")
+    up_to_here = F.col("total_before") + F.col("count")
     medians = (
-        rows.groupBy(*group, "weight_kg")
-        .count()
-        .withColumn("up_to_here", F.sum("count").over(month.orderBy("weight_kg")))
-        .withColumn("total", F.sum("count").over(month))
-        .where((F.col("total") >= MIN_MONTH_ROWS) & (F.col("up_to_here") * 2 >= F.col("total")))
+        with_total_before(counts, group, ["weight_kg"], band, "count")
+        .where((F.col("total") >= MIN_MONTH_ROWS) & (up_to_here * 2 >= F.col("total")))
         .groupBy(*group)
         .agg(F.min("weight_kg").alias("median_kg"))
     )

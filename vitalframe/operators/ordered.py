@@ -1,6 +1,6 @@
 """Order-dependent columns for keys that are too large for one window partition.
 
-Each operator cuts a key's rows into blocks that follow the order, such as hours. Windows run
+Each operator cuts a key's rows into blocks that follow the order. Windows run
 inside the blocks, and what a block needs from the others comes from a second window over one
 summary row per block. No task sees more than one block, or one key's summaries.
 
@@ -15,13 +15,25 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from vitalframe.functions.dates import SECONDS_PER_HOUR, time_slot
-from vitalframe.operators.skew import is_busy_user
+from vitalframe.functions.numeric import borders_passed
+from vitalframe.operators.skew import ROWS_PER_TASK, hot_keys
 
 
-def busy_user_blocks(rows: DataFrame, instant: str) -> Column:
-    """Blocks of one hour for the accounts that are busy in ``rows``, and none for the others."""
-    return F.when(is_busy_user(rows), time_slot(instant, SECONDS_PER_HOUR))
+def busy_user_blocks(rows: DataFrame, order: str) -> Column:
+    """Blocks along an instant or number for the accounts that are busy in ``rows``, else none.
+
+    The borders are quantiles, so a block has about as many rows as one task should get, however
+    they bunch together. Accounts are counted now, from the id column alone. As a constant, the test
+    for them reaches the scans, and without any the optimizer removes all work that depends on it.
+    """
+    busy = dict(hot_keys(rows, ["user_id"], ROWS_PER_TASK).collect())
+    if not busy:
+        return F.lit(None).cast("int")
+    is_busy, value = F.col("user_id").isin(list(busy)), F.col(order).cast("double")
+    blocks = sum(busy.values())
+    shares = F.from_json(F.lit(str([n / blocks for n in range(1, blocks)])), "array<double>")
+    borders = rows.where(is_busy).select(F.percentile_approx(value, shares, 10 * blocks)).first()[0]
+    return F.when(is_busy, borders_passed(borders, value, "double"))
 
 
 def with_total_before(

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_TASK = 200_000
@@ -24,16 +25,6 @@ def hot_keys(rows: DataFrame, key: Sequence[str], rows_per_task: int = ROWS_PER_
     )
 
 
-def is_busy_user(rows: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> Column:
-    """A test for the accounts with more of these rows than one task should get.
-
-    They are counted now, from the id column alone. As a constant, the test reaches the scans, and
-    if no account is busy the optimizer removes all work that depends on it.
-    """
-    busy = [row.user_id for row in hot_keys(rows, ["user_id"], rows_per_task).collect()]
-    return F.col("user_id").isin(busy) if busy else F.lit(False)
-
-
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -57,6 +48,29 @@ def salted_join(
     return dealt.drop("pieces").join(repeated.drop("pieces"), [*key, "salt"], how).drop("salt")
 
 
+def tiled_join(
+    left: DataFrame, right: DataFrame, key: Sequence[str], rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
+    """An inner join for keys that may have many rows on both sides, but most on the left.
+
+    A key's matches form a square, which is cut into tiles of about ``rows_per_task``. Each row goes
+    to one line or column of those. The result has its ``tile_line`` and ``tile_column`` added.
+    """
+    side = F.ceil(F.count("*") / math.isqrt(rows_per_task))
+    sides = left.groupBy(*key).agg(side.alias("tiles"))
+
+    def dealt(rows: DataFrame, own: str, across: str) -> DataFrame:
+        return (
+            splittable_join(rows, sides, key)
+            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), "tiles"))
+            .withColumn(across, F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+            .drop("tiles")
+        )
+
+    tile = ["tile_line", "tile_column"]
+    return dealt(left, *tile).join(dealt(right, *reversed(tile)), [*key, *tile])
+
+
 def splittable_join(
     rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:
