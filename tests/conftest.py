@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward_data import awkward_tables
-from tests.support import write_tables
+from tests.support import session_settings, write_tables
 from vitalframe.session import build_session
 
 
@@ -32,6 +32,13 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def many_small_files(spark: SparkSession) -> Iterator[None]:
+    """Tables of a few rows are written by several tasks, as large ones are."""
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))

@@ -7,6 +7,7 @@ import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, date, datetime
+from itertools import pairwise
 from pathlib import Path
 
 import duckdb
@@ -86,6 +87,13 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tup
     assert len(got) == len(wanted)
 
 
+def assert_files_follow_each_other(paths: Iterable[str | Path]) -> None:
+    """Each file ascends by its first two columns, and no two files overlap in those."""
+    files = sorted([row[:2] for row in tuples(pq.ParquetFile(path).read())] for path in paths)
+    assert len(files) > 1 and all(keys == sorted(keys) for keys in files)
+    assert all(earlier[-1] < later[0] for earlier, later in pairwise(files))
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run DuckDB SQL over a data folder's tables."""
     with duckdb.connect() as connection:
@@ -132,6 +140,17 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def hash_shuffled_types(result: DataFrame) -> dict[str, str]:
+    """The columns that the result's plan sends through hash exchanges, with their types."""
+    plan = result._jdf.queryExecution().executedPlan()
+    pending, found = [plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan], {}
+    for node in pending:
+        pending += [node.children().apply(at) for at in range(node.children().size())]
+        if node.simpleString(99).startswith("Exchange hashpartitioning"):
+            found |= {f.name(): f.dataType().simpleString() for f in node.schema().fields()}
+    return found
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 

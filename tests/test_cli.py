@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import shutil
 import subprocess
 import sys
@@ -17,6 +18,7 @@ from tests.support import (
     assert_same_rows,
     day,
     run_sql,
+    tuples,
     utc,
     write_tables,
 )
@@ -100,6 +102,51 @@ def test_an_erased_folder_can_take_the_place_of_the_old_one(awkward_dir, tmp_pat
     assert erased_rows[0] > 0 and erased_rows[1] == 0
 
 
+def test_no_file_of_an_erased_stream_store_names_a_withdrawn_user(spark, awkward_dir, tmp_path):
+    live, cleaned, clean_data = (str(tmp_path / name) for name in ("live", "cleaned", "data"))
+    for stream in ("ingest", "weekly-steps", "heart-alerts"):
+        assert main(["stream", stream, "--data", awkward_dir, "--store", live]) == 0
+    erase = ["erase", "--data", awkward_dir, "--as-of", "2024-10-07", "--target"]
+    assert main([*erase, cleaned, "--store", live]) == main([*erase, clean_data]) == 0
+    assert main([*erase, cleaned, "--store", live]) == 1
+
+    def users_named_in(store: str) -> set[str]:
+        named = set()
+        for path in Path(store).rglob("part-*.parquet"):
+            assert "/month=" in str(path)
+            named.update(pq.ParquetFile(path).read()["user_id"].to_pylist())
+        for path in Path(store).glob("*/_commits/*.json"):
+            named.update(key for file in json.loads(path.read_text())["files"] for key in file[1:3])
+        return named
+
+    listed = run_sql(awkward_dir, "FROM app_users WHERE withdrawn_on <= '2024-10-07'")
+    withdrawn = set(listed["user_id"].to_pylist())
+    assert users_named_in(cleaned) == users_named_in(live) - withdrawn != users_named_in(live)
+    assert {*os.listdir(live)} - {*os.listdir(cleaned)} == {"_checkpoints"}
+
+    before = tuples(read_table(spark, cleaned, SLEEP.stored))
+    assert main(["stream", "ingest", "--data", clean_data, "--store", cleaned]) == 0
+    assert_same_rows(read_table(spark, cleaned, SLEEP.stored), before)
+
+
+def test_a_night_is_fetched_ingested_published_and_exported(spark, tmp_path, capsys):
+    users, data_dir = arrow_table(USERS, [("ann", None, day("2024-01-01"), None)]), str(tmp_path)
+    pq.write_table(users, tmp_path / "app_users.parquet")
+    nightly = ["nightly", "--data", data_dir, "--transport", f"{__name__}:sleepy_transport"]
+    assert main([*nightly, "--strict"]) == 1
+    assert sorted(os.listdir(tmp_path)) == ["api_responses.parquet", "app_users.parquet"]
+    assert main(nightly) == 0
+    assert [line["rows_upserted"] for line in printed(capsys)] == [0, 0, 31, 0]
+
+    assert main(["publish", "--data", data_dir]) == 0
+    assert [len(pq.read_table(line["path"])) for line in printed(capsys)] == [0, 0, 31, 0, 0]
+    assert main(["files", "--data", data_dir]) == 0
+    files = [line["path"] for line in printed(capsys) if line["table"] == "sleep_daily"]
+    assert sum(pq.read_metadata(path).num_rows for path in files) == 31
+    assert main(["export", "--data", data_dir, "--target", str(tmp_path / "export")]) == 0
+    assert sum(len(row.sleep) for row in spark.read.json(f"{data_dir}/export").collect()) == 31
+
+
 def test_a_stream_finishes_what_has_landed(spark, awkward_dir, tmp_path):
     assert main(["stream", "weekly-steps", "--data", awkward_dir, "--store", str(tmp_path)]) == 0
     weeks = read_table(spark, str(tmp_path), WEEKLY_STEPS)

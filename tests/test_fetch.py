@@ -11,6 +11,7 @@ from datetime import datetime
 
 import pytest
 from pyspark import TaskContext
+from pyspark.errors import PySparkException
 
 from tests.support import assert_same_rows, day, frame, physical_plan, utc
 from vitalframe.jobs.fetch import land_responses
@@ -87,6 +88,30 @@ def test_a_task_that_is_lost_halfway_lands_nothing_twice(spark, tmp_path):
     assert_same_rows(landed.groupBy("body").count(), [("1", 20 * 34)])
 
 
+def test_a_restart_sends_only_the_slices_that_have_not_landed(spark, tmp_path):
+    class StampingTransport(Transport):
+        def __init__(self, stamp, stop_if_landed=False):
+            self.stamp, self.stop_if_landed = stamp, stop_if_landed
+
+        def send(self, request):
+            if self.stop_if_landed and any(tmp_path.glob("api_responses.parquet/*.parquet")):
+                raise RuntimeError("stopped by the test")
+            return TaskContext.get().partitionId(), self.stamp
+
+    def land(transport):
+        return land_responses(requests, transport, str(tmp_path), utc("2024-03-01"), 2, 25)
+
+    requests = plan_run(users(spark, 40), AS_OF, lookback_days=1)
+    with pytest.raises(PySparkException, match="stopped"):
+        land(StampingTransport("first", stop_if_landed=True))
+    early = spark.read.parquet(str(tmp_path / "api_responses.parquet")).count()
+    landed = land(StampingTransport("second"))
+    assert 0 < early < 100
+    assert_same_rows(landed.groupBy("body").count(), [("first", early), ("second", 200 - early)])
+    assert_same_rows(landed.select("http_status").distinct(), [(0,), (1,)])
+    assert len(landed.inputFiles()) > 4
+
+
 def test_the_run_time_needs_a_zone(spark, http, tmp_path):
     with pytest.raises(ValueError, match="time zone"):
         land_responses(users(spark, 0), http, str(tmp_path), datetime(2024, 3, 1), 1)

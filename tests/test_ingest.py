@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.support import assert_matches_sql, assert_same_rows, day, frame, response, utc
-from vitalframe.jobs.ingest import FeedReport, RejectedPullsError, ingest, nightly_run
+from vitalframe.jobs.ingest import FeedReport, RejectedPullsError, ingest, ingest_and_rebuild_view
 from vitalframe.jobs.quarantine import QUARANTINE
 from vitalframe.schemas import HEART, RESPONSES, STEPS
 from vitalframe.sources.tables import read_table
@@ -16,8 +16,12 @@ THROTTLED = response(2, "steps", "<html>slow down</html>", status=429, user="bob
 
 
 def test_a_strict_run_writes_nothing_if_a_pull_is_rejected(spark, tmp_path):
-    with pytest.raises(RejectedPullsError, match="steps"):
-        ingest(frame(spark, RESPONSES, [SOUND, THROTTLED]), str(tmp_path), strict=True)
+    rows = [SOUND, THROTTLED, THROTTLED, response(3, "steps", "", status=429, user="cy")]
+    rows.append(response(4, "heart", "{"))
+    with pytest.raises(RejectedPullsError, match="steps.*http_status.*429") as failure:
+        ingest(frame(spark, RESPONSES, rows), str(tmp_path), strict=True)
+    causes = [tuple(cause.values()) for cause in failure.value.failures]
+    assert causes == [("heart", "not_json", 200, 1, 4), ("steps", "http_status", 429, 2, 2)]
     assert not list(tmp_path.iterdir())
 
 
@@ -34,6 +38,6 @@ def test_a_repeated_run_leaves_table_and_quarantine_as_they_are(spark, tmp_path)
 def test_a_run_stopped_between_feeds_can_be_started_again(spark, awkward_dir, tmp_path):
     responses = read_table(spark, awkward_dir, RESPONSES)
     ingest(responses, str(tmp_path), [STEPS, HEART], start_from=awkward_dir)
-    nightly_run(responses, str(tmp_path), start_from=awkward_dir)
+    ingest_and_rebuild_view(responses, str(tmp_path), start_from=awkward_dir)
     view = read_table(spark, str(tmp_path), DAILY_HEALTH)
     assert_matches_sql(view, "ingest_all_to_daily_health", awkward_dir)

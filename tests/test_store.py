@@ -12,11 +12,19 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, day, frame, tuples, utc
+from tests.support import (
+    assert_files_follow_each_other,
+    assert_same_rows,
+    day,
+    frame,
+    session_settings,
+    tuples,
+    utc,
+)
 from vitalframe.schemas import HEART, STEPS, WEIGHT
 from vitalframe.sources.parquet import MissingColumnsError
 from vitalframe.sources.scratch import shared_folder
-from vitalframe.sources.store import Run, StoredTable, superseded_folders
+from vitalframe.sources.store import Run, StoredTable
 from vitalframe.sources.tables import open_table, read_table, read_table_or_empty
 
 STAMP = utc("2024-02-01")
@@ -37,7 +45,7 @@ def test_files_hold_one_utc_month_ascending_by_key(spark, awkward_dir, tmp_path)
     table.overwrite(original)
     assert_same_rows(table.read(), tuples(original))
     files = list(tmp_path.rglob("part-*.parquet"))
-    assert len(files) == len(table.months()) > 1
+    assert len(files) == len(table.files) > 1
     for path in files:
         stored = pq.ParquetFile(path).read()
         assert stored.schema.names == WEIGHT.stored.columns
@@ -53,11 +61,48 @@ def test_an_upsert_rewrites_only_the_months_it_touches(spark, table, tmp_path):
     assert_same_rows(table.read(), [DECEMBER, CORRECTED])
     (kept,) = before & set(table.read().inputFiles())
     assert "month=2023-12-01" in kept
-    (superseded,) = superseded_folders(spark, str(tmp_path))
-    assert superseded.endswith("month=2024-01-01")
+    (superseded,) = table.superseded_paths()
+    assert "month=2024-01-01" in superseded
     assert not any(superseded in path for path in table.read().inputFiles())
 
 
+@pytest.mark.usefixtures("many_small_files")
+def test_an_upsert_rewrites_only_the_files_of_its_users(spark, tmp_path):
+    def rows_of(users, steps):
+        return [(user, day(f"2024-01-0{n}"), steps, STAMP) for user in users for n in range(1, 8)]
+
+    def users_in(path):
+        return set(pq.ParquetFile(path).read()["user_id"].to_pylist())
+
+    expected = {row[:2]: row for row in rows_of([f"u{n:02d} é" for n in range(60)], 1)}
+    table = StoredTable(spark, str(tmp_path / "a store"), STEPS.stored)
+    table.overwrite(frame(spark, STEPS.stored, expected.values()))
+    for users in (["u17 é"], ["u03 é", "u55 é"], ["", "u30 new", "zoe"]):
+        before, batch = set(table.paths()), rows_of(users, 2)
+        table.upsert(frame(spark, STEPS.stored, batch))
+        expected |= {row[:2]: row for row in batch}
+        replaced = before - set(table.paths())
+        holding = {path for path in before if users_in(path) & set(users)}
+        assert replaced == holding if holding else len(replaced) == len(users)
+        assert len(replaced) < len(before) / 2
+        assert_files_follow_each_other(table.paths())
+    assert_same_rows(table.read(), expected.values())
+    assert table.row_count() == len(expected)
+
+
+def test_one_task_does_not_write_across_files_that_stay(spark, tmp_path):
+    rows = [(f"u{n:02d}", day("2024-01-01"), n, STAMP) for n in range(80)]
+    table = StoredTable(spark, str(tmp_path), STEPS.stored)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        table.overwrite(frame(spark, STEPS.stored, rows))
+    table.upsert(frame(spark, STEPS.stored, [rows[0], rows[-1]]))
+    assert_files_follow_each_other(table.paths())
+
+
+def test_writing_leaves_the_session_as_it_was(spark, table):
+    assert spark.conf.get("spark.sql.parquet.outputTimestampType", None) is None
+
+
 def test_a_failed_write_changes_nothing(spark, table, tmp_path):
     failing = table.read().withColumn("steps", F.raise_error("lost").cast("bigint"))
     with pytest.raises(PySparkException, match="lost"):
@@ -75,7 +120,7 @@ def test_a_finished_run_is_not_applied_again(spark, table, tmp_path):
 
 
 def test_appended_folders_are_merged_in_time(spark, table, monkeypatch):
-    monkeypatch.setattr("vitalframe.sources.store.MAX_FOLDERS_PER_MONTH", 2)
+    monkeypatch.setattr("vitalframe.sources.store.MAX_APPENDS_PER_MONTH", 2)
     for number, files in enumerate([3, 2]):
         table.append(frame(spark, STEPS.stored, [JANUARY]), Run("stream", number))
         assert len(table.read().inputFiles()) == files

@@ -21,10 +21,13 @@ from tests.support import (
 )
 from vitalframe.jobs.quarantine import QUARANTINE
 from vitalframe.schemas import FEEDS, HEART, RESPONSES, SLEEP, STEPS, WEIGHT
+from vitalframe.sources.store import stored_tables
 from vitalframe.sources.tables import read_feeds, read_table
 from vitalframe.streaming import collectors, daily_health, ingest, runner, scale, tracker
 from vitalframe.views.daily_health import DAILY_HEALTH
 
+USERS = [f"u{number:02d}" for number in range(40)]
+
 
 class Rig:
     """A landing folder and a store, with ``base_dir`` holding the tables that do not stream."""
@@ -157,3 +160,84 @@ def test_a_late_reading_joins_two_sessions_across_months(spark, tmp_path):
     assert sessions_after("2024-01-31 23:50", "2024-01-31 23:55", "2024-02-01 00:05") == [1, 2]
     assert sessions_after("2024-02-01 00:01") == [4]
     assert sessions_after("2024-02-01 00:14:59", "2023-01-01 00:00") == [1, 5]
+
+
+def files_replaced(rig, name, spec, rows) -> dict[str, list]:
+    """Stream the rows, and give the files that each table lost to them."""
+    before = {table.spec.name: table.files for table in stored_tables(rig.spark, rig.store)}
+    rig.land(spec, rows)
+    runner.run_stream(STREAMS[name][1](rig))
+    after = {table.spec.name: table.files for table in stored_tables(rig.spark, rig.store)}
+    lost = {table: sorted(set(files) - set(after[table])) for table, files in before.items()}
+    return {table: files for table, files in lost.items() if files}
+
+
+def assert_only_files_of(user: str, replaced: dict[str, list], *specs) -> None:
+    assert set(replaced) == {spec.name for spec in specs}
+    for file in (file for files in replaced.values() for file in files):
+        assert USERS[0] < file.first <= user <= file.last < USERS[-1]
+
+
+@pytest.mark.usefixtures("many_small_files")
+def test_a_new_weight_leaves_other_users_files_alone(spark, tmp_path):
+    def stream(users, at):
+        rows = [(user, utc(at), 70.0, 1, 0, 1, utc(at)) for user in users]
+        return files_replaced(rig, "stream_latest_weight", WEIGHT.incoming, rows)
+
+    rig = Rig(spark, tmp_path, str(tmp_path))
+    stream(USERS, "2024-01-01")
+    assert_only_files_of("u20", stream(["u20"], "2024-01-02"), scale.RECENT_WEIGHTS)
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+@pytest.mark.usefixtures("many_small_files")
+def test_a_reading_from_a_reset_clock_leaves_later_sessions_alone(spark, tmp_path):
+    def stream(users, *instants):
+        rows = [(user, utc(at), 70.0, 1, 0, 1, utc(at)) for user in users for at in instants]
+        return files_replaced(rig, "stream_weigh_in_sessions", WEIGHT.stored, rows)
+
+    rig = Rig(spark, tmp_path, str(tmp_path))
+    stream(USERS, "2024-01-05", "2024-02-05")
+    replaced = stream(["u20"], "1970-01-01 00:01", "2024-02-05 00:05")
+    assert_only_files_of("u20", replaced, scale.SCALE_READINGS, scale.SCALE_SESSIONS)
+    assert {file.month for files in replaced.values() for file in files} == {"2024-02-01"}
+    own = rig.table(scale.SCALE_SESSIONS).where("user_id = 'u20'").select("readings")
+    assert_same_rows(own, [(1,), (1,), (2,)])
+
+
+@pytest.mark.usefixtures("many_small_files")
+def test_silences_change_only_where_a_collector_returns_or_falls_due(spark, tmp_path):
+    def stream(*sightings):
+        rows = [response(0, "steps", None, user=user, at=f"2024-10-{at}") for user, at in sightings]
+        return files_replaced(rig, "stream_silent_feeds", RESPONSES, rows)
+
+    def open_silences():
+        return rig.table(collectors.SILENCES).where("resumed_at IS NULL").count()
+
+    rig = Rig(spark, tmp_path, str(tmp_path))
+    stream(*((user, "05") for user in USERS), ("u00", "10"))
+    assert open_silences() == len(USERS) - 1
+    replaced = stream(("u20", "11"))
+    assert_only_files_of("u20", replaced, collectors.SIGNS_OF_LIFE, collectors.SILENCES)
+    stream(("u20", "13"))
+    assert open_silences() == len(USERS) - 2
+    stream(("u20", "13 00:00:01"))
+    assert open_silences() == len(USERS) - 1
+
+
+@pytest.mark.usefixtures("many_small_files")
+def test_a_revoked_pull_leaves_other_feeds_and_users_alone(spark, tmp_path):
+    # The bodies are made up for the test.
+    bodies = {
+        "sleep": {"summary": {"totalMinutesAsleep": 400}},
+        "steps": {"activities-steps": [{"dateTime": "2024-09-01", "value": 5}]},
+    }
+    rig = Rig(spark, tmp_path, str(tmp_path))
+    sound = [response(1, f, bodies[f], user=u, night="2024-09-01") for u in USERS for f in bodies]
+    files_replaced(rig, "stream_ingest", RESPONSES, sound)
+    failure = response(2, "sleep", None, user="u20", night="2024-09-02", status=500)
+    replaced = files_replaced(rig, "stream_ingest", RESPONSES, [failure])
+    assert_only_files_of("u20", replaced, SLEEP.stored)
+    assert rig.table(SLEEP.stored).count() == len(USERS) - 1
+    for path in Path(rig.store, SLEEP.stored.name).rglob("*.parquet"):
+        assert pq.read_schema(path).names == SLEEP.stored.columns

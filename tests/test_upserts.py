@@ -76,7 +76,7 @@ def test_a_restarted_backlog_skips_finished_weeks(spark, tmp_path):
     batches = frame(spark, STEPS.incoming, [second, first])
 
     def stop_second_week(run):
-        if run.number == monday.date().toordinal():
+        if run.number == 2:
             raise RunStopped
 
     doomed = StoredTable(spark, str(tmp_path), STEPS.stored, before_commit=stop_second_week)
@@ -84,8 +84,25 @@ def test_a_restarted_backlog_skips_finished_weeks(spark, tmp_path):
         work_off_backlog(doomed, batches)
     table = StoredTable(spark, str(tmp_path), STEPS.stored)
     assert_same_rows(table.read(), [first])
-    assert len(table.superseded_folders()) == 1
+    assert len(table.superseded_paths()) == 1
 
     assert work_off_backlog(table, batches) == [monday.date()]
     assert work_off_backlog(table, batches) == []
     assert_same_rows(table.read(), [second])
+
+
+def test_late_batches_land_on_restart_without_overriding_newer_rows(spark, tmp_path):
+    def row(date, steps, fetched_on):
+        return ("ann", day(f"2024-01-0{date}"), steps, utc(f"2024-01-{fetched_on}"))
+
+    def restart(rows):
+        table = StoredTable(spark, str(tmp_path), STEPS.stored)
+        return work_off_backlog(table, frame(spark, STEPS.incoming, rows)), table.read()
+
+    on_time = [row(1, 10, 16), row(2, 20, 16), row(1, 11, 23)]
+    assert restart(on_time)[0] == [day("2024-01-15"), day("2024-01-22")]
+    never_run, finished_week = [row(1, 1, 10), row(3, 3, 10)], [row(1, 2, 17), row(2, 21, 17)]
+    weeks, table = restart(on_time + never_run + finished_week)
+    assert weeks == [day("2024-01-08"), day("2024-01-15")]
+    assert_same_rows(table, [row(1, 11, 23), row(2, 21, 17), row(3, 3, 10)])
+    assert restart(finished_week + never_run + on_time)[0] == []

@@ -7,7 +7,7 @@ import random
 
 from tests.awkward_data import awkward_tables
 from tests.support import assert_same_rows, day, frame, physical_plan, response, tuples, utc
-from vitalframe.operators.validation import accepted_batches, check_responses
+from vitalframe.operators.validation import accepted_batches, check_responses, rows_column
 from vitalframe.schemas import HEART, RESPONSES, SLEEP, STEPS, WEIGHT
 from vitalframe.sources.tables import read_table
 
@@ -106,6 +106,50 @@ def test_each_unsound_response_gets_the_first_reason_that_applies(spark):
     assert_same_rows(checked.select("response_id", "reason"), enumerate(c[3] for c in cases))
 
 
+def test_borderline_bodies_in_a_session_of_the_callers_own(spark):
+    def steps(value: str) -> str:
+        return f'{{"activities-steps":[{{"dateTime":"2024-09-03","value":{value}}}]}}'
+
+    def weight(date: object, unit: object = -3, value: object = 70_000) -> dict:
+        return weight_body({"date": date, "measures": [{"type": 1, "value": value, "unit": unit}]})
+
+    sound_group = {"date": 9, "measures": [None, {"type": 1, "value": "70.5"}]}
+    skipped = [{"date": date, "measures": [7]} for date in (None, False, "", 0, [], {})]
+    twice = '{"activities-heart":[{"dateTime":"2024-09-03","value":{"X":50,"X":60}}]}'
+    cases = [
+        (STEPS, steps('"5"') + '],"x":[1', "not_json"),
+        (STEPS, steps('"5"') + '],"closed":true}<html>', "not_json"),
+        (STEPS, steps('"5"') + ",{}]}", "not_json"),
+        (SLEEP, '{"summary":{"totalMinutesAsleep":400,"note":1,"note":2}}', [400]),
+        (HEART, twice.replace("X", "restingHeartRate"), [60]),
+        (STEPS, steps('{"a":1,"a":2}'), []),
+        (STEPS, steps("9.223372036854775808e18"), []),
+        (STEPS, steps("9223372036854775807"), [2**63 - 1]),
+        (STEPS, steps(r'"\u000112"'), []),
+        (STEPS, steps(r'"\t-12\n"'), [-12]),
+        (STEPS, steps('5,"long":' + "9" * 5_000), [5]),
+        (STEPS, steps('5,"deep":' + "[" * 900 + "]" * 900), [5]),
+        (STEPS, steps('5,"deep":' + "[" * 20_000 + "]" * 20_000), [5]),
+        (STEPS, steps("[" * 20_000 + "]" * 20_000), "too_deep"),
+        (WEIGHT, weight("1727645325.9"), "content"),
+        (WEIGHT, weight(1727645325, unit="-3.0"), "content"),
+        (WEIGHT, weight(1727645325.9, unit=-3.9), [70.0]),
+        (WEIGHT, weight(True, unit=True, value=True), [10.0]),
+        (WEIGHT, weight_body(*skipped, {"measures": "none"}, sound_group), [70.5]),
+        (WEIGHT, weight_body(*skipped, {"date": 9, "measures": "[]"}), "content"),
+        (WEIGHT, weight_body(*skipped, *weight(9, unit=None)["body"]["measuregrps"]), "content"),
+    ]
+    own = spark.newSession()
+    rows = [response(n, case[0].name, case[1], night="2024-09-03") for n, case in enumerate(cases)]
+    checked = check_responses(frame(own, RESPONSES, rows)).orderBy("response_id").collect()
+    outcomes = [
+        row.reason or [item[feed.headline] for item in row[rows_column(feed)]]
+        for row, (feed, _, _) in zip(checked, cases, strict=True)
+    ]
+    assert outcomes == [expected for _, _, expected in cases]
+    assert own.conf.get("spark.sql.variant.allowDuplicateKeys", None) is None
+
+
 def test_randomly_damaged_bodies_are_json_exactly_when_python_says_so(spark):
     def is_object(text: str) -> bool:
         try:

@@ -7,17 +7,25 @@ from pyspark.errors import AnalysisException
 
 from tests.support import (
     assert_matches_sql,
+    assert_same_rows,
     day,
+    frame,
     physical_plan,
     session_settings,
     tuples,
     utc,
     write_tables,
 )
-from vitalframe.jobs.refresh import daily_health_refresh
+from vitalframe.jobs.refresh import daily_health_refresh, upsert_and_refresh
 from vitalframe.schemas import WEIGHT
-from vitalframe.sources.tables import read_feeds, read_table
-from vitalframe.views.daily_health import daily_health, daily_view
+from vitalframe.sources.store import StoredTable
+from vitalframe.sources.tables import read_batches, read_feeds, read_table
+from vitalframe.views.daily_health import (
+    DAILY_HEALTH,
+    daily_health,
+    daily_health_home_zone,
+    daily_view,
+)
 from vitalframe.views.day_ranks import rank_weigh_ins
 
 STAMP = utc("2024-02-01")
@@ -92,3 +100,27 @@ def test_a_refresh_finds_weigh_ins_stored_under_the_previous_utc_month(spark, tm
     }
     view = daily_health_refresh(spark, write_tables(tmp_path, tables))
     assert [row[:4] for row in tuples(view)] == [("ann", day("2024-02-01"), 70.0, 500)]
+
+
+def test_a_refresh_does_not_recompute_days_that_no_batch_touches(spark, tmp_path):
+    days = [(user, f"2024-01-0{n}") for user in ("ann", "bob") for n in (1, 2)]
+    tables = {
+        "weigh_ins": [(user, utc(on), 70.0, 1, 0, 1, STAMP) for user, on in days],
+        "incoming_steps": [("ann", day("2024-01-02"), 500, STAMP)],
+    }
+    data_dir, store_dir = write_tables(tmp_path / "data", tables), str(tmp_path / "store")
+    # The stored view is marked with a weight that no recomputation would give.
+    marked = [(user, day(on), -1.0, *[None] * 7) for user, on in days]
+    StoredTable(spark, store_dir, DAILY_HEALTH).overwrite(frame(spark, DAILY_HEALTH, marked))
+    upsert_and_refresh(spark, store_dir, read_batches(spark, data_dir), start_from=data_dir)
+    marked[1] = ("ann", day("2024-01-02"), 70.0, 500, *[None] * 6)
+    assert_same_rows(read_table(spark, store_dir, DAILY_HEALTH), marked)
+
+
+def test_a_zone_link_that_the_jvm_lacks_is_still_a_home_zone(spark, tmp_path):
+    tables = {
+        "app_users": [("ann", "ROC", day("2024-01-01"), None)],
+        "weigh_ins": [("ann", utc("2024-01-01 15:59"), 70.0, 1, 0, 1, STAMP)],
+    }
+    view = daily_health_home_zone(spark, write_tables(tmp_path, tables))
+    assert tuples(view.select("date", "zone")) == [(day("2024-01-01"), "ROC")]

@@ -18,10 +18,13 @@ from vitalframe.catalog import Query, all_queries
 from vitalframe.defaults import HOME_ZONE, LOOKBACK_DAYS
 from vitalframe.jobs.adoption import adopt_personal_table
 from vitalframe.jobs.compaction import compact_responses
-from vitalframe.jobs.erasure import erase_users
-from vitalframe.jobs.fetch import land_responses
-from vitalframe.jobs.ingest import ingest, nightly_run
+from vitalframe.jobs.erasure import erase_folder
+from vitalframe.jobs.export import monthly_documents
+from vitalframe.jobs.fetch import MAX_CONCURRENT, land_responses
+from vitalframe.jobs.ingest import ingest, ingest_and_rebuild_view
 from vitalframe.jobs.legacy import conform_sleep_files
+from vitalframe.jobs.nightly import collect_night
+from vitalframe.jobs.publishing import publish, retired_editions
 from vitalframe.jobs.refresh import upsert_and_refresh
 from vitalframe.jobs.upserts import upsert_batches, work_off_backlog
 from vitalframe.operators.validation import check_responses, only_feeds
@@ -42,8 +45,8 @@ from vitalframe.schemas import (
     TableSpec,
 )
 from vitalframe.session import build_session
-from vitalframe.sources.parquet import plain_path, write_parquet
-from vitalframe.sources.store import superseded_folders
+from vitalframe.sources.parquet import write_parquet
+from vitalframe.sources.store import stored_tables
 from vitalframe.sources.tables import (
     open_table,
     read_as_stored,
@@ -120,12 +123,42 @@ def _ingest(options: Options) -> None:
 
 
 def _nightly(options: Options) -> None:
-    """Ingest all four feeds, then publish the daily view."""
-    responses = _landed(options)
-    reports = nightly_run(responses, _store(options), options.zone, options.strict, options.data)
+    """Fetch all four feeds, ingest just those responses, and refresh their days of the view."""
+    reports = collect_night(
+        read_table(build_session(), options.data, USERS),
+        pkgutil.resolve_name(options.transport)(),
+        _store(options),
+        options.as_of,
+        options.zone,
+        options.strict,
+        start_from=options.data,
+        max_concurrent=options.max_concurrent,
+    )
+    _report({"as_of": options.as_of, **asdict(report)} for report in reports)
+
+
+def _replay(options: Options) -> None:
+    """Ingest the landed log of all four feeds, then compute the whole daily view."""
+    responses, store_dir = _landed(options), _store(options)
+    reports = ingest_and_rebuild_view(
+        responses, store_dir, options.zone, options.strict, options.data
+    )
     _report(map(asdict, reports))
 
 
+def _publish(options: Options) -> None:
+    """Offer the four tables and the daily view as plain Parquet at unchanging paths."""
+    spark, tables = build_session(), [*(feed.stored for feed in FEEDS), DAILY_HEALTH]
+    present = [spec for spec in tables if table_exists(spark, _store(options), spec)]
+    _report({"path": path} for path in publish(spark, _store(options), present))
+
+
+def _export(options: Options) -> None:
+    """Write every user's history as JSON lines, one document per month."""
+    tables = read_feeds(build_session(), _store(options))
+    monthly_documents(tables, options.zone).write.text(options.target)
+
+
 def _upsert(options: Options) -> None:
     """Apply the waiting typed batches to the stored tables."""
     spark = build_session()
@@ -165,18 +198,22 @@ def _compact(options: Options) -> None:
 
 
 def _erase(options: Options) -> None:
-    """Write the folder's tables to a new one without the users who withdrew consent."""
-    spark = build_session()
-    present = [spec for spec in SOURCE_TABLES if table_exists(spark, options.data, spec)]
-    reports = erase_users(spark, options.data, options.target, options.as_of, present)
-    # The user list holds no health data, and it is what keeps withdrawn users out of later runs.
-    write_parquet(read_table(spark, options.data, USERS), plain_path(options.target, USERS))
-    _report(map(asdict, reports))
+    """Write the data folder's or a store's tables anew, without the users who withdrew consent."""
+    spark, source = build_session(), _store(options)
+    _report(map(asdict, erase_folder(spark, source, options.target, options.as_of, options.data)))
+
+
+def _files(options: Options) -> None:
+    """List the Parquet files that hold the current rows of a store's tables."""
+    for table in stored_tables(build_session(), _store(options)):
+        _report({"table": table.spec.name, "path": path} for path in table.paths())
 
 
 def _superseded(options: Options) -> None:
-    """List the folders of a store that are no longer read and can be removed."""
-    _report({"path": path} for path in superseded_folders(build_session(), _store(options)))
+    """List the files and folders of a store that are no longer read and can be removed."""
+    spark, store_dir = build_session(), _store(options)
+    paths = [path for table in stored_tables(spark, store_dir) for path in table.superseded_paths()]
+    _report({"path": path} for path in paths + retired_editions(spark, store_dir))
 
 
 def _stream(options: Options) -> None:
@@ -277,7 +314,7 @@ def _parser() -> argparse.ArgumentParser:
         "--user": {"required": True, "help": "the user_id to store the rows under"},
         "--data": {"required": True, "help": "folder with the input tables"},
         "--store": {"help": "folder of the tables to maintain (default: the data folder)"},
-        "--target": {"required": True, "help": "new folder for the cleaned tables"},
+        "--target": {"required": True, "help": "new folder to write to"},
         "--output": {"help": "new folder to write the result to, as Parquet"},
         "--feed": {"action": "append", "choices": list(FEEDS_BY_NAME), "help": "default: all"},
         "--zone": {"default": HOME_ZONE, "help": "time zone that dates the weigh-ins"},
@@ -287,7 +324,7 @@ def _parser() -> argparse.ArgumentParser:
         "--strict": {"action": "store_true", "help": "write nothing if any pull is rejected"},
         "--plan": {"choices": ("regular", "backfill", "retries"), "default": "regular"},
         "--transport": {"required": True, "help": "module:function that returns a Transport"},
-        "--max-concurrent": {"type": int, "default": 8, "help": "requests in flight at once"},
+        "--max-concurrent": {"type": int, "default": MAX_CONCURRENT, "help": "requests in flight"},
         "--backlog": {"metavar": "NAME", "help": "apply week by week, resuming under this name"},
         "--every": {"help": "keep running with this interval, such as '5 minutes'"},
         "--files-per-batch": {"type": int},
@@ -297,13 +334,17 @@ def _parser() -> argparse.ArgumentParser:
         _fetch: "--data --store --transport --feed --as-of --lookback-days --plan --since "
         "--max-concurrent",
         _ingest: "--data --store --feed --since --strict",
-        _nightly: "--data --store --zone --since --strict",
+        _nightly: "--data --store --transport --as-of --zone --strict --max-concurrent",
+        _replay: "--data --store --zone --since --strict",
+        _publish: "--data --store",
+        _export: "--data --store --target --zone",
         _upsert: "--data --store --feed --backlog",
         _refresh: "--data --store --zone",
         _adopt: "feed path --user --data",
         _conform: "--data --store",
         _compact: "--data --store",
-        _erase: "--data --target --as-of",
+        _erase: "--data --store --target --as-of",
+        _files: "--data --store",
         _superseded: "--data --store",
         _stream: "stream --data --store --zone --every --files-per-batch",
         _query: "query --data --output --set",

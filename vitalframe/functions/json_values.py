@@ -7,39 +7,77 @@ here turn them into typed columns. None of them raises: what does not convert is
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import uuid
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitalframe.session import setting
+
+# Spark builds a VARIANT by recursion, so deeper values could overflow the stack of a task.
+MAX_DEPTH = 1_000
+
+_UNLIMITED = 2**31 - 1
 _STRICT_JSON = {
-    "columnNameOfCorruptRecord": "misfit",
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
+    "maxNumLen": str(_UNLIMITED),
 }
+# A value as JSON text, if it is quoted digits between white space, or unquoted and not the one
+# double beyond bigint that Spark's cast lets through.
+_BLANKS = r"(?: |\\[tnrf]|\\u000B)*+"
+_INTEGER_TOKEN = rf'^(?:"{_BLANKS}[+-]?[0-9]+{_BLANKS}"|(?!"|9\.223372036854776E18))'
 
 
-def parse_object(text: Column, fields: str) -> Column:
+def parse_object(text: Column, fields: str, max_depth: int = MAX_DEPTH) -> Column:
     """The text as ``STRUCT<fields>``; null unless it is exactly one JSON object of that shape.
 
-    ``from_json`` ignores whatever follows the first value. The text is therefore parsed inside a
-    frame, whose end is only reached if nothing else follows.
+    ``from_json`` ignores whatever follows the first value. The text is therefore parsed as the
+    first of two array elements, and the second is only found there if nothing else comes between.
+    The frame's names are drawn at random, so no text can imitate them.
     """
+    values, end, misfit = (f"_{uuid.uuid4().hex}" for _ in range(3))
     framed = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}')),
-        f"values ARRAY<STRUCT<{fields}>>, closed BOOLEAN, misfit STRING",
-        _STRICT_JSON,
+        F.concat(F.lit(f'{{"{values}":['), text, F.lit(f',{{"{end}":true}}]}}')),
+        f"{values} ARRAY<STRUCT<{fields}, {end}: BOOLEAN>>, {misfit} STRING",
+        _STRICT_JSON | {"columnNameOfCorruptRecord": misfit, "maxNestingDepth": str(max_depth)},
     )
 
     def only_value(frame: Column) -> Column:
-        sound = frame["closed"] & frame["misfit"].isNull() & (F.size(frame["values"]) == 1)
-        return F.when(sound, F.get(frame["values"], 0))
+        sound = frame[misfit].isNull() & F.get(frame[values], 1)[end]
+        return F.when(sound, F.get(frame[values], 0).dropFields(end))
 
-    # A lambda names the parsed frame, so that its four uses share one parse.
+    # A lambda names the parsed frame, so that its three uses share one parse.
     return F.get(F.transform(F.array(framed), only_value), 0)
 
 
-def is_json_object(text: Column) -> Column:
+def parse_payload(text: Column, fields: str) -> Column:
+    """As ``parse_object``, with a second try for the valid texts that it gives up on.
+
+    The last value of a repeated key counts, and members that are not read may be of any depth.
+    Add the column with ``with_json_columns``.
+    """
+    without_repeats = F.to_json(F.try_parse_json(text))
+    read = parse_object(text, fields.replace("VARIANT", "STRING"), _UNLIMITED).cast("string")
+    # The members that are read can't be deeper than they have opening brackets.
+    if_shallow = F.when(F.regexp_count(read, F.lit(r"[\[{]")) <= MAX_DEPTH, text)
+    second_try = F.when(is_json_object(text), F.coalesce(without_repeats, if_shallow))
+    return F.coalesce(parse_object(text, fields), parse_object(second_try, fields, _UNLIMITED))
+
+
+def with_json_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add columns that use ``parse_payload``, whichever session the rows belong to.
+
+    Whether a whole text may repeat a key is read from the session when a column is resolved.
+    """
+    with setting(rows.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
+        return rows.withColumns(dict(columns))
+
+
+def is_json_object(text: Column, max_depth: int = _UNLIMITED) -> Column:
     """Whether the text is one well-formed JSON object, whatever its members."""
-    return parse_object(text, "any_member: STRING").isNotNull()
+    return parse_object(text, f"_{uuid.uuid4().hex}: STRING", max_depth).isNotNull()
 
 
 def is_present(value: Column) -> Column:
@@ -62,7 +100,8 @@ def as_integer(value: Column, kind: str, path: str = "$") -> Column:
     Numbers are truncated toward zero, booleans give 1 or 0, and text must be optionally signed
     digits once trimmed.
     """
-    return F.try_variant_get(value, path, "bigint").try_cast(kind)
+    converts = F.to_json(value if path == "$" else member(value, path)).rlike(_INTEGER_TOKEN)
+    return F.when(converts, F.try_variant_get(value, path, "bigint").try_cast(kind))
 
 
 def as_double(value: Column) -> Column:
@@ -81,6 +120,11 @@ def is_filled(value: Column) -> Column:
     return ~_token(value).isin("null", '""', *_notations(0))
 
 
+def is_truthy(value: Column) -> Column:
+    """As ``is_filled``, and also false for false and for an empty array or object."""
+    return ~_token(value).isin("null", '""', "false", "[]", "{}", *_notations(0))
+
+
 def _token(value: Column) -> Column:
     """The value as JSON text, which is several times cheaper to get than any cast of it."""
     return F.coalesce(F.to_json(value), F.lit("null"))

@@ -1,8 +1,9 @@
 """Removing the health data of users who withdrew consent.
 
 The cleaned tables go to a new folder, which then takes the old one's place. That leaves no
-superseded file with a withdrawn user in it, and a failed run damages nothing. Derived tables, such
-as the daily view and the quarantine, are not carried over; the next run makes them again.
+superseded file with a withdrawn user in it, and a failed run damages nothing. Each table keeps its
+form, plain or maintained. Stream checkpoints and published editions name users too and are left
+behind, so a stream reads its cleaned input once more and tables are published again.
 """
 
 from __future__ import annotations
@@ -16,14 +17,44 @@ from pyspark.sql import functions as F
 
 from vitalframe.catalog import query
 from vitalframe.defaults import RUN_DATE
+from vitalframe.jobs import compaction, legacy
+from vitalframe.jobs.nightly import ACCEPTED_RESPONSES
+from vitalframe.jobs.quarantine import QUARANTINE
 from vitalframe.operators.merge import stack
 from vitalframe.operators.skew import salted_join
+from vitalframe.operators.validation import CHECKED_RESPONSES
 from vitalframe.plans.requests import has_withdrawn
 from vitalframe.schemas import SOURCE_TABLES, USERS, TableSpec
 from vitalframe.session import map_concurrently, small_table
-from vitalframe.sources.parquet import plain_path, write_and_read
+from vitalframe.sources.parquet import plain_path, write_and_read, write_parquet
 from vitalframe.sources.scratch import scratch_folder
-from vitalframe.sources.tables import read_as_stored, read_table
+from vitalframe.sources.store import StoredTable, stored_tables
+from vitalframe.sources.tables import read_as_stored, read_table, table_exists
+from vitalframe.streaming import collectors, scale, tracker
+from vitalframe.views.daily_health import DAILY_HEALTH
+
+# Every table that a job or stream keeps about users. The stream's journal is named without its
+# batch numbers, which mean nothing once the checkpoint is gone.
+PERSONAL_TABLES = (
+    *SOURCE_TABLES,
+    DAILY_HEALTH,
+    QUARANTINE,
+    CHECKED_RESPONSES,
+    ACCEPTED_RESPONSES,
+    compaction.RESPONSE_FETCHES,
+    compaction.RESPONSE_RUNS,
+    legacy.CONFORMED_SLEEP,
+    legacy.REJECTED_USERS,
+    collectors.SIGNS_OF_LIFE,
+    collectors.SILENCES,
+    scale.RECENT_WEIGHTS,
+    scale.SCALE_READINGS,
+    scale.SCALE_SESSIONS,
+    tracker.WEEKLY_STEPS,
+    tracker.HEART_BASELINES,
+    tracker.HEART_WATCH,
+    tracker.HEART_ALERTS,
+)
 
 # Up to this size the withdrawn ids are broadcast, and the tables are cleaned without a shuffle.
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -55,9 +86,16 @@ def erase_users(
     as_of: date,
     tables: Sequence[TableSpec] = SOURCE_TABLES,
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    users_dir: str | None = None,
 ) -> list[ErasureReport]:
-    """Write the tables to ``target_dir`` without the users withdrawn by ``as_of``, and verify."""
-    withdrawn = read_table(spark, data_dir, USERS).where(has_withdrawn(as_of)).select("user_id")
+    """Write the tables to ``target_dir`` without the users withdrawn by ``as_of``, and verify.
+
+    The list of users is that of ``users_dir``, by default the data folder.
+    """
+    if not tables:
+        return []
+    users = read_table(spark, users_dir or data_dir, USERS)
+    withdrawn = users.where(has_withdrawn(as_of)).select("user_id")
     size = withdrawn.select(F.sum(F.octet_length("user_id") + _BYTES_PER_ENTRY)).first()[0] or 0
 
     def clean(spec: TableSpec) -> tuple[DataFrame, DataFrame]:
@@ -66,7 +104,14 @@ def erase_users(
             kept = original.join(F.broadcast(withdrawn), "user_id", "left_anti")
         else:
             kept = salted_join(original, withdrawn, ["user_id"], original.columns, "left_anti")
-        return original, write_and_read(kept.select(original.columns), plain_path(target_dir, spec))
+        kept = kept.select(original.columns)
+        if not StoredTable(spark, data_dir, spec).exists():
+            return original, write_and_read(kept, plain_path(target_dir, spec))
+        table = StoredTable(spark, target_dir, spec)
+        if table.exists():
+            raise FileExistsError(f"{table.path} exists, and its old files would stay")
+        table.overwrite(kept)
+        return original, table.read()
 
     names = [spec.name for spec in tables]
     originals, cleaned = zip(*map_concurrently(spark, clean, tables), strict=True)
@@ -78,6 +123,21 @@ def erase_users(
     return [_verified(name, before[name], after[name]) for name in names]
 
 
+def erase_folder(
+    spark: SparkSession, data_dir: str, target_dir: str, as_of: date, users_dir: str | None = None
+) -> list[ErasureReport]:
+    """Clean all tables of a data folder or store. One that isn't known fails the run at once."""
+    known = {spec.name for spec in (*PERSONAL_TABLES, collectors.ERROR_RATES)}
+    if unknown := {table.spec.name for table in stored_tables(spark, data_dir)} - known:
+        raise ErasureError(f"don't know how to clean {', '.join(sorted(unknown))}")
+    present = [spec for spec in PERSONAL_TABLES if table_exists(spark, data_dir, spec)]
+    reports = erase_users(spark, data_dir, target_dir, as_of, present, users_dir=users_dir)
+    # The user list holds no health data, and it is what keeps withdrawn users out of later runs.
+    if table_exists(spark, data_dir, USERS):
+        write_parquet(read_table(spark, data_dir, USERS), plain_path(target_dir, USERS))
+    return reports
+
+
 def _count(tables: Mapping[str, DataFrame], withdrawn: DataFrame) -> dict[str, Row]:
     """Per table: its ``rows``, and the ``withdrawn_rows`` and ``withdrawn_users`` among them."""
     per_user = (

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from datetime import UTC, date, datetime, time
 
@@ -11,14 +12,20 @@ from pyspark.sql import functions as F
 
 from vitalframe.catalog import query
 from vitalframe.defaults import RUN_DATE
+from vitalframe.operators.merge import without_keys
 from vitalframe.plans.requests import plan_run
 from vitalframe.schemas import FEEDS, REQUEST, RESPONSES, USERS, Feed
-from vitalframe.sources.parquet import conform, plain_path, write_parquet
-from vitalframe.sources.scratch import scratch_folder
+from vitalframe.sources.files import Folder
+from vitalframe.sources.parquet import conform, empty_table, plain_path, write_parquet
+from vitalframe.sources.scratch import scratch_folder, staged
 from vitalframe.sources.tables import read_table
 from vitalframe.sources.transport import RecordedTransport, Transport
 
+MAX_CONCURRENT = 8
+REQUESTS_PER_SLICE = 5_000
+
 _BODIES_IN_MEMORY = 500
+_SENT = ["user_id", "response_id"]
 _ANSWERED = ", ".join(f"{n} {RESPONSES.types[n]}" for n in (*REQUEST, "http_status", "body"))
 
 
@@ -27,17 +34,51 @@ def land_responses(
     transport: Transport,
     data_dir: str,
     fetched_at: datetime,
-    max_concurrent: int,
+    max_concurrent: int = MAX_CONCURRENT,
+    requests_per_slice: int = REQUESTS_PER_SLICE,
 ) -> DataFrame:
     """Send the requests, add the responses to a folder's log, and return them as landed.
 
+    The run is cut by user into slices of about ``requests_per_slice``, so a pull lands in one file
+    and a token is never refreshed twice at once. ``max_concurrent`` slices run at a time, each
+    sending one request after the other, and land before the next ones start. A lost task repeats
+    one slice, and a restart with the same ``fetched_at`` sends only what has not landed.
+
     Requests have side effects, so the unsent plan is never handed out: what is returned reads
-    files and can be used any number of times. ``max_concurrent`` tasks send one request at a time
-    each and write the answers straight out. All requests of a user are in one task, so a pull
-    lands in one file and a token is never refreshed twice at once.
+    files and can be used any number of times.
     """
     if fetched_at.tzinfo is None:
         raise ValueError("fetched_at needs a time zone")
+    spark, log_path = requests.sparkSession, plain_path(data_dir, RESPONSES)
+    stamp = F.lit(fetched_at)
+    response_id = F.xxhash64(*REQUEST, stamp)
+
+    def landed() -> DataFrame:
+        if not Folder(spark, log_path).has("."):
+            return empty_table(spark, RESPONSES)
+        responses = spark.read.schema(RESPONSES.ddl).parquet(log_path)
+        return responses.where(F.col("fetched_at") == stamp)
+
+    def land(prepared: DataFrame) -> None:
+        answered = _answered(prepared.repartition(max_concurrent, "user_id"), transport)
+        responses = answered.withColumns({"fetched_at": stamp, "response_id": response_id})
+        write_parquet(conform(responses, RESPONSES), log_path, append=True)
+
+    unsent = without_keys(requests.withColumn("response_id", response_id), landed(), _SENT)
+    waves = math.ceil(unsent.count() / (max_concurrent * requests_per_slice))
+    prepared = transport.prepare(unsent.drop("response_id"))
+    if waves == 1:
+        land(prepared)
+    elif waves:
+        # Sorted by wave, each wave reads only its own part of the staged requests.
+        numbered = prepared.withColumn("wave", F.pmod(F.xxhash64("user_id"), F.lit(waves)))
+        with staged(numbered.orderBy("wave", "user_id")) as waiting:
+            for wave in range(waves):
+                land(waiting.where(F.col("wave") == wave).drop("wave"))
+    return landed()
+
+
+def _answered(requests: DataFrame, transport: Transport) -> DataFrame:
     send = transport.send
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,36 +92,34 @@ def land_responses(
                     .append_column("body", pa.array(bodies, pa.string()))
                 )
 
-    responses = (
-        transport.prepare(requests)
-        .repartition(max_concurrent, "user_id")
-        .mapInArrow(answer, _ANSWERED)
-        .withColumn("fetched_at", F.lit(fetched_at))
-        .withColumn("response_id", F.xxhash64(*REQUEST, "fetched_at"))
-    )
-    write_parquet(conform(responses, RESPONSES), plain_path(data_dir, RESPONSES), append=True)
-    landed = read_table(requests.sparkSession, data_dir, RESPONSES)
-    return landed.where(F.col("fetched_at") == F.lit(fetched_at))
+    return requests.mapInArrow(answer, _ANSWERED)
 
 
 def rehearse_run(
-    spark: SparkSession, data_dir: str, as_of: date, feeds: Sequence[Feed] = FEEDS
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date,
+    feeds: Sequence[Feed] = FEEDS,
+    max_concurrent: int = MAX_CONCURRENT,
 ) -> DataFrame:
     """Plan and land a run in a scratch folder, with the stored responses as the recording."""
     landed = land_responses(
         plan_run(read_table(spark, data_dir, USERS), as_of, feeds=feeds),
         RecordedTransport(read_table(spark, data_dir, RESPONSES)),
         scratch_folder(spark, "landed"),
-        fetched_at=datetime.combine(as_of, time(), UTC),
-        max_concurrent=spark.sparkContext.defaultParallelism,
+        datetime.combine(as_of, time(), UTC),
+        max_concurrent,
     )
     return landed.select(*REQUEST, "http_status", "body")
 
 
 @query
-def fetch_and_land(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
+def fetch_and_land(
+    spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, max_concurrent: int = MAX_CONCURRENT
+) -> DataFrame:
     """Send a run's requests through the recorded transport and land the raw responses.
 
-    Returns one row per request as it was landed, failed and malformed answers included.
+    At most ``max_concurrent`` requests are in flight, however large the cluster. Returns one row
+    per request as it was landed, failed and malformed answers included.
     """
-    return rehearse_run(spark, data_dir, as_of)
+    return rehearse_run(spark, data_dir, as_of, max_concurrent=max_concurrent)

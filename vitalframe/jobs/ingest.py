@@ -1,13 +1,15 @@
 """The ingest job: validate landed responses, flatten them and upsert them into the stored tables.
 
-``ingest`` and ``nightly_run`` change a store. The queries below run the same jobs in a scratch
-store, and leave the data folder as it is.
+``ingest`` and ``ingest_and_rebuild_view`` change a store. The queries below run the same jobs in a
+scratch store, and leave the data folder as it is.
 """
 
 from __future__ import annotations
 
+import json
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,19 +18,23 @@ from pyspark.sql import functions as F
 from vitalframe.catalog import query
 from vitalframe.defaults import HOME_ZONE
 from vitalframe.jobs.quarantine import quarantine
-from vitalframe.jobs.upserts import upsert_batches
+from vitalframe.jobs.upserts import apply_all_batches
 from vitalframe.operators.daily import day_of
 from vitalframe.operators.merge import stack
 from vitalframe.operators.validation import (
-    accepted_batches,
-    check_responses,
+    accepted_copies,
+    batches_of,
+    check_every_copy,
     count_pulls,
+    numbered_copies,
+    once_each,
     only_feeds,
+    unsound_responses,
 )
 from vitalframe.schemas import FEEDS, HEART, RESPONSES, SLEEP, STEPS, WEIGHT, Feed
-from vitalframe.session import map_concurrently, small_table
-from vitalframe.sources.scratch import cached, scratch_folder, staged
-from vitalframe.sources.tables import open_table, read_feeds, read_table, working_copy
+from vitalframe.session import small_table
+from vitalframe.sources.scratch import scratch_folder, staged
+from vitalframe.sources.tables import read_feeds, read_table, working_copy
 from vitalframe.views.daily_health import DAILY_HEALTH, publish_daily_view
 
 log = logging.getLogger(__name__)
@@ -53,7 +59,48 @@ class FeedReport:
 
 
 class RejectedPullsError(RuntimeError):
-    """A strict run met rejected pulls and wrote nothing."""
+    """A strict run met rejected pulls and wrote nothing.
+
+    ``failures`` counts the unsound responses per feed, reason and status, with an example of each.
+    """
+
+    def __init__(self, failures: list[dict]) -> None:
+        super().__init__("\n".join(["pulls were rejected:", *map(json.dumps, failures)]))
+        self.failures = failures
+
+
+@contextmanager
+def screened(
+    responses: DataFrame, store_dir: str, feeds: Sequence[Feed], strict: bool
+) -> Iterator[tuple[DataFrame, list[FeedReport]]]:
+    """Parse the responses once and give the accepted ones, with a report per feed.
+
+    Unsound responses go to the store's quarantine, or with ``strict`` fail before any write.
+    """
+    checked = check_every_copy(only_feeds(responses, feeds), feeds)
+    with staged(numbered_copies(checked, feeds)) as numbered:
+        reports = _count_fetched(numbered, feeds)
+        if any(report.rejected_pulls for report in reports):
+            unsound = once_each(unsound_responses(numbered))
+            if strict:
+                raise RejectedPullsError(_failures(unsound))
+            quarantine(unsound, store_dir)
+        yield accepted_copies(numbered), reports
+
+
+def upsert_accepted(
+    spark: SparkSession,
+    store_dir: str,
+    batches: Mapping[Feed, DataFrame],
+    reports: Sequence[FeedReport],
+    start_from: str | None,
+) -> list[FeedReport]:
+    """Apply each feed's batches, and complete its report with the size of the table."""
+    tables = apply_all_batches(spark, store_dir, batches, start_from)
+    reports = [replace(r, table_rows=t.row_count()) for r, t in zip(reports, tables, strict=True)]
+    for report in reports:
+        log.info("%s", report)
+    return reports
 
 
 def ingest(
@@ -70,26 +117,12 @@ def ingest(
     run that was stopped is simply started again. A table that the store lacks begins as the one in
     the folder ``start_from``, or empty.
     """
-    spark = responses.sparkSession
-    with staged(check_responses(only_feeds(responses, feeds), feeds)) as checked:
-        fetched = _count_fetched(checked, feeds)
-        rejected = {r.feed: r.rejected_pulls for r in fetched.values() if r.rejected_pulls}
-        if rejected and strict:
-            raise RejectedPullsError(f"rejected pulls per feed: {rejected}")
-        if rejected:
-            quarantine(checked, store_dir)
-
-        def upsert(feed: Feed) -> FeedReport:
-            table = open_table(spark, store_dir, feed.stored, start_from)
-            with cached(accepted_batches(checked, feed)) as batches:
-                report = replace(fetched[feed], **asdict(upsert_batches(table, batches)))
-            log.info("%s", report)
-            return report
-
-        return map_concurrently(spark, upsert, feeds)
-
-
-def nightly_run(
+    with screened(responses, store_dir, feeds, strict) as (accepted, reports):
+        batches = {feed: batches_of(accepted, feed) for feed in feeds}
+        return upsert_accepted(responses.sparkSession, store_dir, batches, reports, start_from)
+
+
+def ingest_and_rebuild_view(
     responses: DataFrame,
     store_dir: str,
     zone: str = HOME_ZONE,
@@ -117,14 +150,27 @@ def describe_tables(tables: Mapping[Feed, DataFrame]) -> DataFrame:
     )
 
 
-def _count_fetched(checked: DataFrame, feeds: Sequence[Feed]) -> dict[Feed, FeedReport]:
-    counted = {row.feed: row.asDict() for row in count_pulls(checked).collect()}
-    reports = {}
-    for feed in feeds:
-        counts = counted.get(feed.name, {"feed": feed.name})
-        groups = counts.pop("groups", 0)
-        reports[feed] = FeedReport(**counts, groups_fetched=groups if feed is WEIGHT else None)
-    return reports
+def headline_rows(tables: Mapping[Feed, DataFrame]) -> DataFrame:
+    """The rows of the four tables in one, each with its feed's headline ``value``."""
+    rows = stack(
+        table.withColumns({"feed": F.lit(feed.name), "value": F.col(feed.headline).cast("double")})
+        for feed, table in tables.items()
+    )
+    return rows.select("feed", "user_id", "date", "measured_at", "value", "ingested_at")
+
+
+def _count_fetched(numbered: DataFrame, feeds: Sequence[Feed]) -> list[FeedReport]:
+    counted = {row.feed: FeedReport(**row.asDict()) for row in count_pulls(numbered).collect()}
+    reports = [counted.get(feed.name, FeedReport(feed.name, groups_fetched=0)) for feed in feeds]
+    return [r if r.feed == WEIGHT.name else replace(r, groups_fetched=None) for r in reports]
+
+
+def _failures(unsound: DataFrame) -> list[dict]:
+    cause = ["feed", "reason", "http_status"]
+    counted = unsound.groupBy(*cause).agg(
+        F.count("*").alias("responses"), F.min("response_id").alias("example_response_id")
+    )
+    return [row.asDict() for row in counted.orderBy(*cause).collect()]
 
 
 def _ingest_into_copy(spark: SparkSession, data_dir: str, feed: Feed, strict: bool) -> DataFrame:
@@ -175,7 +221,8 @@ def ingest_all_to_daily_health(
 ) -> DataFrame:
     """The whole nightly run: ingest all feeds, then publish the daily view."""
     store_dir = scratch_folder(spark, "store")
-    nightly_run(read_table(spark, data_dir, RESPONSES), store_dir, zone, start_from=data_dir)
+    responses = read_table(spark, data_dir, RESPONSES)
+    ingest_and_rebuild_view(responses, store_dir, zone, start_from=data_dir)
     return read_table(spark, store_dir, DAILY_HEALTH)
 
 

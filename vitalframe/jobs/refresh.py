@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
-from datetime import date
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitalframe.catalog import query
 from vitalframe.defaults import HOME_ZONE
-from vitalframe.jobs.upserts import apply_batches
+from vitalframe.jobs.upserts import apply_all_batches
 from vitalframe.operators.daily import day_of
 from vitalframe.operators.merge import stack
 from vitalframe.schemas import FEEDS, USER_DAY, Feed
 from vitalframe.session import map_concurrently
 from vitalframe.sources.scratch import cached, scratch_folder
 from vitalframe.sources.store import StoredTable
-from vitalframe.sources.tables import open_table, read_batches, read_feeds
+from vitalframe.sources.tables import read_batches, read_feeds
 from vitalframe.views.daily_health import DAILY_HEALTH, daily_view, publish_daily_view
 
 
@@ -30,20 +30,22 @@ def touched_days(batches: Mapping[Feed, DataFrame], zone: str = HOME_ZONE) -> Da
 def refresh_days(spark: SparkSession, store_dir: str, days: DataFrame, zone: str) -> None:
     """Recompute distinct user-days of a store's view from its tables. Safe to repeat.
 
-    Only the months of those days are read and rewritten.
+    Only the files of those users and months are read and rewritten.
     """
-    view = StoredTable(spark, store_dir, DAILY_HEALTH)
+
+    def rows_of(feed: Feed) -> DataFrame:
+        table = StoredTable(spark, store_dir, feed.stored)
+        # Weigh-ins are stored by UTC month, and a local day reaches into both neighbours.
+        period = None if feed.is_daily else (F.date_sub("date", 1), F.date_add("date", 1))
+        rows = table.read(table.files_for(days, period))
+        return rows.withColumn("date", day_of(feed, zone)).join(days, USER_DAY, "semi")
+
+    def refreshed(view: DataFrame) -> DataFrame:
+        inputs = dict(zip(FEEDS, map_concurrently(spark, rows_of, FEEDS), strict=True))
+        return view.join(days, USER_DAY, "anti").unionByName(daily_view(inputs, zone))
+
     with cached(days):
-        months = list(view.count_by_month(days))
-        if not months:
-            return
-        inputs = {}
-        for feed in FEEDS:
-            table = StoredTable(spark, store_dir, feed.stored)
-            rows = table.read(months if feed.is_daily else _with_neighbours(months))
-            inputs[feed] = rows.withColumn("date", day_of(feed, zone)).join(days, USER_DAY, "semi")
-        untouched = view.read(months).join(days, USER_DAY, "anti")
-        view.overwrite(untouched.unionByName(daily_view(inputs, zone)), months)
+        StoredTable(spark, store_dir, DAILY_HEALTH).rewrite(days, refreshed)
 
 
 def update_view(
@@ -64,24 +66,10 @@ def upsert_and_refresh(
     start_from: str | None = None,
 ) -> None:
     """Upsert all four feeds' batches, then refresh the view. After a stop, simply run it again."""
-
-    def upsert(feed: Feed) -> None:
-        apply_batches(open_table(spark, store_dir, feed.stored, start_from), batches[feed])
-
-    map_concurrently(spark, upsert, FEEDS)
+    apply_all_batches(spark, store_dir, batches, start_from)
     update_view(spark, store_dir, batches, zone)
 
 
-def _with_neighbours(months: Collection[str]) -> list[str]:
-    """Weigh-ins are stored by UTC month, and a local month reaches into both neighbours."""
-    widened = set(months)
-    for first_day in map(date.fromisoformat, months):
-        for ordinal in (first_day.toordinal() - 1, first_day.toordinal() + 31):
-            if date.min.toordinal() <= ordinal <= date.max.toordinal():
-                widened.add(date.fromordinal(ordinal).replace(day=1).isoformat())
-    return sorted(widened)
-
-
 @query
 def daily_health_refresh(spark: SparkSession, data_dir: str, zone: str = HOME_ZONE) -> DataFrame:
     """Store the daily view, upsert the waiting batches, and recompute only the days they touch."""

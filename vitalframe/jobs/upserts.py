@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import logging
+from collections.abc import Mapping
 from contextlib import suppress
 from dataclasses import dataclass
 from datetime import date
@@ -12,10 +14,11 @@ from pyspark.sql import functions as F
 
 from vitalframe.catalog import query
 from vitalframe.functions.dates import utc_date, utc_midnight, week_start
-from vitalframe.operators.merge import merge_batches, newest_rows, stack
+from vitalframe.operators.merge import merge_batches, newest_rows, stack, with_keys
 from vitalframe.schemas import HEART, SLEEP, STEPS, USER_DAY, WEIGHT, Feed
+from vitalframe.session import map_concurrently
 from vitalframe.sources.store import Run, StoredTable
-from vitalframe.sources.tables import read_table, working_copy
+from vitalframe.sources.tables import open_table, read_table, working_copy
 
 log = logging.getLogger(__name__)
 
@@ -32,50 +35,75 @@ class RunStopped(RuntimeError):
     """A run was stopped on purpose before its write was committed."""
 
 
-def apply_batches(table: StoredTable, batches: DataFrame, run: Run | None = None) -> int:
-    """Merge batches into a table, rewriting only the months they touch, and return their size."""
-    batch_rows = table.count_by_month(batches)
-    if batch_rows or not table.exists():
-        months = list(batch_rows)
-        table.overwrite(merge_batches(table.read(months), batches, table.spec.key), months, run)
-    return sum(batch_rows.values())
+def apply_batches(table: StoredTable, batches: DataFrame, run: Run | None = None) -> None:
+    """Merge batches into a table, rewriting only the files that their keys belong in."""
+    table.rewrite(batches, lambda stored: merge_batches(stored, batches, table.spec.key), run)
+
+
+def apply_all_batches(
+    spark: SparkSession,
+    store_dir: str,
+    batches: Mapping[Feed, DataFrame],
+    start_from: str | None = None,
+    run: Run | None = None,
+) -> list[StoredTable]:
+    """Apply each feed's batches to its table, side by side, and return the tables."""
+
+    def apply(feed: Feed) -> StoredTable:
+        table = open_table(spark, store_dir, feed.stored, start_from)
+        apply_batches(table, batches[feed], run)
+        return table
+
+    return map_concurrently(spark, apply, batches)
 
 
 def upsert_batches(table: StoredTable, batches: DataFrame) -> UpsertReport:
     """Apply batches and report the result. Empty or repeated batches leave the rows as they are."""
-    report = UpsertReport(apply_batches(table, batches), table.read().count())
+    apply_batches(table, batches)
+    report = UpsertReport(batches.count(), table.row_count())
     log.info("%s: %s", table.spec.name, report)
     return report
 
 
-def backlog_weeks(batches: DataFrame) -> list[date]:
-    """The Mondays of the UTC weeks in which the batches were fetched, oldest first."""
-    weeks = batches.select(week_start(utc_date("fetched_at")).alias("week")).distinct()
-    return sorted(row.week for row in weeks.collect())
+def backlog_weeks(batches: DataFrame) -> dict[str, str]:
+    """The Monday of each UTC week with batches, oldest first, and their row count and checksum."""
+    # A hash skips nulls, so it is also told which columns they are in.
+    content = F.xxhash64(*batches.columns, *map(F.isnull, batches.columns))
+    weeks = batches.groupBy(week_start(utc_date("fetched_at"))).agg(
+        F.concat_ws(":", F.count("*"), F.sum(content.cast("decimal(38,0)")))
+    )
+    return {week.isoformat(): digest for week, digest in sorted(weeks.collect())}
 
 
 def work_off_backlog(table: StoredTable, batches: DataFrame, name: str = "backlog") -> list[date]:
     """Apply a backlog in one run per week, oldest first, and return the weeks applied.
 
-    A run is recorded in the same commit as its rows, so a restart under the same ``name`` skips
-    exactly the weeks that are in the table. Give another backlog another name.
+    What a run consumed is recorded in the same commit as its rows. A restart under the same
+    ``name`` skips a week only if its batches are exactly those. Where batches have landed late, the
+    week is run again, and its keys keep the rows that later weeks of the backlog have for them.
     """
-    applied = []
-    for week in backlog_weeks(batches):
-        run = Run(name, week.toordinal())
-        if table.has_finished(run):
+    last = table.last_run(name) or Run(name, 0, "{}")
+    consumed, applied = json.loads(last.note), []
+    for week, digest in backlog_weeks(batches).items():
+        if consumed.get(week) == digest:
             log.info("%s: week of %s is already applied", table.spec.name, week)
             continue
-        rows = apply_batches(table, batches.where(_fetched_in(week)), run)
-        log.info("%s: week of %s, %d rows upserted", table.spec.name, week, rows)
-        applied.append(week)
+        monday = date.fromisoformat(week)
+        rows = batches.where(_fetched_in(monday, monday))
+        if (newest := max(consumed, default=week)) > week:
+            since = batches.where(_fetched_in(monday, date.fromisoformat(newest)))
+            rows = with_keys(since, rows, table.spec.key)
+        consumed[week] = digest
+        applied.append(monday)
+        apply_batches(table, rows, Run(name, last.number + len(applied), json.dumps(consumed)))
+        log.info("%s: week of %s is applied", table.spec.name, week)
     return applied
 
 
-def _fetched_in(week: date) -> Column:
+def _fetched_in(first_week: date, last_week: date) -> Column:
     """A range test on the bare column, which reaches the Parquet scan."""
-    monday, fetched_at = F.lit(week), F.col("fetched_at")
-    return (fetched_at >= utc_midnight(monday)) & (fetched_at < utc_midnight(F.date_add(monday, 7)))
+    start, end = utc_midnight(F.lit(first_week)), utc_midnight(F.date_add(F.lit(last_week), 7))
+    return (F.col("fetched_at") >= start) & (F.col("fetched_at") < end)
 
 
 def preview_step_changes(stored: DataFrame, batches: DataFrame) -> DataFrame:
@@ -105,7 +133,7 @@ def preview_step_changes(stored: DataFrame, batches: DataFrame) -> DataFrame:
 
 
 def _upsert_into_copy(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    table = StoredTable(spark, working_copy(spark, data_dir, feed.stored), feed.stored)
+    table = open_table(spark, working_copy(spark, data_dir, feed.stored), feed.stored)
     upsert_batches(table, read_table(spark, data_dir, feed.incoming))
     return table.read()
 
@@ -130,16 +158,19 @@ def resume_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     batches = read_table(spark, data_dir, HEART.incoming)
     store_dir = working_copy(spark, data_dir, HEART.stored)
-    weeks = backlog_weeks(batches)
+    weeks = len(backlog_weeks(batches))
 
     def stop_last_run(run: Run) -> None:
-        if run.number == weeks[-1].toordinal():
-            raise RunStopped(f"stopped the run for the week of {weeks[-1]}")
+        if run.number == weeks:
+            raise RunStopped("stopped the run for the last week")
 
     with suppress(RunStopped):
-        doomed = StoredTable(spark, store_dir, HEART.stored, before_commit=stop_last_run)
+        copy = read_table(spark, store_dir, HEART.stored)
+        doomed = StoredTable(
+            spark, store_dir, HEART.stored, initial=copy, before_commit=stop_last_run
+        )
         work_off_backlog(doomed, batches)
-    restarted = StoredTable(spark, store_dir, HEART.stored)
+    restarted = open_table(spark, store_dir, HEART.stored)
     work_off_backlog(restarted, batches)
     return restarted.read()
 

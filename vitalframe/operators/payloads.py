@@ -46,7 +46,7 @@ class Payload(ABC):
 
     def parse(self) -> Column:
         """The body in the declared shape; null if it has another one or is not a JSON object."""
-        return js.parse_object(F.col("body"), self.fields)
+        return js.parse_payload(F.col("body"), self.fields)
 
     def envelope_ok(self, payload: Column) -> Column:
         """Whether the body itself reports success, for services that fail with HTTP 200."""
@@ -145,11 +145,11 @@ class WeightPayload(Payload):
     """Groups of measures taken at one instant, inside a status envelope."""
 
     feed = WEIGHT
-    fields = """
+    _MEASURES = "measures: ARRAY<STRUCT<type: VARIANT, value: VARIANT, unit: VARIANT>>"
+    fields = f"""
         status: VARIANT,
         body: STRUCT<measuregrps: ARRAY<STRUCT<
-            grpid: VARIANT, attrib: VARIANT, category: VARIANT, date: VARIANT,
-            measures: ARRAY<STRUCT<type: VARIANT, value: VARIANT, unit: VARIANT>>
+            grpid: VARIANT, attrib: VARIANT, category: VARIANT, date: VARIANT, {_MEASURES}
         >>>
     """
     _ENVELOPE_FIELDS = "status: VARIANT, body: STRUCT<any_member: STRING>"
@@ -157,6 +157,18 @@ class WeightPayload(Payload):
     def status_ok(self) -> Column:
         return F.coalesce(~F.col("http_status").between(400, 599), F.lit(False))
 
+    def parse(self) -> Column:
+        """Undated groups are not examined, so a misfit is read again without their measures."""
+        any_measures = self.fields.replace(self._MEASURES, "measures: VARIANT")
+        loose = js.parse_payload(F.col("body"), any_measures)
+
+        def dated_only(payload: Column) -> Column:
+            groups = F.transform(self.groups(payload), lambda g: F.when(self.is_dated(g), g))
+            return F.to_json(payload.withField("body.measuregrps", groups))
+
+        again = js.parse_object(F.transform(F.array(loose), dated_only)[0], self.fields)
+        return F.coalesce(super().parse(), again)
+
     def envelope_ok(self, payload: Column) -> Column:
         def reports_success(envelope: Column) -> Column:
             return js.is_number(envelope["status"], ENVELOPE_OK) & envelope["body"].isNotNull()
@@ -170,8 +182,11 @@ class WeightPayload(Payload):
     def groups(self, payload: Column) -> Column:
         return payload["body"]["measuregrps"]
 
+    def is_dated(self, group: Column) -> Column:
+        return js.is_truthy(group["date"])
+
     def dated_groups(self, payload: Column) -> Column:
-        return F.filter(self.groups(payload), lambda group: js.is_filled(group["date"]))
+        return F.filter(self.groups(payload), self.is_dated)
 
     def body_weights(self, group: Column) -> Column:
         """The group's measures that are a body weight and have a value."""
@@ -215,7 +230,7 @@ class WeightPayload(Payload):
     def outcomes(self, payload: Column) -> Column:
         return F.transform(
             self.groups(payload),
-            lambda group: F.when(~js.is_filled(group["date"]), "undated")
+            lambda group: F.when(~self.is_dated(group), "undated")
             .when(F.size(self.body_weights(group)) > 0, "kept")
             .otherwise("no_value"),
         )

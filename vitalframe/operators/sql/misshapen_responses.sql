@@ -1,9 +1,12 @@
--- The responses with a series, groups or measures that are no array of objects and nulls.
+-- The responses with a series, groups or dated measures that are no array of objects and nulls.
 WITH arrays AS (
     SELECT response_id,
            unnest(CASE feed
                WHEN 'weight' THEN list_append(
-                   json_extract(doc, '$.body.measuregrps[*].measures'), doc -> '$.body.measuregrps')
+                   [grp -> 'measures' FOR grp IN json_extract(doc, '$.body.measuregrps[*]')
+                    IF (grp -> 'date')::VARCHAR
+                       NOT IN ('null', '""', 'false', '[]', '{}', '0', '0.0', '-0.0')],
+                   doc -> '$.body.measuregrps')
                ELSE [doc -> ('activities-' || feed)]
            END) AS items
     FROM @parsed_responses

@@ -7,12 +7,17 @@ WITH measure_groups AS (
 ), measures AS (
     SELECT *, unnest(json_extract(grp, '$.measures[*]')) AS measure
     FROM measure_groups
-    WHERE (grp -> 'date')::VARCHAR NOT IN ('null', '""', '0', '0.0', '-0.0')
+    WHERE (grp -> 'date')::VARCHAR NOT IN ('null', '""', 'false', '[]', '{}', '0', '0.0', '-0.0')
 ), converted AS (
-    SELECT *, trunc(try_cast(grp ->> 'date' AS DOUBLE)) AS seconds,
-           try_cast(measure ->> 'value' AS DOUBLE) AS mantissa,
-           if(json_exists(measure, '$.unit'),
-              try_cast(trunc(try_cast(measure ->> 'unit' AS DOUBLE)) AS INTEGER), 0) AS exponent
+    -- Text must be a whole number, whereas numbers are truncated and booleans count as 1 or 0.
+    SELECT *,
+           CASE WHEN NOT regexp_matches((grp -> 'date')::VARCHAR, '^".*[.eE]')
+                THEN trunc(try_cast(grp -> 'date' AS DOUBLE)) END AS seconds,
+           try_cast(measure -> 'value' AS DOUBLE) AS mantissa,
+           CASE WHEN NOT json_exists(measure, '$.unit') THEN 0
+                WHEN NOT regexp_matches((measure -> 'unit')::VARCHAR, '^".*[.eE]')
+                THEN try_cast(trunc(try_cast(measure -> 'unit' AS DOUBLE)) AS INTEGER)
+           END AS exponent
     FROM measures
     WHERE (measure -> 'type')::VARCHAR IN ('1', '1.0') AND json_type(measure, '$.value') <> 'NULL'
 )

@@ -14,8 +14,8 @@ from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitalframe.functions.json_values import is_json_object
-from vitalframe.operators.merge import without_keys
+from vitalframe.functions.json_values import MAX_DEPTH, is_json_object, with_json_columns
+from vitalframe.operators.merge import stack, without_keys
 from vitalframe.operators.payloads import PAYLOADS, WEIGHT_PAYLOAD
 from vitalframe.operators.skew import use_all_cores
 from vitalframe.schemas import FEEDS, PULL, RESPONSES, WEIGHT, Feed
@@ -56,19 +56,19 @@ def with_verdicts(responses: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFr
     """Add each feed's parsed payload and rows, and the ``reason`` why a response is unsound.
 
     The reason is null for a sound response, or the first of ``feed`` (not one of ``feeds``),
-    ``http_status``, ``not_json``, ``envelope`` and ``content`` that applies.
+    ``http_status``, ``not_json``, ``too_deep``, ``envelope`` and ``content`` that applies.
     """
     payloads, rows, reason = {}, {}, F.lit("feed")
     for feed in feeds:
         payload, extracted, own_reason = _expressions(responses.sparkSession.sparkContext, feed)
         payloads[payload_column(feed)], rows[rows_column(feed)] = payload, extracted
         reason = F.when(F.col("feed") == feed.name, own_reason).otherwise(reason)
-    parsed = use_all_cores(responses).withColumns(payloads)
-    return parsed.withColumns(rows).withColumn("reason", reason)
+    parsed = with_json_columns(use_all_cores(responses), payloads)
+    return with_json_columns(parsed.withColumns(rows), {"reason": reason})
 
 
-def check_responses(responses: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-    """One row per response, with its ``reason``, its rows and its number of measure ``groups``.
+def check_every_copy(responses: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """Each landed row with its ``reason``, its rows and its number of measure ``groups``.
 
     All feeds are parsed in one scan, and ``body`` is kept only where there is a reason, so that
     sound bodies do not travel through later shuffles.
@@ -76,13 +76,42 @@ def check_responses(responses: DataFrame, feeds: Sequence[Feed] = FEEDS) -> Data
     groups = F.lit(None).cast("int")
     if WEIGHT in feeds:
         groups = F.array_size(WEIGHT_PAYLOAD.groups(F.col(payload_column(WEIGHT))))
-    return once_each(
+    return (
         with_verdicts(responses, feeds)
         .withColumns({"groups": groups, "body": F.when(F.isnotnull("reason"), F.col("body"))})
         .select(*RESPONSES.columns, "reason", "groups", *map(rows_column, feeds))
     )
 
 
+def check_responses(responses: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """As ``check_every_copy``, with one row per response."""
+    return once_each(check_every_copy(responses, feeds))
+
+
+def numbered_copies(checked: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """Add a unique ``copy`` number and the ``row_count``. The numbers hold only once written."""
+    row_count = F.coalesce(*(F.array_size(rows_column(feed)) for feed in feeds), F.lit(0))
+    return checked.withColumns({"copy": F.monotonically_increasing_id(), "row_count": row_count})
+
+
+def accepted_copies(numbered: DataFrame) -> DataFrame:
+    """The first copy of each response of the pulls in which every response is sound.
+
+    The few rows to leave out are found from the key columns, so the parsed rows meet one join and
+    no aggregation.
+    """
+    repeated = (
+        numbered.groupBy(*PULL, F.col("response_id").alias("repeated_id"))
+        .agg(F.min("copy").alias("first_copy"), F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
+    )
+    unwanted = stack([unsound_responses(numbered).select(PULL).distinct(), repeated]).select(
+        F.struct(*PULL).alias("pull"), "repeated_id", "first_copy"
+    )
+    applies = F.expr("first_copy IS NULL OR (repeated_id = response_id AND first_copy < copy)")
+    return numbered.join(unwanted, (F.struct(*PULL) == F.col("pull")) & applies, "anti")
+
+
 def unsound_responses(checked: DataFrame) -> DataFrame:
     """The responses that reject their pull, unchanged, each with its ``reason``."""
     return checked.where(F.col("reason").isNotNull()).select(*RESPONSES.columns, "reason")
@@ -98,24 +127,37 @@ def unnest_rows(checked: DataFrame, feed: Feed) -> DataFrame:
     return checked.select("user_id", F.inline(rows_column(feed)), "fetched_at", "response_id")
 
 
-def accepted_batches(checked: DataFrame, feed: Feed) -> DataFrame:
-    """The typed batches of the feed's accepted pulls."""
-    accepted = accepted_responses(only_feeds(checked, [feed]))
-    return unnest_rows(accepted, feed).drop("response_id")
+def batches_of(checked: DataFrame, feed: Feed) -> DataFrame:
+    """The typed batches that the feed's responses hold."""
+    return unnest_rows(only_feeds(checked, [feed]), feed).drop("response_id")
 
 
-def count_pulls(checked: DataFrame) -> DataFrame:
-    """Per feed: ``responses``, ``pulls``, ``rejected_pulls`` and accepted measure ``groups``."""
-    pulls = checked.groupBy(*PULL).agg(
-        F.count("*").alias("responses"),
-        (F.count("reason") > 0).alias("rejected"),
-        F.sum("groups").alias("groups"),
+def accepted_batches(checked: DataFrame, feed: Feed) -> DataFrame:
+    """The typed batches of the feed's accepted pulls."""
+    return batches_of(accepted_responses(only_feeds(checked, [feed])), feed)
+
+
+def count_pulls(numbered: DataFrame) -> DataFrame:
+    """Per feed: ``responses``, ``pulls``, ``rejected_pulls``, and accepted rows and groups."""
+    pulls = (
+        numbered.select(*RESPONSES.key, "reason", "groups", "row_count")
+        .distinct()
+        .groupBy(*PULL)
+        .agg(
+            F.count("*").alias("responses"),
+            (F.count("reason") > 0).alias("rejected"),
+            F.sum("row_count").alias("rows_upserted"),
+            F.sum("groups").alias("groups_fetched"),
+        )
     )
     return pulls.groupBy("feed").agg(
         F.sum("responses").alias("responses"),
         F.count("*").alias("pulls"),
         F.count_if("rejected").alias("rejected_pulls"),
-        F.coalesce(F.sum(F.when(~F.col("rejected"), F.col("groups"))), F.lit(0)).alias("groups"),
+        *(
+            F.zeroifnull(F.sum(F.when(~F.col("rejected"), F.col(name)))).alias(name)
+            for name in ("rows_upserted", "groups_fetched")
+        ),
     )
 
 
@@ -130,6 +172,7 @@ def _expressions(context: SparkContext, feed: Feed) -> tuple[Column, Column, Col
     reason = (
         F.when(~rules.status_ok(), "http_status")
         .when(payload.isNull() & ~is_json_object(F.col("body")), "not_json")
+        .when(payload.isNull() & ~is_json_object(F.col("body"), MAX_DEPTH), "too_deep")
         .when(~rules.envelope_ok(payload), "envelope")
         .when(payload.isNull() | rules.has_bad_rows(F.col(rows_column(feed))), "content")
     )

@@ -14,6 +14,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
+        self._spark = spark
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._child(".").getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -26,6 +27,18 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._child(".")))
 
+    def files_below(self, suffix: str) -> list[str]:
+        """Relative paths of the files at any depth whose names end like this."""
+        found = []
+        for entry in self._fs.listStatus(self._child(".")):
+            name = entry.getPath().getName()
+            if entry.isDirectory():
+                below = Folder(self._spark, f"{self.path}/{name}").files_below(suffix)
+                found += [f"{name}/{path}" for path in below]
+            elif name.endswith(suffix):
+                found.append(name)
+        return found
+
     def size(self) -> int:
         """The bytes in all files at or below the path."""
         return self._fs.getContentSummary(self._child(".")).getLength()
@@ -43,14 +56,19 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all. Fails if the name is taken."""
-        draft = self._child(f".draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
+        draft = f".draft-{uuid.uuid4().hex}"
+        stream = self._fs.create(self._child(draft), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self.has(name) or not self._fs.rename(draft, self._child(name)):
-            raise FileExistsError(f"{self.path}/{name} was created by another writer")
+        self.move(draft, name)
+
+    def move(self, source: str, target: str) -> None:
+        """Rename an entry. Fails if the new name is taken."""
+        self._fs.mkdirs(self._child(target).getParent())
+        if self.has(target) or not self._fs.rename(self._child(source), self._child(target)):
+            raise FileExistsError(f"{self.path}/{target} was created by another writer")
 
     @contextmanager
     def temporary_child(self, label: str) -> Iterator[str]:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalframe.schemas import TableSpec
+from vitalframe.session import setting
 
 
 class MissingColumnsError(ValueError):
@@ -46,11 +47,10 @@ def write_parquet(
 ) -> None:
     """Write to a new path, or add files to one, with instants as UTC microseconds.
 
-    Spark's default, INT96, has no statistics and other engines read it without a zone. The
-    encoding can only be chosen for the whole session.
+    Spark's default, INT96, has no statistics and other engines read it without a zone.
     """
-    rows.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-    rows.write.mode("append" if append else "error").partitionBy(*partition_by).parquet(path)
+    with setting(rows.sparkSession, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
+        rows.write.mode("append" if append else "error").partitionBy(*partition_by).parquet(path)
 
 
 def write_and_read(rows: DataFrame, path: str) -> DataFrame:

@@ -1,60 +1,69 @@
-"""Parquet tables whose months can be replaced without a moment at which rows are missing.
+"""Parquet tables whose files can be replaced without a moment at which rows are missing.
 
 Spark's partition overwrite deletes a month before it moves the new files in, so a stop in between
-loses data. Here every write goes to a folder of its own, and then one small commit file says
-which folders make up each month::
+loses data. Here every write goes to a folder of its own, and then one small commit file lists the
+current files with the range of users in each::
 
-    steps_daily/write-3f9c.../month=2024-08-01/part-*.parquet
-    steps_daily/write-3f9c.../month=2024-09-01/part-*.parquet    (superseded)
-    steps_daily/write-a41e.../month=2024-09-01/part-*.parquet
+    steps_daily/write-3f9c.../month=2024-09-01/part-00000-*.parquet
+    steps_daily/write-3f9c.../month=2024-09-01/part-00001-*.parquet    (superseded)
+    steps_daily/write-a41e.../month=2024-09-01/gap=1/part-00000-*.parquet
     steps_daily/_commits/0000000002.json
 
-Nothing is ever deleted; ``superseded_folders`` lists what a retention job may remove.
+A change rewrites only the files of its own months and users. Nothing is ever deleted;
+``superseded_paths`` lists what a retention job may remove.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Collection
-from dataclasses import asdict, dataclass, field
-from itertools import count
+from dataclasses import dataclass
+from itertools import count, groupby
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalframe.functions.dates import month_start, utc_date
-from vitalframe.operators.merge import replace_keys
+from vitalframe.functions.numeric import borders_passed
+from vitalframe.operators.merge import replace_keys, without_keys
 from vitalframe.schemas import TableSpec
 from vitalframe.sources.files import Folder
 from vitalframe.sources.parquet import conform, empty_table, write_parquet
 
 Transformation = Callable[[DataFrame], DataFrame]
+# The first and last date that a row asks for. None leaves that end open.
+Period = tuple[Column | None, Column | None]
 
-MAX_FOLDERS_PER_MONTH = 64
+ANY_TIME: Period = (None, None)
+MAX_APPENDS_PER_MONTH = 64
 
-_MONTH_PREFIX = "month="
 _WRITE_PREFIX = "write-"
 
 
 @dataclass(frozen=True)
 class Run:
-    """One of a writer's runs. Numbers must ascend, so that a finished run can be recognised."""
+    """One of a writer's runs. Numbers must ascend, so that a finished run can be recognised.
+
+    The ``note`` is committed together with the rows, for the writer's next run to read.
+    """
 
     writer: str
     number: int
+    note: str = ""
 
 
-@dataclass(frozen=True)
-class _Commit:
-    number: int = 0
-    folders_by_month: dict[str, list[str]] = field(default_factory=dict)
-    last_run_by_writer: dict[str, int] = field(default_factory=dict)
-
+class DataFile(NamedTuple):
+    """A file's month, the least and greatest leading key in it, and its path inside the table."""
 
-def _commit_name(number: int) -> str:
-    return f"{number:010d}.json"
+    month: str
+    first: str
+    last: str
+    path: str
+    rows: int
 
 
 def storage_month(spec: TableSpec) -> Column:
@@ -67,17 +76,8 @@ def storage_month(spec: TableSpec) -> Column:
 
 
 def arrange_for_storage(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Add ``month`` and lay the rows out so that each file holds one month, ascending by key.
-
-    Rebalancing cuts a large month into evenly sized tasks, however its rows are spread over keys,
-    and unlike a range partitioning it needs no sampling pass.
-    """
-    return (
-        conform(rows, spec)
-        .withColumn("month", storage_month(spec))
-        .hint("rebalance", "month")
-        .sortWithinPartitions("month", *spec.key)
-    )
+    """Add ``month`` and order the rows by it and the key, so that no two files overlap."""
+    return conform(rows, spec).withColumn("month", storage_month(spec)).orderBy("month", *spec.key)
 
 
 class StoredTable:
@@ -86,8 +86,9 @@ class StoredTable:
     Until its first commit the table consists of its ``initial`` rows, by default none. The first
     change then writes all of them, so taking over an existing table costs no extra copy.
 
-    A table has one writer at a time. A write that another writer has overtaken fails with
-    ``FileExistsError`` and changes nothing. ``before_commit`` is called with the run when its
+    A table has one writer at a time. Where renaming refuses to overwrite, as on HDFS, a write that
+    another writer has overtaken fails with ``FileExistsError`` and changes nothing; on an object
+    store the scheduler must keep writers apart. ``before_commit`` is called with the run when its
     files are complete but not yet visible, and can abandon it by raising.
     """
 
@@ -106,40 +107,43 @@ class StoredTable:
         self._initial = initial
         self._before_commit = before_commit
         self._commits = Folder(spark, f"{self.path}/_commits")
-        self._commit = self._latest_commit()
+        self._number = self._latest_commit()
+        commit = json.loads(self._commits.read_text(_name(self._number))) if self._number else {}
+        self.files = [DataFile(*fields) for fields in commit.get("files", ())]
+        self._runs = {fields[0]: Run(*fields) for fields in commit.get("runs", ())}
 
     def exists(self) -> bool:
-        return self._commit.number > 0
+        return self._number > 0
 
-    def has_finished(self, run: Run) -> bool:
-        last = self._commit.last_run_by_writer.get(run.writer)
-        return last is not None and run.number <= last
+    def row_count(self) -> int:
+        return sum(file.rows for file in self.files)
 
-    def months(self) -> list[str]:
-        return sorted(self._commit.folders_by_month)
+    def last_run(self, writer: str) -> Run | None:
+        return self._runs.get(writer)
 
-    def months_from(self, rows: DataFrame) -> list[str]:
-        """This table's months from that of the earliest given row onward."""
-        first = min(self.count_by_month(rows), default=None)
-        return [month for month in self.months() if first and month >= first]
+    def has_finished(self, run: Run) -> bool:
+        return run.writer in self._runs and run.number <= self._runs[run.writer].number
 
-    def count_by_month(self, rows: DataFrame) -> dict[str, int]:
-        """How many of the given rows belong in each month of this table."""
-        return dict(rows.groupBy(storage_month(self.spec)).count().collect())
+    def paths(self, files: Collection[DataFile] | None = None) -> list[str]:
+        """The current files, or some of them, for any Parquet reader to open."""
+        return [f"{self.path}/{file.path}" for file in (self.files if files is None else files)]
 
-    def read(self, months: Collection[str] | None = None) -> DataFrame:
-        """The table, or only some of its months. Initial rows are undivided and come whole."""
+    def files_for(self, rows: DataFrame, period: Period | None = None) -> list[DataFile]:
+        """The files in which the rows' users belong, in each row's own month or ``period``."""
+        return self._files_at(self._places_of(rows, period)) if self.files else []
+
+    def read(self, files: Collection[DataFile] | None = None) -> DataFrame:
+        """The table, or only some of its files. Initial rows are undivided and come whole."""
         if not self.exists() and self._initial is not None:
             return self._initial
-        paths = self._paths(self.months() if months is None else months)
-        if not paths:
-            return empty_table(self.spark, self.spec)
-        return self.spark.read.schema(self.spec.ddl).parquet(*paths)
+        if paths := self.paths(files):
+            return self.spark.read.schema(self.spec.ddl).parquet(*paths)
+        return empty_table(self.spark, self.spec)
 
     def overwrite(
-        self, rows: DataFrame, months: Collection[str] | None = None, run: Run | None = None
+        self, rows: DataFrame, files: Collection[DataFile] | None = None, run: Run | None = None
     ) -> None:
-        """Put the rows in place of the given months, or of the whole table, in one commit.
+        """Put the rows in place of the given files, or of the whole table, in one commit.
 
         A repetition of the writer's last run is skipped, which makes a replay harmless. An earlier
         run means that the writer has lost its place, as a stream does without its checkpoint.
@@ -148,79 +152,138 @@ class StoredTable:
             if self.has_finished(Run(run.writer, run.number + 1)):
                 raise ValueError(f"{self.path} already holds runs after {run}")
             return
-        folder = f"{_WRITE_PREFIX}{uuid.uuid4().hex}"
-        write_parquet(arrange_for_storage(rows, self.spec), f"{self.path}/{folder}", ["month"])
+        replaced = set(self.files if files is None else files)
+        kept = [file for file in self.files if file not in replaced]
+        months = {file.month for file in replaced}
+        written = self._write(rows, around=[file for file in kept if file.month in months])
         if self._before_commit:
             self._before_commit(run)
-        self._publish(folder, self.months() if months is None else months, run)
+        self._commit(sorted(kept + written), run)
 
     def append(self, rows: DataFrame, run: Run | None = None) -> None:
-        """Add the rows. A month that has collected too many small folders is then merged."""
-        self.overwrite(rows, months=(), run=run)
-        folders = self._commit.folders_by_month
-        if scattered := [month for month in folders if len(folders[month]) > MAX_FOLDERS_PER_MONTH]:
-            self.overwrite(self.read(scattered), scattered)
+        """Add the rows. A month that has collected too many overlapping writes is then merged."""
+        self.overwrite(rows, files=(), run=run)
+        for files in [list(files) for _, files in groupby(self.files, lambda file: file.month)]:
+            if len({file.path.partition("/")[0] for file in files}) > MAX_APPENDS_PER_MONTH:
+                self.overwrite(self.read(files), files)
 
     def rewrite(self, touching: DataFrame, change: Transformation, run: Run | None = None) -> None:
-        """Pass the months that the ``touching`` rows belong in through ``change``."""
+        """Pass the files that the ``touching`` rows belong in through ``change``."""
         if not self.exists():
             self.overwrite(change(self.read()), run=run)
-        elif months := self.count_by_month(touching):
-            self.overwrite(change(self.read(months)), months, run)
+        elif (places := self._places_of(touching)) or (run and run.note):
+            files = self._files_at(places)
+            self.overwrite(change(self.read(files)), files, run)
 
     def upsert(self, rows: DataFrame, run: Run | None = None) -> None:
         """Put the rows in place of all stored rows that share a key with them."""
         self.rewrite(rows, lambda stored: replace_keys(stored, rows, self.spec.key), run)
 
+    def replace(self, outdated: DataFrame, rows: DataFrame, run: Run | None = None) -> None:
+        """Remove the keys of the ``outdated`` rows, and upsert these."""
+        both, key = outdated.unionByName(rows), self.spec.key
+        self.rewrite(both, lambda stored: without_keys(stored, both, key).unionByName(rows), run)
+
     def fold(self, rows: DataFrame, reduce: Transformation, run: Run | None = None) -> None:
         """Keep ``reduce`` of the stored rows and these together."""
         self.rewrite(rows, lambda stored: reduce(stored.unionByName(rows)), run)
 
-    def superseded_folders(self) -> list[str]:
-        """Folders of replaced months and abandoned writes. Ask while no writer is running."""
-        live = set(self._paths(self.months()))
-        superseded = []
-        for folder in Folder(self.spark, self.path).names():
-            if folder.startswith(_WRITE_PREFIX):
-                paths = {self._path(folder, month) for month in self._months_in(folder)}
-                superseded += sorted(paths - live) if paths & live else [f"{self.path}/{folder}"]
+    def superseded_paths(self) -> list[str]:
+        """Replaced files, and folders without a current one. Ask while no writer is running."""
+        live, superseded = set(self.paths()), []
+        for name in Folder(self.spark, self.path).names():
+            if name.startswith(_WRITE_PREFIX):
+                folder = Folder(self.spark, f"{self.path}/{name}")
+                paths = {f"{folder.path}/{file}" for file in folder.files_below(".parquet")}
+                superseded += sorted(paths - live) if paths & live else [folder.path]
         return superseded
 
-    def _latest_commit(self) -> _Commit:
+    def _reaches(self) -> list[tuple[str, str]]:
+        """The positions from and up to which each file is in charge. A month has no gaps."""
+        reaches = []
+        for month, in_month in groupby(self.files, lambda file: file.month):
+            files = list(in_month)
+            starts = [f"{month} ", *(f"{month} {file.first}" for file in files[1:]), f"{month}!"]
+            for file, start, next_start in zip(files, starts, starts[1:]):
+                reaches.append((start, max(f"{month} {file.last}\0", next_start)))
+        return reaches
+
+    def _places_of(self, rows: DataFrame, period: Period | None = None) -> list[str]:
+        """The rows' positions, rounded down to the ends of reaches so that the files bound them."""
+        month = storage_month(self.spec)
+        if period:
+            start, end = (F.lit(None).cast("date") if each is None else each for each in period)
+            months = F.lit(sorted({file.month for file in self.files}))
+
+            def is_inside(name: Column) -> Column:
+                return F.nvl(name.try_cast("date").between(month_start(start), end), F.lit(True))
+
+            month = F.explode(F.filter(months, is_inside))
+        borders = sorted({"", *(border for reach in self._reaches() for border in reach)})
+        passed = borders_passed(borders, self._position(), "string")
+        found = rows.select(self.spec.key[0], month.alias("month")).select(passed).distinct()
+        return sorted(borders[number - 1] for (number,) in found.collect())
+
+    def _files_at(self, places: list[str]) -> list[DataFile]:
+        return [
+            file
+            for file, (start, end) in zip(self.files, self._reaches(), strict=True)
+            if bisect_left(places, start) < bisect_left(places, end)
+        ]
+
+    def _leading_key(self) -> Column:
+        return F.coalesce(F.col(self.spec.key[0]).cast("string"), F.lit(""))
+
+    def _position(self) -> Column:
+        """Month and leading key as one text, which sorts as the files do."""
+        return F.concat_ws(" ", "month", self._leading_key())
+
+    def _write(self, rows: DataFrame, around: list[DataFile]) -> list[DataFile]:
+        """Write new files, none of which reaches across one of the files ``around`` them."""
+        name, folders = f"{_WRITE_PREFIX}{uuid.uuid4().hex}", ["month"]
+        arranged = arrange_for_storage(rows, self.spec)
+        if around:
+            starts = [f"{file.month} {file.first}\0" for file in around]
+            folders.append("gap")
+            arranged = arranged.withColumn(
+                "gap", borders_passed(starts, self._position(), "string")
+            ).sortWithinPartitions(*folders, *self.spec.key)
+        write_parquet(arranged, f"{self.path}/{name}", folders)
+
+        reader = self.spark.read.schema(self.spec.ddl).option("recursiveFileLookup", True)
+        ranges = (
+            reader.parquet(f"{self.path}/{name}")
+            .groupBy(F.substring_index("_metadata.file_path", f"{name}/month=", -1))
+            .agg(F.min(self._leading_key()), F.max(self._leading_key()), F.count("*"))
+        )
+        return [
+            DataFile(path.partition("/")[0], first, last, f"{name}/month={path}", size)
+            for quoted, first, last, size in ranges.collect()
+            for path in [unquote(quoted)]
+        ]
+
+    def _latest_commit(self) -> int:
         """Commits are numbered without gaps, so a few probes find the last of any number."""
 
         def is_free(number: int) -> bool:
-            return not self._commits.has(_commit_name(number))
+            return not self._commits.has(_name(number))
 
         bound = next(2**power for power in count() if is_free(2**power))
-        last = bisect_left(range(1, bound), True, key=is_free)
-        fields = json.loads(self._commits.read_text(_commit_name(last))) if last else {}
-        return _Commit(**fields)
-
-    def _publish(self, folder: str, replaced: Collection[str], run: Run | None) -> None:
-        previous = self._commit
-        folders = {m: names for m, names in previous.folders_by_month.items() if m not in replaced}
-        for month in self._months_in(folder):
-            folders[month] = [*folders.get(month, []), folder]
-        runs = previous.last_run_by_writer | ({run.writer: run.number} if run else {})
-        commit = _Commit(previous.number + 1, folders, runs)
-        self._commits.publish_text(_commit_name(commit.number), json.dumps(asdict(commit)))
-        self._commit = commit
-
-    def _months_in(self, folder: str) -> list[str]:
-        names = Folder(self.spark, f"{self.path}/{folder}").names()
-        return [n.removeprefix(_MONTH_PREFIX) for n in names if n.startswith(_MONTH_PREFIX)]
-
-    def _paths(self, months: Collection[str]) -> list[str]:
-        folders = self._commit.folders_by_month
-        return [self._path(folder, month) for month in months for folder in folders.get(month, [])]
-
-    def _path(self, folder: str, month: str) -> str:
-        return f"{self.path}/{folder}/{_MONTH_PREFIX}{month}"
-
-
-def superseded_folders(spark: SparkSession, store_dir: str) -> list[str]:
-    """What all tables of a store no longer read."""
+        return bisect_right(range(1, bound), False, key=is_free)
+
+    def _commit(self, files: list[DataFile], run: Run | None) -> None:
+        runs = self._runs | ({run.writer: run} if run else {})
+        commit = {"files": files, "runs": [(r.writer, r.number, r.note) for r in runs.values()]}
+        self._commits.publish_text(_name(self._number + 1), json.dumps(commit))
+        self._number, self.files, self._runs = self._number + 1, files, runs
+
+
+def stored_tables(spark: SparkSession, store_dir: str) -> list[StoredTable]:
+    """All tables of a store, for their names and files; their columns are not known."""
     names = Folder(spark, store_dir).names()
     tables = (StoredTable(spark, store_dir, TableSpec(name, types={}, key=())) for name in names)
-    return [path for table in tables if table.exists() for path in table.superseded_folders()]
+    return [table for table in tables if table.exists()]
+
+
+def _name(commit: int) -> str:
+    return f"{commit:010d}.json"

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vitalframe.schemas import FEEDS, Feed, TableSpec
 from vitalframe.session import map_concurrently
 from vitalframe.sources.files import Folder
-from vitalframe.sources.parquet import conform, empty_table, plain_path
+from vitalframe.sources.parquet import conform, empty_table, plain_path, write_parquet
 from vitalframe.sources.scratch import scratch_folder
 from vitalframe.sources.store import StoredTable
 
@@ -82,5 +82,5 @@ def open_table(
 def working_copy(spark: SparkSession, data_dir: str, spec: TableSpec) -> str:
     """Copy a table to a new scratch store, for a run in place that must not change the original."""
     store_dir = scratch_folder(spark, "store")
-    StoredTable(spark, store_dir, spec).overwrite(read_table_or_empty(spark, data_dir, spec))
+    write_parquet(read_table_or_empty(spark, data_dir, spec), plain_path(store_dir, spec))
     return store_dir

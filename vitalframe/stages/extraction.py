@@ -1,7 +1,8 @@
 """From landed responses to typed batches, one stage at a time.
 
 The stages before the ``extract_*`` queries take each response on its own, so they also show the
-sound responses of a pull that is later rejected.
+sound responses of a pull that is later rejected. Bodies are parsed where they are read, and copies
+of a response are dropped from the narrow results.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ from vitalframe.operators.payloads import (
     DailySeriesPayload,
     Payload,
 )
-from vitalframe.operators.validation import accepted_batches, check_responses, once_each, only_feeds
+from vitalframe.operators.skew import use_all_cores
+from vitalframe.operators.validation import accepted_batches, check_responses, only_feeds
 from vitalframe.schemas import FEEDS, HEART, RESPONSES, SLEEP, STEPS, WEIGHT, Feed
 from vitalframe.sources.scratch import materialize
 from vitalframe.sources.tables import read_table
@@ -30,7 +32,7 @@ _ORIGIN = ["response_id", "user_id"]
 
 
 def _responses(spark: SparkSession, data_dir: str, *feeds: Feed) -> DataFrame:
-    return once_each(only_feeds(read_table(spark, data_dir, RESPONSES), feeds))
+    return only_feeds(read_table(spark, data_dir, RESPONSES), feeds)
 
 
 def _per_feed(choices: dict[Feed, Column]) -> Column:
@@ -38,42 +40,51 @@ def _per_feed(choices: dict[Feed, Column]) -> Column:
 
 
 def _parsed(spark: SparkSession, data_dir: str, rules: Payload) -> DataFrame:
-    """The feed's responses that pass the status gate, with their body as ``payload``."""
-    passed = _responses(spark, data_dir, rules.feed).where(rules.status_ok())
-    return passed.withColumn("payload", rules.parse())
+    """The feed's responses that pass the status gate, with ``payload`` and ``envelope_ok``."""
+    passed = use_all_cores(_responses(spark, data_dir, rules.feed).where(rules.status_ok()))
+    parsed = js.with_json_columns(passed, {"payload": rules.parse()})
+    return js.with_json_columns(parsed, {"envelope_ok": rules.envelope_ok(F.col("payload"))})
+
+
+def _once_per_item(items: DataFrame, *columns: Column | str) -> DataFrame:
+    """The columns of each item, which its ``place`` tells from an equal one in the same body."""
+    return items.select("place", *_ORIGIN, *columns).distinct().drop("place")
 
 
 def _series_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dated steps and heart items, with date and value both as sent and as converted."""
 
     def items_of(rules: DailySeriesPayload) -> DataFrame:
-        item = F.col("item")
+        item, items = F.col("item"), F.posexplode(rules.dated_items(F.col("payload")))
         return (
             _parsed(spark, data_dir, rules)
-            .withColumn("item", F.explode(rules.dated_items(F.col("payload"))))
-            .select(
-                *_ORIGIN,
-                "feed",
-                js.as_text(item["dateTime"]).alias("date_text"),
-                rules.date(item).alias("date"),
-                rules.has_value(item).alias("has_value"),
-                rules.value(item).cast("bigint").alias("value"),
+            .select(*_ORIGIN, "feed", items.alias("place", "item"))
+            .withColumns(
+                {
+                    "date_text": js.as_text(item["dateTime"]),
+                    "date": rules.date(item),
+                    "has_value": rules.has_value(item),
+                    "value": rules.value(item).cast("bigint"),
+                }
             )
+            .drop("item")
         )
 
     return stack(map(items_of, (STEPS_PAYLOAD, HEART_PAYLOAD)))
 
 
-def _body_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ``measure`` that is a body weight, with its dated ``group`` and the group's id."""
-    payload, group = F.col("payload"), F.col("group")
-    groups = F.when(WEIGHT_PAYLOAD.envelope_ok(payload), WEIGHT_PAYLOAD.dated_groups(payload))
-    return (
+def _body_weights(spark: SparkSession, data_dir: str, *columns: Column) -> DataFrame:
+    """Columns of each ``measure`` that is a body weight and of its dated ``group``."""
+    group = F.col("group")
+    groups = F.when(F.col("envelope_ok"), WEIGHT_PAYLOAD.dated_groups(F.col("payload")))
+    measures = (
         _parsed(spark, data_dir, WEIGHT_PAYLOAD)
-        .select(*_ORIGIN, F.explode(groups).alias("group"))
-        .withColumn("measure", F.explode(WEIGHT_PAYLOAD.body_weights(group)))
-        .withColumn("grpid", js.as_integer(group["grpid"], "bigint"))
+        .select(*_ORIGIN, F.posexplode(groups).alias("group_place", "group"))
+        .select("*", F.posexplode(WEIGHT_PAYLOAD.body_weights(group)).alias("place", "measure"))
+        .withColumn("place", F.array("group_place", "place"))
     )
+    grpid = js.as_integer(group["grpid"], "bigint").alias("grpid")
+    return _once_per_item(measures, grpid, *columns)
 
 
 def _extracted(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
@@ -85,9 +96,8 @@ def _extracted(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
 def gate_http_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each response's HTTP status is one that its feed accepts."""
     accepted = _per_feed({feed: rules.status_ok() for feed, rules in PAYLOADS.items()})
-    return _responses(spark, data_dir, *FEEDS).select(
-        *_ORIGIN, "feed", "http_status", accepted.alias("accepted")
-    )
+    responses = _responses(spark, data_dir, *FEEDS)
+    return responses.select(*_ORIGIN, "feed", "http_status", accepted.alias("accepted")).distinct()
 
 
 @query
@@ -95,37 +105,38 @@ def parse_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each body is a JSON object, and whether it fits its feed's declared schema."""
     fits = _per_feed({feed: rules.parse().isNotNull() for feed, rules in PAYLOADS.items()})
     is_object = F.col("fits_schema") | js.is_json_object(F.col("body"))
+    responses = use_all_cores(_responses(spark, data_dir, *FEEDS))
     return (
-        _responses(spark, data_dir, *FEEDS)
-        .withColumn("fits_schema", fits)
+        js.with_json_columns(responses, {"fits_schema": fits})
         .select(*_ORIGIN, "feed", is_object.alias("is_object"), "fits_schema")
+        .distinct()
     )
 
 
 @query
 def gate_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each weight response that passed the status gate also reports success inside."""
-    accepted = WEIGHT_PAYLOAD.envelope_ok(F.col("payload"))
-    return _parsed(spark, data_dir, WEIGHT_PAYLOAD).select(*_ORIGIN, accepted.alias("accepted"))
+    parsed = _parsed(spark, data_dir, WEIGHT_PAYLOAD)
+    return parsed.select(*_ORIGIN, F.col("envelope_ok").alias("accepted")).distinct()
 
 
 @query
 def filter_required(spark: SparkSession, data_dir: str) -> DataFrame:
     """The steps and heart items that have both a date and a value, readable or not."""
-    return _series_items(spark, data_dir).where("has_value").select(*_ORIGIN, "feed", "date_text")
+    return _once_per_item(_series_items(spark, data_dir).where("has_value"), "feed", "date_text")
 
 
 @query
 def lenient_int(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sent steps and heart value as an integer; null for those that the ingest skips."""
     items = _series_items(spark, data_dir).where("has_value")
-    return items.select(*_ORIGIN, "feed", "date_text", "value")
+    return _once_per_item(items, "feed", "date_text", "value")
 
 
 @query
 def to_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every date text that the daily series use, how often, and its date if it is a real one."""
-    items = _series_items(spark, data_dir)
+    items = _once_per_item(_series_items(spark, data_dir), "feed", "date_text", "date")
     return items.groupBy("feed", "date_text", "date").agg(F.count("*").alias("items"))
 
 
@@ -133,7 +144,8 @@ def to_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_sleep_present(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each sleep response that passed the status gate holds a night."""
     has_night = SLEEP_PAYLOAD.has_night(F.col("payload")).alias("has_night")
-    return _parsed(spark, data_dir, SLEEP_PAYLOAD).select(*_ORIGIN, "start_date", has_night)
+    parsed = _parsed(spark, data_dir, SLEEP_PAYLOAD)
+    return parsed.select(*_ORIGIN, "start_date", has_night).distinct()
 
 
 @query
@@ -145,9 +157,9 @@ def filter_measure_type(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def strict_cast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three numbers of each body weight that must convert; a null rejects the pull."""
-    return _body_weights(spark, data_dir).select(
-        *_ORIGIN,
-        "grpid",
+    return _body_weights(
+        spark,
+        data_dir,
         js.as_integer(F.col("group.date"), "bigint").alias("epoch_seconds"),
         js.as_double(F.col("measure.value")).alias("mantissa"),
         WEIGHT_PAYLOAD.exponent(F.col("measure")).alias("exponent"),
@@ -158,14 +170,14 @@ def strict_cast(spark: SparkSession, data_dir: str) -> DataFrame:
 def scale_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each body weight scaled by its power of ten to kilograms."""
     kilograms = WEIGHT_PAYLOAD.kilograms(F.col("measure")).alias("weight_kg")
-    return _body_weights(spark, data_dir).select(*_ORIGIN, "grpid", kilograms)
+    return _body_weights(spark, data_dir, kilograms)
 
 
 @query
 def epoch_to_instant(spark: SparkSession, data_dir: str) -> DataFrame:
     """The instant of each body weight, from its group's Unix seconds."""
     instant = WEIGHT_PAYLOAD.instant(F.col("group")).alias("measured_at")
-    return _body_weights(spark, data_dir).select(*_ORIGIN, "grpid", instant)
+    return _body_weights(spark, data_dir, instant)
 
 
 @query

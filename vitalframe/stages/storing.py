@@ -65,7 +65,7 @@ def union_all(spark: SparkSession, data_dir: str, feed: Feed = STEPS) -> DataFra
 
 @query
 def sort_for_storage(spark: SparkSession, data_dir: str, feed: Feed = HEART) -> DataFrame:
-    """The merged table with each row's month folder, ascending by key within each task."""
+    """The merged table with each row's month folder, ascending by month and key."""
     return arrange_for_storage(union_all(spark, data_dir, feed), feed.stored)
 
 

@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import json
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from vitalframe.catalog import query
-from vitalframe.functions.dates import SECONDS_PER_HOUR, seconds_between, time_slot
+from vitalframe.functions.dates import (
+    MICROS_PER_SECOND,
+    SECONDS_PER_HOUR,
+    seconds_between,
+    time_slot,
+)
 from vitalframe.functions.statuses import OK, THROTTLED, has_status, request_failed
+from vitalframe.operators.merge import stack, with_keys
 from vitalframe.operators.validation import once_each
-from vitalframe.schemas import COLLECTOR, RESPONSES, TableSpec
-from vitalframe.sources.scratch import scratch_folder
-from vitalframe.sources.store import Run, StoredTable
+from vitalframe.schemas import COLLECTOR, PULL, RESPONSES, TableSpec
+from vitalframe.sources.scratch import cached, scratch_folder
+from vitalframe.sources.store import ANY_TIME, Run, StoredTable
 from vitalframe.streaming.runner import for_each_batch, read_stream, run_stream, upsert_updates
 
 SILENCE_HOURS = 72
@@ -30,7 +39,7 @@ ERROR_RATES = TableSpec(
     key=("feed", "window_start"),
     dated_by="window_start",
 )
-# Per collector and time slot: the first and last sign of life, and the last response of any kind.
+# Per collector and time slot: the first and last sign of life.
 SIGNS_OF_LIFE = TableSpec(
     "signs_of_life",
     {
@@ -39,7 +48,6 @@ SIGNS_OF_LIFE = TableSpec(
         "slot_start": "timestamp",
         "first_sign_at": "timestamp",
         "last_sign_at": "timestamp",
-        "last_response_at": "timestamp",
     },
     key=("user_id", "feed", "slot_start"),
     dated_by="slot_start",
@@ -75,8 +83,8 @@ def keep_silences(
     """Keep the open and ended periods of over ``hours`` without a successful response.
 
     No such silence fits inside a time slot of that length, so only each slot's first and last sign
-    of life are kept. The clock is the newest response. It can open a silence for any collector,
-    which is why the silences are derived anew with each batch.
+    of life are kept. The clock is the newest response. A batch looks again only at the collectors
+    that it heard from, and at those with a sign of life that the clock has just left behind.
     """
     spark, seconds = responses.sparkSession, hours * SECONDS_PER_HOUR
 
@@ -84,37 +92,49 @@ def keep_silences(
         return rows.groupBy(*SIGNS_OF_LIFE.key).agg(
             F.min("first_sign_at").alias("first_sign_at"),
             F.max("last_sign_at").alias("last_sign_at"),
-            F.max("last_response_at").alias("last_response_at"),
         )
 
     def fold(batch: DataFrame, run: Run) -> None:
         signs = StoredTable(spark, store_dir, SIGNS_OF_LIFE)
-        signs.fold(batch, per_slot, run)
-        StoredTable(spark, store_dir, SILENCES).overwrite(_silences(signs.read(), seconds), run=run)
-
-    sign = F.when(has_status(OK), F.col("fetched_at"))
-    sightings = responses.select(
-        *COLLECTOR,
-        F.timestamp_seconds(time_slot("fetched_at", seconds) * seconds).alias("slot_start"),
-        sign.alias("first_sign_at"),
-        sign.alias("last_sign_at"),
-        F.col("fetched_at").alias("last_response_at"),
-    )
+        silences = StoredTable(spark, store_dir, SILENCES)
+        heard = batch.where(has_status(OK)).select(
+            *COLLECTOR,
+            F.timestamp_seconds(time_slot("fetched_at", seconds) * seconds).alias("slot_start"),
+            F.col("fetched_at").alias("first_sign_at"),
+            F.col("fetched_at").alias("last_sign_at"),
+        )
+        signs.fold(heard, per_slot, run)
+
+        # A last sign before the deadline opens a silence. Each run notes its deadline for the next.
+        last_run = silences.last_run(run.writer)
+        before = F.lit(json.loads(last_run.note) if last_run else None).cast("bigint")
+        latest = F.max(F.unix_micros("fetched_at")) - seconds * MICROS_PER_SECOND
+        deadline = batch.select(F.greatest(before, latest)).first()[0]
+        due = F.timestamp_micros(F.lit(deadline).cast("bigint"))
+        last_sign = F.col("last_sign_at")
+        was_in_time = before.isNull() | (last_sign >= F.timestamp_micros(before))
+        is_overdue = was_in_time & (last_sign < due)
+        concerned = stack([heard, signs.read().where(is_overdue)]).select(COLLECTOR).distinct()
+
+        def rows_of(table: StoredTable) -> DataFrame:
+            return with_keys(table.read(table.files_for(concerned, ANY_TIME)), concerned, COLLECTOR)
+
+        with cached(concerned), cached(_silences(rows_of(signs), seconds, due)) as found:
+            known, noted = rows_of(silences), replace(run, note=json.dumps(deadline))
+            silences.replace(known.subtract(found), found.subtract(known), noted)
+
+    sightings = responses.select(*PULL, "http_status")
     return for_each_batch(sightings, store_dir, SILENCES.name, fold)
 
 
-def _silences(signs: DataFrame, seconds: int) -> DataFrame:
-    clock = signs.select(F.max("last_response_at")).scalar()
+def _silences(signs: DataFrame, seconds: int, deadline: Column) -> DataFrame:
     in_order = Window.partitionBy(*COLLECTOR).orderBy("slot_start")
-    return (
-        signs.where(F.col("last_sign_at").isNotNull())
-        .select(
-            *COLLECTOR,
-            F.col("last_sign_at").alias("last_seen_at"),
-            F.lead("first_sign_at").over(in_order).alias("resumed_at"),
-        )
-        .where(seconds_between("last_seen_at", F.coalesce("resumed_at", clock)) > seconds)
-    )
+    is_long = seconds_between("last_seen_at", "resumed_at") > seconds
+    return signs.select(
+        *COLLECTOR,
+        F.col("last_sign_at").alias("last_seen_at"),
+        F.lead("first_sign_at").over(in_order).alias("resumed_at"),
+    ).where(F.coalesce(is_long, F.col("last_seen_at") < deadline))
 
 
 @query

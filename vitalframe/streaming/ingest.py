@@ -1,34 +1,36 @@
 """Continuous ingest, with the same end result as the batch job for any order of arrival.
 
-A pull can be spread over micro-batches, and its failing response can come after its other rows
-are already in a table. The stream therefore keeps a journal of checked responses, from which it
-puts back what such a pull had replaced.
+Pulls land late, a pull can be spread over micro-batches, and its failing response can come after
+its other rows are already in a table. The stream therefore keeps a journal of checked responses.
+A late pull competes with the newer ones found there, and a pull that is revoked gives way to
+whatever it had replaced.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from vitalframe.catalog import query
+from vitalframe.functions.dates import utc_date
+from vitalframe.jobs.ingest import headline_rows
 from vitalframe.jobs.quarantine import QUARANTINE
-from vitalframe.operators.merge import merge_batches, stack, stamp_batches, with_keys, without_keys
+from vitalframe.jobs.upserts import apply_batches
+from vitalframe.operators.merge import merge_batches, with_keys, without_keys
 from vitalframe.operators.validation import (
     CHECKED_RESPONSES,
+    accepted_batches,
     accepted_responses,
+    batches_of,
     check_responses,
     only_feeds,
-    unnest_rows,
     unsound_responses,
 )
-from vitalframe.schemas import FEEDS, PULL, RESPONSES, Feed
+from vitalframe.schemas import COLLECTOR, FEEDS, PULL, RESPONSES, Feed
 from vitalframe.session import map_concurrently
 from vitalframe.sources.scratch import scratch_folder
-from vitalframe.sources.store import Run, StoredTable
+from vitalframe.sources.store import ANY_TIME, Run, StoredTable
 from vitalframe.sources.tables import open_table, read_table_or_empty
 from vitalframe.streaming.runner import for_each_batch, read_stream, run_stream
 
@@ -44,76 +46,65 @@ def keep_tables(responses: DataFrame, store_dir: str, start_from: str) -> DataSt
     if store_dir.rstrip("/") == start_from.rstrip("/"):
         raise ValueError("a stream cannot write to the folder that it starts from")
     spark = responses.sparkSession
-    feeds = map_concurrently(spark, partial(_FeedTable, spark, store_dir, start_from), FEEDS)
 
     def fold(batch: DataFrame, run: Run) -> None:
         journal = StoredTable(spark, store_dir, JOURNAL)
-        # The responses of a pull, and the copies of a response, share a month of the journal.
-        months = journal.count_by_month(batch) if journal.exists() else None
-        fresh = without_keys(check_responses(batch), journal.read(months), JOURNAL.key)
+        has_past = journal.exists()
+        fresh = without_keys(check_responses(batch), _since(journal, batch), JOURNAL.key)
         journal.append(fresh.withColumn("batch_id", F.lit(run.number)), run)
 
-        recent = journal.read(months)
-        arrived = recent.where(F.col("batch_id") == run.number)
-        accepted = without_keys(arrived, unsound_responses(recent), PULL)
-        earlier = recent.where(F.col("batch_id") < run.number)
-        revoked = with_keys(earlier, unsound_responses(arrived), PULL)
-        any_revoked = run.number > 0 and not revoked.isEmpty()
-        StoredTable(spark, store_dir, QUARANTINE).append(unsound_responses(arrived), run)
-        map_concurrently(
-            spark,
-            lambda table: table.apply(accepted, revoked if any_revoked else None, journal, run),
-            feeds,
-        )
+        recent = _since(journal, batch) if has_past else journal.read()
+        is_new = F.col("batch_id").eqNullSafe(run.number)
+        unsound = unsound_responses(recent.where(is_new))
+        revoked = with_keys(accepted_responses(recent.where(~is_new)), unsound, PULL)
+        revoked_feeds = revoked.select("feed").distinct().collect() if has_past else []
+
+        def update(feed: Feed) -> None:
+            table = open_table(spark, store_dir, feed.stored, start_from)
+            accepted = accepted_responses(only_feeds(recent, [feed]))
+            batches = batches_of(accepted.where(is_new), feed)
+            if has_past:
+                batches = with_keys(batches_of(accepted, feed), batches, feed.key)
+            if (feed.name,) not in revoked_feeds:
+                apply_batches(table, batches, run)
+                return
+            original = read_table_or_empty(spark, start_from, feed.stored)
+            undone = batches_of(revoked, feed)
+            restored = _without_revoked(only_feeds(revoked, [feed]), feed, journal, original)
+
+            def repaired(stored: DataFrame) -> DataFrame:
+                merged = merge_batches(stored, batches, feed.key)
+                return without_keys(merged, undone, feed.key).unionByName(restored)
+
+            table.rewrite(batches.unionByName(undone), repaired, run)
+
+        StoredTable(spark, store_dir, QUARANTINE).append(unsound, run)
+        map_concurrently(spark, update, FEEDS)
 
     return for_each_batch(only_feeds(responses, FEEDS), store_dir, "ingest", fold)
 
 
-class _FeedTable:
-    """A feed's stored table, with the ``response_id`` that each streamed row came from."""
-
-    def __init__(self, spark: SparkSession, store_dir: str, start_from: str, feed: Feed) -> None:
-        self._feed = feed
-        self._original = read_table_or_empty(spark, start_from, feed.stored).withColumn(
-            "response_id", F.lit(None).cast("bigint")
-        )
-        traced = feed.stored.extended(response_id="bigint")
-        self._table = StoredTable(spark, store_dir, traced, initial=self._original)
-
-    def apply(
-        self, accepted: DataFrame, revoked: DataFrame | None, journal: StoredTable, run: Run
-    ) -> None:
-        """Upsert the rows of ``accepted`` responses, and undo those of ``revoked`` ones."""
-        key, arrived = self._feed.key, self._rows_of(accepted)
-        if revoked is None:
-            self._table.fold(arrived, self._winners, run)
-            return
-        undone = self._rows_of(revoked)
-        history = stack([self._original, self._rows_of(accepted_responses(journal.read()))])
-
-        def repaired(stored: DataFrame) -> DataFrame:
-            others = without_keys(stored.unionByName(arrived), undone, key)
-            return self._winners(others.unionByName(with_keys(history, undone, key)))
-
-        self._table.rewrite(arrived.unionByName(undone), repaired, run)
-
-    def _rows_of(self, checked: DataFrame) -> DataFrame:
-        return stamp_batches(unnest_rows(only_feeds(checked, [self._feed]), self._feed))
-
-    def _winners(self, candidates: DataFrame) -> DataFrame:
-        """Each key's rows from its latest pull. Any pull beats an original row, however stamped."""
-        is_streamed = F.isnotnull("response_id")
-        pulls = candidates.where(is_streamed).withColumnRenamed("ingested_at", "fetched_at")
-        return merge_batches(candidates.where(~is_streamed), pulls, self._feed.key)
-
-
-def headline_rows(tables: Mapping[Feed, DataFrame]) -> DataFrame:
-    """The rows of the four tables in one, each with its feed's headline ``value``."""
-    rows = stack(
-        table.withColumns({"feed": F.lit(feed.name), "value": F.col(feed.headline).cast("double")})
-        for feed, table in tables.items()
-    )
-    return rows.select("feed", "user_id", "date", "measured_at", "value", "ingested_at")
+def _since(journal: StoredTable, batch: DataFrame) -> DataFrame:
+    """The part of the journal with the batch's own pulls and all later ones of their users."""
+    files = journal.files_for(batch, (utc_date("fetched_at"), None))
+    if not files:
+        return journal.read(files)
+    earliest = batch.select(F.min(F.unix_micros("fetched_at"))).first()[0]
+    return journal.read(files).where(F.col("fetched_at") >= F.timestamp_micros(F.lit(earliest)))
+
+
+def _without_revoked(
+    revoked: DataFrame, feed: Feed, journal: StoredTable, original: DataFrame
+) -> DataFrame:
+    """What the keys of revoked responses hold without them, from their own users' history."""
+    undone = batches_of(revoked, feed)
+    history = with_keys(journal.read(journal.files_for(revoked, ANY_TIME)), revoked, COLLECTOR)
+    # As bounds on bare columns, these let the scan skip most of the original table.
+    for name in feed.key:
+        least, greatest = (undone.select(bound(name)).scalar() for bound in (F.min, F.max))
+        original = original.where(F.col(name).between(least, greatest))
+    pulls = with_keys(accepted_batches(history, feed), undone, feed.key)
+    return merge_batches(with_keys(original, undone, feed.key), pulls, feed.key)
 
 
 @query

@@ -7,11 +7,13 @@ Each ``keep_*`` function of this package returns a configured writer for ``run_s
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from vitalframe.schemas import TableSpec
+from vitalframe.session import setting
 from vitalframe.sources.parquet import conform
 from vitalframe.sources.scratch import cached
 from vitalframe.sources.store import Run, StoredTable
@@ -54,13 +56,8 @@ def for_each_batch(
 
 
 def upsert_updates(updates: DataFrame, store_dir: str, spec: TableSpec) -> DataStreamWriter:
-    """Upsert the changed rows of a streaming aggregation into a table.
-
-    Its state is never evicted, so it is kept on disk unless the session has chosen otherwise.
-    """
+    """Upsert the changed rows of a streaming aggregation into a table."""
     spark = updates.sparkSession
-    for name, value in _STATE_ON_DISK.items():
-        spark.conf.set(name, spark.conf.get(name, value))
 
     def upsert(batch: DataFrame, run: Run) -> None:
         # Every use of the batch would update the state again. It is shuffled before it is cached
@@ -72,9 +69,17 @@ def upsert_updates(updates: DataFrame, store_dir: str, spec: TableSpec) -> DataS
 
 
 def run_stream(writer: DataStreamWriter, every: str | None = None) -> None:
-    """Finish what has landed and stop, or with ``every``, such as '5 minutes', keep going."""
+    """Finish what has landed and stop, or with ``every``, such as '5 minutes', keep going.
+
+    State is never evicted, so it is kept on disk unless the session has chosen otherwise.
+    """
+    spark = writer._spark
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    running = writer.trigger(**trigger).start()
+    # A stream takes its own copy of the session's settings when it starts.
+    with ExitStack() as held:
+        for name, value in _STATE_ON_DISK.items():
+            held.enter_context(setting(spark, name, spark.conf.get(name, value)))
+        running = writer.trigger(**trigger).start()
     try:
         running.awaitTermination()
     finally:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from vitalframe.catalog import query
-from vitalframe.functions.dates import seconds_between, time_slot
+from vitalframe.functions.dates import seconds_between, time_slot, utc_date
 from vitalframe.functions.numeric import is_finite
-from vitalframe.operators.skew import salted_join
+from vitalframe.operators.merge import stack, with_keys
 from vitalframe.schemas import WEIGHT, TableSpec
 from vitalframe.sources.scratch import cached, scratch_folder
 from vitalframe.sources.store import Run, StoredTable
@@ -119,7 +119,7 @@ def keep_sessions(
     """Keep a table of sessions in which a late reading can extend one or join two.
 
     Spark's session windows either drop late rows or put out every session with every batch. Here
-    only the sessions from a user's earliest new reading onward are formed again.
+    only the sessions next to a new reading are formed again.
     """
     spark = weigh_ins.sparkSession
 
@@ -142,19 +142,34 @@ def keep_sessions(
 def _redo_sessions(
     sessions: StoredTable, readings: StoredTable, batch: DataFrame, gap_seconds: int, run: Run
 ) -> None:
-    first_new = batch.groupBy("user_id").agg(F.min("measured_at").alias("since"))
-    reach = F.col("since") - F.make_dt_interval(secs=F.lit(gap_seconds))
-    months = sessions.months_from(first_new.select(reach.alias("ended_at")))
-    stored = sessions.read(months).join(first_new, "user_id", "left")
-    is_affected = F.coalesce(F.col("ended_at") > reach, F.lit(False))
-    reopened = stored.where(is_affected).select("user_id", F.col("started_at").alias("since"))
-    starts = reopened.unionByName(first_new).groupBy("user_id").agg(F.min("since").alias("since"))
-    with cached(starts):
-        recent = readings.read(readings.months_from(starts.selectExpr("since AS measured_at")))
-        involved = salted_join(recent, starts, ["user_id"], ["measured_at"])
-        redone = sessions_of(involved.where(F.col("measured_at") >= F.col("since")), gap_seconds)
-        kept = stored.where(~is_affected).drop("since")
-        sessions.overwrite(kept.unionByName(redone), months, run)
+    new = sessions_of(batch, gap_seconds)
+    gap = F.make_dt_interval(secs=F.lit(gap_seconds))
+    # A session is filed under its end, which may lie any time after the reading that it takes in.
+    later = sessions.files_for(batch, (utc_date(F.col("measured_at") - gap), None))
+    stored = with_keys(sessions.read(later), batch, ["user_id"])
+    spans = stack([new.withColumn("is_new", F.lit(True)), stored])
+
+    in_order = Window.partitionBy("user_id").orderBy("started_at", "ended_at")
+    busy_until = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    chained = (
+        spans.withColumn("pause", seconds_between(busy_until, "started_at"))
+        .withColumn("chain", F.count_if(F.col("pause") >= gap_seconds).over(in_order))
+        .withColumn("is_touched", F.some("is_new").over(Window.partitionBy("user_id", "chain")))
+    )
+    with cached(chained.where("is_touched")) as touched:
+        period = (utc_date("started_at"), utc_date("ended_at"))
+        slots = F.sequence(time_slot("started_at", gap_seconds), time_slot("ended_at", gap_seconds))
+        # All readings in a slot belong to one session, so slots pick exactly the ones needed.
+        involved = with_keys(
+            readings.read(readings.files_for(touched, period)).withColumn(
+                "slot", time_slot("measured_at", gap_seconds)
+            ),
+            touched.select("user_id", F.explode(slots).alias("slot")),
+            ["user_id", "slot"],
+        )
+        outdated = touched.where(F.isnull("is_new")).select(SCALE_SESSIONS.columns)
+        with cached(sessions_of(involved, gap_seconds)) as redone:
+            sessions.replace(outdated, redone, run)
 
 
 @query

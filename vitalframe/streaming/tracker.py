@@ -11,6 +11,7 @@ from vitalframe.defaults import HIGH_HR_MARGIN, MIN_BASELINE_DAYS, STEP_GOAL
 from vitalframe.functions.dates import week_start
 from vitalframe.functions.numeric import add_up, exceeds_mean
 from vitalframe.operators.daily import daily_signals
+from vitalframe.operators.merge import with_keys
 from vitalframe.operators.skew import salted_join
 from vitalframe.schemas import HEART, STEPS, USER_DAY, TableSpec
 from vitalframe.sources.scratch import scratch_folder
@@ -114,11 +115,10 @@ def keep_heart_alerts(
 
     def fold(batch: DataFrame, run: Run) -> None:
         watch = StoredTable(spark, store_dir, HEART_WATCH)
-        months = watch.count_by_month(batch)
         watch.fold(_compared(batch, baselines.read(), margin), _first_high_and_newest, run)
-        alerts = watch.read(months).where(F.isnotnull("first_high"))
-        flat = alerts.select("*", "first_high.*", "newest.still_high")
-        StoredTable(spark, store_dir, HEART_ALERTS).overwrite(flat, months, run)
+        alerts = watch.read(watch.files_for(batch)).where(F.isnotnull("first_high"))
+        flat = with_keys(alerts, batch, USER_DAY).select("*", "first_high.*", "newest.still_high")
+        StoredTable(spark, store_dir, HEART_ALERTS).upsert(flat.select(HEART_ALERTS.columns), run)
 
     return for_each_batch(batches, store_dir, HEART_ALERTS.name, fold)
 

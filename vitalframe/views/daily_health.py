@@ -37,6 +37,8 @@ DAILY_HEALTH = TableSpec(
 
 # IANA names that Spark resolves although the JVM does not list them as regions.
 _FIXED_OFFSET_ZONES = ("EST", "GMT+0", "GMT-0", "HST", "MST")
+# The IANA link that the JVM does not know at all, and the zone that it stands for.
+_UNKNOWN_LINK, _LINKED_ZONE = "ROC", "Asia/Taipei"
 
 
 def attach_daily_feeds(days: DataFrame, tables: Mapping[Feed, DataFrame]) -> DataFrame:
@@ -71,7 +73,7 @@ def home_zones(users: DataFrame) -> DataFrame:
     jvm = users.sparkSession._jvm
     regions = jvm.java.lang.String.join(" ", jvm.java.time.ZoneId.getAvailableZoneIds()).split()
     names = [name for name in regions if not name.startswith("SystemV/")]
-    listed = ", ".join(f"'{name}'" for name in (*names, *_FIXED_OFFSET_ZONES))
+    listed = ", ".join(f"'{name}'" for name in (*names, *_FIXED_OFFSET_ZONES, _UNKNOWN_LINK))
     return users.where(f"time_zone IN ({listed})").selectExpr("user_id", "time_zone AS zone")
 
 
@@ -83,7 +85,8 @@ def home_zone_view(
     zone = F.coalesce("zone", F.lit(fallback_zone))
     weigh_ins = tables[WEIGHT].select("user_id", *WEIGH_IN_ORDER)
     zoned = salted_join(weigh_ins, zones, ["user_id"], WEIGH_IN_ORDER, "left")
-    days = last_weigh_ins(zoned.withColumn("zone", zone), F.col("zone"), keep=["zone"])
+    known_as = F.when(F.col("zone") == _UNKNOWN_LINK, _LINKED_ZONE).otherwise(F.col("zone"))
+    days = last_weigh_ins(zoned.withColumn("zone", zone), known_as, keep=["zone"])
     return attach_daily_feeds(days, tables).select(*DAILY_HEALTH.columns, "zone")
 
 
