@@ -50,7 +50,8 @@ SYLLABLES = {
 
 
 def prose(rng: random.Random, words: int, lang: str = "aa") -> str:
-    return " ".join("".join(rng.choices(SYLLABLES[lang], k=rng.randint(1, 4))) for _ in range(words))
+    syllables = SYLLABLES[lang]
+    return " ".join("".join(rng.choices(syllables, k=rng.randint(1, 4))) for _ in range(words))
 
 
 def words_of(text: str | None) -> list[str]:
@@ -60,7 +61,8 @@ def words_of(text: str | None) -> list[str]:
 def document_table(rows: Iterable[Sequence]) -> pa.Table:
     """Rows of ``doc_id, text`` and optionally ``lang, source``."""
     named = [dict(zip(DOCUMENTS.names, row, strict=False)) for row in rows]
-    return pa.Table.from_pylist([row | {"n_chars": len(row["text"] or "")} for row in named], DOCUMENTS)
+    sized = [row | {"n_chars": len(row["text"] or "")} for row in named]
+    return pa.Table.from_pylist(sized, DOCUMENTS)
 
 
 def documents(spark: SparkSession, rows: Iterable[Sequence], partitions: int = 3) -> DataFrame:

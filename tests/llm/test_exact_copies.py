@@ -46,7 +46,8 @@ def test_groups_are_right_even_if_fingerprints_collide(spark, monkeypatch, bits,
     long_text = prose(rng, 300_000)
     texts = [*ODD_TEXTS, *("".join(rng.choices("aA \n ", k=4)) for _ in range(500))]
     texts += [long_text, long_text.replace(" ", "\t "), f"{long_text}!", *["common"] * 400]
-    rows = [*enumerate(rng.sample(texts, len(texts))), (-1, "twice"), (-1, "twice"), (-1, "same id")]
+    rng.shuffle(texts)
+    rows = [*enumerate(texts), (-1, "twice"), (-1, "twice"), (-1, "same id")]
     groups = defaultdict(list)
     for doc_id, text in rows:
         groups[re.sub(r"[\x20\x09-\x0D]+", " ", text or "")].append(doc_id)

@@ -8,7 +8,14 @@ from itertools import product
 
 import pytest
 
-from tests.llm.support import ODD_TEXTS, documents, prose, stored_rows, with_clashes, write_documents
+from tests.llm.support import (
+    ODD_TEXTS,
+    documents,
+    prose,
+    stored_rows,
+    with_clashes,
+    write_documents,
+)
 from tests.support import assert_same_rows, tuples
 from vitalframe.llm.licenses import BASE_PHRASES, scan_licenses
 from vitalframe.llm.queries import license_report
@@ -76,14 +83,16 @@ def test_mandatory_wording_must_match_exactly(spark):
         "under the GNU Lesser General Public License": (["gpl", "lgpl"], 1.0),
         "Copyright 2024 Example. All rights reserved.": (["all-rights-reserved"], 1.0),
     }
-    docs = with_clashes(documents(spark, [(None, text) for text in [*cases] * 2]), "labels", "score")
+    rows = [(None, text) for text in cases] * 2
+    docs = with_clashes(documents(spark, rows), "labels", "score")
     expected = [(text, *outcome) for text, outcome in cases.items()] * 2
     assert_same_rows(scan_licenses(docs).select("text", "labels", "score"), expected)
 
 
 def test_own_templates_report_where_they_match(spark):
     templates = [("house", '<<beginOptional>>Notice:<<endOptional>> for <<var;match=".+">> only')]
-    scanned = scan_licenses(documents(spark, [(1, "Hi. Notice: for club members only!")]), templates)
+    docs = documents(spark, [(1, "Hi. Notice: for club members only!")])
+    scanned = scan_licenses(docs, templates)
     assert tuples(scanned.select("matches")) == [([{"label": "house", "start": 1, "end": 6}],)]
     assert scan_licenses(documents(spark, [])).isEmpty()
 

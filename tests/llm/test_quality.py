@@ -54,7 +54,7 @@ def test_a_pattern_counts_wherever_it_stands():
 def test_a_score_depends_on_its_own_text_alone(spark, random_network):
     texts = [*ODD_TEXTS, *ODD_TEXTS, prose(random.Random(3), 500_000)]
     docs = with_clashes(documents(spark, [(None, text) for text in texts]), "score")
-    alone = [(text, float(random_network.probabilities([(text or "").encode()])[0])) for text in texts]
+    alone = [(t, random_network.probabilities([(t or "").encode()]).item()) for t in texts]
     assert_same_rows(score_quality(docs, random_network).select("text", "score"), alone)
 
 
@@ -85,4 +85,4 @@ def test_held_out_sample_documents(spark, large_dir):
         assert 0 <= score <= 1 and predicted == (score >= 0.3)
     judged = [(labels[row[0]]["quality"], row[3]) for row in found if row[1] and row[0] in labels]
     for quality in (0, 1):
-        assert np.mean([predicted == truth for truth, predicted in judged if truth == quality]) > 0.9
+        assert np.mean([guess == truth for truth, guess in judged if truth == quality]) > 0.9

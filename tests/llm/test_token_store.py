@@ -38,7 +38,8 @@ def in_store_order(rows: list[tuple]) -> list[tuple]:
 
 def token_file(lengths: list[int], frame_tokens: int) -> tuple[bytes, list[np.ndarray]]:
     rng, sink = np.random.default_rng(0), io.BytesIO()
-    writer, docs = TokenFileWriter(sink, 2, frame_tokens), [rng.integers(9, size=n) for n in lengths]
+    writer = TokenFileWriter(sink, 2, frame_tokens)
+    docs = [rng.integers(9, size=length) for length in lengths]
     for doc_id, ids in enumerate(docs):
         writer.add(doc_id, ids)
     writer.finish()

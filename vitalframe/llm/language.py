@@ -142,7 +142,8 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for lang, counts in totals.items():
         used = np.flatnonzero(counts)
         name = pa.repeat(lang, len(used))
-        yield pa.record_batch({"lang": name, "bucket": used, "count": counts[used].astype(np.int64)})
+        found = counts[used].astype(np.int64)
+        yield pa.record_batch({"lang": name, "bucket": used, "count": found})
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -160,8 +161,9 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 
 def _ngrams(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The word and the hash bucket of every n-gram of the words, each with a space on both sides."""
-    data, borders = flat_bytes(pc.binary_join_element_wise("", vocabulary.cast(pa.string()), "", " "))
+    """The word and the hash bucket of every n-gram, with a space on both sides of each word."""
+    padded = pc.binary_join_element_wise("", vocabulary.cast(pa.string()), "", " ")
+    data, borders = flat_bytes(padded)
     word, _ = places_in(np.diff(borders))
     hashes = np.zeros(len(data), np.uint32)
     owners, buckets = [], []

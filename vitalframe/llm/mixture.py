@@ -46,7 +46,7 @@ def infer_mixture(
 
 
 def fit_proportions(likelihoods: np.ndarray) -> tuple[np.ndarray, float]:
-    """Expectation-maximisation over a language by word matrix: the shares and the log likelihood."""
+    """Expectation-maximisation over a language by word matrix: shares and log likelihood."""
     n_languages, n_words = likelihoods.shape
     shares, change = np.full(n_languages, 1 / n_languages), 1.0
     while change > _SETTLED:

@@ -75,7 +75,7 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
     earlier = (
         rows.groupBy("length", "part")
         .count()
-        .select("length", "part", (F.sum("count").over(up_to_part) - F.col("count")).alias("before"))
+        .withColumn("before", F.sum("count").over(up_to_part) - F.col("count"))
     )
     in_part = Window.partitionBy("length", "part").orderBy("row.doc_id", "row.piece")
     ranked = (
@@ -95,14 +95,15 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """A row per sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` for an attention mask."""
+    """A row per sequence: its ``ids``, and ``doc_ids`` and ``offsets`` for an attention mask."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         placed.groupBy("sequence_id")
         .agg(pieces.alias("pieces"))
         .select(
             "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            joined.alias("ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.offset").alias("offsets"),
         )

@@ -62,4 +62,5 @@ def score_quality(docs: DataFrame, model: ByteNetwork) -> DataFrame:
     def kernel(texts: pa.Array) -> pa.Array:
         return pa.array(model.probabilities(texts.to_pylist()), pa.float64())
 
-    return docs.withColumn("score", in_slices(lambda: kernel, pa.float64(), whole_text().cast("binary")))
+    score = in_slices(lambda: kernel, pa.float64(), whole_text().cast("binary"))
+    return docs.withColumn("score", score)

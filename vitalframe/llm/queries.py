@@ -37,7 +37,7 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all documents as seekable token files, then give each one's place and checksum there."""
+    """Write all documents as seekable token files, and give each one's place and checksum."""
     path = scratch_folder(spark, "token-store")
     write_token_store(read_documents(spark, data_dir), path, tokenizer_file(BYTE_TOKENIZER))
     return read_token_store(spark, path).select(
@@ -107,7 +107,7 @@ def repeated_passage_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality, by a model that has not seen the labels of the ``held_out`` fifth."""
+    """Each document's quality, by a model that has not seen the ``held_out`` fifth of labels."""
     docs, held_out = read_documents(spark, data_dir), _in_fold(0, of=5)
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out)
     return score_quality(docs, fit_quality_model(docs, labels)).select(

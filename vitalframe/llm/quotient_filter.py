@@ -74,7 +74,9 @@ class QuotientFilter:
         return cls(quotient_bits, remainder_bits, wide.view("<i8").ravel(), *flags)
 
     @classmethod
-    def _from_sorted(cls, fingerprints: np.ndarray, counts: np.ndarray, bits: int) -> QuotientFilter:
+    def _from_sorted(
+        cls, fingerprints: np.ndarray, counts: np.ndarray, bits: int
+    ) -> QuotientFilter:
         needed = len(counts) + np.count_nonzero(counts > 1)
         quotient_bits = min(int(needed / _MAX_LOAD).bit_length(), bits - 1)
         remainder_bits = bits - quotient_bits

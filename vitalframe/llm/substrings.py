@@ -71,7 +71,9 @@ def remove_repeated_passages(
     if window < 1:
         raise ValueError("a window has at least one word")
     texts = docs.select(
-        F.col("doc_id").cast("long"), F.hash("text").alias("text_hash"), F.col("text").cast("binary")
+        F.col("doc_id").cast("long"),
+        F.hash("text").alias("text_hash"),
+        F.col("text").cast("binary"),
     ).dropna()
     with workspace(docs.sparkSession) as stage:
         anchors = stage(_anchors(texts, window))
@@ -172,7 +174,7 @@ def _suffixes_of(text: bytes, anchors: list[dict], window: int) -> dict[tuple, l
 
 
 def _with_prefixes(leaves: DataFrame, window: int, limit: int, stage: Stage) -> DataFrame:
-    """Add the hash of the shortest prefix, of 1, 2, 4, ... words, that ``limit`` leaves or fewer have.
+    """Add the hash of the shortest prefix of 1, 2, 4, ... words with at most ``limit`` leaves.
 
     Only copies of one whole window can exceed that, and each task has sent one of those.
     """

@@ -33,7 +33,7 @@ def seed_length(window: int) -> int:
 def find_anchors(texts: list[bytes], window: int) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     """The text that each anchor lies in, and its ``seed`` hash and ``position`` there.
 
-    The windows that share it reach from ``n_before`` words before it to ``n_from`` words from it on.
+    The windows that share it cover ``n_before`` words before it and ``n_from`` words from it on.
     """
     words = [text.split() for text in texts]
     n_words = np.array([len(some) for some in words], np.int64)

@@ -70,7 +70,7 @@ class Automaton:
         return all(word in folded_text for word in self._mandatory)
 
     def matches(self, words: Sequence[bytes]) -> list[tuple[int, int]]:
-        """``start, end`` of each stretch of words that the template accepts; overlaps are joined."""
+        """``start, end`` of each accepted stretch of words; overlapping ones are joined."""
         found: list[tuple[int, int]] = []
         for start, end in self._accepted(words):
             while found and start < found[-1][1]:
