@@ -19,14 +19,14 @@ from vitalframe.functions.numeric import borders_passed
 from vitalframe.operators.skew import ROWS_PER_TASK, hot_keys
 
 
-def busy_user_blocks(rows: DataFrame, order: str) -> Column:
+def busy_user_blocks(rows: DataFrame, order: str, rows_per_task: int | None = None) -> Column:
     """Blocks along an instant or number for the accounts that are busy in ``rows``, else none.
 
     The borders are quantiles, so a block has about as many rows as one task should get, however
     they bunch together. Accounts are counted now, from the id column alone. As a constant, the test
     for them reaches the scans, and without any the optimizer removes all work that depends on it.
     """
-    busy = dict(hot_keys(rows, ["user_id"], ROWS_PER_TASK).collect())
+    busy = dict(hot_keys(rows, ["user_id"], rows_per_task or ROWS_PER_TASK).collect())
     if not busy:
         return F.lit(None).cast("int")
     is_busy, value = F.col("user_id").isin(list(busy)), F.col(order).cast("double")

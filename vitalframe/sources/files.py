@@ -70,6 +70,13 @@ class Folder:
         if self.has(target) or not self._fs.rename(self._child(source), self._child(target)):
             raise FileExistsError(f"{self.path}/{target} was created by another writer")
 
+    def child_until_exit(self, label: str) -> str:
+        """Make a subfolder with a fresh name, which is removed when this JVM shuts down."""
+        name = f"{label}-{uuid.uuid4().hex}"
+        self._fs.mkdirs(self._child(name))
+        self._fs.deleteOnExit(self._child(name))
+        return f"{self.path}/{name}"
+
     @contextmanager
     def temporary_child(self, label: str) -> Iterator[str]:
         """The path of a subfolder with a fresh name. Whatever is written there is removed after."""

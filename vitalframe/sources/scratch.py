@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -32,8 +31,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new path in the shared folder. Nothing exists there yet."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """A new path in the shared folder. What is written there goes when the application ends."""
+    return f"{Folder(spark, shared_folder(spark)).child_until_exit('scratch')}/{label}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

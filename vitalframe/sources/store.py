@@ -108,9 +108,12 @@ class StoredTable:
         self._before_commit = before_commit
         self._commits = Folder(spark, f"{self.path}/_commits")
         self._number = self._latest_commit()
-        commit = json.loads(self._commits.read_text(_name(self._number))) if self._number else {}
-        self.files = [DataFile(*fields) for fields in commit.get("files", ())]
-        self._runs = {fields[0]: Run(*fields) for fields in commit.get("runs", ())}
+        self.files: list[DataFile] = []
+        self._runs: dict[str, Run] = {}
+        if self.exists():
+            commit = json.loads(self._commits.read_text(_name(self._number)))
+            self.files = [DataFile(*fields) for fields in commit["files"]]
+            self._runs = {fields[0]: Run(*fields) for fields in commit["runs"]}
 
     def exists(self) -> bool:
         return self._number > 0

@@ -7,16 +7,15 @@ from pyspark.sql import functions as F
 
 from vitalframe.catalog import query
 from vitalframe.defaults import HOME_ZONE
-from vitalframe.functions.dates import local_date, time_slot
+from vitalframe.functions.dates import local_date
 from vitalframe.operators.daily import WEIGH_IN_ORDER
-from vitalframe.operators.ordered import with_total_before
+from vitalframe.operators.ordered import busy_user_blocks, with_total_before
 from vitalframe.operators.skew import ROWS_PER_TASK, hot_keys
 from vitalframe.schemas import WEIGHT
 from vitalframe.sources.tables import read_table
 
 _DAY = ["user_id", "local_date"]
 _SHOWN = ["measured_at", "weight_kg", "grpid"]
-_BLOCK_SECONDS = 60
 
 
 def rank_weigh_ins(
@@ -41,9 +40,9 @@ def _rank_whole_days(dated: DataFrame) -> DataFrame:
 
 
 def _rank_crowded_days(dated: DataFrame, rows_per_task: int) -> DataFrame:
-    """Count equal rows, give each set its span of ranks minute by minute, and deal spans out."""
+    """Count equal rows, give each set its span of ranks block by block, and deal spans out."""
     distinct = dated.groupBy(*_DAY, *_SHOWN).agg(F.count("*").alias("copies"))
-    block = time_slot("measured_at", _BLOCK_SECONDS)
+    block = busy_user_blocks(dated, "measured_at", rows_per_task)
     spans = with_total_before(distinct, _DAY, WEIGH_IN_ORDER, block, "copies").withColumn(
         "last_rank", F.col("total") - F.col("total_before")
     )
