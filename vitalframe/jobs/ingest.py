@@ -11,6 +11,8 @@ import logging
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +34,7 @@ from vitalframe.operators.validation import (
     unsound_responses,
 )
 from vitalframe.schemas import FEEDS, HEART, RESPONSES, SLEEP, STEPS, WEIGHT, Feed
-from vitalframe.session import small_table
+from vitalframe.session import map_concurrently, small_table
 from vitalframe.sources.scratch import scratch_folder, staged
 from vitalframe.sources.tables import read_feeds, read_table, working_copy
 from vitalframe.views.daily_health import DAILY_HEALTH, publish_daily_view
@@ -71,21 +73,18 @@ class RejectedPullsError(RuntimeError):
 
 @contextmanager
 def screened(
-    responses: DataFrame, store_dir: str, feeds: Sequence[Feed], strict: bool
-) -> Iterator[tuple[DataFrame, list[FeedReport]]]:
-    """Parse the responses once and give the accepted ones, with a report per feed.
+    responses: DataFrame, feeds: Sequence[Feed], strict: bool
+) -> Iterator[tuple[DataFrame, DataFrame, list[FeedReport]]]:
+    """Parse the responses once, and give the accepted ones, the unsound ones and a report per feed.
 
-    Unsound responses go to the store's quarantine, or with ``strict`` fail before any write.
+    With ``strict``, any unsound response is an error.
     """
     checked = check_every_copy(only_feeds(responses, feeds), feeds)
     with staged(numbered_copies(checked, feeds)) as numbered:
-        reports = _count_fetched(numbered, feeds)
-        if any(report.rejected_pulls for report in reports):
-            unsound = once_each(unsound_responses(numbered))
-            if strict:
-                raise RejectedPullsError(_failures(unsound))
-            quarantine(unsound, store_dir)
-        yield accepted_copies(numbered), reports
+        reports, unsound = _count_fetched(numbered, feeds), once_each(unsound_responses(numbered))
+        if strict and any(report.rejected_pulls for report in reports):
+            raise RejectedPullsError(_failures(unsound))
+        yield accepted_copies(numbered), unsound, reports
 
 
 def upsert_accepted(
@@ -117,9 +116,14 @@ def ingest(
     run that was stopped is simply started again. A table that the store lacks begins as the one in
     the folder ``start_from``, or empty.
     """
-    with screened(responses, store_dir, feeds, strict) as (accepted, reports):
+    spark = responses.sparkSession
+    with screened(responses, feeds, strict) as (accepted, unsound, reports):
         batches = {feed: batches_of(accepted, feed) for feed in feeds}
-        return upsert_accepted(responses.sparkSession, store_dir, batches, reports, start_from)
+        writes = [
+            partial(upsert_accepted, spark, store_dir, batches, reports, start_from),
+            partial(quarantine, unsound, store_dir),
+        ]
+        return map_concurrently(spark, call, writes)[0]
 
 
 def ingest_and_rebuild_view(

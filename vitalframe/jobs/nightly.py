@@ -17,6 +17,7 @@ from vitalframe.catalog import query
 from vitalframe.defaults import HOME_ZONE, RUN_DATE
 from vitalframe.jobs.fetch import MAX_CONCURRENT, land_responses
 from vitalframe.jobs.ingest import FeedReport, headline_rows, screened, upsert_accepted
+from vitalframe.jobs.quarantine import quarantine
 from vitalframe.jobs.refresh import update_view
 from vitalframe.operators.merge import with_keys
 from vitalframe.operators.validation import CHECKED_RESPONSES, batches_of
@@ -66,7 +67,8 @@ def ingest_night(
     is_tonight = F.col("fetched_at") == fetched_at
     journal, night = StoredTable(spark, store_dir, ACCEPTED_RESPONSES), f"night of {as_of}"
     if not journal.last_run(night):
-        with screened(landed.where(is_tonight), store_dir, FEEDS, strict) as (accepted, reports):
+        with screened(landed.where(is_tonight), FEEDS, strict) as (accepted, unsound, reports):
+            quarantine(unsound, store_dir)
             journal.append(accepted, Run(night, 0, json.dumps(list(map(asdict, reports)))))
     reports = [FeedReport(**fields) for fields in json.loads(journal.last_run(night).note)]
 

@@ -8,6 +8,9 @@ whatever it had replaced.
 
 from __future__ import annotations
 
+from functools import partial
+from operator import call
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -78,8 +81,8 @@ def keep_tables(responses: DataFrame, store_dir: str, start_from: str) -> DataSt
 
             table.rewrite(batches.unionByName(undone), repaired, run)
 
-        StoredTable(spark, store_dir, QUARANTINE).append(unsound, run)
-        map_concurrently(spark, update, FEEDS)
+        set_aside = partial(StoredTable(spark, store_dir, QUARANTINE).append, unsound, run)
+        map_concurrently(spark, call, [set_aside, *(partial(update, feed) for feed in FEEDS)])
 
     return for_each_batch(only_feeds(responses, FEEDS), store_dir, "ingest", fold)
 
