@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from vitalframe.llm.seekable import FRAME_TOKENS, TokenFileReader, TokenFileWriter
 from vitalframe.llm.staging import shuffle_partitions
-from vitalframe.llm.texts import SLICE_BYTES
-from vitalframe.llm.tokenizing import ID_TYPE, largest_id, token_ids
+from vitalframe.llm.texts import SLICE_BYTES, text_slices, whole_text
+from vitalframe.llm.tokenizing import ID_TYPE, largest_id, shipped_encoder
 from vitalframe.sources.files import Folder
 
 FILE_TOKENS = 1 << 29
@@ -47,17 +47,24 @@ def write_token_store(
     spark = docs.sparkSession
     folder = Folder(spark, path).uri()
     id_bytes = 2 if max(largest_id(tokenizer_path), end_id) < 1 << 16 else 4
+    encoder = shipped_encoder(spark, tokenizer_path)
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+        for batch in batches:
+            for rows in text_slices(batch["text"]):
+                for doc_id, ids in zip(batch["doc_id"][rows], encoder()(batch["text"][rows])):
+                    yield doc_id.as_py(), np.append(np.frombuffer(ids.as_buffer(), ID_TYPE), end_id)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = FileSystem.from_uri(folder)
         files.create_dir(root)
-        documents = chain.from_iterable(zip(batch["doc_id"], batch["ids"]) for batch in batches)
+        documents = encoded(batches)
         for number, first in enumerate(documents):
             name = f"{number:05d}-{uuid.uuid4().hex}.zst"
             with files.open_output_stream(f"{root}/{name}", compression=None) as sink:
                 writer = TokenFileWriter(sink, id_bytes, frame_tokens)
                 for doc_id, ids in chain([first], documents):
-                    writer.add(doc_id.as_py(), np.frombuffer(ids.as_buffer(), ID_TYPE))
+                    writer.add(doc_id, ids)
                     if writer.n_tokens >= file_tokens or len(writer.doc_ids) == FILE_DOCUMENTS:
                         break
                 writer.finish()
@@ -66,11 +73,10 @@ def write_token_store(
     # Texts are ordered before they are encoded, because placing the range borders reads the
     # input a second time.
     (
-        docs.select(F.col("doc_id").cast("long"), "text")
+        docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
         .where(F.col("doc_id").isNotNull())
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id", "text")
-        .select("doc_id", token_ids(spark, tokenizer_path, end_id).alias("ids"))
         .mapInArrow(write, _MANIFEST)
         .write.parquet(f"{path}/manifest")
     )

@@ -57,7 +57,9 @@ class FragmentEncoder:
 
     def _look_up(self, fragments: list[bytes]) -> pa.Array:
         if len(self._known) > MAX_REMEMBERED:
-            self._known.clear()
+            # Common fragments are met first, so it is the newest ones that are forgotten.
+            for _ in range(len(self._known) - MAX_REMEMBERED * 3 // 4):
+                self._known.popitem()
         found = list(map(self._known.get, fragments))
         for at in [at for at, ids in enumerate(found) if ids is None]:
             found[at] = self._known[fragments[at]] = array("I", self._encode(fragments[at])).tobytes()
@@ -76,14 +78,25 @@ def largest_id(tokenizer_path: str) -> int:
 def token_ids(spark: SparkSession, tokenizer_path: str, end_id: int = 0) -> Column:
     """The ids of the ``text`` column by a file of the tokenizers library, followed by ``end_id``.
 
-    No other special token is added. A null or empty text has only the end id. The file is read
-    here and sent along, so the executors need no copy of it.
+    No other special token is added. A null or empty text has only the end id.
     """
-    definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
-    ids = in_slices(lambda: _encoder(definition.value), pa.binary(), whole_text())
+    ids = in_slices(shipped_encoder(spark, tokenizer_path), pa.binary(), whole_text())
     return F.concat(ids, F.lit(np.array(end_id, ID_TYPE).tobytes()))
 
 
+def shipped_encoder(spark: SparkSession, tokenizer_path: str) -> Callable[[], FragmentEncoder]:
+    """A function that gives tasks the tokenizer's encoder, without a copy of the file."""
+    shipped = spark.sparkContext.broadcast({"file": Path(tokenizer_path).read_text("utf-8")})
+
+    def encoder() -> FragmentEncoder:
+        # A Python worker keeps broadcast values between tasks, and so what it has encoded.
+        if "encoder" not in shipped.value:
+            shipped.value["encoder"] = _encoder(shipped.value["file"])
+        return shipped.value["encoder"]
+
+    return encoder
+
+
 def _encoder(definition: str) -> FragmentEncoder:
     # Spark already gives every core a task.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
