@@ -64,9 +64,8 @@ def test_links_connect_what_all_close_pairs_connect(spark, max_distance, bucket_
         centre = rng.getrandbits(64)
         for _ in range(40):
             values.add(centre ^ sum(1 << bit for bit in rng.sample(bits, rng.randint(0, 5))))
-    fingerprints = dict(enumerate(sorted(values, key=lambda value: value * 31 % 1009)))
-    signed = [(node, value - (value >> 63 << 64)) for node, value in fingerprints.items()]
-    points = spark.createDataFrame(signed, "node long, fingerprint long")
+    fingerprints = {value - (value >> 63 << 64): value for value in values}
+    points = spark.createDataFrame(list(zip(fingerprints)), "fingerprint long")
     with workspace(spark) as stage:
         links = tuples(spanning_links(points, max_distance, stage, bucket_size))
     assert least_reachable(fingerprints, links) == components(fingerprints, max_distance)

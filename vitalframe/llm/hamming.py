@@ -31,13 +31,12 @@ _COMPARISONS = 1 << 20
 def spanning_links(
     points: DataFrame, max_distance: int, stage: Stage, bucket_size: int = BUCKET_SIZE
 ) -> DataFrame:
-    """``node, peer`` links that connect exactly what the pairs within ``max_distance`` connect.
+    """Pairs of fingerprints that connect exactly what all pairs within ``max_distance`` connect.
 
-    ``points`` has a ``node`` for each distinct ``fingerprint``. A bucket gives at most one link per
-    member, however many of its pairs are close.
+    ``points`` has each ``fingerprint`` once. A bucket gives at most one link per member, however
+    many of its pairs are close.
     """
     rows = points.select(
-        "node",
         "fingerprint",
         F.lit(0).cast("long").alias("bucket"),
         F.col("fingerprint").alias("rest"),
@@ -65,10 +64,10 @@ def _table_matches(rows: DataFrame, width: int, radius: int) -> DataFrame:
 
     def in_bucket(some: DataFrame, value: Column, is_entry: bool) -> DataFrame:
         bucket = F.xxhash64("table", value).alias("bucket")
-        return some.select("node", "fingerprint", bucket, "rest", F.lit(is_entry).alias("is_entry"))
+        return some.select("fingerprint", bucket, "rest", F.lit(is_entry).alias("is_entry"))
 
     halves = F.inline(F.array(half(0, low, high), half(1, high, low)))
-    segments = rows.select("node", "fingerprint", "is_entry", halves)
+    segments = rows.select("fingerprint", "is_entry", halves)
     entries = in_bucket(segments.where("is_entry"), F.col("segment"), True)
     flips = [
         sum(1 << bit for bit in bits)
@@ -100,30 +99,28 @@ def _verify(members: DataFrame, max_distance: int, bucket_size: int) -> DataFram
                 yield _links_within(buckets[start:stop], max_distance)
 
     shares = F.ceil(F.col("size") / bucket_size)
-    own_share = F.array(F.pmod(F.xxhash64("node"), shares))
+    own_share = F.array(F.pmod(F.xxhash64("fingerprint"), shares))
     share = F.when(F.col("is_entry"), F.sequence(F.lit(0), shares - 1)).otherwise(own_share)
     return (
         members.withColumn("share", F.explode(share))
         .groupBy("bucket", "share")
-        .agg(F.collect_list(F.struct("node", "fingerprint", "is_entry")).alias("members"))
+        .agg(F.collect_list(F.struct("fingerprint", "is_entry")).alias("members"))
         .select("members")
         .mapInArrow(link, "node long, peer long")
     )
 
 
 def _links_within(buckets: pa.ListArray, max_distance: int) -> pa.RecordBatch:
-    """Compare each bucket's entries with its members, and link each node to the least it reaches."""
+    """Compare each bucket's entries with its members, and link each to the least it reaches."""
     sizes = buckets.value_lengths().to_numpy()
-    node, fingerprint, is_entry = (
-        field.to_numpy(zero_copy_only=False) for field in buckets.flatten().flatten()
-    )
+    fingerprint, is_entry = map(np.asarray, buckets.flatten().flatten())
     bucket, place = places_in(sizes)
     entry, partner = places_in(sizes[bucket] * is_entry)
     partner += entry - place[entry]
     differing = (fingerprint[entry] ^ fingerprint[partner]).view(np.uint64)
     is_close = np.bitwise_count(differing) <= max_distance
 
-    nodes, number = np.unique(node, return_inverse=True)
+    nodes, number = np.unique(fingerprint, return_inverse=True)
     one, other = number[entry[is_close]], number[partner[is_close]]
     root = np.arange(len(nodes))
     while (root[one] != root[other]).any():

@@ -46,9 +46,8 @@ def near_copy_groups(
 
     Fingerprints that differ in ``max_distance`` bits or fewer are linked, and ``component_id`` is
     the smallest ``doc_id`` that can be reached over links. Null and empty texts have the
-    fingerprint zero and are linked like any other. Rows that share a ``doc_id`` are one document
-    and get one component. A row without ``doc_id`` links nothing and has none. Other columns are
-    ignored.
+    fingerprint zero and are linked like any other. Repeated rows get the same answer. A row
+    without ``doc_id`` links nothing and has no component. Other columns are ignored.
     """
 
     def kernel(texts: pa.Array) -> pa.Array:
@@ -59,11 +58,16 @@ def near_copy_groups(
     rows = stored(rows, "simhashes")
     with workspace(docs.sparkSession) as stage:
         # Copies are reduced to one point before the search, and attached to it afterwards.
-        points = stage(rows.dropna().groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-        copies = splittable_join(rows, points, ["fingerprint"]).select("doc_id", "node").dropna()
-        roots = component_roots(copies.union(spanning_links(points, max_distance, stage)))
-    return rows.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "doc_id", "fingerprint", F.coalesce("root", "doc_id").alias("component_id")
+        points = stage(rows.dropna().groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+        roots = component_roots(spanning_links(points, max_distance, stage))
+        rooted = points.join(roots.toDF("fingerprint", "root"), "fingerprint", "left").withColumn(
+            "root", F.coalesce("root", "fingerprint")
+        )
+        firsts = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+        groups = stored(splittable_join(rooted, firsts, ["root"]), "simhash-groups")
+    component_id = F.when(F.isnotnull("doc_id"), F.col("component_id")).alias("component_id")
+    return splittable_join(rows, groups, ["fingerprint"], "left").select(
+        "doc_id", "fingerprint", component_id
     )
 
 
