@@ -15,6 +15,7 @@ from vitalframe.sources.scratch import scratch_folder, shared_folder
 Stage = Callable[[DataFrame], DataFrame]
 
 MAX_BROADCAST_ROWS = 1_000_000
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -45,7 +46,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:
+    spark = rows.sparkSession
     # A written table no longer depends on the shuffles that led to it, so their disk is freed.
-    with setting(rows.sparkSession, _FREE_SHUFFLE_FILES, "true"):
+    # Batches for Python are kept small, because both sides hold several copies of each.
+    with setting(spark, _FREE_SHUFFLE_FILES, "true"), setting(spark, _ARROW_BATCH_BYTES, "8m"):
         rows.write.parquet(path, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -41,6 +41,7 @@ def in_slices(make_kernel: Callable[[], Kernel], result: pa.DataType, *columns:
         for batch in batches:
             for rows in text_slices(batch.field(0)):
                 yield kernel(*batch[rows].flatten())
+            pa.default_memory_pool().release_unused()
 
     arguments = F.struct(*(column.alias(f"_{number}") for number, column in enumerate(columns)))
     # The mark keeps the optimizer from calling the function a second time for a filter.
