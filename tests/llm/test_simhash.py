@@ -28,7 +28,7 @@ from vitalframe.llm.staging import workspace
 def plain_fingerprint(text: str | None) -> int:
     words = words_of(re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
     shingles = [words[at : at + 3] for at in range(max(len(words) - 2, bool(words)))]
-    hashes = np.array([xxh64_intdigest(" ".join(each).encode(), 42) for each in shingles], np.uint64)
+    hashes = np.array([xxh64_intdigest(" ".join(each).encode(), 42) for each in shingles], "<u8")
     return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
 
 

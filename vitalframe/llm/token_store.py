@@ -83,7 +83,7 @@ def write_token_store(
 
 
 def read_token_store(spark: SparkSession, path: str, wanted: DataFrame | None = None) -> DataFrame:
-    """``doc_id, start, ids`` of all stored documents, or of those whose ``doc_id`` is in ``wanted``.
+    """``doc_id, start, ids`` of all stored documents, or of those with an id in ``wanted``.
 
     ``start`` counts the ids of all documents before it in the store. ``ids`` holds little-endian
     unsigned 32-bit integers. Only frames with a wanted document are fetched, and a damaged one

@@ -62,7 +62,8 @@ class FragmentEncoder:
                 self._known.popitem()
         found = list(map(self._known.get, fragments))
         for at in [at for at, ids in enumerate(found) if ids is None]:
-            found[at] = self._known[fragments[at]] = array("I", self._encode(fragments[at])).tobytes()
+            ids = array("I", self._encode(fragments[at]))
+            found[at] = self._known[fragments[at]] = ids.tobytes()
         return pa.array(found, pa.binary())
 
 
@@ -105,7 +106,8 @@ def _encoder(definition: str) -> FragmentEncoder:
     tokenizer.no_padding()
 
     spelling, merge = _spelling(tokenizer), tokenizer.model.tokenize
-    is_word = re.compile(f" ?[a{''.join(chr(code) for code in spelling if code != 0x20)}]+").fullmatch
+    letters = "".join(chr(code) for code in spelling if code != 0x20)
+    is_word = re.compile(f" ?[a{letters}]+").fullmatch
 
     def in_full(fragment: bytes) -> list[int]:
         return tokenizer.encode(fragment.decode(errors="replace"), add_special_tokens=False).ids
