@@ -7,6 +7,7 @@ little else is rejected.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalframe.llm.staging import stored, workspace
-from vitalframe.llm.texts import single_spaced, whole_text
+from vitalframe.llm.texts import single_spaced, whole_text, with_fields
 from vitalframe.operators.skew import splittable_join
 
 SYMBOLS = "[#*$%&|<>]"
@@ -25,7 +26,7 @@ _HAS_WORD = r"[^\x20\x09-\x0D]"
 
 @dataclass(frozen=True)
 class Limits:
-    """A line is boilerplate above both limits: the count spares small hosts, the share large ones."""
+    """Boilerplate exceeds both line limits: the count spares small hosts, the share large ones."""
 
     min_words: int = 10
     max_repeat_percent: int = 20
@@ -34,10 +35,12 @@ class Limits:
     min_kept_percent: int = 30
 
 
-def apply_quality_rules(docs: DataFrame, host: str = "source", limits: Limits = Limits()) -> DataFrame:
+def apply_quality_rules(
+    docs: DataFrame, host: str = "source", limits: Limits = Limits()
+) -> DataFrame:
     """Every row with its counts, its text without boilerplate, and a verdict.
 
-    - ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines equal to an earlier one) and
+    - ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (repeats of an earlier line) and
       ``n_repeat_words`` (words in five-word windows that occur twice) describe the original text.
       ``base_failed`` is true if it has too few words or too many repeated ones.
     - ``clean_text`` lacks the ``n_removed_lines`` boilerplate lines and has ``n_kept_words``. Lines
@@ -47,34 +50,31 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", limits: Limits =
     A null text has no words, fails and stays null. Null hosts are one host together. Repeated rows
     count as one document and get the same answer; a null ``doc_id`` is an id like any other.
     """
-    rows = docs.select(
-        F.struct("*").alias("row"),
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("doc_id"),
-        F.xxhash64("doc_id", host, "text").alias("row_hash"),
-        F.xxhash64(host).alias("host"),
-        "text",
+    key, found = f"key_{uuid.uuid4().hex}", f"found_{uuid.uuid4().hex}"
+    document = F.struct("doc_id", F.xxhash64(host, "text").alias("row_hash"))
+    texts = docs.select(document.alias("document"), F.xxhash64(host).alias("host"), "text")
+    boilerplate = _boilerplate(texts.select("document.*", "host", "text"), limits).select(
+        F.struct("doc_id", "row_hash").alias(key), F.struct("lines", "removed_words").alias(found)
     )
-    judged = (
-        rows.withColumn("counts", text_counts(whole_text()))
-        .join(_boilerplate(rows, limits).hint("shuffle_hash"), ["doc_id", "row_hash"], "left")
-        .select("row", "counts.*", "lines", "removed_words")
-    )
-    n_words = F.col("n_words")
-    n_kept = n_words - F.coalesce("removed_words", F.lit(0))
+    n_words, lines = F.col("n_words"), F.col(found)["lines"]
+    n_kept = n_words - F.coalesce(F.col(found)["removed_words"], F.lit(0))
     repetitive = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * n_words
     base_failed = (n_words < limits.min_words) | repetitive
     depleted = (n_kept < limits.min_words) | (100 * n_kept < limits.min_kept_percent * n_words)
-    added = {name: F.col(name) for name in judged.columns[1:-2]} | {
+    verdicts = {
         "base_failed": base_failed,
-        "clean_text": _without_lines(F.col("row.text"), F.col("lines")),
-        "n_removed_lines": F.coalesce(F.array_size("lines"), F.lit(0)).cast("long"),
+        "clean_text": _without_lines(F.col("text"), lines),
+        "n_removed_lines": F.coalesce(F.array_size(lines), F.lit(0)).cast("long"),
         "n_kept_words": n_kept,
         "kept": ~base_failed & ~depleted,
     }
-    row = F.col("row")
-    for name, column in added.items():
-        row = row.withField(name, column)
-    return judged.select(row.alias("row")).select("row.*")
+    # The counts are taken before the join, so texts are only shuffled if the caller reads them.
+    return (
+        with_fields(docs.withColumn(key, document), text_counts(whole_text()))
+        .join(boilerplate.hint("shuffle_hash"), key, "left")
+        .withColumns(verdicts)
+        .drop(key, found)
+    )
 
 
 def text_counts(text: Column) -> Column:
@@ -112,20 +112,22 @@ def _repeated_words(words: Column) -> Column:
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(each: Column, at: Column) -> Column:
-            return each["words"].isin(F.get(ordered, at - 1)["words"], F.get(ordered, at + 1)["words"])
+            neighbours = (F.get(ordered, at + step)["words"] for step in (-1, 1))
+            return each["words"].isin(*neighbours)
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def covered(ascending: Column) -> Column:
         own = F.transform(
-            ascending, lambda start, at: F.least(F.get(ascending, at + 1) - start, F.lit(REPEAT_WINDOW))
+            ascending,
+            lambda start, at: F.least(F.get(ascending, at + 1) - start, F.lit(REPEAT_WINDOW)),
         )
         return F.aggregate(own, F.lit(0), lambda total, more: total + more)
 
     hashes = F.transform(starts, lambda start: F.xxhash64(*window(start)))
     windows = F.transform(
         starts,
-        lambda start: F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start")),
+        lambda at: F.struct(F.concat_ws(" ", *window(at)).alias("words"), at.alias("start")),
     )
     # Distinct hashes prove that no window repeats, which spares most texts the sort.
     return (
@@ -156,12 +158,12 @@ def _boilerplate(rows: DataFrame, limits: Limits) -> DataFrame:
         hosts = (
             lines.where(F.col("number") == 0)
             .groupBy("host")
-            .agg(F.count_distinct(*document).alias("host_documents"))
+            .agg(F.count_distinct(F.struct(*document)).alias("host_documents"))
         )
         worded = lines.where(F.col("line").isNotNull())
         common = (
             worded.groupBy("host", "line")
-            .agg(F.count_distinct(*document).alias("documents"))
+            .agg(F.count_distinct(F.struct(*document)).alias("documents"))
             .where(F.col("documents") > limits.max_line_documents)
         )
         frequent = splittable_join(common, hosts, ["host"]).where(
