@@ -3,16 +3,27 @@
 from __future__ import annotations
 
 import random
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, physical_plan, session_settings, tuples
+from tests.support import (
+    assert_same_rows,
+    frame,
+    physical_plan,
+    response,
+    session_settings,
+    tuples,
+    utc,
+)
+from vitalframe.monitoring import collectors
 from vitalframe.operators import ordered
 from vitalframe.operators.merge import newest_rows, without_keys
 from vitalframe.operators.ordered import with_last_before, with_runs, with_total_before
 from vitalframe.operators.skew import salted_join, tiled_join
+from vitalframe.schemas import RESPONSES
 from vitalframe.session import small_table
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -118,6 +129,25 @@ def test_a_burst_of_distinct_weights_is_cut_by_row_count(spark, monkeypatch):
     assert max(sizes.values()) <= 1_250
 
 
+def test_a_burst_of_requests_within_one_second_is_cut_by_row_count(spark, monkeypatch):
+    start, hour = utc("2024-10-01T08:30"), timedelta(hours=1)
+    burst = [start + timedelta(microseconds=n) for n in range(1_000)]
+    # The first 500 requests have just left the hour when 502 more arrive at once.
+    instants = [*burst, *[burst[499] + hour] * 502]
+    rows = [response(n, "steps", None, at=at.isoformat()) for n, at in enumerate(instants)]
+    sizes = []
+
+    def measured(changes, key, order, block, amount):
+        sizes.extend(row["count"] for row in changes.groupBy(*key, block).count().collect())
+        return with_total_before(changes, key, order, block, amount)
+
+    monkeypatch.setattr(ordered, "ROWS_PER_TASK", 200)
+    monkeypatch.setattr(collectors, "with_total_before", measured)
+    peaks = collectors.hourly_peaks(frame(spark, RESPONSES, rows + rows[:50]))
+    assert tuples(peaks) == [("ann", "tracker", 1_502, 0, 1_002, instants[-1])]
+    assert max(sizes) <= 250
+
+
 def test_the_matches_of_overlapping_crowds_are_cut_into_small_tiles(spark):
     seats = spark.range(900).selectExpr("if(id < 600, 0, id % 3) AS crowd", "id AS circle")
     others = seats.withColumnRenamed("circle", "other")

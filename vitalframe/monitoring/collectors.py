@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from vitalframe.catalog import query
 from vitalframe.defaults import HOME_ZONE, STATUS_DATE
-from vitalframe.functions.dates import MICROS_PER_SECOND, SECONDS_PER_HOUR, time_slot, utc_date
+from vitalframe.functions.dates import MICROS_PER_SECOND, SECONDS_PER_HOUR, utc_date
 from vitalframe.functions.statuses import OK, THROTTLED, UNAUTHORIZED, has_status, request_failed
 from vitalframe.operators.daily import day_of
 from vitalframe.operators.merge import stack
-from vitalframe.operators.ordered import busy_user_blocks, with_runs
+from vitalframe.operators.ordered import busy_user_blocks, with_runs, with_total_before
 from vitalframe.schemas import COLLECTOR, PULL, RESPONSES, STEPS, USERS, WEIGHT, Feed
 from vitalframe.sources.tables import read_feeds, read_table
 
@@ -86,34 +86,37 @@ def failure_streaks(responses: DataFrame, min_pulls: int = MIN_STREAK_PULLS) ->
 def hourly_peaks(responses: DataFrame) -> DataFrame:
     """Each user's greatest number of requests to one service within any sliding hour.
 
-    A request raises the load at its instant and lowers it at the same minute and second of the
-    next clock hour. So the load follows from running sums inside single clock hours, and a
-    collector in a loop is split by hour and costs no more per request than any other.
+    A request raises the load at its instant and lowers it an hour later, so the load is a running
+    sum. A collector in a loop is cut into blocks by row count, however short its burst.
     """
     service = F.when(F.col("feed") == WEIGHT.name, WEIGHT.service).otherwise(STEPS.service)
+    arrives = F.col("change") > 0
+    delay = F.when(arrives, 0).otherwise(SECONDS_PER_HOUR * MICROS_PER_SECOND)
+
+    def load_changes(requests: DataFrame) -> DataFrame:
+        changes = requests.withColumn("change", F.explode(F.lit([1, -1])))
+        return changes.withColumn("at", F.unix_micros("fetched_at") + delay)
+
     instants = (
-        responses.select(*RESPONSES.key, "http_status")
-        .distinct()
-        .groupBy("user_id", service.alias("service"), "fetched_at")
-        .agg(F.count("*").alias("requests"), F.count_if(has_status(THROTTLED)).alias("throttled"))
-    )
-    events = instants.withColumn("expires", F.explode(F.lit([False, True]))).withColumn(
-        "hour", time_slot("fetched_at", SECONDS_PER_HOUR) + F.col("expires").cast("int")
+        load_changes(responses.select(*RESPONSES.key, "http_status").distinct())
+        .groupBy("user_id", service.alias("service"), "at")
+        .agg(
+            F.sum("change").alias("change"),
+            F.count_if(arrives).alias("requests"),
+            F.count_if(arrives & has_status(THROTTLED)).alias("throttled"),
+        )
     )
-    hour = Window.partitionBy("user_id", "service", "hour")
-    so_far = hour.orderBy(F.pmod(F.unix_micros("fetched_at"), SECONDS_PER_HOUR * MICROS_PER_SECOND))
-    expires, requests = F.col("expires"), F.col("requests")
-    load_at_start = F.sum(F.when(expires, requests).otherwise(0)).over(hour)
-    change = F.sum(F.when(expires, -requests).otherwise(requests)).over(so_far)
+    block = busy_user_blocks(load_changes(responses), "at")
     return (
-        events.withColumn("load", load_at_start + change)
-        .where(~expires)
+        with_total_before(instants, ["user_id", "service"], ["at"], block, "change")
+        .withColumn("load", F.col("total_before") + F.col("change"))
+        .where(F.col("requests") > 0)
         .groupBy("user_id", "service")
         .agg(
             F.sum("requests").alias("requests"),
             F.sum("throttled").alias("throttled"),
             F.max("load").alias("peak_requests"),
-            F.min_by("fetched_at", F.struct(-F.col("load"), "fetched_at")).alias("peak_at"),
+            F.timestamp_micros(F.min_by("at", F.struct(-F.col("load"), "at"))).alias("peak_at"),
         )
     )
 
