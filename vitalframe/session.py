@@ -27,6 +27,10 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+    # Jobs and micro-batches repeat a few hundred generated classes. With these two, each is
+    # compiled once, not again after it was evicted or for every stream's copy of the session.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 _held: dict[tuple[str, str], tuple[int, str | None]] = {}
