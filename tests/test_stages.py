@@ -7,7 +7,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.support import day, hash_shuffled_types, physical_plan, tuples, utc
+from tests.support import (
+    day,
+    hash_shuffled_types,
+    physical_plan,
+    response,
+    tuples,
+    utc,
+    write_tables,
+)
 from vitalframe.catalog import all_queries
 from vitalframe.operators.validation import accepted_copies, check_every_copy, numbered_copies
 from vitalframe.schemas import FEEDS, HEART, RESPONSES
@@ -70,3 +78,15 @@ def test_the_ingest_drops_copies_without_aggregating_parsed_rows(spark, small_di
         assert "SortAggregate" not in physical_plan(accepted)
         shuffled = hash_shuffled_types(accepted)
         assert "body" not in shuffled and not any("array" in kind for kind in shuffled.values())
+
+
+def test_extracted_batches_hold_each_response_once_and_no_rejected_pull(spark, tmp_path):
+    twice = {"activities-steps": [{"dateTime": "2024-09-03", "value": "5"}] * 2}
+    rows = [
+        response(1, "steps", twice),
+        response(2, "steps", twice, user="bob"),
+        response(3, "steps", None, user="bob", status=500),
+    ]
+    data_dir = write_tables(tmp_path, {RESPONSES.name: rows * 3})
+    expected = [("ann", day("2024-09-03"), 5, utc("2024-10-01"))] * 2
+    assert tuples(extraction.extract_steps(spark, data_dir)) == expected

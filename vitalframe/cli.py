@@ -27,7 +27,7 @@ from vitalframe.jobs.nightly import collect_night
 from vitalframe.jobs.publishing import publish, retired_editions
 from vitalframe.jobs.refresh import upsert_and_refresh
 from vitalframe.jobs.upserts import upsert_batches, work_off_backlog
-from vitalframe.operators.validation import check_responses, only_feeds
+from vitalframe.operators.validation import check_every_copy, only_feeds
 from vitalframe.plans.backfill import backfill_requests
 from vitalframe.plans.requests import plan_run
 from vitalframe.plans.retries import retry_requests
@@ -106,7 +106,7 @@ def _fetch(options: Options) -> None:
         tables = read_feeds(spark, _store(options), [feed for feed in feeds if feed.is_daily])
         requests = backfill_requests(users, tables, options.as_of, options.lookback_days)
     elif options.plan == "retries":
-        checked = check_responses(only_feeds(_landed(options), feeds), feeds)
+        checked = check_every_copy(only_feeds(_landed(options), feeds), feeds)
         requests = retry_requests(users, checked, options.as_of, options.lookback_days)
     else:
         requests = plan_run(users, options.as_of, options.lookback_days, feeds)

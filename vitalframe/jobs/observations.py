@@ -6,31 +6,32 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalframe.catalog import query
-from vitalframe.operators.validation import accepted_responses, check_responses, rows_column
+from vitalframe.operators.validation import (
+    accepted_copies,
+    check_every_copy,
+    numbered_copies,
+    rows_column,
+)
 from vitalframe.schemas import FEEDS, RESPONSES, Feed
 from vitalframe.sources.parquet import write_and_read
 from vitalframe.sources.scratch import scratch_folder, staged
 from vitalframe.sources.tables import read_table
 
 
-def observations(checked: DataFrame) -> DataFrame:
-    """One row per non-null measure of every accepted pull.
+def observations(accepted: DataFrame) -> DataFrame:
+    """One row per non-null measure of every accepted response.
 
     Daily feeds fill ``date`` and weight fills ``measured_at``.
     """
-    return (
-        accepted_responses(checked)
-        .select(
-            "response_id", "user_id", "fetched_at", F.inline(F.coalesce(*map(_measures_of, FEEDS)))
-        )
-        .where(F.col("value").isNotNull())
-    )
+    measures = F.inline(F.coalesce(*map(_measures_of, FEEDS)))
+    rows = accepted.select("response_id", "user_id", "fetched_at", measures)
+    return rows.where(F.col("value").isNotNull())
 
 
 def write_observations(responses: DataFrame, path: str) -> DataFrame:
     """Flatten landed responses into a new Parquet table and return it."""
-    with staged(check_responses(responses)) as checked:
-        return write_and_read(observations(checked), path)
+    with staged(numbered_copies(check_every_copy(responses), FEEDS)) as numbered:
+        return write_and_read(observations(accepted_copies(numbered)), path)
 
 
 def _measures_of(feed: Feed) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from vitalframe.catalog import query
 from vitalframe.operators.merge import with_keys
 from vitalframe.operators.skew import splittable_join
-from vitalframe.operators.validation import check_responses, unsound_responses
+from vitalframe.operators.validation import check_every_copy, once_each, unsound_responses
 from vitalframe.schemas import PULL, RESPONSES
 from vitalframe.sources.scratch import scratch_folder
 from vitalframe.sources.store import StoredTable
@@ -48,5 +48,6 @@ def quarantine_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per unsound response, with its reason and the size of the pull that it rejects.
     """
     responses = read_table(spark, data_dir, RESPONSES)
-    table = quarantine(check_responses(responses), scratch_folder(spark, "store"))
+    unsound = once_each(unsound_responses(check_every_copy(responses)))
+    table = quarantine(unsound, scratch_folder(spark, "store"))
     return describe_quarantine(table.read(), responses)

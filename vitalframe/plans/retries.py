@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from vitalframe.catalog import query
 from vitalframe.defaults import LOOKBACK_DAYS, STATUS_DATE
 from vitalframe.functions.statuses import UNAUTHORIZED, has_status
-from vitalframe.operators.validation import check_responses
+from vitalframe.operators.validation import check_every_copy
 from vitalframe.plans.requests import plan_run
 from vitalframe.schemas import COLLECTOR, PULL, RESPONSES, USERS
 from vitalframe.sources.tables import read_table
@@ -36,5 +36,5 @@ def retry_requests(
 @query
 def plan_retries(spark: SparkSession, data_dir: str, as_of: date = STATUS_DATE) -> DataFrame:
     """The requests that repeat each collector's latest pull, where that pull was rejected."""
-    checked = check_responses(read_table(spark, data_dir, RESPONSES))
+    checked = check_every_copy(read_table(spark, data_dir, RESPONSES))
     return retry_requests(read_table(spark, data_dir, USERS), checked, as_of)

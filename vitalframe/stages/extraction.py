@@ -23,9 +23,16 @@ from vitalframe.operators.payloads import (
     Payload,
 )
 from vitalframe.operators.skew import use_all_cores
-from vitalframe.operators.validation import accepted_batches, check_responses, only_feeds
+from vitalframe.operators.validation import (
+    accepted_copies,
+    batches_of,
+    check_every_copy,
+    numbered_copies,
+    only_feeds,
+)
 from vitalframe.schemas import FEEDS, HEART, RESPONSES, SLEEP, STEPS, WEIGHT, Feed
-from vitalframe.sources.scratch import materialize
+from vitalframe.sources.parquet import write_and_read
+from vitalframe.sources.scratch import scratch_folder
 from vitalframe.sources.tables import read_table
 
 _ORIGIN = ["response_id", "user_id"]
@@ -89,7 +96,9 @@ def _body_weights(spark: SparkSession, data_dir: str, *columns: Column) -> DataF
 
 def _extracted(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     responses = only_feeds(read_table(spark, data_dir, RESPONSES), [feed])
-    return accepted_batches(materialize(check_responses(responses, [feed])), feed)
+    numbered = numbered_copies(check_every_copy(responses, [feed]), [feed])
+    written = write_and_read(numbered, scratch_folder(spark, "checked"))
+    return batches_of(accepted_copies(written), feed)
 
 
 @query
