@@ -51,6 +51,19 @@ def test_a_pattern_counts_wherever_it_stands():
     assert scores[0] > 0.5 > scores[1:].max()
 
 
+def test_loops_of_unseen_words_are_caught_from_few_labels(medium_dir):
+    docs, labels = stored_rows(medium_dir), stored_rows(medium_dir, "labels")
+    texts = [(docs[doc_id]["text"] or "").encode() for doc_id in labels]
+    marks = [row["quality"] for row in labels.values()]
+    unlabelled = " ".join(row["text"] or "" for n, row in docs.items() if n not in labels).split()
+    loops = [f"{word} ".encode() * 300 for word in random.Random(4).sample(unlabelled, 200)]
+
+    def caught(**options: int) -> float:
+        return (ByteNetwork.fit(texts, marks, 800, **options).probabilities(loops) < 0.3).mean()
+
+    assert caught() > 0.9 > caught(loops_per_bad_text=0)
+
+
 def test_a_score_depends_on_its_own_text_alone(spark, random_network):
     texts = [*ODD_TEXTS, *ODD_TEXTS, prose(random.Random(3), 500_000)]
     docs = with_clashes(documents(spark, [(None, text) for text in texts]), "score")

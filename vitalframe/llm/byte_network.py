@@ -19,9 +19,11 @@ CHUNK_STEP = 240
 FILTER_BYTES = 4
 FILTERS = 32
 HIDDEN_UNITS = 16
+LOOPS_PER_BAD_TEXT = 1
 
 _CHUNKS_AT_ONCE = 8
 _TEXTS_PER_STEP = 16
+_LONGEST_LOOP = 64
 _LEARNING_RATE = 0.01
 # Keeps the filters from learning a few bad texts by heart.
 _RIDGE = 1e-3
@@ -39,9 +41,18 @@ class ByteNetwork:
 
     @classmethod
     def fit(
-        cls, texts: Sequence[bytes], labels: Sequence[int], steps: int, seed: int = 0
+        cls,
+        texts: Sequence[bytes],
+        labels: Sequence[int],
+        steps: int,
+        seed: int = 0,
+        loops_per_bad_text: int = LOOPS_PER_BAD_TEXT,
     ) -> ByteNetwork:
-        """Minimise the penalised log loss with Adam. Without both labels, all scores are equal."""
+        """Minimise the penalised log loss with Adam. Without both labels, all scores are equal.
+
+        From a few texts that repeat one word, the filters would learn those words and not the
+        repetition. So looped stretches of the given texts are added as further bad examples.
+        """
         random = np.random.default_rng(seed)
         labels = np.asarray(labels, np.float32)
         odds = (labels.sum() + 1) / (len(labels) - labels.sum() + 1)
@@ -56,6 +67,8 @@ class ByteNetwork:
         if len(set(labels)) < 2:
             return network
 
+        loops = looped_stretches(texts, loops_per_bad_text * int((labels == 0).sum()), random)
+        texts, labels = [*texts, *loops], np.pad(labels, (0, len(loops)))
         means, squares = ([np.zeros_like(each) for each in weights] for _ in range(2))
         epochs = -(-steps * _TEXTS_PER_STEP // len(texts))
         order = np.concatenate([random.permutation(len(texts)) for _ in range(epochs)])
@@ -135,6 +148,19 @@ def chunks_of(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.lib.stride_tricks.sliding_window_view(data, CHUNK_BYTES)[starts], n_chunks
 
 
+def looped_stretches(
+    texts: Sequence[bytes], count: int, random: np.random.Generator
+) -> list[bytes]:
+    """Short stretches drawn from the texts, each repeated until it fills two chunks."""
+    loops, size = [], 2 * CHUNK_BYTES
+    for _ in range(count):
+        text = texts[random.integers(len(texts))]
+        start = random.integers(len(text) + 1)
+        length = int(2 ** random.uniform(1, np.log2(_LONGEST_LOOP)))
+        loops.append((text[start : start + length] * size)[:size])
+    return loops
+
+
 def _combine(pooled: np.ndarray, n_chunks: np.ndarray) -> np.ndarray:
     firsts = borders_of(n_chunks)[:-1]
     means = np.add.reduceat(pooled, firsts, dtype=np.float64) / n_chunks[:, None]

@@ -26,7 +26,8 @@ def fit_quality_model(
 
     The network is fitted on a sample of whole texts, drawn by hash, of ``sample_documents`` and
     ``sample_bytes`` at most. Other labels and rows without ``doc_id`` are ignored, and a repeated
-    row counts once. If one of the two labels is missing, every text gets the same score.
+    row counts once. If one of the two labels is missing, every text gets the same score. Otherwise
+    the network is also taught that a few words repeated over and over are bad.
     """
     identity = F.xxhash64("doc_id", "text").alias("draw")
     known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality").distinct()
