@@ -16,7 +16,7 @@ from tests.llm.support import (
     with_clashes,
     words_of,
 )
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, session_settings, tuples
 from vitalframe.llm import staging, substrings
 from vitalframe.llm.queries import repeated_passage_digests
 from vitalframe.llm.substrings import remove_repeated_passages
@@ -86,6 +86,26 @@ def test_a_passage_in_every_document_is_spread_over_small_groups(spark, monkeypa
     assert max(sizes) <= 30
 
 
+def test_rare_passages_that_end_in_the_start_of_a_common_line(spark):
+    # A made-up line of two low-ranking seeds. The second anchors the windows of the whole line, so
+    # the first anchors only the rare passages, though a window starts with it in every document.
+    rng = random.Random(4)
+    source = prose(rng, 20_000)
+    _, anchors = find_anchors([source.encode()], 50)
+    lowest = anchors["position"][np.argsort(anchors["seed"].view(np.uint64))[:2]]
+    second, first = (" ".join(source.split()[at : at + 16]) for at in lowest)
+    texts = [f"{first} {second}\n{prose(rng, 30)}" for _ in range(800)]
+    for shared in (first, f"{first} {second.rsplit(' ', 1)[0]}") * 5:
+        passage = f"{prose(rng, 50 - len(shared.split()))} {shared}"
+        texts += [f"{prose(rng, 5)} {passage} {prose(rng, 40)}" for _ in range(2)]
+    spread = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, spread):
+        assert_matches_brute_force(spark, list(enumerate(texts)), 50)
+
+
 def test_few_suffixes_are_anchors():
     _, anchors = find_anchors([prose(random.Random(3), 20_000).encode()], 50)
     assert len(anchors["seed"]) < 20_000 / 16

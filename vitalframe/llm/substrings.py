@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from vitalframe.llm.staging import Stage, as_lookup, shuffle_partitions, stored, workspace
-from vitalframe.llm.suffix_trees import find_anchors, maximal_repeats
+from vitalframe.llm.suffix_trees import find_anchors, maximal_repeats, seed_length
 from vitalframe.llm.texts import in_slices, text_slices, whole_text, with_fields
 from vitalframe.operators.skew import splittable_join
 
@@ -43,6 +43,7 @@ _LEAVES = pa.schema(
         "positions": pa.list_(pa.int32()),
         "n_before": pa.int32(),
         "n_from": pa.int32(),
+        "crowded": pa.bool_(),
         "before": pa.binary(),
         "suffix": pa.binary(),
     }
@@ -84,7 +85,7 @@ def remove_repeated_passages(
         settled = F.col("suffix").isNull()
         partitioned = _with_prefixes(leaves.where(~settled), window, limit, stage)
         repeats = _repeats(partitioned, window, group_suffixes).unionByName(
-            leaves.where(settled).drop("before", "suffix")
+            leaves.where(settled).drop("crowded", "before", "suffix")
         )
         spans = stored(_spans_by_document(repeats), "repeated-spans")
 
@@ -136,7 +137,7 @@ def _leaves(texts: DataFrame, anchors: DataFrame, window: int) -> DataFrame:
                 doc_id, text_hash, text, own_anchors = row.as_py().values()
                 for leaf, positions in _suffixes_of(text, own_anchors, window).items():
                     if earliest.get(leaf, doc_id) < doc_id:
-                        yield doc_id, text_hash, positions, *leaf[:2], None, None
+                        yield doc_id, text_hash, positions, *leaf[:3], None, None
                     else:
                         earliest[leaf] = doc_id
                         yield doc_id, text_hash, positions, *leaf
@@ -153,7 +154,7 @@ def _leaves(texts: DataFrame, anchors: DataFrame, window: int) -> DataFrame:
 
 
 def _suffixes_of(text: bytes, anchors: list[dict], window: int) -> dict[tuple, list[int]]:
-    """The positions of each distinct ``n_before, n_from, before, suffix`` of a text.
+    """The positions of each distinct ``n_before, n_from, crowded, before, suffix`` of a text.
 
     No prefix could divide the suffixes of a crowded seed if they differ only in the words before
     them. Each window of such a seed is therefore entered as a suffix of its own.
@@ -169,7 +170,7 @@ def _suffixes_of(text: bytes, anchors: list[dict], window: int) -> dict[tuple, l
         for start in starts:
             before = b" ".join(words[start - n_before : start][::-1])
             suffix = b" ".join(words[start : start + n_from])
-            found.setdefault((n_before, n_from, before, suffix), []).append(start)
+            found.setdefault((n_before, n_from, crowded, before, suffix), []).append(start)
     return found
 
 
@@ -177,14 +178,20 @@ def _with_prefixes(leaves: DataFrame, window: int, limit: int, stage: Stage) ->
     """Add the hash of the shortest prefix of 1, 2, 4, ... words with at most ``limit`` leaves.
 
     Only copies of one whole window can exceed that, and each task has sent one of those.
+
+    The leaves of an uncrowded seed must all meet, because their repeats may lie mostly in the words
+    before them. They are counted and grouped apart from the windows of crowded seeds, which can
+    start with the same words, and their prefix never grows beyond the seed.
     """
 
     def prefix(words: Column) -> Column:
-        return F.xxhash64(words, F.call_function("substring_index", "suffix", F.lit(" "), words))
+        start = F.call_function("substring_index", "suffix", F.lit(" "), words)
+        return F.xxhash64("crowded", words, start)
 
     lengths = [1 << power for power in range((window - 1).bit_length())]
     oversized = stage(
         leaves.withColumn("words", F.explode(F.lit(lengths).cast("array<int>")))
+        .where(F.col("crowded") | (F.col("words") < seed_length(window)))
         .groupBy("words", prefix(F.col("words")).alias("prefix"))
         .count()
         .where(F.col("count") > limit)
@@ -212,7 +219,7 @@ def _repeats(leaves: DataFrame, window: int, group_suffixes: int) -> DataFrame:
             yield from found.filter(n_from > 0).to_batches()
 
     return (
-        leaves.drop("n_before", "n_from")
+        leaves.drop("n_before", "n_from", "crowded")
         .repartition("prefix")
         .sortWithinPartitions("prefix")
         .mapInArrow(search, _REPEATS)
