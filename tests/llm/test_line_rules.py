@@ -61,6 +61,17 @@ def test_boilerplate_is_counted_by_distinct_documents_of_one_host(spark):
     assert tuples(lenient.where("n_removed_lines > 0").select("source").distinct()) == [(None,)]
 
 
+def test_a_large_host_loses_its_less_common_boilerplate_too(spark):
+    # Made-up pages of one host. No line is in as many as 1% of them.
+    rng = random.Random(4)
+    own = [prose(rng, 20) for _ in range(2_000)]
+    cases = [(f"{text}\nShop menu", text, 1) for text in own[:11]]
+    unchanged = [*(f"{text}\nBlog menu" for text in own[11:21]), *own[21:], *[own[-1]] * 11]
+    cases += [(text, text, 0) for text in unchanged]
+    judged = apply_quality_rules(documents(spark, enumerate(text for text, _, _ in cases)))
+    assert_same_rows(judged.where("kept").select("text", "clean_text", "n_removed_lines"), cases)
+
+
 def test_a_long_document_can_be_depleted_too(spark):
     rng = random.Random(3)
     terms = prose(rng, 70)

@@ -26,13 +26,18 @@ _HAS_WORD = r"[^\x20\x09-\x0D]"
 
 @dataclass(frozen=True)
 class Limits:
-    """Boilerplate exceeds both line limits: the count spares small hosts, the share large ones."""
+    """Boilerplate exceeds ``max_line_documents`` and one of the other two line limits.
+
+    ``max_line_texts`` holds in a host of any size. It counts exact copies once, so that a few
+    copies of one page don't make all its lines boilerplate. ``max_line_share`` counts every copy.
+    """
 
     min_words: int = 10
     max_repeat_percent: int = 20
     max_line_documents: int = 10
     max_line_share: float = 0.01
     min_kept_percent: int = 30
+    max_line_texts: int = 10
 
 
 def apply_quality_rules(
@@ -163,11 +168,15 @@ def _boilerplate(rows: DataFrame, limits: Limits) -> DataFrame:
         worded = lines.where(F.col("line").isNotNull())
         common = (
             worded.groupBy("host", "line")
-            .agg(F.count_distinct(F.struct(*document)).alias("documents"))
+            .agg(
+                F.count_distinct(F.struct(*document)).alias("documents"),
+                F.count_distinct("row_hash").alias("texts"),
+            )
             .where(F.col("documents") > limits.max_line_documents)
         )
         frequent = splittable_join(common, hosts, ["host"]).where(
-            F.col("documents") > limits.max_line_share * F.col("host_documents")
+            (F.col("texts") > limits.max_line_texts)
+            | (F.col("documents") > limits.max_line_share * F.col("host_documents"))
         )
         removed = (
             splittable_join(worded, stage(frequent.select("host", "line")), ["host", "line"])
