@@ -75,7 +75,9 @@ def test_mandatory_wording_must_match_exactly(spark):
         ISC.lower().replace("and/or", "and").replace("\n *", ""): (["isc"], 1.0),
         ISC.replace("for any purpose", "for any peaceful purpose"): ([], 0.0),
         ISC.replace("or without", ""): ([], 0.0),
-        ISC.replace("THE AUTHOR", "word " * 21): ([], 0.0),
+        ISC.replace("THE AUTHOR", "word " * 20): (["isc"], 1.0),
+        ISC.replace("THE AUTHOR", "word " * 21): (["isc"], 0.75),
+        ISC.replace("THE AUTHOR", "word " * 21).replace("or without", ""): ([], 0.0),
         "We compared the MIT license with others.": (["mit"], 0.5),
         "Released under the MIT License.": (["mit"], 1.0),
         "Licensed under the Apache License, Version 2.0.": (["apache"], 1.0),
@@ -89,6 +91,25 @@ def test_mandatory_wording_must_match_exactly(spark):
     assert_same_rows(scan_licenses(docs).select("text", "labels", "score"), expected)
 
 
+def test_a_list_of_holders_may_have_any_length(spark):
+    long_isc = ISC.replace("THE AUTHOR", "holder " * 5_000)
+    cc0 = f"""To the extent possible under law, {"holder " * 30} have waived all copyright and
+        related or neighboring rights to"""
+    short, long, waiver = (plain_base(text)[0] for text in (ISC, long_isc, cc0))
+    cases = [
+        (cc0, "cc0", [(0, waiver)], 0.75),
+        (long_isc * 2, "isc", [(0, long), (long, 2 * long)], 0.75),
+        (long_isc + ISC, "isc", [(0, long), (long, long + short)], 1.0),
+        (f"{ISC} and {ISC}", "isc", [(0, short), (short + 1, 2 * short + 1)], 1.0),
+    ]
+    scanned = scan_licenses(documents(spark, enumerate(text for text, *_ in cases)))
+    expected = [
+        (number, [{"label": label, "start": start, "end": end} for start, end in spans], score)
+        for number, (_, label, spans, score) in enumerate(cases)
+    ]
+    assert_same_rows(scanned.select("doc_id", "matches", "score"), expected)
+
+
 def test_own_templates_report_where_they_match(spark):
     templates = [("house", '<<beginOptional>>Notice:<<endOptional>> for <<var;match=".+">> only')]
     docs = documents(spark, [(1, "Hi. Notice: for club members only!")])

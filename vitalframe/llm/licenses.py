@@ -15,6 +15,7 @@ from vitalframe.llm.texts import in_slices, whole_text, with_fields
 # Names whose mere mention is worth a label.
 BASE_PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 TEMPLATE_SCORE = 1.0
+LONG_FILL_SCORE = 0.75
 MENTION_SCORE = 0.5
 
 _SCAN = pa.struct(
@@ -51,6 +52,8 @@ def scan_licenses(
     are the first and last of them among the ``n_words`` words, and ``base_labels`` their labels.
     ``matches`` lists the stretches of words that a template accepts, and ``labels`` has the labels
     of both kinds. ``score`` is 1 with an accepted template, 0.5 with only a mention, and else 0.
+    It is 0.75 if every match needs over 20 words for one ``.+`` or ``.*``, such as a long list of
+    holders, in which added clauses could hide.
 
     Texts are scanned whole. A null or empty one has no words, no labels and null places. No other
     column is looked at, so repeated rows agree and other nulls don't matter.
@@ -68,12 +71,13 @@ def scan_licenses(
             for start, word in enumerate(words)
             if word == name[0] and words[start : start + len(name)] == name
         ]
-        matches = [
-            (label, *span)
-            for label, automaton in automata
-            if automaton.could_match(text)
-            for span in automaton.matches(words)
-        ]
+        matches: dict[tuple, float] = {}
+        for label, automaton in automata:
+            if automaton.could_match(text):
+                spans = automaton.matches(words)
+                matches |= {(label, *span): TEMPLATE_SCORE for span in spans}
+                for span in automaton.long_matches(words, spans):
+                    matches.setdefault((label, *span), LONG_FILL_SCORE)
         starts = [start for start, _ in mentions]
         base_labels = {label for _, label in mentions}
         return (
@@ -83,8 +87,8 @@ def scan_licenses(
             max(starts, default=None),
             sorted(base_labels),
             sorted(base_labels | {label for label, _, _ in matches}),
-            TEMPLATE_SCORE if matches else MENTION_SCORE if mentions else 0.0,
-            sorted(set(matches)),
+            max(matches.values(), default=MENTION_SCORE if mentions else 0.0),
+            sorted(matches),
         )
 
     def kernel(texts: pa.Array) -> pa.Array:

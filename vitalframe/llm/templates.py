@@ -13,7 +13,8 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-# The most words that ``.+`` and ``.*`` stand for, so that added clauses can't hide in a name.
+# ``.+`` and ``.*`` take any number of words. More than these are a long fill, which is reported
+# apart because added clauses could hide in it.
 REPLACEABLE_WORDS = 20
 
 _TAG = re.compile(r"<<(beginOptional|endOptional|var;.*?)>>", re.DOTALL)
@@ -43,6 +44,7 @@ class Automaton:
     def __init__(self, markup: str) -> None:
         self._words: list[bytes | None] = []
         self._next: dict[int, set[int]] = defaultdict(set)
+        self._loops: set[int] = set()
         mandatory: set[bytes] = set()
         open_parts = [_Part()]
         for number, token in enumerate(_TAG.split(markup)):
@@ -70,7 +72,7 @@ class Automaton:
         return all(word in folded_text for word in self._mandatory)
 
     def matches(self, words: Sequence[bytes]) -> list[tuple[int, int]]:
-        """``start, end`` of each accepted stretch of words; overlapping ones are joined."""
+        """``start, end`` of each stretch accepted without a long fill; overlaps are joined."""
         found: list[tuple[int, int]] = []
         for start, end in self._accepted(words):
             while found and start < found[-1][1]:
@@ -78,13 +80,36 @@ class Automaton:
             found.append((start, end))
         return found
 
+    def long_matches(
+        self, words: Sequence[bytes], matches: Sequence[tuple[int, int]]
+    ) -> list[tuple[int, int]]:
+        """The stretches outside the words' ``matches`` that are accepted with a long fill."""
+        if not self._loops:
+            return []
+        borders = [0, *(border for span in matches for border in span), len(words)]
+        gaps = map(range, borders[::2], borders[1::2])
+        return [span for gap in gaps for span in self._shortest(words, gap)]
+
+    def _shortest(self, words: Sequence[bytes], places: range) -> Iterator[tuple[int, int]]:
+        # With the latest start and the first end, no fill runs from one whole licence to the next.
+        expected: dict[int, int] = {}
+        for at in places:
+            reading, expected = expected | dict.fromkeys(self._whole.first, at), {}
+            read = [state for state in reading if self._words[state] in (words[at], None)]
+            if ends := self._whole.last.intersection(read):
+                yield max(reading[state] for state in ends), at + 1
+                continue
+            for state in read:
+                for successor in self._next[state]:
+                    expected[successor] = max(reading[state], expected.get(successor, 0))
+
     def _accepted(self, words: Sequence[bytes]) -> Iterator[tuple[int, int]]:
         # Each state that may read the next word is kept with the earliest start that leads to it.
         expected: dict[int, int] = {}
         for at, word in enumerate(words):
             reading, expected = dict.fromkeys(self._whole.first, at) | expected, {}
             for state, start in reading.items():
-                if self._words[state] in (word, None):
+                if self._words[state] in (word, None) and state not in self._loops:
                     if state in self._whole.last:
                         yield start, at + 1
                     for successor in self._next[state]:
@@ -95,9 +120,12 @@ class Automaton:
             raise ValueError(f"<<{tag}>> has no match attribute")
         if any_words := _ANY_WORDS.fullmatch(attribute[1]):
             sign, least, most = any_words.groups()
-            least, most = (sign == "+", REPLACEABLE_WORDS) if sign else (int(least), int(most))
+            least, most = (sign == "+", REPLACEABLE_WORDS + 1) if sign else (int(least), int(most))
             states = range(len(self._words), len(self._words) + most)
             first = self._chain([None] * most).first
+            if sign:
+                self._next[states[-1]].add(states[-1])
+                self._loops.add(states[-1])
             return _Part(first, frozenset(states[max(least - 1, 0) :]), not least)
         if re.search(r"[\\()\[\]{}*+?]", attribute[1]):
             raise ValueError(f"<<{tag}>> is neither a count of words nor a list of phrases")
