@@ -151,6 +151,24 @@ def hash_shuffled_types(result: DataFrame) -> dict[str, str]:
     return found
 
 
+@contextmanager
+def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """After the block, the list holds how many rows each of its stages wrote to a shuffle."""
+    context = spark.sparkContext._jsc.sc()
+
+    def stages():
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        return context.statusStore().stageList(None, False, False, no_quantiles, None)
+
+    earlier, sizes = stages(), []
+    last = -1 if earlier.isEmpty() else earlier.head().stageId()
+    yield sizes
+    newest_first = stages().iterator()
+    while newest_first.hasNext() and (stage := newest_first.next()).stageId() > last:
+        sizes.append(stage.shuffleWriteRecords())
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import itertools
 import urllib.error
 import urllib.request
 import urllib.response
@@ -14,6 +15,7 @@ from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from tests.support import assert_same_rows, day, frame, physical_plan, utc
+from vitalframe.jobs import fetch
 from vitalframe.jobs.fetch import land_responses
 from vitalframe.plans.requests import plan_run
 from vitalframe.schemas import RESPONSES, USERS
@@ -150,3 +152,16 @@ def test_http_failures_are_answers_too(http, monkeypatch, failure, expected):
 
     monkeypatch.setattr(urllib.request, "urlopen", fail)
     assert http.send(WEIGHT_REQUEST) == expected
+
+
+@pytest.mark.parametrize(("seconds_per_wave", "waves"), [(1, 3), (600, 7)])
+def test_only_a_quick_transport_gets_growing_waves(
+    spark, tmp_path, monkeypatch, seconds_per_wave, waves
+):
+    clock = itertools.count(0, seconds_per_wave)
+    monkeypatch.setattr(fetch, "monotonic", clock.__next__, raising=False)
+    revoked = HttpTransport({}, lambda service, user_id: None)
+    requests = plan_run(users(spark, 70), AS_OF, lookback_days=1)
+    landed = land_responses(requests, revoked, str(tmp_path), utc("2024-03-01"), 1, 50)
+    assert landed.count() == landed.select("response_id").distinct().count() == 350
+    assert len(landed.inputFiles()) == waves

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.support import assert_same_rows, day, frame, utc
+from tests.support import assert_same_rows, day, frame, session_settings, shuffled_rows, tuples, utc
 from vitalframe.jobs.upserts import RunStopped, UpsertReport, upsert_batches, work_off_backlog
 from vitalframe.operators.merge import merge_batches
 from vitalframe.schemas import STEPS
@@ -106,3 +106,25 @@ def test_late_batches_land_on_restart_without_overriding_newer_rows(spark, tmp_p
     assert weeks == [day("2024-01-08"), day("2024-01-15")]
     assert_same_rows(table, [row(1, 11, 23), row(2, 21, 17), row(3, 3, 10)])
     assert restart(finished_week + never_run + on_time)[0] == []
+
+
+def test_an_upsert_shuffles_the_stored_rows_once(spark, tmp_path):
+    stored = [(f"u{number}", day("2024-01-01"), 1, FAST_CLOCK) for number in range(20)] * 100
+    table = StoredTable(spark, str(tmp_path), STEPS.stored)
+    table.overwrite(frame(spark, STEPS.stored, stored))
+    batch = frame(spark, STEPS.incoming, [("u0", day("2024-01-01"), 2, LATE)])
+    no_broadcast = session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with no_broadcast, shuffled_rows(spark) as sizes:
+        assert upsert_batches(table, batch) == UpsertReport(1, 1_901)
+    assert 2_000 <= sum(sizes) < 2_100
+
+
+def test_an_upsert_treats_nulls_and_repeats_as_the_plain_merge_does(spark, tmp_path):
+    keys = [(user, on) for user in ("ann", None) for on in (day("2024-01-01"), None)]
+    unstamped = ("bob", day("2024-02-01"), 3, None)
+    stored = frame(spark, STEPS.stored, [(*key, 1, FAST_CLOCK) for key in [*keys, unstamped[:2]]])
+    rows = [(*key, 2, at) for key in keys for at in (EARLY, LATE, LATE, None)]
+    batches = frame(spark, STEPS.incoming, [*rows, unstamped])
+    table = StoredTable(spark, str(tmp_path), STEPS.stored, initial=stored)
+    upsert_batches(table, batches)
+    assert_same_rows(table.read(), tuples(merge_batches(stored, batches, STEPS.key)))

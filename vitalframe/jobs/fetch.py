@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from datetime import UTC, date, datetime, time
+from time import monotonic
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from vitalframe.sources.transport import RecordedTransport, Transport
 
 MAX_CONCURRENT = 8
 REQUESTS_PER_SLICE = 5_000
+QUICK_WAVE_SECONDS = 30
 
 _BODIES_IN_MEMORY = 500
 _SENT = ["user_id", "response_id"]
@@ -44,6 +46,10 @@ def land_responses(
     sending one request after the other, and land before the next ones start. A lost task repeats
     one slice, and a restart with the same ``fetched_at`` sends only what has not landed.
 
+    Each such wave is a Spark job. Where the transport answers quickly, starting jobs would take
+    longer than sending, so slices double for as long as a wave lands within ``QUICK_WAVE_SECONDS``
+    and shrink again when it slows down.
+
     Requests have side effects, so the unsent plan is never handed out: what is returned reads
     files and can be used any number of times.
     """
@@ -65,19 +71,29 @@ def land_responses(
         write_parquet(conform(responses, RESPONSES), log_path, append=True)
 
     unsent = without_keys(requests.withColumn("response_id", response_id), landed(), _SENT)
-    waves = math.ceil(unsent.count() / (max_concurrent * requests_per_slice))
+    portions = math.ceil(unsent.count() / (max_concurrent * requests_per_slice))
     prepared = transport.prepare(unsent.drop("response_id"))
-    if waves == 1:
+    if portions == 1:
         land(prepared)
-    elif waves:
-        # Sorted by wave, each wave reads only its own part of the staged requests.
-        numbered = prepared.withColumn("wave", F.pmod(F.xxhash64("user_id"), F.lit(waves)))
-        with staged(numbered.orderBy("wave", "user_id")) as waiting:
-            for wave in range(waves):
-                land(waiting.where(F.col("wave") == wave).drop("wave"))
+    elif portions:
+        # Sorted by portion, each wave reads only its own part of every staged file.
+        numbered = prepared.withColumn("portion", F.pmod(F.xxhash64("user_id"), F.lit(portions)))
+        with staged(numbered.sortWithinPartitions("portion")) as waiting:
+            for first, last in _waves(portions):
+                land(waiting.where(F.col("portion").between(first, last)).drop("portion"))
     return landed()
 
 
+def _waves(portions: int) -> Iterator[tuple[int, int]]:
+    """The first and last portion of each wave, by how long the caller took over the one before."""
+    first, size = 0, 1
+    while first < portions:
+        started = monotonic()
+        yield first, first + size - 1
+        first += size
+        size = size * 2 if monotonic() - started < QUICK_WAVE_SECONDS else max(size // 2, 1)
+
+
 def _answered(requests: DataFrame, transport: Transport) -> DataFrame:
     send = transport.send
 

@@ -17,7 +17,7 @@ from vitalframe.functions.dates import utc_date, utc_midnight, week_start
 from vitalframe.operators.merge import merge_batches, newest_rows, stack, with_keys
 from vitalframe.schemas import HEART, SLEEP, STEPS, USER_DAY, WEIGHT, Feed
 from vitalframe.session import map_concurrently
-from vitalframe.sources.store import Run, StoredTable
+from vitalframe.sources.store import Run, StoredTable, month_column
 from vitalframe.sources.tables import open_table, read_table, working_copy
 
 log = logging.getLogger(__name__)
@@ -37,7 +37,8 @@ class RunStopped(RuntimeError):
 
 def apply_batches(table: StoredTable, batches: DataFrame, run: Run | None = None) -> None:
     """Merge batches into a table, rewriting only the files that their keys belong in."""
-    table.rewrite(batches, lambda stored: merge_batches(stored, batches, table.spec.key), run)
+    key, month = table.spec.key, month_column(table.spec)
+    table.rewrite(batches, lambda stored: merge_batches(stored, batches, key, month), run)
 
 
 def apply_all_batches(

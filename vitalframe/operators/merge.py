@@ -7,8 +7,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalframe.operators.skew import splittable_join
@@ -33,6 +34,17 @@ def newest_rows(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
     return rows.join(newest, [*key, version], "left_semi").select(*rows.columns)
 
 
+def newest_in_order(rows: DataFrame, key: Sequence[str], version: str, within: Column) -> DataFrame:
+    """Each key's rows of the greatest ``version``, null being least, in ranges of ascending keys.
+
+    ``within`` follows from the key, as a month does from a date. It leads the order and becomes the
+    last column. Sorting the result by it and the key takes no further shuffle.
+    """
+    rows = rows.select("*", within)
+    order = [rows.columns[-1], *key]
+    return _ranked_first(rows.repartitionByRange(*order), order, version)
+
+
 def stamp_batches(batches: DataFrame) -> DataFrame:
     """Batch rows as stored rows. The stamp is the pull's time, so a replay writes the same rows."""
     return batches.withColumnRenamed("fetched_at", "ingested_at")
@@ -53,16 +65,30 @@ def replace_keys(stored: DataFrame, replacements: DataFrame, key: Sequence[str])
     return without_keys(stored, replacements, key).unionByName(replacements)
 
 
-def merge_batches(stored: DataFrame, batches: DataFrame, key: Sequence[str]) -> DataFrame:
+def merge_batches(
+    stored: DataFrame, batches: DataFrame, key: Sequence[str], within: Column | None = None
+) -> DataFrame:
     """The stored rows after applying all batches in ``fetched_at`` order.
 
-    Stored stamps are not compared: some come from clocks that run fast.
+    Stored stamps are not compared: some come from clocks that run fast. With ``within``, the rows
+    come as from ``newest_in_order``, so that merging and storing them share one shuffle.
     """
-    newest = batches.groupBy(*key).agg(F.max("fetched_at").alias("newest"))
     # A stored row has no fetched_at, so it stays exactly where its key has no batch either.
-    return (
-        splittable_join(stack([stored, batches]), newest, key, "left")
-        .where(F.equal_null("fetched_at", "newest"))
-        .withColumn("ingested_at", F.coalesce("fetched_at", "ingested_at"))
-        .select(stored.columns)
-    )
+    if within is None:
+        newest = batches.groupBy(*key).agg(F.max("fetched_at").alias("newest"))
+        compared = splittable_join(stack([stored, batches]), newest, key, "left")
+        current, columns = compared.where(F.equal_null("fetched_at", "newest")), stored.columns
+    else:
+        # As in the join, a key with a null in it has no newest batch.
+        has_key = reduce(and_, map(F.isnotnull, key))
+        newest = _ranked_first(batches.where(has_key | F.isnull("fetched_at")), key, "fetched_at")
+        current = newest_in_order(stack([stored, newest]), key, "fetched_at", within)
+        columns = [*stored.columns, current.columns[-1]]
+    stamp = F.coalesce("fetched_at", "ingested_at")
+    return current.withColumn("ingested_at", stamp).select(columns)
+
+
+def _ranked_first(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
+    """Where this needs a shuffle, each task first drops the outdated versions that it holds."""
+    rank = F.rank().over(Window.partitionBy(*key).orderBy(F.desc_nulls_last(version)))
+    return rows.withColumn("version_rank", rank).where("version_rank = 1").drop("version_rank")

@@ -42,6 +42,7 @@ ANY_TIME: Period = (None, None)
 MAX_APPENDS_PER_MONTH = 64
 
 _WRITE_PREFIX = "write-"
+_MONTH = "storage_month"
 
 
 @dataclass(frozen=True)
@@ -75,9 +76,21 @@ def storage_month(spec: TableSpec) -> Column:
     return F.coalesce(month_start(day).cast("string"), undated)
 
 
+def month_column(spec: TableSpec) -> Column:
+    """``storage_month`` under the name by which a write recognises it."""
+    return storage_month(spec).alias(_MONTH)
+
+
 def arrange_for_storage(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Add ``month`` and order the rows by it and the key, so that no two files overlap."""
-    return conform(rows, spec).withColumn("month", storage_month(spec)).orderBy("month", *spec.key)
+    """Add ``month`` and order the rows by it and the key, so that no two files overlap.
+
+    Rows that are already in ranges of ``month_column`` and the key are not shuffled again.
+    """
+    if _MONTH in rows.columns:
+        dated = conform(rows, spec.extended(**{_MONTH: "string"}))
+    else:
+        dated = conform(rows, spec).select("*", month_column(spec))
+    return dated.withColumn("month", F.col(_MONTH)).drop(_MONTH).orderBy("month", *spec.key)
 
 
 class StoredTable:
@@ -213,18 +226,24 @@ class StoredTable:
 
     def _places_of(self, rows: DataFrame, period: Period | None = None) -> list[str]:
         """The rows' positions, rounded down to the ends of reaches so that the files bound them."""
-        month = storage_month(self.spec)
+        owner = self.spec.key[0]
         if period:
             start, end = (F.lit(None).cast("date") if each is None else each for each in period)
             months = F.lit(sorted({file.month for file in self.files}))
 
             def is_inside(name: Column) -> Column:
-                return F.nvl(name.try_cast("date").between(month_start(start), end), F.lit(True))
-
-            month = F.explode(F.filter(months, is_inside))
+                inside = name.try_cast("date").between(F.col("since"), F.col("until"))
+                return F.nvl(inside, F.lit(True))
+
+            spans = rows.select(
+                owner, month_start(start).alias("since"), month_start(end).alias("until")
+            ).distinct()
+            asked = spans.select(owner, F.explode(F.filter(months, is_inside)).alias("month"))
+        else:
+            asked = rows.select(owner, storage_month(self.spec).alias("month")).distinct()
         borders = sorted({"", *(border for reach in self._reaches() for border in reach)})
         passed = borders_passed(borders, self._position(), "string")
-        found = rows.select(self.spec.key[0], month.alias("month")).select(passed).distinct()
+        found = asked.select(passed).distinct()
         return sorted(borders[number - 1] for (number,) in found.collect())
 
     def _files_at(self, places: list[str]) -> list[DataFile]:
@@ -254,15 +273,18 @@ class StoredTable:
         write_parquet(arranged, f"{self.path}/{name}", folders)
 
         reader = self.spark.read.schema(self.spec.ddl).option("recursiveFileLookup", True)
+        # The least and greatest text are found by sorting, so the rows are reduced to keys first.
         ranges = (
             reader.parquet(f"{self.path}/{name}")
-            .groupBy(F.substring_index("_metadata.file_path", f"{name}/month=", -1))
-            .agg(F.min(self._leading_key()), F.max(self._leading_key()), F.count("*"))
+            .groupBy(F.col("_metadata.file_path").alias("file"), self._leading_key().alias("key"))
+            .count()
+            .groupBy("file")
+            .agg(F.min("key"), F.max("key"), F.sum("count"))
         )
         return [
             DataFile(path.partition("/")[0], first, last, f"{name}/month={path}", size)
             for quoted, first, last, size in ranges.collect()
-            for path in [unquote(quoted)]
+            for path in [unquote(quoted.rpartition(f"{name}/month=")[2])]
         ]
 
     def _latest_commit(self) -> int:

@@ -48,9 +48,10 @@ class RecordedTransport(Transport):
     def prepare(self, requests: DataFrame) -> DataFrame:
         """Join the answers on, since a recording is far too large to hand to each task."""
         newest = F.max_by(F.struct("http_status", "body"), F.struct("fetched_at", "response_id"))
-        asked = null_safe_key(*REQUEST).alias("asked")
-        answers = self._recording.groupBy(asked).agg(newest.alias("recorded"))
-        return requests.select("*", asked).join(answers, "asked", "left").drop("asked")
+        # With the hash in front, sorting compares numbers instead of whole structs.
+        key = {"asked_hash": F.xxhash64(*REQUEST), "asked": null_safe_key(*REQUEST)}
+        answers = self._recording.withColumns(key).groupBy(*key).agg(newest.alias("recorded"))
+        return requests.withColumns(key).join(answers, list(key), "left").drop(*key)
 
     @staticmethod
     def send(request: Request) -> Answer:

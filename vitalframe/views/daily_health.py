@@ -13,6 +13,7 @@ from vitalframe.operators.daily import WEIGH_IN_ORDER, day_of, last_weigh_ins
 from vitalframe.operators.merge import stack
 from vitalframe.operators.skew import salted_join
 from vitalframe.schemas import HEART, SLEEP, STEPS, USER_DAY, USERS, WEIGHT, Feed, TableSpec
+from vitalframe.sources.scratch import staged
 from vitalframe.sources.store import StoredTable
 from vitalframe.sources.tables import read_feeds, read_table
 
@@ -64,7 +65,9 @@ def newest_first(days: DataFrame) -> DataFrame:
 def publish_daily_view(spark: SparkSession, store_dir: str, zone: str = HOME_ZONE) -> StoredTable:
     """Compute the view from a store's four tables, and write it beside them."""
     view = StoredTable(spark, store_dir, DAILY_HEALTH)
-    view.overwrite(daily_view(read_feeds(spark, store_dir), zone))
+    # An ordered write reads its rows twice, first to sample them. The joins should run only once.
+    with staged(daily_view(read_feeds(spark, store_dir), zone)) as days:
+        view.overwrite(days)
     return view
 
 
