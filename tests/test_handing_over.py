@@ -75,3 +75,23 @@ def test_exported_documents_give_back_the_four_tables(spark, awkward_dir):
     assert len(months) == len(set(months))
     for feed in FEEDS:
         assert_same_rows(parsed[feed], tuples(read_table(spark, awkward_dir, feed.stored)))
+
+
+@pytest.mark.parametrize("meanwhile", ["nothing", "upsert", "lost_file"])
+def test_a_restart_takes_up_an_edition_only_if_it_is_whole_and_current(spark, tmp_path, meanwhile):
+    store_dir, spec = str(tmp_path), STEPS.stored
+    rows = [("ann", day("2024-01-31"), 1, utc("2024-03-01"))]
+    table = StoredTable(spark, store_dir, spec)
+    table.upsert(frame(spark, spec, rows))
+    with pytest.raises(RunStopped):
+        publish(spark, store_dir, [spec], before_swap=stop)
+    (written,) = Path(*retired_editions(spark, store_dir)).glob("*.parquet")
+    if meanwhile == "upsert":
+        rows = [("ann", day("2024-01-31"), 2, utc("2024-03-02"))]
+        table.upsert(frame(spark, spec, rows))
+    elif meanwhile == "lost_file":
+        written.unlink()
+
+    (path,) = publish(spark, store_dir, [spec])
+    assert_same_rows(spark.read.parquet(path), rows)
+    assert Path(path, written.name).exists() == (meanwhile == "nothing")

@@ -8,6 +8,7 @@ Folders must be renamed atomically; on an object store, hand readers ``StoredTab
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import suppress
@@ -27,7 +28,7 @@ from vitalframe.session import map_concurrently
 from vitalframe.sources.files import Folder
 from vitalframe.sources.parquet import plain_path, write_parquet
 from vitalframe.sources.scratch import materialize, scratch_folder
-from vitalframe.sources.store import Run
+from vitalframe.sources.store import Run, StoredTable
 from vitalframe.sources.tables import read_batches, read_table
 
 PUBLISHED = "published"
@@ -43,20 +44,36 @@ def publish(
     """Publish the tables' current rows in key order, and return their unchanging paths.
 
     ``before_swap`` is called when all editions are written but none is visible. After a stop at
-    any point, simply publish again.
+    any point, simply publish again: a finished edition of a maintained table is taken up if the
+    table has not changed since.
     """
     store = Folder(spark, store_dir)
 
     def edition_of(spec: TableSpec) -> str:
         return f"{_EDITIONS}/{spec.name}-{uuid.uuid4().hex}"
 
-    def write(spec: TableSpec) -> str:
+    def write(spec: TableSpec, rows: DataFrame) -> str:
         edition = edition_of(spec)
-        rows = read_table(spark, store_dir, spec).orderBy(*spec.key)
-        write_parquet(rows, f"{store.path}/{edition}")
+        write_parquet(rows.orderBy(*spec.key), f"{store.path}/{edition}")
         return edition
 
-    editions = map_concurrently(spark, write, tables)
+    def write_once(spec: TableSpec) -> str:
+        table = StoredTable(spark, store_dir, spec)
+        if not table.exists():
+            return write(spec, read_table(spark, store_dir, spec))
+        # Files never change, so their list stands for the rows.
+        content = hashlib.sha256(repr((spec, table.files)).encode()).hexdigest()
+        finished = f"{_EDITIONS}/{spec.name}-{content}"
+        if store.has(finished):
+            # The retention job may have begun to remove it.
+            found = spark.read.schema(spec.ddl).parquet(f"{store.path}/{finished}")
+            if found.inputFiles() and found.count() == table.row_count():
+                return finished
+            store.move(finished, edition_of(spec))
+        store.move(write(spec, table.read()), finished)
+        return finished
+
+    editions = map_concurrently(spark, write_once, tables)
     if before_swap:
         before_swap()
     for spec, edition in zip(tables, editions, strict=True):
@@ -77,17 +94,31 @@ def describe_published(spark: SparkSession, store_dir: str) -> DataFrame:
 
     def describe(feed: Feed) -> DataFrame:
         rows = spark.read.parquet(plain_path(f"{store_dir}/{PUBLISHED}", feed.stored))
-        value = F.col(feed.headline).cast("double")
-        return rows.groupBy(F.lit(feed.name).alias("feed"), "user_id").agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct(feed.time_column).alias("key_count"),
-            F.sum(F.when(is_finite(value), value)).alias("value_sum"),
+        # Beside a distinct count, the row count and the stamp would be shuffled once per key.
+        stamps = rows.select("user_id", "ingested_at", F.lit(True).alias("is_row"))
+        both = stack([stamps, _keys_and_sums(rows, feed)])
+        return both.groupBy(F.lit(feed.name).alias("feed"), "user_id").agg(
+            F.count("is_row").alias("row_count"),
+            F.zeroifnull(F.sum("keys")).alias("key_count"),
+            F.sum("total").alias("value_sum"),
             F.max("ingested_at").alias("last_ingested_at"),
         )
 
     return stack(map_concurrently(spark, describe, FEEDS))
 
 
+def _keys_and_sums(rows: DataFrame, feed: Feed) -> DataFrame:
+    """Parts of each user's distinct ``keys`` and finite ``total``. Dates travel as bit masks."""
+    value = F.col(feed.headline).cast("double")
+    if feed.is_daily:
+        parts = rows.groupBy("user_id", F.shiftright(F.unix_date("date"), 6))
+        keys = F.bit_count(F.bit_or(F.expr("shiftleft(1L, unix_date(date) & 63)")))
+    else:
+        parts, keys = rows.groupBy("user_id"), F.count_distinct(feed.time_column)
+    total = F.sum(F.when(is_finite(value), value))
+    return parts.agg(keys.alias("keys"), total.alias("total")).select("user_id", "keys", "total")
+
+
 @query
 def publish_tables(spark: SparkSession, data_dir: str, split_on: date = RUN_DATE) -> DataFrame:
     """Publishing drill: upsert and publish in two runs, and stop the second one on its first try.
