@@ -12,6 +12,7 @@ from tests.support import (
     frame,
     physical_plan,
     session_settings,
+    shuffled_rows,
     tuples,
     utc,
     write_tables,
@@ -124,3 +125,16 @@ def test_a_zone_link_that_the_jvm_lacks_is_still_a_home_zone(spark, tmp_path):
     }
     view = daily_health_home_zone(spark, write_tables(tmp_path, tables))
     assert tuples(view.select("date", "zone")) == [(day("2024-01-01"), "ROC")]
+
+
+def test_a_refresh_shuffles_the_view_once_and_drops_days_without_a_weigh_in(spark, tmp_path):
+    tables = {"incoming_steps": [("u0", day("2024-01-01"), 500, STAMP)]}
+    data_dir, store_dir = write_tables(tmp_path / "data", tables), str(tmp_path / "store")
+    stored = [(f"u{number}", day("2024-01-01"), 70.0, *[None] * 7) for number in range(20)] * 100
+    StoredTable(spark, store_dir, DAILY_HEALTH).overwrite(frame(spark, DAILY_HEALTH, stored))
+    no_broadcast = session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with no_broadcast, shuffled_rows(spark) as sizes:
+        upsert_and_refresh(spark, store_dir, read_batches(spark, data_dir), start_from=data_dir)
+    assert 2_000 <= sum(sizes) < 2_100
+    kept = [row for row in stored if row[0] != "u0"]
+    assert_same_rows(read_table(spark, store_dir, DAILY_HEALTH), kept)

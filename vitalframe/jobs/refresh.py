@@ -11,11 +11,11 @@ from vitalframe.catalog import query
 from vitalframe.defaults import HOME_ZONE
 from vitalframe.jobs.upserts import apply_all_batches
 from vitalframe.operators.daily import day_of
-from vitalframe.operators.merge import stack
+from vitalframe.operators.merge import newest_in_order, stack
 from vitalframe.schemas import FEEDS, USER_DAY, Feed
 from vitalframe.session import map_concurrently
-from vitalframe.sources.scratch import cached, scratch_folder
-from vitalframe.sources.store import StoredTable
+from vitalframe.sources.scratch import cached, scratch_folder, staged
+from vitalframe.sources.store import StoredTable, month_column
 from vitalframe.sources.tables import read_batches, read_feeds
 from vitalframe.views.daily_health import DAILY_HEALTH, daily_view, publish_daily_view
 
@@ -27,6 +27,17 @@ def touched_days(batches: Mapping[Feed, DataFrame], zone: str = HOME_ZONE) -> Da
     ).distinct()
 
 
+def replace_days(view: DataFrame, days: DataFrame, recomputed: DataFrame) -> DataFrame:
+    """The view with only the ``recomputed`` rows on those days, in storage order after one shuffle.
+
+    Each day travels as a marker that displaces its old rows, even if it has no new ones.
+    """
+    markers = days.select(USER_DAY).dropna().withColumn("is_marker", F.lit(True))
+    rows = stack([view, stack([recomputed, markers]).withColumn("is_new", F.lit(True))])
+    current = newest_in_order(rows, USER_DAY, "is_new", month_column(DAILY_HEALTH))
+    return current.where(F.isnull("is_marker")).drop("is_marker", "is_new")
+
+
 def refresh_days(spark: SparkSession, store_dir: str, days: DataFrame, zone: str) -> None:
     """Recompute distinct user-days of a store's view from its tables. Safe to repeat.
 
@@ -40,12 +51,11 @@ def refresh_days(spark: SparkSession, store_dir: str, days: DataFrame, zone: str
         rows = table.read(table.files_for(days, period))
         return rows.withColumn("date", day_of(feed, zone)).join(days, USER_DAY, "semi")
 
-    def refreshed(view: DataFrame) -> DataFrame:
-        inputs = dict(zip(FEEDS, map_concurrently(spark, rows_of, FEEDS), strict=True))
-        return view.join(days, USER_DAY, "anti").unionByName(daily_view(inputs, zone))
-
+    view = StoredTable(spark, store_dir, DAILY_HEALTH)
     with cached(days):
-        StoredTable(spark, store_dir, DAILY_HEALTH).rewrite(days, refreshed)
+        inputs = dict(zip(FEEDS, map_concurrently(spark, rows_of, FEEDS), strict=True))
+        with staged(daily_view(inputs, zone)) as recomputed:
+            view.rewrite(days, lambda stored: replace_days(stored, days, recomputed))
 
 
 def update_view(
