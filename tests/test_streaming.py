@@ -15,6 +15,8 @@ from tests.support import (
     assert_same_rows,
     day,
     response,
+    session_settings,
+    shuffled_rows,
     tuples,
     utc,
     write_tables,
@@ -241,3 +243,17 @@ def test_a_revoked_pull_leaves_other_feeds_and_users_alone(spark, tmp_path):
     assert rig.table(SLEEP.stored).count() == len(USERS) - 1
     for path in Path(rig.store, SLEEP.stored.name).rglob("*.parquet"):
         assert pq.read_schema(path).names == SLEEP.stored.columns
+
+
+def test_a_first_batch_shuffles_the_stored_rows_once(spark, tmp_path):
+    # The body is made up for the test.
+    body = {"activities-steps": [{"dateTime": "2024-09-01", "value": 5}]}
+    stored = [(user, day("2024-09-01"), 1, utc("2030-01-01")) for user in USERS] * 50
+    rig = Rig(spark, tmp_path, write_tables(tmp_path / "base", {"steps_daily": stored}))
+    pulls = [response(number, "steps", body, user=USERS[number]) for number in (0, 1)]
+    rig.land(RESPONSES, [*pulls, response(2, "steps", None, user=USERS[1], status=500)])
+    no_broadcast = session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with no_broadcast, shuffled_rows(spark) as sizes:
+        runner.run_stream(STREAMS["stream_ingest"][1](rig))
+    assert 2_000 <= sum(sizes) < 2_200
+    assert_same_rows(rig.table(STEPS.stored).groupBy("steps").count(), [(5, 1), (1, 1_950)])

@@ -117,9 +117,18 @@ def unsound_responses(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNotNull()).select(*RESPONSES.columns, "reason")
 
 
-def accepted_responses(checked: DataFrame) -> DataFrame:
-    """The responses of pulls in which every response is sound."""
-    return without_keys(checked, unsound_responses(checked), PULL)
+def rejected_pulls(checked: DataFrame) -> DataFrame:
+    """The distinct pulls with an unsound response."""
+    return unsound_responses(checked).select(PULL).distinct()
+
+
+def accepted_responses(checked: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
+    """The responses of pulls in which every response is sound.
+
+    Given the ``rejected_pulls`` as a written table, Spark knows beforehand whether they are few,
+    and then does not shuffle the parsed rows.
+    """
+    return without_keys(checked, unsound_responses(checked) if rejected is None else rejected, PULL)
 
 
 def unnest_rows(checked: DataFrame, feed: Feed) -> DataFrame:

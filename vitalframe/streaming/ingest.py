@@ -28,11 +28,12 @@ from vitalframe.operators.validation import (
     batches_of,
     check_responses,
     only_feeds,
+    rejected_pulls,
     unsound_responses,
 )
 from vitalframe.schemas import COLLECTOR, FEEDS, PULL, RESPONSES, Feed
 from vitalframe.session import map_concurrently
-from vitalframe.sources.scratch import scratch_folder
+from vitalframe.sources.scratch import scratch_folder, staged
 from vitalframe.sources.store import ANY_TIME, Run, StoredTable
 from vitalframe.sources.tables import open_table, read_table_or_empty
 from vitalframe.streaming.runner import for_each_batch, read_stream, run_stream
@@ -62,9 +63,9 @@ def keep_tables(responses: DataFrame, store_dir: str, start_from: str) -> DataSt
         revoked = with_keys(accepted_responses(recent.where(~is_new)), unsound, PULL)
         revoked_feeds = revoked.select("feed").distinct().collect() if has_past else []
 
-        def update(feed: Feed) -> None:
+        def update(feed: Feed, rejected: DataFrame) -> None:
             table = open_table(spark, store_dir, feed.stored, start_from)
-            accepted = accepted_responses(only_feeds(recent, [feed]))
+            accepted = accepted_responses(only_feeds(recent, [feed]), rejected)
             batches = batches_of(accepted.where(is_new), feed)
             if has_past:
                 batches = with_keys(batches_of(accepted, feed), batches, feed.key)
@@ -82,7 +83,9 @@ def keep_tables(responses: DataFrame, store_dir: str, start_from: str) -> DataSt
             table.rewrite(batches.unionByName(undone), repaired, run)
 
         set_aside = partial(StoredTable(spark, store_dir, QUARANTINE).append, unsound, run)
-        map_concurrently(spark, call, [set_aside, *(partial(update, feed) for feed in FEEDS)])
+        with staged(rejected_pulls(recent)) as rejected:
+            updates = [partial(update, feed, rejected) for feed in FEEDS]
+            map_concurrently(spark, call, [set_aside, *updates])
 
     return for_each_batch(only_feeds(responses, FEEDS), store_dir, "ingest", fold)
 
