@@ -4,7 +4,16 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support import assert_matches_sql, assert_same_rows, day, frame, response, utc
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    day,
+    frame,
+    response,
+    session_settings,
+    shuffled_rows,
+    utc,
+)
 from vitalframe.jobs.ingest import FeedReport, RejectedPullsError, ingest, ingest_and_rebuild_view
 from vitalframe.jobs.quarantine import QUARANTINE
 from vitalframe.schemas import HEART, RESPONSES, STEPS
@@ -41,3 +50,15 @@ def test_a_run_stopped_between_feeds_can_be_started_again(spark, awkward_dir, tm
     ingest_and_rebuild_view(responses, str(tmp_path), start_from=awkward_dir)
     view = read_table(spark, str(tmp_path), DAILY_HEALTH)
     assert_matches_sql(view, "ingest_all_to_daily_health", awkward_dir)
+
+
+def test_repeated_responses_are_looked_for_once_for_all_uses(spark, tmp_path):
+    empty = [response(number, "steps", {}) for number in range(2, 2_001)]
+    responses = frame(spark, RESPONSES, [SOUND, *empty])
+    ingest(responses, str(tmp_path), [STEPS, HEART])
+    always_broadcast = session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1g"})
+    with always_broadcast, shuffled_rows(spark) as sizes:
+        reports = ingest(responses, str(tmp_path), [STEPS, HEART])
+    assert reports[0] == FeedReport("steps", 2_000, 1, 0, 1, None, 1)
+    # At most once each: to spread the parsing, to count the responses and to find their repeats.
+    assert 2 <= sizes.count(2_000) <= 3

@@ -32,6 +32,7 @@ from vitalframe.operators.validation import (
     once_each,
     only_feeds,
     unsound_responses,
+    unwanted_copies,
 )
 from vitalframe.schemas import FEEDS, HEART, RESPONSES, SLEEP, STEPS, WEIGHT, Feed
 from vitalframe.session import map_concurrently, small_table
@@ -84,7 +85,8 @@ def screened(
         reports, unsound = _count_fetched(numbered, feeds), once_each(unsound_responses(numbered))
         if strict and any(report.rejected_pulls for report in reports):
             raise RejectedPullsError(_failures(unsound))
-        yield accepted_copies(numbered), unsound, reports
+        with staged(unwanted_copies(numbered)) as unwanted:
+            yield accepted_copies(numbered, unwanted), unsound, reports
 
 
 def upsert_accepted(

@@ -94,20 +94,26 @@ def numbered_copies(checked: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     return checked.withColumns({"copy": F.monotonically_increasing_id(), "row_count": row_count})
 
 
-def accepted_copies(numbered: DataFrame) -> DataFrame:
-    """The first copy of each response of the pulls in which every response is sound.
-
-    The few rows to leave out are found from the key columns, so the parsed rows meet one join and
-    no aggregation.
-    """
+def unwanted_copies(numbered: DataFrame) -> DataFrame:
+    """A row for each rejected ``pull``, and one for each repeated response with its first copy."""
     repeated = (
         numbered.groupBy(*PULL, F.col("response_id").alias("repeated_id"))
         .agg(F.min("copy").alias("first_copy"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
-    unwanted = stack([unsound_responses(numbered).select(PULL).distinct(), repeated]).select(
+    return stack([rejected_pulls(numbered), repeated]).select(
         F.struct(*PULL).alias("pull"), "repeated_id", "first_copy"
     )
+
+
+def accepted_copies(numbered: DataFrame, unwanted: DataFrame | None = None) -> DataFrame:
+    """The first copy of each response of the pulls in which every response is sound.
+
+    The few rows to leave out are found from the key columns, so the parsed rows meet one join and
+    no aggregation. For a result with several uses, pass the ``unwanted_copies`` as a written table.
+    """
+    if unwanted is None:
+        unwanted = unwanted_copies(numbered)
     applies = F.expr("first_copy IS NULL OR (repeated_id = response_id AND first_copy < copy)")
     return numbered.join(unwanted, (F.struct(*PULL) == F.col("pull")) & applies, "anti")
 
