@@ -22,7 +22,7 @@ from vitalframe.monitoring import collectors
 from vitalframe.operators import ordered
 from vitalframe.operators.merge import newest_rows, without_keys
 from vitalframe.operators.ordered import with_last_before, with_runs, with_total_before
-from vitalframe.operators.skew import salted_join, tiled_join
+from vitalframe.operators.skew import salted_join, tiled_join, use_all_cores
 from vitalframe.schemas import RESPONSES
 from vitalframe.session import small_table
 
@@ -156,3 +156,9 @@ def test_the_matches_of_overlapping_crowds_are_cut_into_small_tiles(spark):
     assert pairs.count() == pairs.distinct().count() == 700**2 + 2 * 100**2
     sizes = tiled.groupBy("crowd", "tile_line", "tile_column").count()
     assert sizes.select(F.max("count")).first()[0] < 15_000
+
+
+def test_a_scan_with_a_split_for_every_core_is_not_shuffled(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert "Exchange" not in physical_plan(use_all_cores(spark.range(0, 100, 1, cores)))
+    assert use_all_cores(spark.range(0, 100, 1, 1)).rdd.getNumPartitions() == cores

@@ -89,9 +89,9 @@ def splittable_join(
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan of no more than one split per core evenly, ahead of costly row work.
+    """Spread a scan that would leave half the cores idle evenly, ahead of costly row work.
 
-    A large input has enough splits to even itself out and is not shuffled.
+    Spark cuts all but small inputs into about one split per core or more. Those are not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
